@@ -21,8 +21,10 @@ _DATE = "epoch_date"
 
 def drop_copies(readings: DataFrame) -> DataFrame:
     """Each reading of a stream once. Copies share `written_at`, so keys are soon forgotten."""
+    # A watermark starts at the first instant of 1970, and takes that instant for late already.
+    landed = F.greatest("written_at", F.timestamp_seconds(F.lit(1))).alias("written_at")
     return (
-        readings.select("hub", "sensor", "epoch", "seq", "value", "written_at")
+        readings.select("hub", "sensor", "epoch", "seq", "value", landed)
         .withWatermark("written_at", LANDING_DISORDER)
         .dropDuplicates(["hub", "sensor", "epoch", "seq", "written_at"])
     )
