@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hypocaust.functions.arithmetic import quotient
+
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
@@ -53,3 +55,8 @@ def window_end() -> Column:
 def arrived_by(epoch: Column) -> Column:
     """Whether the row's `written_at` is at or before `epoch`, fractions of a second included."""
     return F.unix_micros("written_at") <= epoch * MICROS
+
+
+def arrival_poll() -> Column:
+    """The first queue poll that the row was in time for, going by its `written_at`."""
+    return next_poll(quotient(floor_to(F.unix_micros("written_at") - 1, MICROS), MICROS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hypocaust.jobs.scoring import run_hourly_cycle
 from hypocaust.operators.catalog import as_stored, next_version
-from hypocaust.operators.centres import Centre, assign, assign_by, collect_centres
+from hypocaust.operators.centres import CENTRE_ARRAY, Centre, assign, assign_by, collect_centres
 from hypocaust.operators.joins import attach
 from hypocaust.operators.kmeans import (
     CLUSTERS,
@@ -35,11 +35,7 @@ PUBLICATIONS = TableSpec(
     "source_key STRING, grp STRING, score BIGINT, outtempdif BIGINT, tempdif BIGINT, "
     + ", ".join(f"{control} STRING" for control in CONTROLS),
 )
-HUB_CENTRES = TableSpec(
-    "hub_centres",
-    "hub STRING, fitted_epoch BIGINT, "
-    "centres ARRAY<STRUCT<cluster_id BIGINT, centre_out DOUBLE, centre_in DOUBLE>>",
-)
+HUB_CENTRES = TableSpec("hub_centres", f"hub STRING, fitted_epoch BIGINT, centres {CENTRE_ARRAY}")
 
 # The two tables of a model folder.
 MODEL_CENTRES = TableSpec("centres", PRESET_CENTRES.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hypocaust.functions.clock import utc_date
 from hypocaust.functions.keys import SERIAL, reading_key
 from hypocaust.operators import validation, weather
+from hypocaust.operators.strands import without_copies
 from hypocaust.operators.validation import faults
 from hypocaust.session import materialise
 from hypocaust.sources import decode
@@ -62,7 +63,7 @@ def load_readings(
     table = warehouse.log(READINGS)
 
     def new_rows() -> DataFrame:
-        readings = decode.without_copies(decode.valid_readings(uploads), "sender", "written_at")
+        readings = without_copies(decode.valid_readings(uploads), "sender", "written_at")
         if table.commits():
             stored = written_alongside(table.read(), uploads)
             identity = ["hub", "sensor", "epoch", "seq"]

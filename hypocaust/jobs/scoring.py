@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.cells import WAITING
-from hypocaust.operators.joins import near_runs
 from hypocaust.operators.queue import CLAIM_TIMEOUT, claim_due, reconcile, triage_claims
-from hypocaust.operators.scoring import SCORED_SENSORS, STANDARD_PENALTIES, Penalties, score_runs
+from hypocaust.operators.scoring import (
+    RUN_SETTINGS,
+    SCORED_SENSORS,
+    STANDARD_PENALTIES,
+    Penalties,
+    score_runs,
+)
 from hypocaust.session import materialise
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS
 from hypocaust.sources.tables import TableSpec
@@ -55,11 +60,12 @@ def score_and_store(
 
     def outcomes() -> DataFrame:
         if keys is None:
-            return score_runs(warehouse.open_runs(), warehouse.readings(*SCORED_SENSORS), penalties)
-        settings = warehouse.runs().select("rowkey", "hub", "start_epoch", "settemp")
+            waiting = materialise(warehouse.open_runs().select(*RUN_SETTINGS))
+            return _score(warehouse, waiting, penalties)
+        settings = warehouse.runs().select(*RUN_SETTINGS)
         asked = materialise(keys.select("rowkey").distinct().join(settings, "rowkey", "left"))
         unknown = asked.where(F.isnull("hub")).withColumn("outcome", F.lit("no_run"))
-        scored = _score_some(warehouse, asked.where(F.isnotnull("hub")), penalties)
+        scored = _score(warehouse, asked.where(F.isnotnull("hub")), penalties)
         return scored.unionByName(unknown, allowMissingColumns=True)
 
     step = f"score-{job_id}"
@@ -89,7 +95,7 @@ def recover_claims(warehouse: Warehouse, now: int, timeout: int = CLAIM_TIMEOUT)
 
     def decisions() -> DataFrame:
         claims = materialise(triage_claims(warehouse.queue(), warehouse.runs(), now, timeout))
-        retried = _score_some(warehouse, claims.where(F.isnull("action"))).withColumn(
+        retried = _score(warehouse, claims.where(F.isnull("action"))).withColumn(
             "action", F.when(F.isnull("score"), "released").otherwise("scored")
         )
         action = F.col("action")
@@ -125,7 +131,7 @@ def _claim_step(now: int) -> str:
     return f"claim-{now}"
 
 
-def _score_some(
+def _score(
     warehouse: Warehouse, runs: DataFrame, penalties: Penalties = STANDARD_PENALTIES
 ) -> DataFrame:
-    return score_runs(runs, near_runs(warehouse.readings(*SCORED_SENSORS), runs), penalties)
+    return score_runs(runs, warehouse.readings(*SCORED_SENSORS), penalties)

@@ -1,27 +1,34 @@
 """Switches, state changes and sessions of the boilers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hypocaust.functions.arithmetic import bit_at
 from hypocaust.functions.cells import BOILER_ON, BOILER_OVERFLOW
 from hypocaust.functions.clock import MINUTE, floor_to
+from hypocaust.operators.strands import each_bit
+from hypocaust.operators.tallies import tally, total
 from hypocaust.operators.timeline import blocks_reached
 
 # Burner activity with pauses of at most this many seconds is one heating session.
 SESSION_GAP = 900
 
 
-def switch_tallies(readings: DataFrame) -> DataFrame:
-    """Per hub and second: its `on` readings, and the `idle` and `overflow` ones just before.
+def activity(strands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `on_seconds`, `switches` and `overflows` of boiler strands, in rows that can be added up.
 
-    `readings` are boiler readings without copies. A second has `on * idle` switches, of which
-    `on * overflow` come out of overflow. Tallies of separate readings can be added up.
+    A second with switches is one row, with that `epoch`. Other rows have that of their minute.
     """
-    on = F.col("value") == BOILER_ON
-    return readings.groupBy("hub", (F.col("epoch") + (~on).cast("int")).alias("epoch")).agg(
-        F.count_if(on).alias("on"),
-        F.count_if(~on).alias("idle"),
-        F.count_if(F.col("value") == BOILER_OVERFLOW).alias("overflow"),
+    on = total("present")
+    return tally(strands, by).select(
+        "hub",
+        *by,
+        (F.col("epoch") + F.greatest("bit", F.lit(0))).alias("epoch"),
+        (on * F.bit_count("seconds")).alias("on_seconds"),
+        (on * total("idle")).alias("switches"),
+        (on * total("overflow")).alias("overflows"),
     )
 
 
@@ -97,7 +104,7 @@ def _minute_masks(readings: DataFrame) -> DataFrame:
     shuffle.
     """
     epoch, value = F.col("epoch"), F.col("value")
-    bit = F.expr("shiftleft(1L, int(epoch - minute + 1))")
+    bit = bit_at(epoch - F.col("minute") + 1)
     kinds = {
         "on": value == BOILER_ON,
         "idle": value != BOILER_ON,
@@ -113,10 +120,7 @@ def _minute_masks(readings: DataFrame) -> DataFrame:
 
 def _marked_seconds(masks: DataFrame, marks: Column) -> DataFrame:
     """One row, with `bit` and `epoch`, for each of a minute's own seconds that `marks` has set."""
-    return (
-        masks.withColumn("_marks", marks)
-        .where("_marks != 0")
-        .withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(MINUTE))))
-        .where(F.bit_get("_marks", "bit") == 1)
-        .withColumn("epoch", F.col("minute") + F.col("bit") - 1)
+    second = F.col("bit")
+    return each_bit(masks, F.shiftright(marks, 1)).withColumns(
+        {"bit": second + 1, "epoch": F.col("minute") + second}
     )

@@ -15,9 +15,10 @@ from hypocaust.operators.joins import attach
 MAX_CENTRES = 10_000
 
 # Up to this many centres are compared in generated code; more are looped over as an array.
-_MAX_UNROLLED = 16
+_MAX_UNROLLED = 20
 
-_CENTRE = "cluster_id BIGINT, centre_out DOUBLE, centre_in DOUBLE"
+# How a fitted model holds its centres.
+CENTRE_ARRAY = "ARRAY<STRUCT<cluster_id BIGINT, centre_out DOUBLE, centre_in DOUBLE>>"
 
 
 class Centre(NamedTuple):
@@ -36,49 +37,47 @@ def collect_centres(table: DataFrame) -> list[Centre]:
     return sorted(Centre(*row) for row in rows)
 
 
-def centre_array(centres: Sequence[Centre]) -> Column:
-    """`centres` as a constant array of structs, the form in which fitted models hold theirs."""
-    structs = ", ".join(f"struct({', '.join(_literals(centre))})" for centre in centres)
-    return F.expr(f"array({structs})").cast(f"ARRAY<STRUCT<{_CENTRE}>>")
-
-
 def assign(runs: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the nearest of `centres`: `cluster_id`, `centre_out`, `centre_in`, `squared_distance`.
 
-    A projection, with no join or shuffle, so it works on streams too. No centres give nulls.
+    Also adds `runner_up`, the squared distance to the next centre. This is a projection, with no
+    join or shuffle, so it works on streams too. No centres give nulls.
     """
-    if not 2 <= len(centres) <= _MAX_UNROLLED:
-        return _unpack(runs, F.array_min(distances(centre_array(centres))))
-    options = []
-    for cluster_id, x, y in map(_literals, centres):
-        distance = f"(outtempdif - {x}) * (outtempdif - {x}) + (tempdif - {y}) * (tempdif - {y})"
-        options.append(f"struct({distance}, {cluster_id}, {x}, {y})")
-    return _unpack(runs, F.expr(f"least({', '.join(options)})"))
+    structs = ", ".join(
+        f"struct(bigint('{int(cluster_id)}'), double('{float(x)!r}'), double('{float(y)!r}'))"
+        for cluster_id, x, y in sorted(centres)
+    )
+    constant = F.expr(f"array({structs})").cast(CENTRE_ARRAY)
+    return _nearest(runs.withColumn("centres", constant), len(centres))
 
 
 def assign_by(runs: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like `assign`, but each run uses the `centres` of the row of `models` that shares `by`."""
-    nearest = F.array_min(distances(F.col("centres")))
-    return _unpack(attach(runs, models, by), nearest).drop("centres")
-
+    """Like `assign`, but each run uses the `centres` of the stored `models` that share `by`."""
+    (most,) = models.agg(F.max(F.size("centres"))).first()
+    return _nearest(attach(runs, models, by), most or 0)
 
-def distances(centres: Column) -> Column:
-    """An array of centres, each now led by its `squared_distance` to the row's conditions."""
 
-    def measured(centre: Column) -> Column:
-        across = F.col("outtempdif") - centre["centre_out"]
-        up = F.col("tempdif") - centre["centre_in"]
-        fields = (centre[name].alias(name) for name in Centre._fields)
-        return F.struct((across * across + up * up).alias("squared_distance"), *fields)
+def _nearest(runs: DataFrame, most: int) -> DataFrame:
+    """Replace each row's `centres`, at most `most` and in cluster order, with the nearest one."""
 
-    return F.transform(centres, measured)
+    def squared_distance(centre: str) -> str:
+        across, up = f"(outtempdif - {centre}.centre_out)", f"(tempdif - {centre}.centre_in)"
+        return f"{across} * {across} + {up} * {up}"
 
-
-def _literals(centre: Centre) -> tuple[str, str, str]:
-    cluster_id, x, y = centre
-    return f"bigint('{int(cluster_id)}')", f"double('{float(x)!r}')", f"double('{float(y)!r}')"
+    if 0 < most <= _MAX_UNROLLED:
+        distances = F.array(*(F.expr(squared_distance(f"get(centres, {i})")) for i in range(most)))
+    else:
+        distances = F.expr(f"transform(centres, centre -> {squared_distance('centre')})")
+    least = F.array_min("_distances")
+    nearest = F.get("centres", (F.array_position("_distances", least) - 1).cast("int"))
+    # As a generator, the search is not copied into every filter and join key that uses its result.
+    return (
+        runs.withColumn("_distances", distances)
+        .select("*", F.inline(F.array(nearest)).alias(*Centre._fields))
+        .withColumns({"squared_distance": least, "runner_up": _second_least("_distances")})
+        .drop("centres", "_distances")
+    )
 
 
-def _unpack(runs: DataFrame, nearest: Column) -> DataFrame:
-    # As a generator, the search is not copied into every filter and join key that uses its result.
-    return runs.select("*", F.inline(F.array(nearest)).alias("squared_distance", *Centre._fields))
+def _second_least(values: str) -> Column:
+    return F.get(F.sort_array(F.array_compact(values)), 1)

@@ -1,47 +1,73 @@
 """Separate a scenario's share of the score from that of the houses that use it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypocaust.operators.joins import attach
 from hypocaust.session import materialise
 
-PAIR = ("cluster_id", "scenario_id")
+PAIR = ["cluster_id", "scenario_id"]
+
+# Up to this many ratings are broadcast. A hub then has no more rows than this, either.
+MAX_BROADCAST_PAIRS = 200_000
 
 # Longer plans cost more to optimise than a checkpoint of the ratings does.
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 3
 
 
-def adjusted_means(assigned: DataFrame, iterations: int) -> DataFrame:
+def adjusted_means(
+    assigned: DataFrame, iterations: int, max_broadcast: int = MAX_BROADCAST_PAIRS
+) -> DataFrame:
     """Per cluster and scenario: `runs`, `raw_mean`, and the `adjusted_mean` net of hub offsets.
 
     Fits score = rating + offset by turns: ratings given the offsets, which start at 0, then
     offsets given the ratings. Runs are summed per hub and pair once; iterations see only the sums.
+    If the ratings are few, the sums are laid out by hub once and no iteration shuffles them.
     """
     sums = materialise(
         assigned.groupBy("hub", *PAIR).agg(
             F.count("*").alias("n"), F.sum(F.col("score").cast("double")).alias("total")
         )
     )
+    ratings = materialise(_rate(sums.withColumn("offset", F.lit(0.0))))
+    if ratings.count() > max_broadcast:
+        return _iterate(sums, ratings, iterations, _offsets_by_join)
+    by_hub = sums.repartition("hub").sortWithinPartitions("hub").persist()
+    try:
+        return _iterate(by_hub, ratings, iterations, _offsets_in_place)
+    finally:
+        by_hub.unpersist()
 
-    def mean_less(share: str) -> Column:
-        return F.sum(F.col("total") - F.col("n") * F.col(share)) / F.sum("n")
-
-    def rate(with_offsets: DataFrame) -> DataFrame:
-        return with_offsets.groupBy(*PAIR).agg(
-            F.sum("n").alias("runs"),
-            (F.sum("total") / F.sum("n")).alias("raw_mean"),
-            mean_less("offset").alias("adjusted_mean"),
-        )
 
-    ratings = rate(sums.withColumn("offset", F.lit(0.0)))
-    for iteration in range(1, iterations):
-        offsets = (
-            attach(sums, ratings, PAIR)
-            .groupBy("hub")
-            .agg(mean_less("adjusted_mean").alias("offset"))
-        )
-        ratings = rate(attach(sums, offsets, ["hub"]))
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+def _iterate(
+    sums: DataFrame,
+    ratings: DataFrame,
+    iterations: int,
+    with_offsets: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    for left in reversed(range(iterations - 1)):
+        ratings = _rate(with_offsets(sums, ratings.select(*PAIR, "adjusted_mean")))
+        if left % _ITERATIONS_PER_CHECKPOINT == 0:
             ratings = materialise(ratings)
     return ratings
+
+
+def _offsets_in_place(sums: DataFrame, ratings: DataFrame) -> DataFrame:
+    hub = Window.partitionBy("hub")
+    offset = F.sum(F.expr("total - n * adjusted_mean")).over(hub) / F.sum("n").over(hub)
+    return sums.join(F.broadcast(ratings), PAIR).withColumn("offset", offset)
+
+
+def _offsets_by_join(sums: DataFrame, ratings: DataFrame) -> DataFrame:
+    offset = F.expr("sum(total - n * adjusted_mean) / sum(n)").alias("offset")
+    return attach(sums, attach(sums, ratings, PAIR).groupBy("hub").agg(offset), ["hub"])
+
+
+def _rate(with_offsets: DataFrame) -> DataFrame:
+    return with_offsets.groupBy(PAIR).agg(
+        F.sum("n").alias("runs"),
+        F.expr("sum(total) / sum(n)").alias("raw_mean"),
+        F.expr("sum(total - n * offset) / sum(n)").alias("adjusted_mean"),
+    )

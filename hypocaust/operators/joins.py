@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.arithmetic import quotient
+from hypocaust.functions.arithmetic import bit_at, quotient
 from hypocaust.functions.clock import WINDOW_SECONDS, window_end
 from hypocaust.functions.keys import MAX_SEQ
-from hypocaust.session import materialise
 
 # Runs meet readings by hub and quarter of an hour; a window touches five quarters.
 QUARTER_SECONDS = 900
 
-# The most (hub, quarter) pairs that are sent to every executor: about 100 MB as a hash table.
-MAX_BROADCAST_QUARTERS = 1_000_000
+# The bitmap of `near_runs` has at most this many 64-bit words, about 100 MB as a broadcast table.
+FILTER_WORDS = 1 << 22
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,39 +43,52 @@ def in_window(offset: Column, edge: Column | bool, length: int = WINDOW_SECONDS)
     return (offset - F.lit(edge).cast("int")).between(0, length - 1)
 
 
-def join_first_hour(runs: DataFrame, moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def join_first_hour(
+    runs: DataFrame, moments: DataFrame, by: Sequence[str] = (), length: int = 1
+) -> DataFrame:
     """Pair each run with its hub's `moments` from `start_epoch` to an hour later, ends included.
 
-    This is an equi-join on hub and quarter of an hour (and on `by`), so a busy hub is spread over
-    time and a run meets only rows near its window. Adds `offset`, `epoch` minus `start_epoch`.
+    A moment begins at `epoch` and is a second or, with a `length` of 60, a whole minute. This is
+    an equi-join on hub and quarter of an hour (and on `by`), so a busy hub is spread over time and
+    a run meets only rows near its window. Adds `offset`, which is `epoch` minus `start_epoch`.
     """
     keys = ["hub", *by, "_quarter"]
     return (
-        moments.withColumn("_quarter", quotient("epoch", QUARTER_SECONDS))
+        moments.withColumn("_quarter", _quarter_of("epoch"))
         .join(runs.withColumn("_quarter", _each_quarter()), keys)
         .withColumn("offset", F.col("epoch") - F.col("start_epoch"))
-        .where(F.col("offset").between(0, WINDOW_SECONDS))
+        .where(F.col("offset").between(1 - length, WINDOW_SECONDS))
         .drop("_quarter")
     )
 
 
-def near_runs(readings: DataFrame, runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Drop, before any shuffle, readings that are too far from all `runs` to be in a window.
+def near_runs(readings: DataFrame, runs: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """Drop, before any shuffle, most readings that are too far from all `runs` to be in a window.
 
-    This only saves work. If the runs cover too many quarters to broadcast, all readings pass and
-    the window join does the choosing.
+    The quarters that the windows touch are hashed into a bitmap of `words` words, so what is
+    broadcast does not grow with the runs. A reading that a window needs always passes; the fuller
+    the bitmap, the more others do too, and the window join then drops them.
     """
-    keys = ["hub", *by, "_quarter"]
-    quarters = materialise(runs.select("hub", *by, _each_quarter().alias("_quarter")).distinct())
-    if quarters.count() > MAX_BROADCAST_QUARTERS:
-        return readings
+    place = F.pmod(F.xxhash64("hub", "_quarter"), 64 * words)
+    word, bit = F.shiftright("_place", 6), (F.col("_place") % 64).cast("int")
+    bitmap = (
+        runs.select("hub", _each_quarter().alias("_quarter"))
+        .select(place.alias("_place"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit_at(bit)).alias("_bits"))
+    )
+    is_marked = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
     return (
-        readings.withColumn("_quarter", quotient("epoch", QUARTER_SECONDS))
-        .join(F.broadcast(quarters), keys, "left_semi")
-        .drop("_quarter")
+        readings.withColumn("_quarter", _quarter_of("epoch"))
+        .withColumn("_place", F.zeroifnull(place))
+        .join(F.broadcast(bitmap), is_marked, "left_semi")
+        .drop("_quarter", "_place")
     )
 
 
+def _quarter_of(epoch: Column | str) -> Column:
+    return quotient(epoch, QUARTER_SECONDS)
+
+
 def _each_quarter() -> Column:
-    first, last = quotient("start_epoch", QUARTER_SECONDS), quotient(window_end(), QUARTER_SECONDS)
-    return F.explode(F.sequence(first, last))
+    return F.explode(F.sequence(_quarter_of("start_epoch"), _quarter_of(window_end())))

@@ -24,7 +24,7 @@ def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> np.nd
     """The `sums` of the points that carry each label."""
     x, y, weight = points.T
     columns = [np.bincount(labels, part, clusters) for part in (x * weight, y * weight, weight)]
-    return np.column_stack(columns).astype(float)
+    return np.array(columns, dtype=float).T
 
 
 def fold(

@@ -1,30 +1,111 @@
 """The nearest of a group's options to each row, however many options the group has.
 
-A row is only ever compared with a short list. A group with few options has one such list. For a
-group with many, the plane is cut into ever smaller squares, and each square keeps only the options
-that can be nearest to some row in it, until the lists are short. Nothing that could win is dropped.
+A row is only ever compared with a few options. For a group that has many, the plane is cut into
+ever smaller squares, and each square keeps only the options that can be nearest to some row in it.
+This is the filtering step of Kanungo et al. (2002); nothing that could win is dropped.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hypocaust.functions.clock import floor_to
 from hypocaust.operators.joins import attach
+from hypocaust.session import materialise
 from hypocaust.sources.decode import CONDITIONS
 
+# A group or square with more options than this is cut up before rows are compared with them.
+FEW_OPTIONS = 64
 
-def nearest_option(rows: DataFrame, options: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Each cut divides the side of a square by this.
+_SHRINK = 4
+
+
+def nearest_option(
+    rows: DataFrame, options: DataFrame, keys: Sequence[str], few: int = FEW_OPTIONS
+) -> DataFrame:
     """Add the `option` nearest to the row's conditions, and its `squared_distance`, or nulls.
 
-    `options` has `keys`, the conditions and `option`. Ties go to the least `option`.
+    `options` has `keys`, whole-number conditions and `option`. Ties go to the least `option`.
     """
-    places = options.groupBy(*keys, *CONDITIONS).agg(F.min("option").alias("option"))
-    lists = places.groupBy(*keys).agg(F.collect_list(F.struct(*CONDITIONS, "option")).alias("_list"))
+    places = materialise(
+        options.groupBy(*keys, *CONDITIONS)
+        .agg(F.min("option").alias("option"))
+        .select(*keys, F.struct(*CONDITIONS, "option").alias("_place"))
+    )
+    crowded = places.groupBy(*keys).count().where(F.col("count") > few)
+    if crowded.isEmpty():
+        return _choose(rows, places, keys)
+    points = attach(rows, crowded, keys, "left_semi").select(*keys, *CONDITIONS).distinct()
+    narrowed = _narrow(materialise(points), attach(places, crowded, keys, "left_semi"), keys, few)
+    plain = _choose(*(attach(side, crowded, keys, "left_anti") for side in (rows, places)), keys)
+    return plain.unionByName(
+        _choose(attach(rows, crowded, keys, "left_semi"), narrowed, [*keys, *CONDITIONS])
+    )
+
+
+def _choose(rows: DataFrame, places: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Compare each row with the few `places` that share its `keys`."""
 
     def measured(place: Column) -> Column:
-        across, up = (F.col(name).cast("double") - place[name] for name in CONDITIONS)
-        return F.struct((across * across + up * up).alias("squared_distance"), place["option"].alias("option"))
+        distance = _squared_distance(place, [F.col(name) for name in CONDITIONS], "double")
+        return F.struct(distance.alias("squared_distance"), place["option"].alias("option"))
 
-    nearest = F.array_min(F.transform("_list", measured))
+    lists = places.groupBy(*keys).agg(F.collect_list("_place").alias("_places"))
+    nearest = F.array_min(F.transform("_places", measured))
     return attach(rows, lists, keys, "left").select(*rows.columns, F.inline(F.array(nearest)))
+
+
+def _narrow(points: DataFrame, places: DataFrame, keys: Sequence[str], few: int) -> DataFrame:
+    """Pair each of the distinct `points` with a few `places`, its nearest ones among them."""
+    (reach,) = points.agg(F.max(F.greatest(*(F.abs(_wide(name)) for name in CONDITIONS)))).first()
+    side = 1
+    while side * _SHRINK < (reach or 0):
+        side *= _SHRINK
+    square, found = [*keys, "_square"], []
+    points, places = (frame.withColumn("_square", F.lit(0)) for frame in (points, places))
+    while True:
+        corner = F.array(*(floor_to(_wide(name), side) for name in CONDITIONS))
+        points = points.withColumnRenamed("_square", "_parent").withColumn("_square", corner)
+        places = materialise(_contenders(points, places, keys))
+        # A square of side 1 is a single point, and what is left there are exact ties.
+        full = places.groupBy(square).count().where((F.col("count") > few) & F.lit(side > 1))
+        settled = attach(points, attach(places, full, square, "left_anti"), square)
+        found.append(settled.select(*keys, *CONDITIONS, "_place"))
+        points = materialise(attach(points, full, square, "left_semi").drop("_parent"))
+        if points.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        side //= _SHRINK
+
+
+def _contenders(points: DataFrame, places: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hand the places of each square down to those of its parts in which they can still win.
+
+    A place cannot if the part's most central place is nearer even at the corner that favours it.
+    """
+    square = [*keys, "_square"]
+    boxes = points.groupBy(*square, "_parent").agg(
+        F.struct(*(F.min(_wide(name)).alias(name) for name in CONDITIONS)).alias("_low"),
+        F.struct(*(F.max(_wide(name)).alias(name) for name in CONDITIONS)).alias("_high"),
+    )
+    place, rival, low, high = map(F.col, ("_place", "_rival", "_low", "_high"))
+    offered = attach(places.withColumnRenamed("_square", "_parent"), boxes, [*keys, "_parent"])
+    middle = [(low[name] + high[name]) / 2 for name in CONDITIONS]
+    rivals = offered.groupBy(square).agg(
+        F.min_by(place, _squared_distance(place, middle, "double")).alias("_rival")
+    )
+    corner = [F.when(place[n] > rival[n], high[n]).otherwise(low[n]) for n in CONDITIONS]
+    own, theirs = (_squared_distance(one, corner, "decimal(12,0)") for one in (place, rival))
+    return attach(offered, rivals, square).where(own <= theirs).select(*square, place)
+
+
+def _squared_distance(place: Column, point: Sequence[Column], kind: str) -> Column:
+    axes = zip(CONDITIONS, point, strict=True)
+    across, up = (position.cast(kind) - place[name].cast(kind) for name, position in axes)
+    return across * across + up * up
+
+
+def _wide(name: str) -> Column:
+    return F.col(name).cast("bigint")

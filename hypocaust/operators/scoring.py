@@ -1,7 +1,7 @@
 """The penalty score of a run, from the readings of its first hour. Lower is better.
 
-All runs are scored in one plan. Readings are first counted per second, so a run meets at most
-3,601 boiler rows however fast its hub samples, and switches are products of counts, not pairs.
+All runs are scored in one plan: readings far from any run are dropped at the scan, the rest are
+packed and tallied per hub and minute, and each run adds up the tallies of its 61 minutes.
 """
 
 from collections.abc import Sequence
@@ -13,19 +13,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.cells import (
-    BOILER,
-    BOILER_ON,
-    BOILER_OVERFLOW,
-    TEMPERATURE,
-    target_temperature,
-)
-from hypocaust.functions.clock import HOUR, arrived_by, next_poll, window_end
-from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour, near_runs
-from hypocaust.sources.decode import without_copies
+from hypocaust.functions.cells import BOILER, TEMPERATURE, target_temperature
+from hypocaust.functions.clock import HOUR, MINUTE, arrival_poll, next_poll, window_end
+from hypocaust.operators.joins import attach, join_first_hour, near_runs
+from hypocaust.operators.strands import pack, seconds_before, seconds_in_window
+from hypocaust.operators.tallies import KINDS, tally
 
 SCORED_SENSORS = (TEMPERATURE, BOILER)
 
+# All that scoring has to know about a run.
+RUN_SETTINGS = ("rowkey", "hub", "start_epoch", "settemp")
+
 _COUNTS = ("at_target", "on_seconds", "switches", "overflows")
 
 
@@ -67,33 +65,42 @@ STANDARD_PENALTIES = Penalties()
 
 
 def score_runs(
-    runs: DataFrame,
-    readings: DataFrame,
-    penalties: Penalties = STANDARD_PENALTIES,
-    by: Sequence[str] = (),
-    until: str | None = None,
+    runs: DataFrame, readings: DataFrame, penalties: Penalties = STANDARD_PENALTIES
 ) -> DataFrame:
     """Add to each run its `score`, its `outcome` and the measures that the score comes from.
 
     `runs` needs `hub`, `start_epoch` and `settemp`; `readings` are valid readings, with or without
     copies. A run that cannot be scored stays, with the outcome `no_target` or `no_data`.
+    """
+    return score_strands(runs, pack(near_runs(readings, runs)), penalties)
+
 
-    A run sees only readings that agree with it in the columns `by`, and, if `until` names one of
-    its columns, only those taken before that epoch.
+def score_strands(
+    runs: DataFrame,
+    strands: DataFrame,
+    penalties: Penalties = STANDARD_PENALTIES,
+    by: Sequence[str] = (),
+    until: str | None = None,
+) -> DataFrame:
+    """Like `score_runs`, for readings that are packed already.
+
+    A run sees only strands that agree with it in the columns `by`, and, if `until` names one of
+    its columns, only readings taken before that epoch.
     """
     runs = runs.withColumn("target", target_temperature())
     # Runs that ask the same question share the answer.
     question = ["hub", "start_epoch", "target", *by, *([until] if until else [])]
-    seconds = join_first_hour(runs.select(question).distinct(), _tally_seconds(readings, by), by)
+    tallies = join_first_hour(runs.select(question).distinct(), tally(strands, by), by, MINUTE)
     if until:
-        seconds = seconds.where(F.col("epoch") < F.col(until))
+        in_time = F.col("seconds").bitwiseAND(seconds_before(F.col(until)))
+        tallies = tallies.withColumn("seconds", in_time)
     outcome = (
         F.when(F.isnull("target"), "no_target")
         .when(F.isnull("peak"), "no_data")
         .otherwise("scored")
     )
     return (
-        attach(runs, _measure(seconds, question), question, "left")
+        attach(runs, _measure(tallies, question), question, "left")
         .fillna(0, _COUNTS)
         .withColumns(
             {
@@ -105,70 +112,47 @@ def score_runs(
     )
 
 
+def pack_by_arrival(readings: DataFrame) -> DataFrame:
+    """Strands that also tell their `arrival_poll`, the first poll that could see them."""
+    return pack(readings.withColumn("arrival_poll", arrival_poll()), "arrival_poll")
+
+
 def score_as_polled(
-    runs: DataFrame, readings: DataFrame, penalties: Penalties = STANDARD_PENALTIES
+    runs: DataFrame, strands: DataFrame, penalties: Penalties = STANDARD_PENALTIES
 ) -> DataFrame:
-    """Score each run on the readings that had arrived at `poll_epoch`, its first possible poll."""
+    """Score each run on what had arrived at `poll_epoch`, the first poll after its hour.
+
+    `strands` come from `pack_by_arrival`.
+    """
     runs = runs.withColumn("poll_epoch", next_poll(window_end()))
     # The windows that hold a reading end within an hour of it, so two polls at most can want it.
     first_poll = next_poll("epoch")
-    offered = readings.withColumn("poll_epoch", F.explode(F.array(first_poll, first_poll + HOUR)))
-    in_time = near_runs(offered.where(arrived_by(F.col("poll_epoch"))), runs, ["poll_epoch"])
-    return score_runs(runs, in_time, penalties, by=["poll_epoch"])
+    offered = strands.withColumn("poll_epoch", F.explode(F.array(first_poll, first_poll + HOUR)))
+    in_time = offered.where("arrival_poll <= poll_epoch")
+    return score_strands(runs, in_time, penalties, by=["poll_epoch"])
 
 
-def _tally_seconds(readings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count readings per hub and second: a row per temperature `level`, and one for burning.
+def _measure(tallies: DataFrame, question: Sequence[str]) -> DataFrame:
+    """Add the tallies of each window's minutes up into its measures."""
 
-    A boiler reading that is not on is counted in the second after its own, as `idle` and perhaps
-    as `overflow`. There it meets the on readings with which it makes a switch, without a join.
-    Each count has an `_edge` twin for the readings that a window's edges treat differently.
-    """
-    value, is_temperature = F.col("value"), F.col("sensor") == TEMPERATURE
-    idle = ~is_temperature & (value != BOILER_ON)
-    kinds = {"present": ~idle, "idle": idle, "overflow": idle & (value == BOILER_OVERFLOW)}
-    edge = is_edge()
-    return (
-        without_copies(readings.where(F.col("sensor").isin(*SCORED_SENSORS)), *by)
-        .groupBy(
-            "hub",
-            *by,
-            (F.col("epoch") + idle.cast("int")).alias("epoch"),
-            F.when(is_temperature, value).alias("level"),
-        )
-        .agg(
-            *(F.count_if(kind & ~edge).alias(name) for name, kind in kinds.items()),
-            *(F.count_if(kind & edge).alias(f"{name}_edge") for name, kind in kinds.items()),
-        )
-        .where("present + present_edge > 0")
-    )
-
-
-def _measure(seconds: DataFrame, question: Sequence[str]) -> DataFrame:
-    """Sum the tallies of each window's seconds up into its measures."""
-    offset, level, target = F.col("offset"), F.col("level"), F.col("target")
-
-    def inside(kind: str, taken: Column) -> Column:
-        plain = F.when(in_window(taken, False), F.col(kind)).otherwise(0)
-        return plain + F.when(in_window(taken, True), F.col(f"{kind}_edge")).otherwise(0)
+    def inside(kind: str) -> Column:
+        # Idle readings are tallied a second late, and edge readings see the window a second late.
+        delay = 0 if kind == "present" else 1
+        plain = F.col(kind) * F.bit_count(seconds_in_window(delay))
+        return plain + F.col(f"{kind}_edge") * F.bit_count(seconds_in_window(delay + 1))
 
-    present = F.col("present")
+    present, level, target = F.col("present"), F.col("level"), F.col("target")
+    elapsed = F.col("offset") + F.col("bit")
     return (
-        seconds.withColumns(
-            {
-                "present": inside("present", offset),
-                "idle": inside("idle", offset - 1),
-                "overflow": inside("overflow", offset - 1),
-            }
-        )
+        tallies.withColumns({kind: inside(kind) for kind in KINDS})
         .where(present > 0)
         .groupBy(*question)
         .agg(
             F.max(level).alias("peak"),
             F.sum(F.when(level >= target, present)).alias("at_target"),
-            F.min(F.when(level >= target, offset)).alias("first_reach"),
-            F.max(F.when(level >= target, offset)).alias("last_reach"),
-            F.max(F.when(level < target, offset)).alias("last_below"),
+            F.min(F.when(level >= target, elapsed)).alias("first_reach"),
+            F.max(F.when(level >= target, elapsed)).alias("last_reach"),
+            F.max(F.when(level < target, elapsed)).alias("last_below"),
             F.sum(F.when(level.isNull(), present)).alias("on_seconds"),
             F.sum(present * F.col("idle")).alias("switches"),
             F.sum(present * F.col("overflow")).alias("overflows"),

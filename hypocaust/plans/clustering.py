@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypocaust.jobs.learning import apply_model, preset_centres, save_model
-from hypocaust.operators.centres import assign, assign_by, collect_centres, distances
+from hypocaust.operators.centres import assign, assign_by, collect_centres
 from hypocaust.operators.kmeans import CLUSTERS, KMeans, centre_table, fit_fleet, fit_hubs
 from hypocaust.session import scratch_folder
 from hypocaust.sources.decode import CONDITIONS
@@ -66,10 +66,9 @@ def cluster_count_sweep(
     runs = Warehouse(spark, data_dir).scored_runs()
     models = fit_fleet(runs, cluster_counts)
     per_fit = runs.select(*CONDITIONS, F.explode(F.lit(list(cluster_counts))).alias("k"))
-    with_all = models.withColumn("all_centres", F.col("centres"))
-    runner_up = F.get(F.sort_array(distances(F.col("all_centres"))["squared_distance"]), 1)
-    separation = F.avg(1 - F.sqrt(F.try_divide("squared_distance", runner_up))).alias("separation")
-    fits = _with_fit(centre_table(models), assign_by(per_fit, with_all, ["k"]), ["k"], separation)
+    ratio = F.sqrt(F.try_divide("squared_distance", "runner_up"))
+    separation = F.avg(1 - ratio).alias("separation")
+    fits = _with_fit(centre_table(models), assign_by(per_fit, models, ["k"]), ["k"], separation)
     return fits.withColumnsRenamed({"outtempdif": "centre_out", "tempdif": "centre_in"})
 
 

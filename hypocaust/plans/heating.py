@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hypocaust.functions.arithmetic import quotient, wide_sum
 from hypocaust.functions.cells import BOILER, BOILER_ON, TEMPERATURE
 from hypocaust.functions.clock import MINUTE, WINDOW_SECONDS
-from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour
+from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour, near_runs
 from hypocaust.operators.ranking import exact_median
+from hypocaust.operators.strands import each_bit, in_windows, pack, reading_count
 from hypocaust.session import materialise
-from hypocaust.sources.decode import without_copies
 from hypocaust.sources.warehouse import Warehouse
 
 # Runs that share these have the same readings.
@@ -22,36 +22,28 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     `extra_on_readings` are on readings beyond one per second, which inflate the burn time.
     """
     warehouse = Warehouse(spark, data_dir)
-    runs = warehouse.open_runs().select("rowkey", *_WINDOW)
-    on, edge = (F.col("sensor") == BOILER) & (F.col("value") == BOILER_ON), is_edge()
-    # A count is null if the second has no reading of that kind at all.
-    seconds = (
-        without_copies(warehouse.readings(TEMPERATURE, BOILER))
-        .groupBy("hub", "sensor", "epoch")
-        .agg(
-            F.sum(F.when(~edge, on.cast("int"))).alias("plain"),
-            F.sum(F.when(edge, on.cast("int"))).alias("edge"),
-        )
-    )
-    offset = F.col("offset")
-    plain_in = F.when(in_window(offset, False), F.col("plain"))
-    edge_in = F.when(in_window(offset, True), F.col("edge"))
-    extra = F.greatest(F.zeroifnull(plain_in) + F.zeroifnull(edge_in) - 1, F.lit(0))
+    runs = materialise(warehouse.open_runs().select("rowkey", *_WINDOW))
+    strands = pack(near_runs(warehouse.readings(TEMPERATURE, BOILER), runs))
+    is_on = (F.col("sensor") == BOILER) & (F.col("value") == BOILER_ON)
+    on = F.when(is_on, F.col("seconds")).otherwise(0)
     sensors = {"temp": TEMPERATURE, "boiler": BOILER}
-    # Each list has at most one entry per second of the hour.
-    lists = (
-        F.collect_list(F.when(F.col("sensor") == sensor, offset.cast("int"))).alias(name)
+    seconds_heard = (
+        F.bit_or(F.when(F.col("sensor") == sensor, F.col("seconds"))).alias(name)
         for name, sensor in sensors.items()
     )
-    counts = {f"{name}_seconds": F.size(name).cast("bigint") for name in sensors}
+    counts = {f"{name}_seconds": reading_count(name) for name in sensors}
     gaps = {f"longest_{name}_gap": _longest_gap(name) for name in sensors}
     covered = (
-        join_first_hour(runs.select(_WINDOW).distinct(), seconds)
-        .where(F.coalesce(plain_in, edge_in).isNotNull())
+        in_windows(runs.select(_WINDOW).distinct(), strands)
+        .groupBy(*_WINDOW, "offset")
+        .agg(*seconds_heard, (reading_count(on) - F.bit_count(F.bit_or(on))).alias("extra"))
+        .withColumns(gaps)
         .groupBy(_WINDOW)
-        .agg(*lists, F.sum(extra).alias("extra_on_readings"))
-        .withColumns({**counts, **gaps})
-        .drop(*sensors)
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.sum("extra").alias("extra_on_readings"),
+            *(F.max(name).alias(name) for name in gaps),
+        )
     )
     return (
         attach(runs, covered, _WINDOW, "left")
@@ -64,7 +56,7 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def heatup_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and median rise in inside temperature, minute by minute, per scenario."""
     warehouse = Warehouse(spark, data_dir)
-    runs = warehouse.open_runs().dropna(subset="scenario_id")
+    runs = materialise(warehouse.open_runs().select(*_WINDOW, "scenario_id").dropna())
     minute = (quotient("offset", MINUTE) + 1).cast("int").alias("minute")
     by_minute = Window.partitionBy(_WINDOW).orderBy("minute")
     # A minute's last level holds until the next minute that has a reading.
@@ -96,17 +88,17 @@ def hub_heat_model(spark: SparkSession, data_dir: str, *, min_runs: int = 3) ->
     null for a hub with too few runs, or whose runs cannot tell the two effects apart.
     """
     warehouse = Warehouse(spark, data_dir)
-    runs = warehouse.open_runs().dropna(subset="outtempdif")
+    runs = materialise(warehouse.open_runs().select(*_WINDOW, "outtempdif").dropna())
     rises = (
         _first_and_last(_window_temperatures(warehouse, runs))
         .where("span > 0")
         .select(*_WINDOW, (F.col("last") - F.col("first")).alias("y"))
     )
-    burning = without_copies(warehouse.readings(BOILER).where(F.col("value") == BOILER_ON))
+    burning = warehouse.readings(BOILER).where(F.col("value") == BOILER_ON)
     burns = (
-        _in_windows(runs, burning.groupBy("hub", "epoch", is_edge().alias("edge")).count())
+        in_windows(runs.select(_WINDOW).distinct(), pack(near_runs(burning, runs)))
         .groupBy(_WINDOW)
-        .agg(F.sum("count").alias("x"))
+        .agg(reading_count().alias("x"))
     )
     samples = attach(attach(runs, rises, _WINDOW), burns, _WINDOW, "left")
     samples = materialise(
@@ -133,21 +125,16 @@ def hub_heat_model(spark: SparkSession, data_dir: str, *, min_runs: int = 3) ->
     )
 
 
-def _in_windows(runs: DataFrame, seconds: DataFrame) -> DataFrame:
-    """Rows per `hub`, `epoch` and `edge`, once for each distinct window that holds them."""
-    pairs = join_first_hour(runs.select(_WINDOW).distinct(), seconds)
-    return pairs.where(in_window(F.col("offset"), F.col("edge")))
-
-
 def _window_temperatures(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     """The `first` and `last` temperature of each second in the windows of `runs`."""
     value = F.col("value").cast("bigint")
     seconds = (
-        warehouse.readings(TEMPERATURE)
+        near_runs(warehouse.readings(TEMPERATURE), runs)
         .groupBy("hub", "epoch", is_edge().alias("edge"))
         .agg(F.min_by(value, "seq").alias("first"), F.max_by(value, "seq").alias("last"))
     )
-    return _in_windows(runs, seconds)
+    pairs = join_first_hour(runs.select(_WINDOW).distinct(), seconds)
+    return pairs.where(in_window(F.col("offset"), F.col("edge")))
 
 
 def _first_and_last(seconds: DataFrame, *by: Column) -> DataFrame:
@@ -160,11 +147,21 @@ def _first_and_last(seconds: DataFrame, *by: Column) -> DataFrame:
     )
 
 
-def _longest_gap(offsets: str) -> Column:
-    """The widest step from the start of the hour, through the listed offsets, to its end."""
-    ordered = F.sort_array(offsets)
-    starts, ends = F.array_prepend(ordered, 0), F.array_append(ordered, WINDOW_SECONDS)
-    return F.array_max(F.zip_with(starts, ends, lambda start, end: end - start)).cast("bigint")
+def _longest_gap(mask: str) -> Column:
+    """Per minute of a window with seconds in `mask`, the widest gap next to one of them."""
+    digits = F.bin(mask)
+    inner = F.rtrim(digits, F.lit("0"))
+    last = F.col("offset") + F.length(digits) - 1
+    first = last - F.length(inner) + 1
+    minutes = Window.partitionBy(_WINDOW).orderBy("offset")
+    earlier = F.max(last).over(minutes.rowsBetween(Window.unboundedPreceding, -1))
+    is_final = last == F.max(last).over(Window.partitionBy(_WINDOW))
+    return F.greatest(
+        first - F.zeroifnull(earlier),
+        # Of strings of zeros, the greatest is the longest.
+        F.length(F.array_max(F.split(inner, "1"))) + 1,
+        F.when(is_final, WINDOW_SECONDS - last),
+    )
 
 
 def _cross(a: str, b: str, c: str, d: str) -> Column:

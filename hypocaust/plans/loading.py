@@ -16,7 +16,7 @@ from hypocaust.jobs.loading import (
 )
 from hypocaust.jobs.upkeep import merge_run_changes
 from hypocaust.operators.joins import attach
-from hypocaust.sources.decode import without_copies
+from hypocaust.operators.strands import pack, reading_count
 from hypocaust.sources.schemas import CELL_CHANGES, HUBS, RUN_CELLS, SCENARIO_RUNS, SENSOR_VALUES
 from hypocaust.sources.warehouse import Warehouse
 
@@ -80,9 +80,9 @@ def hub_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = warehouse.catalog()
     listed = warehouse.read(HUBS).select("hub", F.lit(True).alias("listed"))
     readings = (
-        without_copies(warehouse.readings())
+        pack(warehouse.readings())
         .groupBy("hub")
-        .agg(F.count("*").alias("readings"), F.count_distinct("sensor").alias("sensors"))
+        .agg(reading_count().alias("readings"), F.count_distinct("sensor").alias("sensors"))
     )
     known = catalog.select(F.col("rowkey").alias("scenariokey"), F.lit(True).alias("known"))
     agrees = F.col("rowkey").endswith(F.col("scenariokey")).eqNullSafe(True)

@@ -9,10 +9,10 @@ from hypocaust.functions.keys import key_order, reading_key, time_order
 from hypocaust.operators import boiler
 from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour
 from hypocaust.operators.ranking import in_sorted_ranges, with_position
+from hypocaust.operators.strands import pack, without_copies
 from hypocaust.operators.timeline import blocks_reached, with_neighbours, with_running
 from hypocaust.plans.defaults import SCAN_END_EPOCH, SNAPSHOT_EPOCH
 from hypocaust.session import materialise
-from hypocaust.sources.decode import without_copies
 from hypocaust.sources.warehouse import Warehouse
 
 # An idle hub reports every this many seconds, so a temperature says nothing beyond that.
@@ -51,18 +51,8 @@ def latest_readings(spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_E
 
 def boiler_switch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every second in which a boiler switched on, and whether straight out of overflow."""
-    readings = without_copies(Warehouse(spark, data_dir).readings(BOILER))
-    on = F.col("on")
-    return (
-        boiler.switch_tallies(readings)
-        .select(
-            "hub",
-            "epoch",
-            (on * F.col("idle")).alias("switches"),
-            (on * F.col("overflow")).alias("overflows"),
-        )
-        .where("switches > 0")
-    )
+    strands = pack(Warehouse(spark, data_dir).readings(BOILER))
+    return boiler.activity(strands).where("switches > 0").drop("on_seconds")
 
 
 def boiler_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +138,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str, *, jump: int = 500) -
     ranged = in_sorted_ranges(readings, ["hub", "order"])
     spikes = materialise(
         with_neighbours(ranged, ["hub"], "order", ["epoch", "value"], F.col("_range"), is_spike)
-    ).withColumn("edge", is_edge())
+    )
 
     moment = ["hub", "epoch", "edge"]
     windows = warehouse.open_runs().groupBy("hub", "start_epoch").count()

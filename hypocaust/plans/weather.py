@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypocaust.functions.cells import BOILER, BOILER_ON, target_temperature
-from hypocaust.functions.clock import HOUR, utc_date
+from hypocaust.functions.clock import DAY, HOUR, floor_to, utc_date
 from hypocaust.jobs.loading import ingest_weather
 from hypocaust.operators.joins import attach
+from hypocaust.operators.strands import pack, reading_count
 from hypocaust.operators.timeline import blocks_reached, join_as_of, with_neighbours
 from hypocaust.operators.weather import latest_fetches, merge_observations, parse_documents, usable
 from hypocaust.session import materialise
@@ -68,15 +69,15 @@ def degree_day_usage(spark: SparkSession, data_dir: str, *, base_degrees: float
     warehouse = Warehouse(spark, data_dir)
     day = utc_date("epoch").alias("reading_date")
     on = F.col("value") == BOILER_ON
-    # Only on readings are told apart; the rest just show that the boiler reported on that day.
+    # Other readings only show that the boiler reported, so a day's are all made copies of one.
+    blurred = {"epoch": floor_to("epoch", DAY), "seq": F.lit(0), "value": F.lit(0)}
+    readings = warehouse.readings(BOILER).withColumns(
+        {name: F.when(on, F.col(name)).otherwise(other) for name, other in blurred.items()}
+    )
     usage = (
-        warehouse.readings(BOILER)
+        pack(readings)
         .groupBy("hub", day)
-        .agg(
-            F.count_distinct(F.when(on, F.col("epoch")), F.when(on, F.col("seq"))).alias(
-                "on_seconds"
-            )
-        )
+        .agg(reading_count(F.when(on, F.col("seconds")).otherwise(0)).alias("on_seconds"))
     )
     cold = (
         _observations(warehouse)

@@ -20,7 +20,7 @@ _NEEDED_FOR_LEARNING = ("scenariokey", *CONDITIONS, "score")
 def valid_readings(raw: DataFrame, sensors: Sequence[str] = ()) -> DataFrame:
     """Readings with a well-formed key and a numeric value, of the given sensors or of all.
 
-    Copies are still there; `without_copies` drops them where they would be counted.
+    Copies are still there; packing the readings into strands drops them.
     """
     if sensors:
         # A plain text search goes first, so other sensors never reach the pattern match.
@@ -38,11 +38,6 @@ def valid_readings(raw: DataFrame, sensors: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def without_copies(readings: DataFrame, *extra: str) -> DataFrame:
-    """Each reading once, without its long key. Copies collapse before the shuffle."""
-    return readings.select("hub", "sensor", "epoch", "seq", "value", *extra).distinct()
-
-
 def valid_runs(raw: DataFrame) -> DataFrame:
     """Runs with a well-formed key. A cell that cannot be decoded becomes null."""
     named = CATALOG_KEY.matches("scenariokey")

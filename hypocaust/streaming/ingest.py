@@ -92,7 +92,6 @@ class QueueMirror(StreamJob):
     name = "queue_mirror"
     sources = (CELL_CHANGES,)
     stateful = True
-    output_mode = "update"
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return last_writes(changes, RUN_QUEUE.name, QUEUE_CELLS)

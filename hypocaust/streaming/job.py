@@ -22,9 +22,8 @@ class StreamJob(ABC):
     name: ClassVar[str]
     # The raw tables whose rows `start` takes, in order.
     sources: ClassVar[tuple[TableSpec, ...]]
-    # Whether `prepare` uses Spark's state store, and how it hands its rows on.
+    # Whether `prepare` aggregates in Spark's state store. A batch then has the rows that changed.
     stateful: ClassVar[bool] = False
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -47,7 +46,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.stateful else "append")
             .option("checkpointLocation", f"{self.warehouse.folder}/streams/{self.name}")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)

@@ -46,7 +46,6 @@ class BestScenarios(StreamJob):
     name = "best_scenarios"
     sources = (SCENARIO_RUNS,)
     stateful = True
-    output_mode = "update"
 
     def prepare(self, raw_runs: DataFrame) -> DataFrame:
         assigned = assign(scored_runs(valid_runs(raw_runs)), preset_centres(self.warehouse))

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.cells import TEMPERATURE, is_waiting, target_temperature
-from hypocaust.functions.clock import (
-    MICROS,
-    WINDOW_SECONDS,
-    arrived_by,
-    next_poll,
-    window_end,
-)
+from hypocaust.functions.clock import MICROS, WINDOW_SECONDS, arrived_by, next_poll, window_end
 from hypocaust.functions.keys import reading_key, time_order
 from hypocaust.jobs.scoring import store_scores
-from hypocaust.operators.joins import in_window, is_edge, join_first_hour
-from hypocaust.operators.scoring import SCORED_SENSORS, score_as_polled
+from hypocaust.operators.joins import in_window, is_edge, join_first_hour, near_runs
+from hypocaust.operators.scoring import (
+    RUN_SETTINGS,
+    SCORED_SENSORS,
+    pack_by_arrival,
+    score_as_polled,
+)
+from hypocaust.operators.strands import STRAND_SCHEMA
 from hypocaust.session import materialise
 from hypocaust.sources import decode
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS, SENSOR_VALUES
@@ -22,10 +22,7 @@ from hypocaust.sources.tables import TableSpec
 from hypocaust.streaming.job import StreamJob
 from hypocaust.streaming.state import accumulate, append_dated, dated_table, read_dates
 
-POLL_READINGS = dated_table(
-    "poll_readings",
-    "hub STRING, sensor STRING, epoch BIGINT, seq BIGINT, value INT, written_at TIMESTAMP",
-)
+POLL_READINGS = dated_table("poll_readings", f"{STRAND_SCHEMA}, arrival_poll BIGINT")
 POLL_SCORES = TableSpec(
     "poll_scores",
     "rowkey STRING, poll_epoch BIGINT, outcome STRING, peak INT, on_seconds BIGINT, "
@@ -58,7 +55,7 @@ class PollScoring(StreamJob):
     def apply(self, batch: DataFrame, step: str) -> None:
         last_chance = next_poll(F.col("epoch") + WINDOW_SECONDS)
         in_time = decode.valid_readings(batch, SCORED_SENSORS).where(arrived_by(last_chance))
-        append_dated(self.warehouse.log(POLL_READINGS), in_time, "epoch", step)
+        append_dated(self.warehouse.log(POLL_READINGS), pack_by_arrival(in_time), "epoch", step)
         results = self.warehouse.log(POLL_SCORES).append(lambda: self._score_due(batch), step)
         scores = results.where("outcome = 'scored'")
         store_scores(self.warehouse, scores, step)
@@ -71,13 +68,13 @@ class PollScoring(StreamJob):
         (clock,) = batch.agg(F.max(F.unix_micros("written_at"))).first()
         due = materialise(
             self.warehouse.open_runs()
-            .select("rowkey", "hub", "start_epoch", "settemp")
+            .select(*RUN_SETTINGS)
             .where(next_poll(window_end()) * MICROS < F.lit(clock))
             .join(self.warehouse.queue().where(is_waiting()), "rowkey", "left_semi")
             .join(self.result(), "rowkey", "left_anti")
         )
-        readings = read_dates(self.warehouse.log(POLL_READINGS), due, "start_epoch", window_end())
-        return score_as_polled(due, readings)
+        strands = read_dates(self.warehouse.log(POLL_READINGS), due, "start_epoch", window_end())
+        return score_as_polled(due, near_runs(strands, due))
 
 
 class TargetWatch(StreamJob):

@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 
 from hypocaust.functions.arithmetic import quotient
 from hypocaust.functions.cells import BOILER, BOILER_ON, TEMPERATURE
-from hypocaust.functions.clock import HOUR, MICROS, arrived_by, floor_to
+from hypocaust.functions.clock import HOUR, MICROS, MINUTE, arrived_by, floor_to
 from hypocaust.operators import boiler
 from hypocaust.operators.joins import attach
-from hypocaust.operators.timeline import with_neighbours
+from hypocaust.operators.strands import unpack
+from hypocaust.operators.timeline import blocks_reached, with_neighbours
 from hypocaust.session import materialise
 from hypocaust.sources.decode import valid_readings
 from hypocaust.sources.schemas import SENSOR_VALUES
 from hypocaust.sources.tables import TableSpec
 from hypocaust.streaming.job import StreamJob
-from hypocaust.streaming.state import accumulate, append_dated, dated_table, drop_copies, read_dates
+from hypocaust.streaming.state import (
+    accumulate,
+    append_unseen,
+    drop_copies,
+    read_dates,
+    strand_table,
+)
 
 # Live views leave out a reading that was uploaded more than this many seconds after it was taken.
 MAX_DELAY = 2 * HOUR
@@ -22,9 +29,8 @@ MAX_DELAY = 2 * HOUR
 # A hub that uploads nothing for longer than this many seconds raises an alert.
 MAX_SILENCE = HOUR
 
-BOILER_SECONDS = dated_table(
-    "boiler_seconds", "hub STRING, epoch BIGINT, `on` BIGINT, idle BIGINT, overflow BIGINT"
-)
+BOILER_STRANDS = strand_table("boiler_strands")
+BURNING_STRANDS = strand_table("burning_strands")
 BOILER_HOURS = TableSpec(
     "boiler_hours",
     "hub STRING, hour_epoch BIGINT, on_seconds BIGINT, switches BIGINT, overflows BIGINT",
@@ -51,35 +57,29 @@ SILENCES = TableSpec(
 class BoilerUsage(StreamJob):
     """Keeps each boiler's hourly burn time, switches and overflows.
 
-    The two readings of a switch can land days apart, so tallies per second are kept, and the hours
-    that a batch touches are added up again.
+    The two readings of a switch can land days apart, so the readings are kept as strands, and the
+    hours that a batch touches are added up again.
     """
 
     name = "boiler_usage"
     sources = (SENSOR_VALUES,)
-    stateful = True
-
-    def prepare(self, uploads: DataFrame) -> DataFrame:
-        return drop_copies(valid_readings(uploads, [BOILER])).select("hub", "epoch", "value")
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        table = self.warehouse.log(BOILER_SECONDS)
-        new = append_dated(table, boiler.switch_tallies(batch), "epoch", step)
-        hour = floor_to("epoch", HOUR).alias("hour_epoch")
-        on = F.col("on")
-        hours = (
-            read_dates(table, new, "epoch")
-            .select("*", hour)
-            .join(new.select("hub", hour).distinct(), ["hub", "hour_epoch"], "left_semi")
-            .groupBy("hub", "hour_epoch", "epoch")
-            .agg(*(F.sum(name).alias(name) for name in ("on", "idle", "overflow")))
-            .groupBy("hub", "hour_epoch")
-            .agg(
-                F.sum(on).alias("on_seconds"),
-                F.sum(on * F.col("idle")).alias("switches"),
-                F.sum(on * F.col("overflow")).alias("overflows"),
-            )
+        table = self.warehouse.log(BOILER_STRANDS)
+        new = append_unseen(table, batch, valid_readings(batch, [BOILER]), step)
+        epoch, hour = F.col("epoch"), list(BOILER_HOURS.key)
+        # An hour's last minute also bears on the next hour, whose first second can be a switch.
+        bears_on = blocks_reached(epoch, epoch + MINUTE, HOUR).alias("hour_epoch")
+        is_own = floor_to(epoch, HOUR) == F.col("hour_epoch")
+        touched = new.select("*", bears_on).groupBy(hour).agg(F.bool_or(is_own).alias("reported"))
+        stored = read_dates(table, new, epoch - HOUR, epoch + MINUTE).select("*", bears_on)
+        usage = (
+            boiler.activity(stored.join(touched, hour, "left_semi"), ["hour_epoch"])
+            .where(is_own)
+            .groupBy(hour)
+            .agg(*(F.sum(name).alias(name) for name in ("on_seconds", "switches", "overflows")))
         )
+        hours = touched.join(usage, hour, "left").where("reported OR on_seconds > 0").fillna(0)
         self.warehouse.table(BOILER_HOURS).upsert(hours, step)
 
     def result(self) -> DataFrame:
@@ -124,22 +124,19 @@ class HeatingSessions(StreamJob):
 
     name = "heating_sessions"
     sources = (SENSOR_VALUES,)
-    stateful = True
-
-    def prepare(self, uploads: DataFrame) -> DataFrame:
-        burning = _on_time(uploads, BOILER).where(F.col("value") == BOILER_ON)
-        return drop_copies(burning).select("hub", "epoch")
 
     def apply(self, batch: DataFrame, step: str) -> None:
+        burning = _on_time(batch, BOILER).where(F.col("value") == BOILER_ON)
+        new = append_unseen(self.warehouse.log(BURNING_STRANDS), batch, burning, step)
         table = self.warehouse.table(HEATING_SESSIONS)
-        earliest = batch.groupBy("hub").agg(F.min("epoch").alias("earliest"))
+        earliest = new.groupBy("hub").agg(F.min("epoch").alias("earliest"))
         reachable = (
             attach(table.read(), earliest, ["hub"])
             .where(F.col("earliest") - F.col("last_epoch") <= boiler.SESSION_GAP)
             .drop("earliest")
         )
         pieces = reachable.withColumn("stored", F.lit(True)).unionByName(
-            boiler.bursts(batch).withColumn("stored", F.lit(False))
+            boiler.bursts(unpack(new)).withColumn("stored", F.lit(False))
         )
         session = Window.partitionBy("hub", "session")
         # A session is filed under its first second; stored ones that it swallowed are deleted.

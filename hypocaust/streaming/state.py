@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.clock import utc_date
+from hypocaust.jobs.loading import written_alongside
+from hypocaust.operators.strands import STRAND_SCHEMA, pack
 from hypocaust.sources.tables import AppendTable, KeyedTable, TableSpec
 
 # How far out of `written_at` order uploads may land. Spark discards rows that are further behind.
@@ -20,13 +22,22 @@ _DATE = "epoch_date"
 
 
 def drop_copies(readings: DataFrame) -> DataFrame:
-    """Each reading of a stream once. Copies share `written_at`, so keys are soon forgotten."""
+    """Each reading of a stream once, for a query in update mode.
+
+    Copies share `written_at`, so the watermark soon lets their keys be forgotten. This is an
+    aggregate because a stream's `dropDuplicates` would send all copies of a reading to one task.
+    """
+    reading = ["hub", "sensor", "epoch", "seq", "value"]
     # A watermark starts at the first instant of 1970, and takes that instant for late already.
-    landed = F.greatest("written_at", F.timestamp_seconds(F.lit(1))).alias("written_at")
+    landed = F.greatest("written_at", F.timestamp_seconds(F.lit(1)))
+    # In a stream the current time is that of the batch, and stays so when the batch is repeated.
     return (
-        readings.select("hub", "sensor", "epoch", "seq", "value", landed)
+        readings.select(*reading, landed.alias("written_at"), F.current_timestamp().alias("_batch"))
         .withWatermark("written_at", LANDING_DISORDER)
-        .dropDuplicates(["hub", "sensor", "epoch", "seq", "written_at"])
+        .groupBy(*reading, "written_at")
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 
@@ -55,3 +66,22 @@ def read_dates(table: AppendTable, rows: DataFrame, *epochs: Column | str) -> Da
     # The calendar bounds this list, whatever the number of rows.
     dates = rows.select(F.explode(F.array(*map(utc_date, epochs)))).distinct().collect()
     return table.read().where(F.col(_DATE).isin([date for (date,) in dates]))
+
+
+def strand_table(name: str) -> TableSpec:
+    """A dated table of strands, for `append_unseen`."""
+    return dated_table(name, f"{STRAND_SCHEMA}, written_at TIMESTAMP")
+
+
+def append_unseen(
+    table: AppendTable, uploads: DataFrame, readings: DataFrame, step: str
+) -> DataFrame:
+    """Append those `readings` among `uploads` that `table` lacks, and return them as strands."""
+    strands = pack(readings, "written_at")
+    if table.commits():
+        identity = strands.drop("seconds").columns
+        stored = written_alongside(table.read(), uploads)
+        seen = stored.groupBy(identity).agg(F.bit_or("seconds").alias("_seen"))
+        unseen = F.col("seconds").bitwiseAND(F.bitwise_not(F.zeroifnull("_seen")))
+        strands = strands.join(seen, identity, "left").withColumn("seconds", unseen)
+    return append_dated(table, strands.where("seconds != 0"), "epoch", step)
