@@ -13,6 +13,9 @@ MICROS = 1_000_000
 # A run is judged on its first hour.
 WINDOW_SECONDS = HOUR
 
+# An idle hub reports every this many seconds, so a temperature says nothing beyond that.
+IDLE_INTERVAL = 15 * MINUTE
+
 # The timetable: the queue is polled at five past every hour, the catalogue refreshed at 11:10.
 POLL_PHASE = 5 * MINUTE
 REFRESH_PHASE = 11 * HOUR + 10 * MINUTE

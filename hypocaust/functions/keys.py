@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MAX_EPOCH = 9_999_999_999
 MAX_SEQ = 9_999_999
 
+_DIGIT = r"\d"
+
 
 @dataclass(frozen=True)
 class Piece:
@@ -20,11 +22,15 @@ class Piece:
     width: int
     alphabet: str
 
+    def write(self, value: Column) -> Column:
+        """`value` as this piece of a key. Numbers are padded with zeros."""
+        return F.lpad(value.cast("string"), self.width, "0") if self.alphabet == _DIGIT else value
+
 
 HUB = Piece(8, "[0-9a-f]")
 SENSOR = Piece(8, r"\p{Alnum}")
-REVERSED_TIME = Piece(10, r"\d")
-SERIAL = Piece(7, r"\d")
+REVERSED_TIME = Piece(10, _DIGIT)
+SERIAL = Piece(7, _DIGIT)
 
 
 class KeyLayout:
@@ -62,12 +68,14 @@ class KeyLayout:
         return MAX_EPOCH - self.number("rev", key)
 
     def build(self, **pieces: Column) -> Column:
-        """Join the named pieces into a key, padding numbers with zeros."""
-        padded = [
-            F.lpad(pieces[name].cast("string"), piece.width, "0")
-            for name, piece in self._pieces.items()
-        ]
-        return F.concat_ws("_", *padded)
+        """Join the named pieces into a key."""
+        texts = (piece.write(pieces[name]) for name, piece in self._pieces.items())
+        return F.concat_ws("_", *texts)
+
+    def during(self, first_epoch: int, last_epoch: int, key: str = "rowkey") -> Column:
+        """Whether the key's time lies in a range, ends included. Compares text, so it is cheap."""
+        low, high = (min(max(MAX_EPOCH - end, 0), MAX_EPOCH) for end in (last_epoch, first_epoch))
+        return self.text("rev", key).between(*(REVERSED_TIME.write(F.lit(n)) for n in (low, high)))
 
 
 READING_KEY = KeyLayout(hub=HUB, sensor=SENSOR, rev=REVERSED_TIME, seq=SERIAL)

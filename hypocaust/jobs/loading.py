@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hypocaust.functions.clock import utc_date
 from hypocaust.functions.keys import SERIAL, reading_key
 from hypocaust.operators import validation, weather
-from hypocaust.operators.strands import without_copies
+from hypocaust.operators.strands import less, pack, unpack
 from hypocaust.operators.validation import faults
 from hypocaust.session import materialise
 from hypocaust.sources import decode
@@ -36,6 +36,7 @@ REJECTED_CELLS = TableSpec(
 )
 
 _INCREMENT = "through-"
+_UPLOAD = ("sender", "written_at")
 
 
 def quarantine_of(raw: TableSpec) -> TableSpec:
@@ -63,13 +64,12 @@ def load_readings(
     table = warehouse.log(READINGS)
 
     def new_rows() -> DataFrame:
-        readings = without_copies(decode.valid_readings(uploads), "sender", "written_at")
+        strands = pack(decode.valid_readings(uploads), *_UPLOAD)
         if table.commits():
             stored = written_alongside(table.read(), uploads)
-            identity = ["hub", "sensor", "epoch", "seq"]
             stored = stored.withColumn("seq", F.col("seq").cast("bigint"))
-            readings = readings.join(stored, identity, "left_anti")
-        return _laid_out(readings)
+            strands = less(strands, pack(stored, *_UPLOAD))
+        return _laid_out(strands)
 
     set_aside(warehouse, SENSOR_VALUES, faults(uploads, validation.READING_RULES), step)
     return table.append(new_rows, step)
@@ -113,8 +113,8 @@ def load_increment(warehouse: Warehouse, through: date) -> None:
 def read_readings(warehouse: Warehouse, hub: str, first_epoch: int, last_epoch: int) -> DataFrame:
     """One hub's typed readings in a time range, ends included. Other dates are not opened."""
     dates = (utc_date(F.lit(epoch)) for epoch in (first_epoch, last_epoch))
-    in_range = F.col("reading_date").between(*dates) & F.col("epoch").between(first_epoch, last_epoch)
-    return warehouse.log(READINGS).read().where(in_range & (F.col("hub") == hub))
+    days = warehouse.log(READINGS).read().where(F.col("reading_date").between(*dates))
+    return days.where((F.col("hub") == hub) & F.col("epoch").between(first_epoch, last_epoch))
 
 
 def load_runs(warehouse: Warehouse) -> DataFrame:
@@ -171,17 +171,19 @@ def _end_of(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(), UTC)
 
 
-def _laid_out(readings: DataFrame) -> DataFrame:
+def _laid_out(strands: DataFrame) -> DataFrame:
     """Gather each hub's day for writing; a rebalance splits one that is too large for a task."""
     return (
-        readings.withColumn("reading_date", utc_date("epoch"))
+        strands.withColumn("reading_date", utc_date("epoch"))
         .hint("rebalance", "reading_date", "hub")
+        .transform(unpack)
+        .drop("edge")
         .sortWithinPartitions("reading_date", "hub", "sensor", "epoch")
         .withColumns(
             {
                 "rowkey": reading_key(),
                 "ts": F.timestamp_seconds("epoch"),
-                "seq": F.lpad(F.col("seq").cast("string"), SERIAL.width, "0"),
+                "seq": SERIAL.write(F.col("seq")),
             }
         )
     )

@@ -1,23 +1,19 @@
-"""Keep the stores in shape: merge the change log, thin the catalogue out, export it."""
+"""Keep the stores in shape: merge the change log, thin the catalogue out, exchange cells."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.jobs.loading import set_aside
-from hypocaust.operators.catalog import as_cells, retention, with_hub_newest
+from hypocaust.operators.catalog import as_stored, retention, with_hub_newest
 from hypocaust.operators.changes import is_applicable, last_writes, written_rows
 from hypocaust.session import materialise
+from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA, as_cells, rows_from_cells
 from hypocaust.sources.schemas import CELL_CHANGES, RUN_CELLS, SCENARIO_CATALOG, SCENARIO_RUNS
 from hypocaust.sources.tables import TableSpec
 from hypocaust.sources.warehouse import Warehouse
 
 CATALOG_ARCHIVE = TableSpec("catalog_archive", SCENARIO_CATALOG.schema, SCENARIO_CATALOG.key)
 
-CELL_SCHEMA = "rowkey STRING, family STRING, qualifier STRING, cell STRING"
-
-# File formats that give back any text as it was written, the empty one included.
-CELL_FORMATS = ("parquet", "orc", "json")
-
 
 def merge_run_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply the puts and deletes among `changes` to the runs table; return the touched rows.
@@ -59,6 +55,15 @@ def export_catalog(warehouse: Warehouse, folder: str, file_format: str = "parque
     if file_format not in CELL_FORMATS:
         raise ValueError(f"cells can be written as {', '.join(CELL_FORMATS)}, not {file_format}")
     catalog = warehouse.catalog()
-    cells = as_cells(with_hub_newest(catalog, catalog).where("in_newest"))
+    cells = as_cells(as_stored(with_hub_newest(catalog, catalog).where("in_newest")))
     cells.orderBy("rowkey", "qualifier").write.format(file_format).save(folder)
     return warehouse.spark.read.schema(CELL_SCHEMA).format(file_format).load(folder)
+
+
+def import_cells(warehouse: Warehouse, store: TableSpec, cells: DataFrame) -> None:
+    """Put the rows that `cells` (`rowkey`, `qualifier`, `cell`) spell out into a store's table.
+
+    This is the way in for a dump of the key-value store, which has one line per cell. A row is
+    replaced as a whole, and a qualifier that the table has no column for is ignored.
+    """
+    warehouse.table(store).upsert(rows_from_cells(cells, store))

@@ -1,18 +1,19 @@
-"""Versions of the scenario catalogue: make the next one, find the current one, export it."""
+"""Versions of the scenario catalogue: make the next one, apply one, export the newest."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.keys import catalog_key
 from hypocaust.operators.joins import attach
+from hypocaust.operators.nearest import nearest_option
 from hypocaust.operators.ranking import least_per_group
-from hypocaust.sources.schemas import CATALOG_NUMBERS, CONTROLS, SCENARIO_CATALOG
-
-# How the key-value store names things: its one column family, and its name for `grp`.
-COLUMN_FAMILY = "fd"
-GROUP_QUALIFIER = "group"
+from hypocaust.operators.timeline import join_as_of
+from hypocaust.session import materialise
+from hypocaust.sources.decode import CONDITIONS
+from hypocaust.sources.schemas import CONTROLS, SCENARIO_CATALOG
 
 SCENARIO = ("hub", "scenario_id")
+VERSION = ("hub", "version_epoch")
 
 
 def candidates(catalog: DataFrame, winners: DataFrame) -> DataFrame:
@@ -69,6 +70,32 @@ def next_version(catalog: DataFrame, winners: DataFrame, now: int) -> DataFrame:
     )
 
 
+def with_recommendation(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add to `runs` with known conditions the scenario that the catalogue of the time recommended.
+
+    That is the version's nearest winner: `chosen_key`, at `squared_distance`, and `followed` or
+    not. A version's highest score marks the scenarios that won nothing, unless all have the same.
+    """
+    catalog = materialise(catalog.select("rowkey", *VERSION, "scenario_id", "score", *CONDITIONS))
+    rated = catalog.dropna()
+    extremes = rated.groupBy(*VERSION).agg(F.min("score").alias("low"), F.max("score").alias("top"))
+    winners = (
+        attach(rated, extremes, VERSION)
+        .where("score < top OR low = top")
+        .select(*VERSION, *CONDITIONS, F.struct("score", "rowkey", "scenario_id").alias("option"))
+    )
+    versions = catalog.select(*VERSION).distinct()
+    dated = join_as_of(runs, versions, ["hub"], "start_epoch", "version_epoch")
+    dated = dated.withColumn("version_epoch", F.col("latest.version_epoch")).drop("latest")
+    followed = F.col("scenario_id").eqNullSafe(F.col("option.scenario_id"))
+    return nearest_option(dated, winners, VERSION).select(
+        *dated.columns,
+        F.col("option.rowkey").alias("chosen_key"),
+        "squared_distance",
+        F.when(F.isnotnull("option"), followed).alias("followed"),
+    )
+
+
 def as_stored(version: DataFrame) -> DataFrame:
     """Typed catalogue rows in the store's form, in which every cell is text."""
     return version.select(*(F.col(name).cast("string") for name in SCENARIO_CATALOG.columns))
@@ -84,19 +111,6 @@ def with_hub_newest(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def as_cells(catalog: DataFrame) -> DataFrame:
-    """One row per non-null cell: `rowkey`, `family`, `qualifier` and `cell`."""
-    cells = [
-        F.col("grp").alias(GROUP_QUALIFIER),
-        *(F.col(name).cast("string").alias(name) for name in (*CATALOG_NUMBERS, *CONTROLS)),
-    ]
-    return (
-        catalog.unpivot("rowkey", cells, "qualifier", "cell")
-        .where(F.isnotnull("cell"))
-        .select("rowkey", F.lit(COLUMN_FAMILY).alias("family"), "qualifier", "cell")
-    )
-
-
 def retention(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """Per catalogue row, the `runs` that used it and whether it must stay (`action`).
 

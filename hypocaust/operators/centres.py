@@ -14,6 +14,9 @@ from hypocaust.operators.joins import attach
 # A set of centres is a model and travels inside the query plan, so its size is checked.
 MAX_CENTRES = 10_000
 
+# The models of many hubs are broadcast up to this many centres in all, which is about 50 MB.
+MAX_BROADCAST_CENTRES = 1_000_000
+
 # Up to this many centres are compared in generated code; more are looped over as an array.
 _MAX_UNROLLED = 20
 
@@ -53,8 +56,13 @@ def assign(runs: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 
 def assign_by(runs: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like `assign`, but each run uses the `centres` of the stored `models` that share `by`."""
-    (most,) = models.agg(F.max(F.size("centres"))).first()
-    return _nearest(attach(runs, models, by), most or 0)
+    most, centres = models.agg(F.max(F.size("centres")), F.sum(F.size("centres"))).first()
+    return _nearest(attach(runs, for_lookup(models, centres or 0), by), most or 0)
+
+
+def for_lookup(models: DataFrame, centres: int) -> DataFrame:
+    """Have a join broadcast `models` if their number of `centres` allows it, and else shuffle."""
+    return F.broadcast(models) if centres <= MAX_BROADCAST_CENTRES else models.hint("merge")
 
 
 def _nearest(runs: DataFrame, most: int) -> DataFrame:

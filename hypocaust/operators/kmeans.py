@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hypocaust.functions.arithmetic import quotient
 from hypocaust.operators import lloyd
-from hypocaust.operators.centres import MAX_CENTRES, Centre
+from hypocaust.operators.centres import MAX_CENTRES, Centre, for_lookup
 from hypocaust.operators.joins import attach
 from hypocaust.session import materialise
 from hypocaust.sources.decode import CONDITIONS
@@ -105,7 +105,7 @@ class KMeans:
         groups, total, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
         # Fitting costs far more per byte than Spark assumes, so the task count is set by hand.
         cores = runs.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, groups * len(trials)), (total or 0) // self.task_points + 1)
+        tasks = max(min(cores, groups * len(trials)), 2 * ((total or 0) // self.task_points) + 1)
 
         def begin(outlines: DataFrame) -> DataFrame:
             each_trial = F.inline(F.array(*(F.struct(F.lit(k), F.lit(seed)) for k, seed in trials)))
@@ -125,6 +125,8 @@ class KMeans:
         shards = materialise(_pack(salted, [*keys, "shards", "shard"], tasks))
         outlines = self._outline(shards, least=8 * max(k for k, _ in trials))
         in_passes = self._fit_in_passes(shards, begin(outlines).drop("points"), tolerance)
+        if groups == 1:
+            return in_passes
         return fit_whole(attach(points, large, keys, "left_anti")).unionByName(in_passes)
 
     def _outline(self, shards: DataFrame, least: int) -> DataFrame:
@@ -149,9 +151,13 @@ class KMeans:
 
         keep = quotient(F.lit(self.task_points), "shards")
         fits = materialise(fits)
-        while not (unfinished := fits.where("iterations > 0")).isEmpty():
+        while True:
+            unfinished = fits.where("iterations > 0")
+            (coordinates,) = unfinished.agg(F.sum(F.size("centres"))).first()
+            if not coordinates:
+                return fits
             borders = (
-                attach(shards, unfinished, self._keys)
+                attach(shards, for_lookup(unfinished, coordinates // 2), self._keys)
                 .withColumn("folded", _per_row(fold, _FOLDED)("points", "centres", keep))
                 .groupBy(*fits.columns)
                 .agg(
@@ -162,7 +168,6 @@ class KMeans:
             )
             advanced = self._advance(borders, tolerance, "sums", "slack")
             fits = materialise(fits.where("iterations = 0").unionByName(advanced).hint("rebalance"))
-        return fits
 
     def _advance(self, fits: DataFrame, tolerance: float, *folded: str) -> DataFrame:
         """Iterate each row's `centres` on its `points` for as long as that is exact."""
@@ -217,7 +222,8 @@ def centre_table(models: DataFrame) -> DataFrame:
 
 def _pack(points: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """One row per shard, with its `points` as a flat array."""
-    return points.repartition(tasks, *keys).groupBy(*keys).agg(_concatenated("point").alias("points"))
+    shards = points.repartition(tasks, *keys).groupBy(*keys)
+    return shards.agg(_concatenated("point").alias("points"))
 
 
 def _concatenated(arrays: str) -> Column:

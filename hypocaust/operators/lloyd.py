@@ -40,8 +40,8 @@ def fold(
     lead = distance * (1 - _SAFETY) - distance.min(axis=1, keepdims=True)
     lead[np.arange(len(points)), labels] = np.inf
     kept, folded = np.split(np.argsort(lead.min(axis=1), kind="stable"), [keep])
-    slack = np.full((len(centres), len(centres)), np.inf)
-    np.minimum.at(slack, labels[folded], lead[folded])
+    members = (folded[labels[folded] == cluster] for cluster in range(len(centres)))
+    slack = np.array([lead[rows].min(axis=0, initial=np.inf) for rows in members])
     return points[kept], cluster_sums(points[folded], labels[folded], len(centres)), slack
 
 

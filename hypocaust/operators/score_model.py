@@ -2,17 +2,17 @@
 
 The score is lowest when the burner gives about as much heat as the house needs, and rises on both
 sides. The model is therefore a ridge regression on a polynomial of the two temperature differences
-and the total burn time, with terms for how the burning is spread over the hour and a level per hub.
-It needs a few passes over the runs, however many there are.
+and the total burn time, with terms for how the burning is spread over the hour and a level per
+hub. It needs a few passes over the runs, however many there are.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations_with_replacement
 from operator import add
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ _PRIOR_RUNS = 10
 # The changes to a single control value that a proposal may make, in minutes.
 _STEPS = (-2, -1, 1, 2)
 
+# The columns that `_with_inputs` adds.
+_MAIN_INPUTS = (*(f"_{name}" for name in CONDITIONS), "_burn")
+_SLOT_INPUTS = tuple(f"_{name}" for name in CONTROLS)
+_SPREAD_INPUTS = ("_starts", *_SLOT_INPUTS)
+
 
 def with_controls(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the control values of the catalogue row that each run names; null where unknown."""
@@ -50,7 +55,7 @@ def with_controls(runs: DataFrame, catalog: DataFrame) -> DataFrame:
 class ScoreModel:
     """A fitted model. Its input rows have `hub`, `scenario_id`, conditions and control values."""
 
-    regression: PipelineModel | None = None
+    curve: Column | None = None
     bounds: dict[str, tuple[float, float]] | None = None
     usual_controls: DataFrame | None = None
     hub_levels: DataFrame | None = None
@@ -72,19 +77,20 @@ class ScoreModel:
         labelled = _with_inputs(examples, bounds, usual).withColumn(
             "_label", _scaled("score", *bounds["score"])
         )
-        regression = _regression().fit(labelled)
-        level = F.sum(F.col("_label") - F.col("_fitted")) / (F.count("*") + _PRIOR_RUNS)
-        levels = regression.transform(labelled).groupBy("hub").agg(level.alias("_level"))
-        return cls(regression, bounds, usual, materialise(levels))
+        labelled = materialise(labelled.select("hub", "_label", *_MAIN_INPUTS, *_SPREAD_INPUTS))
+        curve = _fit_curve(labelled)
+        level = F.sum(F.col("_label") - curve) / (F.count("*") + _PRIOR_RUNS)
+        levels = labelled.groupBy("hub").agg(level.alias("_level"))
+        return cls(curve, bounds, usual, materialise(levels))
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the expected score as `name`. It is finite even if control values are missing."""
-        if self.regression is None:
+        if self.curve is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
         low, high = self.bounds["score"]
-        fitted = self.regression.transform(_with_inputs(rows, self.bounds, self.usual_controls))
-        share = _clip(F.col("_fitted") + F.zeroifnull("_level"), 0.0, 1.0)
-        return attach(fitted, self.hub_levels, ["hub"], "left").select(
+        inputs = _with_inputs(rows, self.bounds, self.usual_controls)
+        share = _clip(self.curve + F.zeroifnull("_level"), 0.0, 1.0)
+        return attach(inputs, self.hub_levels, ["hub"], "left").select(
             *rows.columns, (low + share * (high - low)).alias(name)
         )
 
@@ -102,6 +108,7 @@ def propose_controls(assigned: DataFrame, model: ScoreModel) -> DataFrame:
         *(F.percentile_approx(name, 0.5).alias(name) for name in CONDITIONS)
     )
     tried = known.groupBy(*group, *CONTROLS).agg(F.min("scenario_id").alias("scenario_id"))
+    tried = materialise(tried)
     best_tried = least_per_group(
         model.predict(attach(tried, usual, group), "best_tried_score"),
         group,
@@ -114,7 +121,8 @@ def propose_controls(assigned: DataFrame, model: ScoreModel) -> DataFrame:
         for name in CONTROLS
     }
     untried = (
-        best_tried.select("*", F.inline(moves).alias("changed", "change"))
+        materialise(best_tried)
+        .select("*", F.inline(moves).alias("changed", "change"))
         .withColumns(moved)
         .where((F.least(*CONTROLS) >= 0) & (F.greatest(*CONTROLS) <= SLOT_MINUTES))
         .join(tried, [*group, *CONTROLS], "left_anti")
@@ -133,23 +141,19 @@ def propose_controls(assigned: DataFrame, model: ScoreModel) -> DataFrame:
     )
 
 
-def _regression() -> Pipeline:
-    main = [*(f"_{name}" for name in CONDITIONS), "_burn"]
-    spread = ["_starts", *(f"_{name}{power}" for name in CONTROLS for power in ("", "_squared"))]
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=main, outputCol="_main"),
-            PolynomialExpansion(degree=_DEGREE, inputCol="_main", outputCol="_curve"),
-            VectorAssembler(inputCols=["_curve", *spread], outputCol="_features"),
-            LinearRegression(
-                featuresCol="_features",
-                labelCol="_label",
-                predictionCol="_fitted",
-                regParam=_RIDGE,
-                solver="normal",
-            ),
-        ]
+def _fit_curve(labelled: DataFrame) -> Column:
+    """Fit the regression, and return it as an expression, so that predicting needs no vectors."""
+    products = (
+        " * ".join(factors)
+        for degree in range(1, _DEGREE + 1)
+        for factors in combinations_with_replacement(_MAIN_INPUTS, degree)
     )
+    terms = [*products, *_SPREAD_INPUTS, *(f"{name} * {name}" for name in _SLOT_INPUTS)]
+    features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
+    regression = LinearRegression(labelCol="_label", regParam=_RIDGE, solver="normal")
+    model = regression.fit(labelled.select("_label", features))
+    weights = zip(model.coefficients.toArray().tolist(), terms, strict=True)
+    return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in weights)) + model.intercept
 
 
 def _with_inputs(
@@ -167,7 +171,6 @@ def _with_inputs(
         .withColumns(
             {
                 **{f"_{name}": _scaled(name, *bounds[name]) - 0.5 for name in CONDITIONS},
-                **{f"{name}_squared": F.col(name) * F.col(name) for name in shares},
                 "_burn": reduce(add, slots) / len(slots) - 0.5,
                 # A slot that burns for part of its time stops the boiler, which must start again.
                 "_starts": reduce(add, (((slot > 0) & (slot < 1)).cast("int") for slot in slots)),

@@ -51,6 +51,15 @@ def without_copies(readings: DataFrame, *extra: str) -> DataFrame:
     return unpack(pack(readings, *extra))
 
 
+def less(strands: DataFrame, known: DataFrame) -> DataFrame:
+    """What is left of `strands` without the readings that the strands `known` hold."""
+    identity = strands.drop("seconds").columns
+    merged = known.groupBy(identity).agg(F.bit_or("seconds").alias("_known"))
+    unknown = F.col("seconds").bitwiseAND(F.bitwise_not(F.zeroifnull("_known")))
+    left = strands.join(merged, identity, "left").select(*identity, unknown.alias("seconds"))
+    return left.where("seconds != 0")
+
+
 def in_windows(runs: DataFrame, strands: DataFrame) -> DataFrame:
     """Pair each run with the strands of its window, cut down to the readings that lie inside."""
     return (

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypocaust.operators.catalog import SCENARIO, with_hub_newest
+from hypocaust.operators.catalog import SCENARIO, VERSION, with_hub_newest, with_recommendation
 from hypocaust.operators.joins import attach
-from hypocaust.operators.nearest import nearest_option
 from hypocaust.operators.ranking import least_per_group
 from hypocaust.operators.timeline import join_as_of, with_neighbours, with_running
 from hypocaust.session import materialise
@@ -13,8 +12,6 @@ from hypocaust.sources.decode import CONDITIONS
 from hypocaust.sources.schemas import CONTROLS
 from hypocaust.sources.warehouse import Warehouse
 
-_VERSION = ["hub", "version_epoch"]
-
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each hub's scenarios in their newest version; `in_newest` is false for dropped ones."""
@@ -70,9 +67,9 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise what each version changed. Many `dropped` scenarios betray a half-written one."""
     catalog = Warehouse(spark, data_dir).catalog()
-    sizes = catalog.groupBy(_VERSION).agg(F.count("*").alias("scenarios"))
+    sizes = catalog.groupBy(*VERSION).agg(F.count("*").alias("scenarios"))
     versions = with_neighbours(sizes, ["hub"], "version_epoch", ["scenarios"]).select(
-        *_VERSION,
+        *VERSION,
         F.col("before.version_epoch").alias("previous_epoch"),
         "scenarios",
         F.zeroifnull("before.scenarios").alias("previous_scenarios"),
@@ -88,7 +85,7 @@ def catalog_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.count_if(F.isnotnull("was") & (was != F.struct(*cells)))
 
     return (
-        attach(catalog, versions, _VERSION)
+        attach(catalog, versions, VERSION)
         .join(earlier, [*SCENARIO, "previous_epoch"], "left")
         .groupBy(*versions.columns)
         .agg(
@@ -105,8 +102,8 @@ def catalog_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_catalog_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that used an outdated version, and how far behind their hub was."""
     warehouse = Warehouse(spark, data_dir)
-    runs = warehouse.runs().selectExpr("rowkey", "hub", "start_epoch", "version_epoch AS used_epoch")
-    runs = runs.where("used_epoch < start_epoch")
+    runs = warehouse.runs().where("version_epoch < start_epoch")
+    runs = runs.selectExpr("rowkey", "hub", "start_epoch", "version_epoch AS used_epoch")
     moments = (
         warehouse.catalog()
         .selectExpr("hub", "version_epoch AS epoch", "1 AS published")
@@ -115,7 +112,8 @@ def stale_catalog_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("published").alias("published"))
     )
     # With the count of versions up to each moment, the ones in between follow by subtraction.
-    counted = materialise(with_running(moments, ["hub"], "epoch", "so_far", F.sum, F.col("published")))
+    counted = with_running(moments, ["hub"], "epoch", "so_far", F.sum, F.col("published"))
+    counted = materialise(counted)
     versions = counted.where("published = 1")
 
     def look_up(rows: DataFrame, table: DataFrame, epoch: str, so_far: str, by: str) -> DataFrame:
@@ -137,29 +135,29 @@ def stale_catalog_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the scenario that the catalogue recommended for each run, and whether it was followed.
+    """Name the scenario that the catalogue recommended for each run, and whether it was used."""
+    warehouse = Warehouse(spark, data_dir)
+    runs = with_recommendation(warehouse.runs().dropna(subset=CONDITIONS), warehouse.catalog())
+    return runs.select("rowkey", "version_epoch", "chosen_key", "squared_distance", "followed")
+
 
-    That is the nearest winner in the version of the time. A version's highest score marks the
-    scenarios that won nothing, unless all have the same.
+def recommendation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare per hub the scores of the runs that followed the catalogue with those of the rest.
+
+    A positive `gain` says by how much following lowered the mean score.
     """
     warehouse = Warehouse(spark, data_dir)
-    catalog = warehouse.catalog()
-    runs = warehouse.runs().dropna(subset=CONDITIONS)
-    runs = join_as_of(runs, catalog.select(_VERSION).distinct(), ["hub"], "start_epoch", "version_epoch")
-    runs = runs.select("rowkey", "hub", "latest.version_epoch", "scenario_id", *CONDITIONS)
-
-    rated = catalog.dropna(subset=["score", *CONDITIONS])
-    extremes = rated.groupBy(_VERSION).agg(F.min("score").alias("low"), F.max("score").alias("high"))
-    winners = (
-        attach(rated, extremes, _VERSION)
-        .where("score < high OR low = high")
-        .select(*_VERSION, *CONDITIONS, F.struct("score", "rowkey", "scenario_id").alias("option"))
-    )
-    followed = F.col("scenario_id").eqNullSafe(F.col("option.scenario_id"))
-    return nearest_option(runs, winners, _VERSION).select(
-        "rowkey",
-        "version_epoch",
-        F.col("option.rowkey").alias("chosen_key"),
-        "squared_distance",
-        F.when(F.isnotnull("option"), followed).alias("followed"),
+    scores = {
+        "followed": F.when(F.col("followed"), F.col("score")),
+        "other": F.when(~F.col("followed"), F.col("score")),
+    }
+    return (
+        with_recommendation(warehouse.scored_runs(), warehouse.catalog())
+        .where(F.isnotnull("followed"))
+        .groupBy("hub")
+        .agg(
+            *(F.count(score).alias(f"{name}_runs") for name, score in scores.items()),
+            *(F.avg(score).alias(f"{name}_mean") for name, score in scores.items()),
+        )
+        .withColumn("gain", F.col("other_mean") - F.col("followed_mean"))
     )

@@ -105,7 +105,9 @@ def hub_heat_model(spark: SparkSession, data_dir: str, *, min_runs: int = 3) ->
         samples.selectExpr("hub", "ifnull(x, 0) AS x", "y", "bigint(outtempdif) AS z")
     )
 
-    products = (wide_sum(F.col(a) * F.col(b)).alias(a + b) for a, b in ("xx", "xz", "zz", "xy", "zy"))
+    products = (
+        wide_sum(F.col(a) * F.col(b)).alias(a + b) for a, b in ("xx", "xz", "zz", "xy", "zy")
+    )
     determinant = F.when(F.col("runs") >= min_runs, _cross("xx", "zz", "xz", "xz"))
     fits = (
         samples.groupBy("hub")

@@ -1,7 +1,6 @@
 """Decoding the raw stores, and checking that they fit together."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,5 +95,10 @@ def hub_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     versions = catalog.groupBy("hub").agg(F.count_distinct("version_epoch").alias("versions"))
-    parts = [listed, readings, runs, versions]
-    return reduce(lambda left, right: left.join(right, "hub", "full"), parts).fillna(False).fillna(0)
+    return (
+        listed.join(readings, "hub", "full")
+        .join(runs, "hub", "full")
+        .join(versions, "hub", "full")
+        .fillna(False)
+        .fillna(0)
+    )

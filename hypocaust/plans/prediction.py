@@ -12,7 +12,9 @@ from hypocaust.sources.schemas import CONTROLS
 from hypocaust.sources.warehouse import Warehouse
 
 
-def score_prediction(spark: SparkSession, data_dir: str, *, split: int = HOLDOUT_EPOCH) -> DataFrame:
+def score_prediction(
+    spark: SparkSession, data_dir: str, *, split: int = HOLDOUT_EPOCH
+) -> DataFrame:
     """Learn scores from the runs before `split`, and predict those of the runs from then on."""
     warehouse = Warehouse(spark, data_dir)
     runs = with_controls(warehouse.scored_runs(), warehouse.catalog())

@@ -51,7 +51,8 @@ def queue_run_lookup(spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_
         F.col("rowkey").alias("scenariokey"), F.lit(True).alias("scenario_found"), *CONTROLS
     )
     due = warehouse.queue().where(is_due(now)).select("rowkey", "start_epoch")
-    return attach(due.join(runs, "rowkey", "left"), scenarios, ["scenariokey"], "left").fillna(False)
+    with_run = due.join(runs, "rowkey", "left")
+    return attach(with_run, scenarios, ["scenariokey"], "left").fillna(False)
 
 
 def queue_backlog(spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_EPOCH) -> DataFrame:
@@ -115,4 +116,5 @@ def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = follow(queued, "queued_at", scoring, "scored_at").drop("queued_at")
     removed = follow(scored, "scored_at", in_queue & (F.col("op") == "delete"), "removed_at")
     latency = F.unix_seconds("scored_at") - RUN_KEY.epoch() - WINDOW_SECONDS
-    return claimed.join(removed, "rowkey").fillna(0, "claims").withColumn("latency_seconds", latency)
+    trace = claimed.join(removed, "rowkey").fillna(0, "claims")
+    return trace.withColumn("latency_seconds", latency)

@@ -4,30 +4,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypocaust.functions.cells import BOILER, TEMPERATURE
-from hypocaust.functions.clock import DAY, HOUR, floor_to, utc_date
-from hypocaust.functions.keys import key_order, reading_key, time_order
+from hypocaust.functions.clock import DAY, HOUR, IDLE_INTERVAL, floor_to, utc_date
+from hypocaust.functions.keys import READING_KEY, key_order, reading_key
 from hypocaust.operators import boiler
 from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour
-from hypocaust.operators.ranking import in_sorted_ranges, with_position
+from hypocaust.operators.ranking import with_position
+from hypocaust.operators.scoring import SCORED_SENSORS
+from hypocaust.operators.spikes import SPIKE_JUMP, find_spikes
 from hypocaust.operators.strands import pack, without_copies
 from hypocaust.operators.timeline import blocks_reached, with_neighbours, with_running
 from hypocaust.plans.defaults import SCAN_END_EPOCH, SNAPSHOT_EPOCH
 from hypocaust.session import materialise
+from hypocaust.sources.decode import valid_readings
+from hypocaust.sources.schemas import SENSOR_VALUES
 from hypocaust.sources.warehouse import Warehouse
 
-# An idle hub reports every this many seconds, so a temperature says nothing beyond that.
-IDLE_INTERVAL = 900
-
 
 def sensor_range_scan(
     spark: SparkSession, data_dir: str, *, end: int = SCAN_END_EPOCH, seconds: int = DAY
 ) -> DataFrame:
     """Read the `seconds` before `end` of every temperature and boiler series, in key order."""
-    readings = Warehouse(spark, data_dir).readings(TEMPERATURE, BOILER)
+    uploads = Warehouse(spark, data_dir).read(SENSOR_VALUES)
+    readings = valid_readings(uploads.where(READING_KEY.during(end - seconds, end)), SCORED_SENSORS)
     in_range = readings.where(in_window(F.col("epoch") - (end - seconds), is_edge(), seconds))
     series = ["hub", "sensor"]
     numbered = with_position(without_copies(in_range), series, [key_order()], "scan_position")
-    return numbered.select(reading_key().alias("rowkey"), *series, "epoch", "value", "scan_position")
+    rowkey = reading_key().alias("rowkey")
+    return numbered.select(rowkey, *series, "epoch", "value", "scan_position")
 
 
 def latest_readings(spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_EPOCH) -> DataFrame:
@@ -105,13 +108,14 @@ def temperature_hourly(
     """
     epoch, hour, held = F.col("epoch"), F.col("hour_epoch"), F.col("held")
     following = F.lead(epoch).over(Window.partitionBy("hub", hour).orderBy(epoch))
+    until = F.least(following, epoch + max_hold, hour + HOUR)
     return (
         without_copies(Warehouse(spark, data_dir).readings(TEMPERATURE))
         .groupBy("hub", epoch)
         .agg(F.avg("value").alias("level"))
         # A level goes to every hour that it can last into, so each hour is complete in itself.
         .withColumn("hour_epoch", blocks_reached(epoch, epoch + max_hold - 1, HOUR))
-        .withColumn("held", F.least(following, epoch + max_hold, hour + HOUR) - F.greatest(epoch, hour))
+        .withColumn("held", until - F.greatest(epoch, hour))
         .where(held > 0)
         .groupBy("hub", hour)
         .agg(
@@ -123,23 +127,10 @@ def temperature_hourly(
     )
 
 
-def temperature_spikes(spark: SparkSession, data_dir: str, *, jump: int = 500) -> DataFrame:
+def temperature_spikes(spark: SparkSession, data_dir: str, *, jump: int = SPIKE_JUMP) -> DataFrame:
     """Find single temperatures more than `jump` off both neighbours, and the open runs they hit."""
     warehouse = Warehouse(spark, data_dir)
-    readings = without_copies(warehouse.readings(TEMPERATURE)).withColumn("order", time_order())
-    value, epoch = F.col("value").cast("bigint"), F.col("epoch")
-    around = ("before.value", "after.value")
-    is_spike = (
-        (epoch - F.col("before.epoch") <= IDLE_INTERVAL)
-        & (F.col("after.epoch") - epoch <= IDLE_INTERVAL)
-        & ((value - F.greatest(*around) > jump) | (F.least(*around) - value > jump))
-    )
-    # One second can hold millions of readings, so the blocks are cut by size, not by time.
-    ranged = in_sorted_ranges(readings, ["hub", "order"])
-    spikes = materialise(
-        with_neighbours(ranged, ["hub"], "order", ["epoch", "value"], F.col("_range"), is_spike)
-    )
-
+    spikes = find_spikes(warehouse.readings(TEMPERATURE), jump)
     moment = ["hub", "epoch", "edge"]
     windows = warehouse.open_runs().groupBy("hub", "start_epoch").count()
     hits = (

@@ -1,12 +1,13 @@
 WITH seconds AS (
     SELECT
         hub, epoch,
-        CASE WHEN bool_or(value = 2) THEN 'overflow' WHEN bool_or(value = 1) THEN 'on' ELSE 'off' END
+        if(bool_or(value = 2), 'overflow', if(bool_or(value = 1), 'on', 'off'))
             AS state
     FROM {{valid_readings}} WHERE sensor = 'rx000B02' GROUP BY hub, epoch
 ),
 stretches AS (
-    SELECT hub, min(epoch) AS first_epoch, max(epoch) AS last_epoch, state, count(*) AS length_seconds
+    SELECT
+        hub, min(epoch) AS first_epoch, max(epoch) AS last_epoch, state, count(*) AS length_seconds
     FROM (
         SELECT *, epoch - row_number() OVER (PARTITION BY hub, state ORDER BY epoch) AS stretch
         FROM seconds WHERE state <> 'off'

@@ -11,7 +11,8 @@ items AS (
         END AS kind
     FROM entries
     UNION ALL SELECT hub, start_epoch, 'orphan' FROM entries ANTI JOIN scenario_runs USING (rowkey)
-    UNION ALL SELECT hub, start_epoch, 'unqueued' FROM {{open_runs}} ANTI JOIN entries USING (rowkey)
+    UNION ALL
+    SELECT hub, start_epoch, 'unqueued' FROM {{open_runs}} ANTI JOIN entries USING (rowkey)
 )
 SELECT
     hub,

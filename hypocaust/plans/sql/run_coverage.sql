@@ -3,7 +3,8 @@ marks AS (
     SELECT run_key AS rowkey, sensor, offset_seconds FROM seen
     UNION
     SELECT rowkey, sensor, border
-    FROM {{open_runs}}, (VALUES ('rx000A04'), ('rx000B02')) s(sensor), (VALUES (0), (3600)) b(border)
+    FROM {{open_runs}},
+        (VALUES ('rx000A04'), ('rx000B02')) s(sensor), (VALUES (0), (3600)) b(border)
 ),
 gaps AS (
     SELECT

@@ -1,6 +1,7 @@
 SELECT
     cluster_id,
-    (row_number() OVER (PARTITION BY cluster_id ORDER BY mean_score, scenario_id))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY cluster_id ORDER BY mean_score, scenario_id))::INTEGER
+        AS place,
     * EXCLUDE (cluster_id)
 FROM (
     SELECT

@@ -5,5 +5,6 @@ WITH stored AS (
 )
 SELECT
     location_id, rowkey, 9999999999 - rowkey::BIGINT AS epoch, coalesce(d.curt, was) AS curt,
-    CASE WHEN d.curt IS NULL THEN 'kept' WHEN was IS NULL THEN 'inserted' ELSE 'replaced' END AS origin
+    CASE WHEN d.curt IS NULL THEN 'kept' WHEN was IS NULL THEN 'inserted' ELSE 'replaced' END
+        AS origin
 FROM stored FULL JOIN {{weather_stream}} d USING (location_id, rowkey)

@@ -1,17 +1,5 @@
-WITH documents AS (
-    SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM weather_docs
-),
-usable AS (
-    SELECT
-        *,
-        TRY_CAST(document ->> '$.dt' AS BIGINT) AS epoch,
-        TRY_CAST(round((TRY_CAST(document ->> '$.main.temp' AS DOUBLE) - 273.15) * 100) AS INTEGER)
-            AS curt
-    FROM documents
-    WHERE json_type(document, '$.main.temp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-        AND json_type(document, '$.dt') IN ('BIGINT', 'UBIGINT')
-)
 SELECT location_id, lpad((9999999999 - epoch)::VARCHAR, 10, '0') AS rowkey, curt, fetch_id
-FROM usable
-WHERE epoch BETWEEN 0 AND 9999999999 AND curt IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY location_id, epoch ORDER BY fetched_at DESC, fetch_id DESC) = 1
+FROM {{parsed_documents}}
+WHERE usable
+WINDOW latest_first AS (PARTITION BY location_id, epoch ORDER BY fetched_at DESC, fetch_id DESC)
+QUALIFY row_number() OVER latest_first = 1

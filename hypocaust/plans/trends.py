@@ -33,7 +33,8 @@ def score_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
         weeks = weeks.rangeBetween(7 * first, 7 * last)
         return F.sum("total").over(weeks).cast("double") / F.sum("runs").over(weeks)
 
-    return totals.join(exact_median(histogram, week, "score", "count", "median_score"), week).select(
+    medians = exact_median(histogram, week, "score", "count", "median_score")
+    return totals.join(medians, week).select(
         *week,
         "runs",
         mean_of_weeks(0, 0).alias("mean_score"),
@@ -112,13 +113,16 @@ def fleet_activity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     def own(value: Column) -> Column:
         return F.max(F.when(F.col("age") == 0, value))
 
+    def merged(sketch: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
     return (
         days.withColumn("age", F.explode(F.lit(list(range(7)))))
         .groupBy(F.date_add("day", "age").alias("start_date"))
         .agg(
             own(F.col("runs")).alias("runs"),
             *(own(F.hll_sketch_estimate(name)).alias(f"{name}_day") for name in counted),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_week") for name in counted),
+            *(merged(name).alias(f"{name}_week") for name in counted),
         )
         .where(F.isnotnull("runs"))
     )

@@ -22,6 +22,31 @@ def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_weather(warehouse, warehouse.read(WEATHER_DOCS))
 
 
+def weather_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per place and day how the hourly weather fetches fared, and whether retrying helped.
+
+    Of the hours with a failed attempt, `hours_saved` had a usable answer too and `hours_lost` none.
+    """
+    documents = Warehouse(spark, data_dir).read(WEATHER_DOCS)
+    hour = floor_to(F.unix_seconds("fetched_at"), HOUR).alias("hour_epoch")
+    attempts, failures = F.col("attempts"), F.col("failures")
+    return (
+        parse_documents(documents)
+        .select("fetch_id", "location_id", hour, "reason")
+        .distinct()
+        .groupBy("location_id", "hour_epoch")
+        .agg(F.count("*").alias("attempts"), F.count("reason").alias("failures"))
+        .groupBy("location_id", utc_date("hour_epoch").alias("fetch_date"))
+        .agg(
+            F.sum(attempts).alias("attempts"),
+            F.sum(failures).alias("failures"),
+            F.count("*").alias("hours_tried"),
+            F.count_if(failures.between(1, attempts - 1)).alias("hours_saved"),
+            F.count_if(failures == attempts).alias("hours_lost"),
+        )
+    )
+
+
 def run_outside_temp(spark: SparkSession, data_dir: str, *, max_age: int = 3 * HOUR) -> DataFrame:
     """Look up the outside temperature at each run's start, and check what the hub recorded."""
     warehouse = Warehouse(spark, data_dir)
@@ -44,7 +69,9 @@ def run_outside_temp(spark: SparkSession, data_dir: str, *, max_age: int = 3 * H
     )
 
 
-def outside_temp_hourly(spark: SparkSession, data_dir: str, *, max_gap: int = 6 * HOUR) -> DataFrame:
+def outside_temp_hourly(
+    spark: SparkSession, data_dir: str, *, max_gap: int = 6 * HOUR
+) -> DataFrame:
     """Put the outside temperatures on an hourly grid, bridging short gaps with straight lines."""
     epoch, hour, curt = F.col("epoch"), F.col("hour_epoch"), F.col("curt").cast("double")
     span = F.col("after.epoch") - epoch
@@ -64,7 +91,9 @@ def outside_temp_hourly(spark: SparkSession, data_dir: str, *, max_gap: int = 6
     )
 
 
-def degree_day_usage(spark: SparkSession, data_dir: str, *, base_degrees: float = 18.0) -> DataFrame:
+def degree_day_usage(
+    spark: SparkSession, data_dir: str, *, base_degrees: float = 18.0
+) -> DataFrame:
     """Relate each hub's daily burner time to how far the day was below `base_degrees` outside."""
     warehouse = Warehouse(spark, data_dir)
     day = utc_date("epoch").alias("reading_date")

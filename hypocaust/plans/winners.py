@@ -36,6 +36,40 @@ def best_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return hub_winners(runs_in_preset_groups(Warehouse(spark, data_dir)))
 
 
+def winner_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much each hub's winner beat the runner-up, and whether that is more than noise.
+
+    `t_value` is the margin in standard errors, as in Welch's test; from about 2 on the lead is
+    unlikely to be chance. It is null if either has a single run, or if neither's scores vary.
+    """
+    order = ["mean_score", "scenariokey"]
+    versions = (
+        runs_in_preset_groups(Warehouse(spark, data_dir))
+        .groupBy(*_GROUP, "scenariokey")
+        .agg(
+            quotient(wide_sum("score"), F.count("*")).alias("mean_score"),
+            (F.var_samp("score") / F.count("*")).alias("variance"),
+        )
+    )
+    best_first = Window.partitionBy(_GROUP).orderBy(order)
+    margin = F.col("mean_score").cast("decimal(20,0)") - F.col("winner.mean_score")
+    noise = F.sqrt(F.col("variance") + F.col("winner.variance"))
+    return (
+        # Spark applies the limit on the place in every task, before the shuffle.
+        versions.withColumn("place", F.row_number().over(best_first))
+        .where("place <= 2")
+        .withColumn("winner", F.lag(F.struct(*order, "variance")).over(best_first))
+        .where(F.isnotnull("winner"))
+        .select(
+            *_GROUP,
+            F.col("winner.scenariokey").alias("winner_key"),
+            F.col("scenariokey").alias("runner_up_key"),
+            margin.try_cast("bigint").alias("margin"),
+            F.try_divide(margin, noise).alias("t_value"),
+        )
+    )
+
+
 def scenario_leaderboard(
     spark: SparkSession, data_dir: str, *, places: int = 3, min_runs: int = 5
 ) -> DataFrame:
@@ -100,7 +134,7 @@ def winner_backtest(spark: SparkSession, data_dir: str, *, split: int = HOLDOUT_
 
 
 def cold_start_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a scenario for each group that a hub has never run in, from its place or the fleet."""
+    """Propose a scenario for each group that is new to a hub, from its place or from the fleet."""
     warehouse = Warehouse(spark, data_dir)
     hubs, centres = warehouse.read(HUBS), preset_centres(warehouse)
     runs = assign(warehouse.scored_runs(), centres).join(hubs, "hub", "left")

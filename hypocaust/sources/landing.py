@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from hypocaust.sources.tables import TableSpec
 
+# By default a stream ignores a file whose time is a week before that of the newest one.
+_EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def stream_landed(
     spark: SparkSession,
@@ -14,7 +17,7 @@ def stream_landed(
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of a raw table as a stream, from the files that appear anywhere under `folder`."""
-    reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(spec.schema).options(**_EVERY_FILE, recursiveFileLookup=True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.format(file_format).load(folder)
@@ -25,7 +28,7 @@ def weather_files(spark: SparkSession, folder: str, streaming: bool = False) ->
 
     Gives the columns of the weather documents table. A file's time is the time of the fetch.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**_EVERY_FILE) if streaming else spark.read
     answers = reader.schema("value STRING, location_id BIGINT").text(folder, wholetext=True)
     return answers.select(
         F.xxhash64("_metadata.file_path").alias("fetch_id"),

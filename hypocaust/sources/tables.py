@@ -7,6 +7,7 @@ once: a job that is started again skips what it had finished. Nothing is overwri
 A table takes one writer at a time, and needs a file system that renames folders atomically.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -23,6 +24,8 @@ from hypocaust.sources import files
 # A keyed table is folded into a new snapshot after this many changes, to keep reads cheap.
 CHANGES_PER_SNAPSHOT = 48
 
+_LOG = logging.getLogger(__name__)
+
 _STEP = re.compile(r"[A-Za-z0-9_-]+")
 _COMMIT = re.compile(rf"commit=(\d+)\.(append|change|snapshot)\.({_STEP.pattern})")
 
@@ -101,6 +104,7 @@ class Table:
             raise RuntimeError(f"another job wrote to {self.folder} meanwhile; run {step} again")
         number = commits[-1].number + 1 if commits else 1
         files.publish(self.spark, staged, f"{self.folder}/commit={number:09d}.{kind}.{step}")
+        _LOG.info("committed step %s to %s", step, self.folder)
         return step
 
 

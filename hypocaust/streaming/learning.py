@@ -1,9 +1,10 @@
 """Streams that learn from scored runs as they arrive."""
 
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,10 +115,12 @@ class SeasonalCentres(StreamJob):
         updated = []
         for (week_start,) in sorted(points.select("week_start").distinct().collect()):
             if week_start != current[0].week_start:
-                previous, current = current, [c.followed_by(week_start, 0, 0.0, 0.0) for c in current]
+                previous = current
+                current = [centre.followed_by(week_start, 0, 0.0, 0.0) for centre in previous]
             current = _absorb(points.where(F.col("week_start") == week_start), previous, current)
             updated += current
-        rows = self.warehouse.spark.createDataFrame(map(astuple, updated), WEEKLY_CENTRES.schema)
+        columns = {name: [getattr(c, name) for c in updated] for name in WEEKLY_CENTRES.columns}
+        rows = self.warehouse.spark.createDataFrame(pa.table(columns), WEEKLY_CENTRES.schema)
         return rows.hint("rebalance")
 
     def _last_two_weeks(self) -> tuple[list[WeeklyCentre], list[WeeklyCentre]]:

@@ -107,7 +107,8 @@ class TargetWatch(StreamJob):
         new_readings = append_dated(readings, firsts, "epoch", step)
         all_readings = read_dates(readings, new_runs, "start_epoch", window_end())
         all_runs = read_dates(runs, new_readings, "epoch", F.col("epoch") - WINDOW_SECONDS)
-        pairs = join_first_hour(new_runs, all_readings).union(join_first_hour(all_runs, new_readings))
+        pairs = join_first_hour(new_runs, all_readings)
+        pairs = pairs.union(join_first_hour(all_runs, new_readings))
         hits = pairs.where(in_window(F.col("offset"), is_edge())).where("value >= target")
         table = self.warehouse.table(TARGETS_REACHED)
         accumulate(table, materialise(_earliest(hits)), _earliest, step)

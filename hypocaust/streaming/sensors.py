@@ -26,6 +26,9 @@ from hypocaust.streaming.state import (
 # Live views leave out a reading that was uploaded more than this many seconds after it was taken.
 MAX_DELAY = 2 * HOUR
 
+# A sliding hour starts every this many seconds.
+SPAN_STEP = 900
+
 # A hub that uploads nothing for longer than this many seconds raises an alert.
 MAX_SILENCE = HOUR
 
@@ -36,10 +39,9 @@ BOILER_HOURS = TableSpec(
     "hub STRING, hour_epoch BIGINT, on_seconds BIGINT, switches BIGINT, overflows BIGINT",
     key=("hub", "hour_epoch"),
 )
-TEMPERATURE_SPANS = TableSpec(
-    "temperature_spans",
-    "hub STRING, span_start BIGINT, readings BIGINT, low INT, peak INT, total BIGINT",
-    key=("hub", "span_start"),
+TEMPERATURE_QUARTERS = TableSpec(
+    "temperature_quarters",
+    "hub STRING, epoch BIGINT, readings BIGINT, low INT, peak INT, total BIGINT",
 )
 HEATING_SESSIONS = TableSpec(
     "heating_sessions",
@@ -87,7 +89,10 @@ class BoilerUsage(StreamJob):
 
 
 class TemperatureSpans(StreamJob):
-    """Keeps each hub's low, peak and mean temperature over an hour that slides by quarters."""
+    """Keeps each hub's low, peak and mean temperature over an hour that slides by quarters.
+
+    A batch only adds its own sums per quarter; a span is put together from them when it is read.
+    """
 
     name = "temperature_spans"
     sources = (SENSOR_VALUES,)
@@ -97,26 +102,28 @@ class TemperatureSpans(StreamJob):
         return drop_copies(_on_time(uploads, TEMPERATURE)).select("hub", "epoch", "value")
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        def combine(parts: DataFrame) -> DataFrame:
-            return parts.groupBy("hub", "span_start").agg(
+        quarters = batch.groupBy("hub", floor_to("epoch", SPAN_STEP).alias("epoch")).agg(
+            F.count("*").alias("readings"),
+            F.min("value").alias("low"),
+            F.max("value").alias("peak"),
+            F.sum("value").alias("total"),
+        )
+        self.warehouse.log(TEMPERATURE_QUARTERS).append(quarters, step)
+
+    def result(self) -> DataFrame:
+        span = F.window(F.timestamp_seconds("epoch"), f"{HOUR} seconds", f"{SPAN_STEP} seconds")
+        return (
+            self.warehouse.log(TEMPERATURE_QUARTERS)
+            .read()
+            .withColumn("span", span)
+            .groupBy("hub", F.unix_seconds("span.start").alias("span_start"))
+            .agg(
                 F.sum("readings").alias("readings"),
                 F.min("low").alias("low"),
                 F.max("peak").alias("peak"),
-                F.sum("total").alias("total"),
+                (F.sum("total") / F.sum("readings")).alias("mean_temp"),
             )
-
-        spans = batch.select("*", F.window(F.timestamp_seconds("epoch"), "1 hour", "15 minutes"))
-        singles = spans.select(
-            "hub",
-            F.unix_seconds("window.start").alias("span_start"),
-            F.lit(1).alias("readings"),
-            *(F.col("value").alias(name) for name in ("low", "peak", "total")),
         )
-        accumulate(self.warehouse.table(TEMPERATURE_SPANS), combine(singles), combine, step)
-
-    def result(self) -> DataFrame:
-        spans = self.warehouse.table(TEMPERATURE_SPANS).read()
-        return spans.withColumn("mean_temp", F.col("total") / F.col("readings")).drop("total")
 
 
 class HeatingSessions(StreamJob):

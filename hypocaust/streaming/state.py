@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hypocaust.functions.clock import utc_date
 from hypocaust.jobs.loading import written_alongside
-from hypocaust.operators.strands import STRAND_SCHEMA, pack
+from hypocaust.operators.strands import STRAND_SCHEMA, less, pack
 from hypocaust.sources.tables import AppendTable, KeyedTable, TableSpec
 
 # How far out of `written_at` order uploads may land. Spark discards rows that are further behind.
@@ -79,9 +79,5 @@ def append_unseen(
     """Append those `readings` among `uploads` that `table` lacks, and return them as strands."""
     strands = pack(readings, "written_at")
     if table.commits():
-        identity = strands.drop("seconds").columns
-        stored = written_alongside(table.read(), uploads)
-        seen = stored.groupBy(identity).agg(F.bit_or("seconds").alias("_seen"))
-        unseen = F.col("seconds").bitwiseAND(F.bitwise_not(F.zeroifnull("_seen")))
-        strands = strands.join(seen, identity, "left").withColumn("seconds", unseen)
-    return append_dated(table, strands.where("seconds != 0"), "epoch", step)
+        strands = less(strands, written_alongside(table.read(), uploads))
+    return append_dated(table, strands, "epoch", step)

@@ -8,17 +8,20 @@ are common.
 import json
 from random import Random
 
-from tests.support import BOILER, NOW, TEMPERATURE, instant, rev, scenario_key
+from tests.support import BOILER, NOW, TEMPERATURE, instant, reading, rev, scenario_key
 
 HUBS = ["0000abcd"] * 3 + ["ffffffff", "12345678", "00000000"]
 MIDNIGHT = NOW // 86_400 * 86_400
 POLL = MIDNIGHT + 300
 SPLIT = 1_706_745_600
 SCAN_END = 1_709_287_200
-ANCHORS = [7, MIDNIGHT - 3_600, MIDNIGHT, POLL, POLL + 3_600, SCAN_END - 86_400, SCAN_END, NOW - 3_600]
+SCAN_START = SCAN_END - 86_400
+ANCHORS = [7, MIDNIGHT - 3_600, MIDNIGHT, POLL, POLL + 3_600, SCAN_START, SCAN_END, NOW - 3_600]
 
-ODD_CELLS = [None, "", " 7", "7\n", "7.5", "7e1", "7°", "nan", "٧", "+7", "007", "-0", "+", "9" * 21]
-LIMITS = ["2147483647", "-2147483648", "2147483648"]
+BOILER_CODES = (1, 1, 1, 1, 0, 2, -1)
+TEMPERATURES = (1_500, 2_000, 2_001, 2_050, 8_500)
+ODD_CELLS = [None, "", " 7", "7\n", "7.5", "7e1", "7°", "nan", "٧", "+7", "007", "-0", "+"]
+LIMITS = ["9" * 21, "2147483647", "-2147483648", "2147483648"]
 STATUSES = [None, "", "tbc", "TBC", " tbc ", "x\nTbc", "ｔｂｃ", "Running", "running\n", "runnıng"]
 
 BAD_BODIES = [
@@ -79,7 +82,8 @@ class _Fleet(Random):
     def key(self, key: str) -> str:
         if self.random() > 0.04:
             return key
-        return self.one(key + "\n", " " + key, key[:-1], key + "0", key.replace("_", "-"), "é" + key[1:])
+        longer = [key + "\n", " " + key, key + "0"]
+        return self.one(*longer, key[:-1], key.replace("_", "-"), "é" + key[1:])
 
     def moment(self) -> int:
         shift = self.one(0, 0, 0, 3_600, 3_600, 60, 900, 1_800, 2_700, self.randrange(3_600))
@@ -95,7 +99,7 @@ class _Fleet(Random):
         for _ in range(3_000):
             hub, epoch = self.choice(HUBS), self.moment()
             sensor = self.one(TEMPERATURE, TEMPERATURE, BOILER, BOILER, BOILER, "rx000a04")
-            usual = (1, 1, 1, 1, 0, 2, -1) if sensor == BOILER else (1_500, 2_000, 2_001, 2_050, 8_500)
+            usual = BOILER_CODES if sensor == BOILER else TEMPERATURES
             seq = self.one(0, 1, 2, 9_999_999, self.randrange(10**7))
             next_poll = (epoch - 300) // 3_600 * 3_600 + 3_900
             arrival = self.one(epoch, epoch - 5, epoch + 7_200, next_poll, next_poll + 3_600, NOW)
@@ -103,14 +107,29 @@ class _Fleet(Random):
             written = instant(min(max(arrival, 0), NOW), self.one(0, 0, 1))
             rows.append((key, self.cell(*usual), self.one(hub, hub, hub, "relay"), written))
         rows.append(("", "1", "silent", instant(MIDNIGHT)))
+        # An hour whose only reading is an idle one in its very last second.
+        rows.append(reading(BOILER, MIDNIGHT - 1, 0, hub="deadbeef"))
+        for _ in range(40):
+            rows += self.series()
         return self.with_copies(_unique(rows))
 
+    def series(self) -> list[tuple]:
+        """A sensor that reports every second, while the message counter may wrap."""
+        hub, start = self.choice(HUBS), max(self.moment() - self.randrange(70), 0)
+        sensor, usual = self.one((BOILER, BOILER_CODES), (TEMPERATURE, TEMPERATURES))
+        seq, value, rows = 10**7 - self.randrange(140), self.choice(usual), []
+        for step in range(70):
+            value = self.choice(usual) if self.random() < 0.1 else value
+            rows.append(reading(sensor, start + step, value, (seq + step) % 10**7, hub))
+        return rows
+
     def catalog(self) -> list[tuple]:
         rows = []
         versions = [0, SPLIT - 10**6, SPLIT, SPLIT + 1, SPLIT + 10**6, MIDNIGHT, POLL, NOW - 1]
         for _ in range(130):
             key = scenario_key(self.randrange(5), self.choice(versions), self.choice(HUBS[:-1]))
-            numbers = self.cell(10, 20, 20), self.cell(100, 100, 100, -100), self.cell(0), self.cell(1)
+            conditions = self.cell(100, 100, 100, -100), self.cell(0)
+            numbers = self.cell(10, 20, 20), *conditions, self.cell(1)
             controls = [self.cell(4), "1", "2", "3", "10", self.one("0", "0", "0", "0", None)]
             rows.append((self.key(key), self.one("1", "1", "1", "", None), *numbers, *controls))
         rows.append((scenario_key(hub="deadbeef"), "1", *[None] * 10))
@@ -140,13 +159,15 @@ class _Fleet(Random):
     def queue(self, run_keys: list[str]) -> list[tuple]:
         orphans = [f"deadbeef_{rev(self.moment())}_{scenario_key()}" for _ in range(20)]
         claims = (NOW - 3_601, NOW - 3_600, NOW, NOW + 5, 0, -(2**63))
-        return _unique(
-            (key, self.one("tbc", "running", self.choice(STATUSES)), self.one(None, self.cell(*claims)))
-            for key in run_keys[20:230] + orphans
-        )
+        rows = []
+        for key in run_keys[20:230] + orphans:
+            status = self.one("tbc", "running", self.choice(STATUSES))
+            rows.append((key, status, self.one(None, self.cell(*claims))))
+        return _unique(rows)
 
     def changes(self, run_keys: list[str]) -> list[tuple]:
-        keys = run_keys[10:50] + [f"deadbeef_{rev(n)}_{scenario_key()}" for n in range(8)] + ["junk"]
+        unknown = [f"deadbeef_{rev(start)}_{scenario_key()}" for start in range(8)]
+        keys = [*run_keys[10:50], *unknown, "junk"]
         writes = [
             ("run_queue", "cd", "tbc"),
             ("run_queue", "cd", "running"),

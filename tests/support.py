@@ -88,7 +88,10 @@ def by_sql(data_dir: str, name: str) -> pa.Table:
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    naive = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
     return table.cast(pa.schema(naive)).to_pylist()
 
 
