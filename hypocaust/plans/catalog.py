@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hypocaust.operators.catalog import SCENARIO, VERSION, with_hub_newest, with_recommendation
 from hypocaust.operators.joins import attach
 from hypocaust.operators.ranking import least_per_group
-from hypocaust.operators.timeline import join_as_of, with_neighbours, with_running
+from hypocaust.operators.timeline import with_neighbours, with_running
 from hypocaust.session import materialise
 from hypocaust.sources.decode import CONDITIONS
 from hypocaust.sources.schemas import CONTROLS

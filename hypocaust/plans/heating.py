@@ -8,7 +8,7 @@ from hypocaust.functions.cells import BOILER, BOILER_ON, TEMPERATURE
 from hypocaust.functions.clock import MINUTE, WINDOW_SECONDS
 from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour, near_runs
 from hypocaust.operators.ranking import exact_median
-from hypocaust.operators.strands import each_bit, in_windows, pack, reading_count
+from hypocaust.operators.strands import in_windows, pack, reading_count
 from hypocaust.session import materialise
 from hypocaust.sources.warehouse import Warehouse
 

@@ -15,13 +15,7 @@ from hypocaust.sources.decode import valid_readings
 from hypocaust.sources.schemas import SENSOR_VALUES
 from hypocaust.sources.tables import TableSpec
 from hypocaust.streaming.job import StreamJob
-from hypocaust.streaming.state import (
-    accumulate,
-    append_unseen,
-    drop_copies,
-    read_dates,
-    strand_table,
-)
+from hypocaust.streaming.state import append_unseen, drop_copies, read_dates, strand_table
 
 # Live views leave out a reading that was uploaded more than this many seconds after it was taken.
 MAX_DELAY = 2 * HOUR

@@ -1,61 +1,128 @@
-"""The Spark session and the data sets that the tests share."""
+"""The Spark session, the data sets and the helpers that the tests share."""
 
+import inspect
 import os
+import tempfile
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hypocaust import Warehouse, build_session
+from hypocaust.sources import files
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_generate_tests(metafunc):
+    """A test that takes a `fleet` runs on the realistic sample and on the awkward rows."""
+    if "fleet" in metafunc.fixturenames:
+        metafunc.parametrize("fleet", ["sample", "awkward"], indirect=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all `side_by_side` tests in threads when the first of them is due.
+
+    On small data Spark spends its time planning, on one core. These tests share the session, so
+    they must not change it, and can use only the fixtures of this file.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    fixture = pyfuncitem.funcargs["request"].getfixturevalue
+
+    def argument(test, name: str):
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        return given[name] if name in given and name != "fleet" else fixture(given.get(name, name))
+
+    if _OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            for test in pyfuncitem.session.items:
+                if test.get_closest_marker("side_by_side") and _OUTCOME not in test.stash:
+                    names = inspect.signature(test.obj).parameters
+                    arguments = [argument(test, name) for name in names]
+                    test.stash[_OUTCOME] = pool.submit(test.obj, *arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session")
+def new_folder(tmp_path_factory) -> Callable[[], Path]:
+    parent = tmp_path_factory.getbasetemp()
+    return lambda: Path(tempfile.mkdtemp(dir=parent))
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(new_folder):
     session = build_session(
         "hypocaust-tests",
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            # The data is tiny, so the JVM's optimising compiler would cost more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC and off the full hour, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
     )
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(new_folder()))
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """A realistic fleet of about thirty hubs."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def make_warehouse(spark, new_folder) -> Callable[..., Warehouse]:
+    """Builds a warehouse of its own from lists of raw rows, given by table name."""
+    return lambda **tables: Warehouse(spark, write_tables(new_folder(), **tables))
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    """A small fleet in which nearly every row is a border case."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def sample(spark) -> Warehouse:
+    """A realistic fleet of about thirty hubs."""
+    return Warehouse(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    """Tables without rows, apart from the preset centres."""
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward"], scope="session")
-def data_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+def awkward(make_warehouse) -> Warehouse:
+    """A small fleet in which nearly every row is a border case."""
+    return make_warehouse(**awkward_tables(seed=1))
 
 
 @pytest.fixture
-def make_warehouse(spark, tmp_path_factory):
-    """Builds a warehouse of its own from lists of raw rows, given by table name."""
+def fleet(request) -> Warehouse:
+    return request.getfixturevalue(request.param)
 
-    def make(**tables) -> Warehouse:
-        return Warehouse(spark, write_tables(tmp_path_factory.mktemp("warehouse"), **tables))
 
-    return make
+@pytest.fixture(scope="session")
+def with_stops():
+    """Starts a job until it finishes, stopping it once before each commit; returns the stops."""
+    publish, stops = files.publish, {}
+
+    def stop_or_publish(spark, staged: str, path: str) -> None:
+        folder, table, commit = path.rsplit("/", 2)
+        # A step without a name gets a random one on every start, and that has no dash in it.
+        write = table, commit.split(".")[-1].rpartition("-")[0]
+        if folder in stops and write not in stops[folder]:
+            stops[folder].add(write)
+            raise InterruptedError("stopped on purpose")
+        publish(spark, staged, path)
+
+    def start(warehouse: Warehouse, job: Callable[[Warehouse], object]) -> int:
+        stops[warehouse.folder] = set()
+        while True:
+            try:
+                job(warehouse)
+                return len(stops.pop(warehouse.folder))
+            except (InterruptedError, StreamingQueryException) as error:
+                if "stopped on purpose" not in str(error):
+                    raise
+
+    with patch.object(files, "publish", stop_or_publish):
+        yield start

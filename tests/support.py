@@ -1,13 +1,14 @@
 """Building raw rows and tables, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hypocaust.plans.equivalents import equivalent_sql
 from hypocaust.sources.schemas import RAW_TABLES
@@ -60,12 +61,18 @@ def catalog_row(key, grp="0", score=0, conditions=(0, 0), controls=(1, 2, 3, 4,
     return key, grp, *map(text, (score, *conditions, 1, *controls))
 
 
-def write_rows(path: Path, spec: TableSpec, rows: list[tuple]) -> None:
-    fields = [field.split() for field in spec.schema.split(", ")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+def arrow_table(schema: str, tuples) -> pa.Table:
+    fields = pa.schema((n, _ARROW_TYPES[kind]) for n, kind in map(str.split, schema.split(", ")))
+    return pa.Table.from_pylist([dict(zip(fields.names, t, strict=True)) for t in tuples], fields)
+
+
+def frame(spark: SparkSession, schema: str, tuples) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, tuples))
+
+
+def write_rows(path: Path, spec: TableSpec, tuples) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(arrow_table(spec.schema, tuples), path)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -117,6 +124,25 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert len(got) == len(wanted)
 
 
+def plan_text(result: DataFrame) -> str:
+    """What `explain("formatted")` would print."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _alike(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)

@@ -1,11 +1,15 @@
 """Every plan that has SQL returns what the SQL returns, in the same columns and types."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
 from hypocaust.plans import all_plans
 from hypocaust.plans.equivalents import plans_with_sql
-from tests.support import assert_rows, by_sql
+from tests.support import assert_rows, by_sql, plan_text
+
+pytestmark = pytest.mark.side_by_side
 
 
 def columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -13,8 +17,16 @@ def columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize("name", plans_with_sql())
-def test_plan_matches_its_sql(spark, data_dir, name):
-    actual, expected = all_plans()[name](spark, data_dir).toArrow(), by_sql(data_dir, name)
+def test_plan_matches_its_sql(spark, fleet, name):
+    result = all_plans()[name](spark, fleet.folder)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_text(result))
+    actual, expected = result.toArrow(), by_sql(fleet.folder, name)
     assert expected.num_rows > 0
     assert columns(actual) == columns(expected)
     assert_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", all_plans())
+def test_plan_copes_with_empty_tables(spark, make_warehouse, name):
+    presets_stay = name == "fleet_centres_refined"
+    assert all_plans()[name](spark, make_warehouse().folder).isEmpty() != presets_stay
