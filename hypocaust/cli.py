@@ -24,6 +24,7 @@ from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA
 from hypocaust.sources.landing import stream_landed, weather_files
 from hypocaust.sources.warehouse import Warehouse
 from hypocaust.streaming import STREAM_JOBS
+from hypocaust.streaming.replay import BATCHES, replay
 
 _LOG = logging.getLogger(__name__)
 
@@ -160,6 +161,11 @@ def stream(warehouse: Warehouse, arguments: Namespace) -> None:
     job.start(*streams, every=arguments.every).awaitTermination()
 
 
+def backfill(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Fill a new streaming job's tables from the stored rows; `stream` can go on from there."""
+    replay(_STREAMS[arguments.job](warehouse), arguments.batches)
+
+
 def report(warehouse: Warehouse, arguments: Namespace) -> None:
     """Run one of the ready-made queries. The warehouse is not changed."""
     options = {name: json.loads(value) for name, value in arguments.set}
@@ -222,6 +228,10 @@ def _parser() -> ArgumentParser:
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
 
+    options = command(backfill, tables)
+    options.add_argument("job", choices=_STREAMS)
+    options.add_argument("--batches", type=int, default=BATCHES)
+
     options = command(report, output)
     options.add_argument("query", choices=all_plans(), metavar="query", help="one of %(choices)s")
     options.add_argument("--set", action="append", default=[], type=_pair, metavar="OPTION=JSON")

@@ -172,13 +172,14 @@ def _end_of(day: date) -> datetime:
 
 
 def _laid_out(strands: DataFrame) -> DataFrame:
-    """Gather each hub's day for writing; a rebalance splits one that is too large for a task."""
+    """Sort for writing, so that a file holds few hubs of one date. A busy hub gets many files."""
+    order = ["reading_date", "hub", "sensor", "epoch"]
     return (
         strands.withColumn("reading_date", utc_date("epoch"))
-        .hint("rebalance", "reading_date", "hub")
+        .repartitionByRange(*order)
         .transform(unpack)
         .drop("edge")
-        .sortWithinPartitions("reading_date", "hub", "sensor", "epoch")
+        .sortWithinPartitions(order)
         .withColumns(
             {
                 "rowkey": reading_key(),

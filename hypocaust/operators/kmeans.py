@@ -110,7 +110,7 @@ class KMeans:
         def begin(outlines: DataFrame) -> DataFrame:
             each_trial = F.inline(F.array(*(F.struct(F.lit(k), F.lit(seed)) for k, seed in trials)))
             fits = outlines.select("*", each_trial.alias("k", "seed"))
-            if groups < tasks:
+            if len(trials) > 1:
                 fits = fits.repartition(tasks)
             return fits.withColumns({"centres": start, "iterations": F.lit(self.max_iterations)})
 

@@ -134,12 +134,12 @@ def score_as_polled(
 
 def _measure(tallies: DataFrame, question: Sequence[str]) -> DataFrame:
     """Add the tallies of each window's minutes up into its measures."""
+    # Idle readings are tallied a second late, and edge readings see the window a second late.
+    overlaps = [F.bit_count(seconds_in_window(delay)) for delay in range(3)]
 
     def inside(kind: str) -> Column:
-        # Idle readings are tallied a second late, and edge readings see the window a second late.
-        delay = 0 if kind == "present" else 1
-        plain = F.col(kind) * F.bit_count(seconds_in_window(delay))
-        return plain + F.col(f"{kind}_edge") * F.bit_count(seconds_in_window(delay + 1))
+        plain, edge = overlaps[:2] if kind == "present" else overlaps[1:]
+        return F.col(kind) * plain + F.col(f"{kind}_edge") * edge
 
     present, level, target = F.col("present"), F.col("level"), F.col("target")
     elapsed = F.col("offset") + F.col("bit")

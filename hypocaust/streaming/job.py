@@ -27,6 +27,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.checkpoint = f"{warehouse.folder}/streams/{self.name}"
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update" if self.stateful else "append")
-            .option("checkpointLocation", f"{self.warehouse.folder}/streams/{self.name}")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()

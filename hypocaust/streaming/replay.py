@@ -30,6 +30,8 @@ def replay(job: StreamJob, batches: int = BATCHES) -> DataFrame:
     The rows land unchanged, in `batches` deliveries of about equal size, while the job is running.
     """
     spark = job.warehouse.spark
+    if files.exists(spark, job.checkpoint):
+        raise FileExistsError(f"{job.name} has run here before, and would see rows a second time")
     folder = scratch_folder(spark, "replay")
     for spec in job.sources:
         _cut(job.warehouse.read(spec), ARRIVAL[spec], batches, f"{folder}/waiting/{spec.name}")

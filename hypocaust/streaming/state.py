@@ -56,9 +56,9 @@ def dated_table(name: str, schema: str) -> TableSpec:
 
 
 def append_dated(table: AppendTable, rows: DataFrame, epoch: str, step: str) -> DataFrame:
-    """Append each hub's `rows` under the date of their `epoch`, and return them as read back."""
+    """Append the hubs' `rows` under the date of their `epoch`, and return them as read back."""
     dated = rows.withColumn(_DATE, utc_date(epoch))
-    return table.append(dated.hint("rebalance", _DATE, "hub"), step)
+    return table.append(dated.repartitionByRange(epoch, "hub"), step)
 
 
 def read_dates(table: AppendTable, rows: DataFrame, *epochs: Column | str) -> DataFrame:

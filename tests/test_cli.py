@@ -88,8 +88,11 @@ def test_loading(house):
 def test_landed_files_can_be_streamed_or_named_as_a_table(house, tmp_path):
     landed = tmp_path / SENSOR_VALUES.name
     write_rows(landed / "0.parquet", SENSOR_VALUES, [reading(TEMPERATURE, START + 7, 2_050)])
+    call("backfill", house, "readings_ingest", "--batches", 1)
     call("stream", house, "readings_ingest", "--landing", tmp_path)
-    assert rows(house.log(READINGS).read().select("epoch")) == [(START + 7,)]
+    assert rows(house.log(READINGS).read().select("epoch")) == [(START + 7,), (START + 60,)]
+    with pytest.raises(FileExistsError):
+        call("backfill", house, "readings_ingest")
     call("score", house, "--key", KEY, "--table", f"{SENSOR_VALUES.name}={landed}")
     assert rows(house.scored_runs().select("score")) == [(7,)]
 
