@@ -1,4 +1,4 @@
-"""Whole-number arithmetic: exact sums, truncated quotients, rounding and bits."""
+"""Whole-number arithmetic: exact sums, truncated quotients and rounding."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +18,3 @@ def quotient(dividend: Column | str, divisor: Column | str | int) -> Column:
 def nearest_whole(value: str) -> Column:
     """The nearest whole number, halves going up: 2.5 gives 3 and -2.5 gives -2."""
     return F.floor(F.col(value) + 0.5)
-
-
-def bit_at(position: Column) -> Column:
-    """The BIGINT in which only the bit at `position` is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

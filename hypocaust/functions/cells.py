@@ -23,8 +23,7 @@ def number(cell: str, kind: str = "int") -> Column:
 
     A cast alone would be too lenient: it accepts blanks and line breaks around the digits.
     """
-    text = F.col(cell)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(kind))
+    return F.expr(f"if({cell} RLIKE r'{_WHOLE_NUMBER}', try_cast({cell} AS {kind}), NULL)")
 
 
 def is_waiting(status: str = "cd") -> Column:

@@ -52,16 +52,15 @@ class KeyLayout:
 
     def matches(self, key: str = "rowkey") -> Column:
         """Whether the column `key` has exactly this form; null for a null key."""
-        return F.col(key).rlike(self._pattern)
+        return F.expr(f"{key} RLIKE r'{self._pattern}'")
 
     def text(self, piece: str, key: str = "rowkey") -> Column:
-        """One piece as text. Keys are ASCII, and cutting bytes spares counting characters."""
-        start, width = self._positions[piece], self._pieces[piece].width
-        return F.substring(F.col(key).cast("binary"), start, width).cast("string")
+        """One piece as text."""
+        return F.expr(self._cut(piece, key))
 
     def number(self, piece: str, key: str = "rowkey") -> Column:
         """One piece of digits as a BIGINT."""
-        return self.text(piece, key).try_cast("bigint")
+        return F.expr(f"try_cast({self._cut(piece, key)} AS BIGINT)")
 
     def epoch(self, key: str = "rowkey") -> Column:
         """The key's own time, in seconds since 1970."""
@@ -77,6 +76,11 @@ class KeyLayout:
         low, high = (min(max(MAX_EPOCH - end, 0), MAX_EPOCH) for end in (last_epoch, first_epoch))
         return self.text("rev", key).between(*(REVERSED_TIME.write(F.lit(n)) for n in (low, high)))
 
+    def _cut(self, piece: str, key: str) -> str:
+        # Keys are ASCII, and cutting bytes spares counting characters.
+        start, width = self._positions[piece], self._pieces[piece].width
+        return f"string(substring(binary({key}), {start}, {width}))"
+
 
 READING_KEY = KeyLayout(hub=HUB, sensor=SENSOR, rev=REVERSED_TIME, seq=SERIAL)
 CATALOG_KEY = KeyLayout(hub=HUB, rev=REVERSED_TIME, scenario_id=SERIAL)

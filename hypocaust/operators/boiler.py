@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hypocaust.functions.arithmetic import bit_at
 from hypocaust.functions.cells import BOILER_ON, BOILER_OVERFLOW
 from hypocaust.functions.clock import MINUTE, floor_to
 from hypocaust.operators.strands import each_bit
@@ -34,8 +33,7 @@ def activity(strands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def starts(readings: DataFrame) -> DataFrame:
     """The seconds (`hub`, `epoch`) with an on reading that follow one with another reading."""
-    started = F.col("on").bitwiseAND(F.shiftleft("idle", 1))
-    return _marked_seconds(_minute_masks(readings), started).select("hub", "epoch")
+    return _marked_seconds(_minute_masks(readings), "burning & (idle << 1)").select("hub", "epoch")
 
 
 def stretch_ends(readings: DataFrame) -> DataFrame:
@@ -45,19 +43,17 @@ def stretch_ends(readings: DataFrame) -> DataFrame:
     outranks on, which outranks off; a second without readings has no state.
     """
 
-    def ends(mask: Column) -> Column:
-        enclosed = F.shiftleft(mask, 1).bitwiseAND(F.shiftright(mask, 1))
-        return mask.bitwiseAND(F.bitwise_not(enclosed))
+    def ends(mask: str) -> str:
+        return f"({mask}) & ~((({mask}) << 1) & (({mask}) >> 1))"
 
     def state(bit: Column) -> Column:
         return (
             F.when(F.bit_get("overflow", bit) == 1, "overflow")
-            .when(F.bit_get("on", bit) == 1, "on")
+            .when(F.bit_get("burning", bit) == 1, "on")
             .when(F.bit_get("idle", bit) == 1, "off")
         )
 
-    burning = F.col("on").bitwiseAND(F.bitwise_not("overflow"))
-    marks = ends(burning).bitwiseOR(ends(F.col("overflow")))
+    marks = f"{ends('burning & ~overflow')} | {ends('overflow')}"
     bit = F.col("bit")
     return _marked_seconds(_minute_masks(readings), marks).select(
         "hub",
@@ -97,16 +93,16 @@ def with_session(pieces: DataFrame) -> DataFrame:
 
 
 def _minute_masks(readings: DataFrame) -> DataFrame:
-    """Per hub and minute, one bit per second for each of `on`, `idle` and `overflow`.
+    """Per hub and minute, one bit per second for each of `burning`, `idle` and `overflow`.
 
     Bits 1 to 60 are the minute's own seconds, bits 0 and 61 the adjoining ones, so every change
     of state shows within one row. Copies vanish and sixty seconds shrink to a row before the
     shuffle.
     """
     epoch, value = F.col("epoch"), F.col("value")
-    bit = bit_at(epoch - F.col("minute") + 1)
+    bit = F.expr("1L << int(epoch - minute + 1)")
     kinds = {
-        "on": value == BOILER_ON,
+        "burning": value == BOILER_ON,
         "idle": value != BOILER_ON,
         "overflow": value == BOILER_OVERFLOW,
     }
@@ -118,9 +114,9 @@ def _minute_masks(readings: DataFrame) -> DataFrame:
     )
 
 
-def _marked_seconds(masks: DataFrame, marks: Column) -> DataFrame:
+def _marked_seconds(masks: DataFrame, marks: str) -> DataFrame:
     """One row, with `bit` and `epoch`, for each of a minute's own seconds that `marks` has set."""
     second = F.col("bit")
-    return each_bit(masks, F.shiftright(marks, 1)).withColumns(
+    return each_bit(masks, f"({marks}) >> 1").withColumns(
         {"bit": second + 1, "epoch": F.col("minute") + second}
     )

@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.arithmetic import bit_at, quotient
-from hypocaust.functions.clock import WINDOW_SECONDS, window_end
+from hypocaust.functions.clock import WINDOW_SECONDS
 from hypocaust.functions.keys import MAX_SEQ
 
 # Runs meet readings by hub and quarter of an hour; a window touches five quarters.
 QUARTER_SECONDS = 900
 
+_QUARTER = f"epoch div {QUARTER_SECONDS}"
+_EACH_QUARTER = (
+    f"explode(sequence(start_epoch div {QUARTER_SECONDS}, "
+    f"(start_epoch + {WINDOW_SECONDS}) div {QUARTER_SECONDS}))"
+)
+
 # The bitmap of `near_runs` has at most this many 64-bit words, about 100 MB as a broadcast table.
 FILTER_WORDS = 1 << 22
 
@@ -52,13 +57,11 @@ def join_first_hour(
     an equi-join on hub and quarter of an hour (and on `by`), so a busy hub is spread over time and
     a run meets only rows near its window. Adds `offset`, which is `epoch` minus `start_epoch`.
     """
-    keys = ["hub", *by, "_quarter"]
     return (
-        moments.withColumn("_quarter", _quarter_of("epoch"))
-        .join(runs.withColumn("_quarter", _each_quarter()), keys)
-        .withColumn("offset", F.col("epoch") - F.col("start_epoch"))
-        .where(F.col("offset").between(1 - length, WINDOW_SECONDS))
-        .drop("_quarter")
+        moments.selectExpr("*", f"{_QUARTER} AS _quarter")
+        .join(runs.selectExpr("*", f"{_EACH_QUARTER} AS _quarter"), ["hub", *by, "_quarter"])
+        .selectExpr("* EXCEPT (_quarter)", "epoch - start_epoch AS offset")
+        .where(f"offset BETWEEN {1 - length} AND {WINDOW_SECONDS}")
     )
 
 
@@ -69,26 +72,17 @@ def near_runs(readings: DataFrame, runs: DataFrame, words: int = FILTER_WORDS) -
     broadcast does not grow with the runs. A reading that a window needs always passes; the fuller
     the bitmap, the more others do too, and the window join then drops them.
     """
-    place = F.pmod(F.xxhash64("hub", "_quarter"), 64 * words)
-    word, bit = F.shiftright("_place", 6), (F.col("_place") % 64).cast("int")
+    places = 64 * words
     bitmap = (
-        runs.select("hub", _each_quarter().alias("_quarter"))
-        .select(place.alias("_place"))
-        .groupBy(word.alias("_word"))
-        .agg(F.bit_or(bit_at(bit)).alias("_bits"))
+        runs.selectExpr("hub", f"{_EACH_QUARTER} AS quarter")
+        .selectExpr(f"pmod(xxhash64(hub, quarter), {places}) AS place")
+        .groupBy(F.expr("place >> 6 AS _word"))
+        .agg(F.expr("bit_or(1L << int(place & 63)) AS _bits"))
     )
-    is_marked = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    is_marked = F.expr("_word = _place >> 6 AND bit_get(_bits, int(_place & 63)) = 1")
+    # If the place could be null, Spark would work it out a second time just to test for that.
     return (
-        readings.withColumn("_quarter", _quarter_of("epoch"))
-        .withColumn("_place", F.zeroifnull(place))
+        readings.selectExpr("*", f"ifnull(pmod(xxhash64(hub, {_QUARTER}), {places}), 0) AS _place")
         .join(F.broadcast(bitmap), is_marked, "left_semi")
-        .drop("_quarter", "_place")
+        .drop("_place")
     )
-
-
-def _quarter_of(epoch: Column | str) -> Column:
-    return quotient(epoch, QUARTER_SECONDS)
-
-
-def _each_quarter() -> Column:
-    return F.explode(F.sequence(_quarter_of("start_epoch"), _quarter_of(window_end())))

@@ -17,13 +17,24 @@ from hypocaust.functions.cells import BOILER, TEMPERATURE, target_temperature
 from hypocaust.functions.clock import HOUR, MINUTE, arrival_poll, next_poll, window_end
 from hypocaust.operators.joins import attach, join_first_hour, near_runs
 from hypocaust.operators.strands import pack, seconds_before, seconds_in_window
-from hypocaust.operators.tallies import KINDS, tally
+from hypocaust.operators.tallies import tally
 
 SCORED_SENSORS = (TEMPERATURE, BOILER)
 
 # All that scoring has to know about a run.
 RUN_SETTINGS = ("rowkey", "hub", "start_epoch", "settemp")
 
+# The measures of a window, as aggregates of the tallies inside it. Times count from its start.
+_MEASURES = {
+    "peak": "max(level)",
+    "at_target": "sum(if(level >= target, present, 0))",
+    "first_reach": "min(if(level >= target, offset + bit, NULL))",
+    "last_reach": "max(if(level >= target, offset + bit, NULL))",
+    "last_below": "max(if(level < target, offset + bit, NULL))",
+    "on_seconds": "sum(if(level IS NULL, present, 0))",
+    "switches": "sum(present * idle)",
+    "overflows": "sum(present * overflow)",
+}
 _COUNTS = ("at_target", "on_seconds", "switches", "overflows")
 
 
@@ -92,8 +103,7 @@ def score_strands(
     question = ["hub", "start_epoch", "target", *by, *([until] if until else [])]
     tallies = join_first_hour(runs.select(question).distinct(), tally(strands, by), by, MINUTE)
     if until:
-        in_time = F.col("seconds").bitwiseAND(seconds_before(F.col(until)))
-        tallies = tallies.withColumn("seconds", in_time)
+        tallies = tallies.withColumn("seconds", F.expr(f"seconds & {seconds_before(until)}"))
     outcome = (
         F.when(F.isnull("target"), "no_target")
         .when(F.isnull("peak"), "no_data")
@@ -134,27 +144,16 @@ def score_as_polled(
 
 def _measure(tallies: DataFrame, question: Sequence[str]) -> DataFrame:
     """Add the tallies of each window's minutes up into its measures."""
-    # Idle readings are tallied a second late, and edge readings see the window a second late.
-    overlaps = [F.bit_count(seconds_in_window(delay)) for delay in range(3)]
 
-    def inside(kind: str) -> Column:
-        plain, edge = overlaps[:2] if kind == "present" else overlaps[1:]
-        return F.col(kind) * plain + F.col(f"{kind}_edge") * edge
+    def inside(count: str, delay: int) -> Column:
+        """The readings of a count that lie in the window, if they were tallied `delay` late."""
+        plain, edge = seconds_in_window(delay), seconds_in_window(delay + 1)
+        return F.expr(f"{count} * bit_count({plain}) + {count}_edge * bit_count({edge})")
 
-    present, level, target = F.col("present"), F.col("level"), F.col("target")
-    elapsed = F.col("offset") + F.col("bit")
+    delays = {"present": 0, "idle": 1, "overflow": 1}
     return (
-        tallies.withColumns({kind: inside(kind) for kind in KINDS})
-        .where(present > 0)
+        tallies.withColumns({count: inside(count, delay) for count, delay in delays.items()})
+        .where("present > 0")
         .groupBy(*question)
-        .agg(
-            F.max(level).alias("peak"),
-            F.sum(F.when(level >= target, present)).alias("at_target"),
-            F.min(F.when(level >= target, elapsed)).alias("first_reach"),
-            F.max(F.when(level >= target, elapsed)).alias("last_reach"),
-            F.max(F.when(level < target, elapsed)).alias("last_below"),
-            F.sum(F.when(level.isNull(), present)).alias("on_seconds"),
-            F.sum(present * F.col("idle")).alias("switches"),
-            F.sum(present * F.col("overflow")).alias("overflows"),
-        )
+        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in _MEASURES.items()))
     )

@@ -9,8 +9,7 @@ no series get a strand of their own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.arithmetic import bit_at
-from hypocaust.functions.clock import MINUTE, window_end
+from hypocaust.functions.clock import MINUTE, WINDOW_SECONDS
 from hypocaust.operators.joins import is_edge, join_first_hour
 
 STRAND_SCHEMA = (
@@ -25,23 +24,18 @@ def pack(readings: DataFrame, *extra: str) -> DataFrame:
 
     A copy sets a bit that is set already. `edge` says whether a strand holds an edge reading.
     """
-    second = F.col("epoch") % MINUTE
+    second = f"int(epoch % {MINUTE})"
+    at_minute = (F.expr(f"{name} - {second} AS {name}") for name in ("epoch", "seq"))
     return readings.groupBy(
-        "hub",
-        "sensor",
-        (F.col("epoch") - second).alias("epoch"),
-        (F.col("seq") - second).alias("seq"),
-        "value",
-        is_edge().alias("edge"),
-        *extra,
-    ).agg(F.bit_or(bit_at(second)).alias("seconds"))
+        "hub", "sensor", *at_minute, "value", is_edge().alias("edge"), *extra
+    ).agg(F.expr(f"bit_or(1L << {second}) AS seconds"))
 
 
 def unpack(strands: DataFrame) -> DataFrame:
     """The readings that `strands` stand for."""
     return (
-        each_bit(strands, F.col("seconds"))
-        .withColumns({name: F.col(name) + F.col("bit") for name in ("epoch", "seq")})
+        each_bit(strands, "seconds")
+        .withColumns({name: F.expr(f"{name} + bit") for name in ("epoch", "seq")})
         .drop("seconds", "bit")
     )
 
@@ -55,16 +49,18 @@ def less(strands: DataFrame, known: DataFrame) -> DataFrame:
     """What is left of `strands` without the readings that the strands `known` hold."""
     identity = strands.drop("seconds").columns
     merged = known.groupBy(identity).agg(F.bit_or("seconds").alias("_known"))
-    unknown = F.col("seconds").bitwiseAND(F.bitwise_not(F.zeroifnull("_known")))
-    left = strands.join(merged, identity, "left").select(*identity, unknown.alias("seconds"))
-    return left.where("seconds != 0")
+    return (
+        strands.join(merged, identity, "left")
+        .selectExpr(*identity, "seconds & ~ifnull(_known, 0) AS seconds")
+        .where("seconds != 0")
+    )
 
 
 def in_windows(runs: DataFrame, strands: DataFrame) -> DataFrame:
     """Pair each run with the strands of its window, cut down to the readings that lie inside."""
     return (
         join_first_hour(runs, strands, length=MINUTE)
-        .withColumn("seconds", seconds_in_window(F.col("edge").cast("int")))
+        .withColumn("seconds", F.expr(seconds_in_window(delay="int(edge)")))
         .where("seconds != 0")
     )
 
@@ -74,28 +70,28 @@ def reading_count(seconds: Column | str = "seconds") -> Column:
     return F.sum(F.bit_count(seconds))
 
 
-def seconds_before(epoch: Column) -> Column:
-    """The mask of those seconds of the row's minute that lie before `epoch`."""
-    return bit_at(F.least(F.greatest(epoch - F.col("epoch"), F.lit(0)), F.lit(MINUTE))) - 1
+def each_bit(rows: DataFrame, mask: str) -> DataFrame:
+    """Each row once for every second that is set in the expression `mask`, as `bit`."""
+    return (
+        rows.selectExpr("*", f"({mask}) & {ALL_SECONDS} AS _mask")
+        .selectExpr("*", f"explode({bit_range('_mask')}) AS bit")
+        .where("bit_get(_mask, bit) = 1")
+        .drop("_mask")
+    )
 
 
-def seconds_in_window(delay: Column | int) -> Column:
-    """Those of the row's `seconds` that lie in the hour from `start_epoch + delay` on."""
-    hour = seconds_before(window_end() + delay) - seconds_before(F.col("start_epoch") + delay)
-    return F.col("seconds").bitwiseAND(hour)
+def bit_range(mask: str) -> str:
+    """SQL for a short list of positions that has all those set in `mask`; null if none is."""
+    lowest, highest_or_next = f"bit_count(({mask} & -{mask}) - 1)", f"int(rint(log2({mask})))"
+    return f"sequence({lowest}, {highest_or_next})"
 
 
-def each_bit(rows: DataFrame, mask: Column) -> DataFrame:
-    """Each row once for every second that is set in `mask`, with that second as `bit`."""
-    return (
-        rows.withColumn("_mask", mask.bitwiseAND(ALL_SECONDS))
-        .withColumn("bit", F.explode(bit_range(F.col("_mask"))))
-        .where(F.bit_get("_mask", "bit") == 1)
-        .drop("_mask")
-    )
+def seconds_before(epoch: str) -> str:
+    """SQL for the mask of those seconds of the row's minute that lie before `epoch`."""
+    return f"((1L << int(least(greatest({epoch} - epoch, 0), {MINUTE}))) - 1)"
 
 
-def bit_range(mask: Column) -> Column:
-    """A short list of positions that has all those set in `mask`; null if none is."""
-    lowest = F.bit_count(mask.bitwiseAND(-mask) - 1)
-    return F.sequence(lowest, F.rint(F.log2(mask)).cast("int"))
+def seconds_in_window(delay: str | int) -> str:
+    """SQL for those of the row's `seconds` that lie in the hour from `start_epoch + delay` on."""
+    start = f"start_epoch + {delay}"
+    return f"seconds & {seconds_before(f'{start} + {WINDOW_SECONDS}')} & ~{seconds_before(start)}"

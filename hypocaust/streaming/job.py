@@ -58,6 +58,7 @@ class StreamJob(ABC):
         if self.stateful:
             # The batch must be computed in full, and only once, for its state to be committed.
             # Such a stream's own session has adaptive execution off, so go on in the warehouse's.
-            nothing = self.warehouse.spark.createDataFrame([], batch.schema).limit(0)
-            batch = nothing.union(materialise(batch))
+            spark = self.warehouse.spark
+            stored = materialise(batch).coalesce(spark.sparkContext.defaultParallelism)
+            batch = spark.createDataFrame([], batch.schema).limit(0).union(stored)
         self.apply(batch, f"{self.name}-{number}")

@@ -30,7 +30,7 @@ def test_every_set_bit_is_found(spark):
     spans = [(low, high) for high in range(60) for low in range(high + 1)]
     masks = {1 << low | 1 << high for low, high in spans}
     masks |= {(2 << high) - (1 << low) for low, high in spans} | {0}
-    found = each_bit(frame(spark, "mask BIGINT", zip(masks)), F.col("mask"))
+    found = each_bit(frame(spark, "mask BIGINT", zip(masks)), "mask")
     assert_rows(found, [(mask, bit) for mask in masks for bit in range(60) if mask >> bit & 1])
 
 
