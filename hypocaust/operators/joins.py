@@ -18,7 +18,7 @@ _EACH_QUARTER = (
 )
 
 # The bitmap of `near_runs` has at most this many 64-bit words, about 100 MB as a broadcast table.
-FILTER_WORDS = 1 << 22
+FILTER_WORDS = 1 << 21
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,7 +11,9 @@ from hypocaust.operators.changes import last_writes, written_rows
 from hypocaust.operators.joins import attach
 from hypocaust.operators.queue import is_due, is_fresh
 from hypocaust.plans.defaults import NEXT_DAY_EPOCH, SNAPSHOT_EPOCH
+from hypocaust.session import materialise
 from hypocaust.sources.schemas import CELL_CHANGES, CONTROLS, QUEUE_CELLS, RUN_QUEUE, SCENARIO_RUNS
+from hypocaust.sources.tables import TableSpec
 from hypocaust.sources.warehouse import Warehouse
 
 
@@ -87,34 +89,41 @@ def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `latency_seconds` is how long after the end of its hour the run got its score.
     """
-    changes = Warehouse(spark, data_dir).read(CELL_CHANGES).where(RUN_KEY.matches())
-    in_queue, cell = F.col("store") == RUN_QUEUE.name, F.col("cell")
+    events = materialise(_queue_events(Warehouse(spark, data_dir).read(CELL_CHANGES)))
 
-    def puts(qualifier: str) -> Column:
-        return (F.col("op") == "put") & (F.col("qualifier") == qualifier) & cell.isNotNull()
-
-    def follow(trace: DataFrame, since: str, event: Column, name: str, *more: Column) -> DataFrame:
-        """Add as `name` the time of the run's first `event` at or after its time `since`."""
-        events = changes.where(event).select("rowkey", "changed_at", "change_id").distinct()
+    def follow(trace: DataFrame, since: str, event: str, *more: Column) -> DataFrame:
+        """Add as `<event>_at` the time of the run's first `event` at or after its time `since`."""
         found = (
-            attach(events, trace.select("rowkey", since), ["rowkey"])
+            attach(events.where(F.col("event") == event), trace.select("rowkey", since), ["rowkey"])
             .where(F.col("changed_at") >= F.col(since))
             .groupBy("rowkey")
-            .agg(*more, F.min("changed_at").alias(name))
+            .agg(*more, F.min("changed_at").alias(f"{event}_at"))
         )
         return trace.join(found, "rowkey", "left")
 
-    queued = (
-        changes.where(in_queue & puts("cd") & is_waiting("cell"))
-        .groupBy("rowkey")
-        .agg(F.min("changed_at").alias("queued_at"))
-    )
-    claim = in_queue & puts("cd") & (cell == RUNNING)
-    is_score = number("cell", "bigint").isNotNull()
-    scoring = (F.col("store") == SCENARIO_RUNS.name) & puts("score") & is_score
-    claimed = follow(queued, "queued_at", claim, "claimed_at", F.count("*").alias("claims"))
-    scored = follow(queued, "queued_at", scoring, "scored_at").drop("queued_at")
-    removed = follow(scored, "scored_at", in_queue & (F.col("op") == "delete"), "removed_at")
+    queued = events.where("event = 'queued'")
+    queued = queued.groupBy("rowkey").agg(F.min("changed_at").alias("queued_at"))
+    claimed = follow(queued, "queued_at", "claimed", F.count("*").alias("claims"))
+    scored = follow(queued, "queued_at", "scored").drop("queued_at")
+    removed = follow(scored, "scored_at", "removed")
     latency = F.unix_seconds("scored_at") - RUN_KEY.epoch() - WINDOW_SECONDS
     trace = claimed.join(removed, "rowkey").fillna(0, "claims")
     return trace.withColumn("latency_seconds", latency)
+
+
+def _queue_events(changes: DataFrame) -> DataFrame:
+    """The distinct changes by which a valid run was `queued`, `claimed`, `scored` or `removed`."""
+    store, op = F.col("store"), F.col("op")
+
+    def puts(table: TableSpec, qualifier: str) -> Column:
+        is_put = (op == "put") & F.isnotnull("cell")
+        return (store == table.name) & is_put & (F.col("qualifier") == qualifier)
+
+    event = (
+        F.when(puts(RUN_QUEUE, "cd") & is_waiting("cell"), "queued")
+        .when(puts(RUN_QUEUE, "cd") & (F.col("cell") == RUNNING), "claimed")
+        .when(puts(SCENARIO_RUNS, "score") & number("cell", "bigint").isNotNull(), "scored")
+        .when((store == RUN_QUEUE.name) & (op == "delete"), "removed")
+    )
+    events = changes.select("rowkey", event.alias("event"), "changed_at", "change_id")
+    return events.where(RUN_KEY.matches() & F.isnotnull("event")).distinct()

@@ -23,8 +23,8 @@ def valid_readings(raw: DataFrame, sensors: Sequence[str] = ()) -> DataFrame:
     Copies are still there; packing the readings into strands drops them.
     """
     if sensors:
-        # A plain text search goes first, so other sensors never reach the pattern match.
-        raw = raw.where(reduce(or_, (F.col("rowkey").contains(f"_{name}_") for name in sensors)))
+        # This test goes first, so that other sensors never reach the costlier pattern match.
+        raw = raw.where(READING_KEY.text("sensor").isin(*sensors))
     sensor = F.lit(sensors[0]) if len(sensors) == 1 else READING_KEY.text("sensor")
     return raw.where(READING_KEY.matches() & number("cd").isNotNull()).select(
         "rowkey",
