@@ -18,6 +18,7 @@ The result is that of plain Lloyd iterations over all points.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -105,7 +106,8 @@ class KMeans:
         groups, total, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
         # Fitting costs far more per byte than Spark assumes, so the task count is set by hand.
         cores = runs.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, groups * len(trials)), 2 * ((total or 0) // self.task_points) + 1)
+        loads = (total or 0) * len(trials) // self.task_points + 1
+        tasks = min(ceil(loads / cores) * cores, max(groups * len(trials), loads))
 
         def begin(outlines: DataFrame) -> DataFrame:
             each_trial = F.inline(F.array(*(F.struct(F.lit(k), F.lit(seed)) for k, seed in trials)))

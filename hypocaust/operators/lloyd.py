@@ -16,8 +16,10 @@ _SAFETY = 1e-9
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A row per point and a column per centre."""
-    across, up = points[:, :1] - centres[:, 0], points[:, 1:2] - centres[:, 1]
-    return across * across + up * up
+    across, up = points[:, 0] - centres[:, :1], points[:, 1] - centres[:, 1:]
+    across *= across
+    across += np.square(up, out=up)
+    return across.T
 
 
 def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:

@@ -24,19 +24,23 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     runs = materialise(warehouse.open_runs().select("rowkey", *_WINDOW))
     strands = pack(near_runs(warehouse.readings(TEMPERATURE, BOILER), runs))
-    is_on = (F.col("sensor") == BOILER) & (F.col("value") == BOILER_ON)
-    on = F.when(is_on, F.col("seconds")).otherwise(0)
     sensors = {"temp": TEMPERATURE, "boiler": BOILER}
+    on = F.expr(f"if(sensor = '{BOILER}' AND value = {BOILER_ON}, seconds, 0)").alias("burning")
+    # Only on readings are counted. Of the others it is enough to know in which seconds they were.
+    merged = strands.groupBy("hub", "sensor", "epoch", "edge", on).agg(
+        F.bit_or("seconds").alias("seconds"), F.count("*").alias("strands")
+    )
     seconds_heard = (
         F.bit_or(F.when(F.col("sensor") == sensor, F.col("seconds"))).alias(name)
         for name, sensor in sensors.items()
     )
+    extra = "sum(strands * bit_count(burning & seconds)) - bit_count(bit_or(burning & seconds))"
     counts = {f"{name}_seconds": reading_count(name) for name in sensors}
     gaps = {f"longest_{name}_gap": _longest_gap(name) for name in sensors}
     covered = (
-        in_windows(runs.select(_WINDOW).distinct(), strands)
+        in_windows(runs.select(_WINDOW).distinct(), merged)
         .groupBy(*_WINDOW, "offset")
-        .agg(*seconds_heard, (reading_count(on) - F.bit_count(F.bit_or(on))).alias("extra"))
+        .agg(*seconds_heard, F.expr(extra).alias("extra"))
         .withColumns(gaps)
         .groupBy(_WINDOW)
         .agg(

@@ -11,7 +11,7 @@ from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hou
 from hypocaust.operators.ranking import with_position
 from hypocaust.operators.scoring import SCORED_SENSORS
 from hypocaust.operators.spikes import SPIKE_JUMP, find_spikes
-from hypocaust.operators.strands import pack, without_copies
+from hypocaust.operators.strands import pack, unpack, without_copies
 from hypocaust.operators.timeline import blocks_reached, with_neighbours, with_running
 from hypocaust.plans.defaults import SCAN_END_EPOCH, SNAPSHOT_EPOCH
 from hypocaust.session import materialise
@@ -183,7 +183,9 @@ def upload_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The quantiles come from a mergeable sketch and are off by at most 0.1% of the ranks.
     """
-    readings = without_copies(Warehouse(spark, data_dir).readings(), "written_at")
+    strands = pack(Warehouse(spark, data_dir).readings(), "written_at")
+    # Scattered over all tasks, a hub would send a sketch from each. Only a busy one spans ranges.
+    readings = unpack(strands.repartitionByRange("hub", "epoch").sortWithinPartitions("hub"))
     delay = F.unix_seconds("written_at") - F.col("epoch")
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     quantiles = F.percentile_approx(delay, list(shares.values()), 1_000)
