@@ -130,8 +130,10 @@ def validate(warehouse: Warehouse, arguments: Namespace) -> None:
 
 
 def merge_changes(warehouse: Warehouse, arguments: Namespace) -> None:
-    """Apply the change log to the runs table."""
-    _summarise(upkeep.merge_run_changes(warehouse, warehouse.read(schemas.CELL_CHANGES)), "deleted")
+    """Apply a piece of the change log to the runs and the queue."""
+    changes = warehouse.read(schemas.CELL_CHANGES)
+    for store in schemas.LOGGED_CELLS:
+        _summarise(upkeep.merge_changes(warehouse, store, changes), "deleted")
 
 
 def compact_catalog(warehouse: Warehouse, arguments: Namespace) -> None:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.clock import utc_date
+from hypocaust.functions.clock import utc_date, window_end
 from hypocaust.functions.keys import SERIAL, reading_key
 from hypocaust.operators import validation, weather
 from hypocaust.operators.strands import less, pack, unpack
@@ -49,7 +49,8 @@ def set_aside(
 ) -> None:
     """Add to the quarantine of `raw` those of `rows` that it does not hold yet."""
     quarantine = warehouse.table(quarantine_of(raw))
-    quarantine.upsert(rows.select(quarantine.spec.columns).subtract(quarantine.read()), step)
+    rows = rows.select(quarantine.spec.columns).distinct()
+    quarantine.upsert(rows.subtract(quarantine.read()), step)
 
 
 def load_readings(
@@ -66,8 +67,7 @@ def load_readings(
     def new_rows() -> DataFrame:
         strands = pack(decode.valid_readings(uploads), *_UPLOAD)
         if table.commits():
-            stored = written_alongside(table.read(), uploads)
-            stored = stored.withColumn("seq", F.col("seq").cast("bigint"))
+            stored = _as_decoded(written_alongside(table.read(), uploads))
             strands = less(strands, pack(stored, *_UPLOAD))
         return _laid_out(strands)
 
@@ -104,9 +104,7 @@ def load_increment(warehouse: Warehouse, through: date) -> None:
     done = loaded_through(warehouse)
     if done is not None and through <= done:
         return
-    uploads = warehouse.read(SENSOR_VALUES).where(F.col("written_at") < _end_of(through))
-    if done is not None:
-        uploads = uploads.where(F.col("written_at") >= _end_of(done))
+    uploads = _uploads_after(warehouse, done).where(F.col("written_at") < _end_of(through))
     load_readings(warehouse, uploads, f"{_INCREMENT}{through.isoformat()}")
 
 
@@ -117,6 +115,20 @@ def read_readings(warehouse: Warehouse, hub: str, first_epoch: int, last_epoch:
     return days.where((F.col("hub") == hub) & F.col("epoch").between(first_epoch, last_epoch))
 
 
+def readings_around(warehouse: Warehouse, runs: DataFrame, *sensors: str) -> DataFrame:
+    """Valid readings of `sensors`, with copies, among them all those in the windows of `runs`.
+
+    What has been loaded is read from the typed table, and only for the dates of those windows. So
+    with regular increments the hourly work does not grow with the length of the history.
+    """
+    table = warehouse.log(READINGS)
+    fresh = decode.valid_readings(_uploads_after(warehouse, loaded_through(warehouse)), sensors)
+    if not table.commits():
+        return fresh
+    loaded = table.read_dates(runs, "start_epoch", window_end())
+    return _as_decoded(loaded.where(F.col("sensor").isin(*sensors))).unionByName(fresh)
+
+
 def load_runs(warehouse: Warehouse) -> DataFrame:
     """Write the typed runs table afresh and return it. Rows with malformed keys are set aside."""
     raw = warehouse.read(SCENARIO_RUNS)
@@ -167,6 +179,16 @@ def ingest_weather(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     return weather.merge_observations(decode.valid_observations(stored), fetched)
 
 
+def _uploads_after(warehouse: Warehouse, day: date | None) -> DataFrame:
+    uploads = warehouse.read(SENSOR_VALUES)
+    return uploads if day is None else uploads.where(F.col("written_at") >= _end_of(day))
+
+
+def _as_decoded(typed: DataFrame) -> DataFrame:
+    """Rows of the typed readings table in the form that `decode.valid_readings` gives."""
+    return typed.drop("ts", "reading_date").withColumn("seq", F.col("seq").cast("bigint"))
+
+
 def _end_of(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(), UTC)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.cells import WAITING
+from hypocaust.jobs.loading import readings_around
 from hypocaust.operators.queue import CLAIM_TIMEOUT, claim_due, reconcile, triage_claims
 from hypocaust.operators.scoring import (
     RUN_SETTINGS,
@@ -134,4 +135,4 @@ def _claim_step(now: int) -> str:
 def _score(
     warehouse: Warehouse, runs: DataFrame, penalties: Penalties = STANDARD_PENALTIES
 ) -> DataFrame:
-    return score_runs(runs, warehouse.readings(*SCORED_SENSORS), penalties)
+    return score_runs(runs, readings_around(warehouse, runs, *SCORED_SENSORS), penalties)

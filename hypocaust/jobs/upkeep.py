@@ -8,29 +8,30 @@ from hypocaust.operators.catalog import as_stored, retention, with_hub_newest
 from hypocaust.operators.changes import is_applicable, last_writes, written_rows
 from hypocaust.session import materialise
 from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA, as_cells, rows_from_cells
-from hypocaust.sources.schemas import CELL_CHANGES, RUN_CELLS, SCENARIO_CATALOG, SCENARIO_RUNS
+from hypocaust.sources.schemas import CELL_CHANGES, LOGGED_CELLS, SCENARIO_CATALOG
 from hypocaust.sources.tables import TableSpec
 from hypocaust.sources.warehouse import Warehouse
 
 CATALOG_ARCHIVE = TableSpec("catalog_archive", SCENARIO_CATALOG.schema, SCENARIO_CATALOG.key)
 
 
-def merge_run_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Apply the puts and deletes among `changes` to the runs table; return the touched rows.
+def merge_changes(warehouse: Warehouse, store: TableSpec, changes: DataFrame) -> DataFrame:
+    """Apply the puts and deletes among `changes` to the runs or the queue; return the touched rows.
 
-    Changes to the runs that name an unknown op or cell are set aside. A run that a put creates
+    Changes to that store which name an unknown op or cell are set aside. A run that a put creates
     takes the time of its last put as `written_at`.
     """
-    changes = changes.where(F.col("store") == SCENARIO_RUNS.name)
+    cells = LOGGED_CELLS[store]
+    changes = changes.where(F.col("store") == store.name)
     reason = F.when(F.col("op") == "put", "unknown_qualifier").otherwise("unknown_op")
-    ignored = changes.where(~is_applicable(RUN_CELLS)).withColumn("reason", reason)
+    ignored = changes.where(~is_applicable(cells)).withColumn("reason", reason)
     set_aside(warehouse, CELL_CHANGES, ignored)
 
-    writes = last_writes(changes, SCENARIO_RUNS.name, RUN_CELLS)
-    touched = written_rows(warehouse.read(SCENARIO_RUNS), writes, RUN_CELLS)
-    touched = touched.withColumn("written_at", F.coalesce("written_at", "last_changed_at"))
+    touched = written_rows(warehouse.read(store), last_writes(changes, store.name, cells), cells)
+    if "written_at" in store.columns:
+        touched = touched.withColumn("written_at", F.coalesce("written_at", "last_changed_at"))
     touched = materialise(touched)
-    warehouse.table(SCENARIO_RUNS).upsert(touched, deleted=F.col("deleted"))
+    warehouse.table(store).upsert(touched, deleted=F.col("deleted"))
     return touched
 
 

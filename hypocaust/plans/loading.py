@@ -13,7 +13,7 @@ from hypocaust.jobs.loading import (
     load_runs,
     validate_stores,
 )
-from hypocaust.jobs.upkeep import merge_run_changes
+from hypocaust.jobs.upkeep import merge_changes
 from hypocaust.operators.joins import attach
 from hypocaust.operators.strands import pack, reading_count
 from hypocaust.sources.schemas import CELL_CHANGES, HUBS, RUN_CELLS, SCENARIO_RUNS, SENSOR_VALUES
@@ -61,7 +61,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def runs_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log into the runs, and return them with the `changed` ones marked."""
     warehouse = Warehouse(spark, data_dir).trial()
-    touched = merge_run_changes(warehouse, warehouse.read(CELL_CHANGES))
+    touched = merge_changes(warehouse, SCENARIO_RUNS, warehouse.read(CELL_CHANGES))
     return (
         warehouse.read(SCENARIO_RUNS)
         .join(touched.select("rowkey", "last_change_id"), "rowkey", "left")

@@ -5,10 +5,6 @@ from hypocaust.sources.tables import TableSpec
 # A scenario's six control values: burner minutes in each ten minutes of the hour.
 CONTROLS = tuple(f"run{slot}" for slot in range(6))
 
-# The cells that the store's change log can write.
-RUN_CELLS = ("scenariokey", "settemp", "outtempdif", "tempdif", "score")
-QUEUE_CELLS = ("cd", "vepoch")
-
 SENSOR_VALUES = TableSpec(
     "sensor_values",
     "rowkey STRING, cd STRING, sender STRING, written_at TIMESTAMP",
@@ -58,6 +54,11 @@ RAW_TABLES = (
     PRESET_CENTRES,
 )
 
+# The cells that the store's change log can write.
+RUN_CELLS = ("scenariokey", "settemp", "outtempdif", "tempdif", "score")
+QUEUE_CELLS = ("cd", "vepoch")
+LOGGED_CELLS = {SCENARIO_RUNS: RUN_CELLS, RUN_QUEUE: QUEUE_CELLS}
+
 # The cells that hold numbers, and the type that each must fit.
 READING_NUMBERS = {"cd": "int"}
 RUN_NUMBERS = {"settemp": "int", "outtempdif": "int", "tempdif": "int", "score": "bigint"}

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hypocaust.functions.clock import utc_date
 from hypocaust.sources import files
 
 # A keyed table is folded into a new snapshot after this many changes, to keep reads cheap.
@@ -115,6 +116,13 @@ class AppendTable(Table):
         """All rows. Filters on the partition columns skip whole folders."""
         return self._scan(self.commits()).select(self.spec.columns)
 
+    def read_dates(self, rows: DataFrame, *epochs: Column | str) -> DataFrame:
+        """Of a table partitioned by date, the dates on which the `epochs` of `rows` fall."""
+        (column,) = self.spec.partition_by
+        # The calendar bounds this list, whatever the number of rows.
+        dates = rows.select(F.explode(F.array(*map(utc_date, epochs)))).distinct().collect()
+        return self.read().where(F.col(column).isin([date for (date,) in dates]))
+
     def append(self, rows: Rows, step: str | None = None) -> DataFrame:
         """Add `rows` unless `step` is done already, and return that step's rows as read back."""
         return self.written_by(self._commit("append", rows, step))

@@ -20,7 +20,7 @@ from hypocaust.sources import decode
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS, SENSOR_VALUES
 from hypocaust.sources.tables import TableSpec
 from hypocaust.streaming.job import StreamJob
-from hypocaust.streaming.state import accumulate, append_dated, dated_table, read_dates
+from hypocaust.streaming.state import accumulate, append_dated, dated_table
 
 POLL_READINGS = dated_table("poll_readings", f"{STRAND_SCHEMA}, arrival_poll BIGINT")
 POLL_SCORES = TableSpec(
@@ -73,7 +73,7 @@ class PollScoring(StreamJob):
             .join(self.warehouse.queue().where(is_waiting()), "rowkey", "left_semi")
             .join(self.result(), "rowkey", "left_anti")
         )
-        strands = read_dates(self.warehouse.log(POLL_READINGS), due, "start_epoch", window_end())
+        strands = self.warehouse.log(POLL_READINGS).read_dates(due, "start_epoch", window_end())
         return score_as_polled(due, near_runs(strands, due))
 
 
@@ -105,8 +105,8 @@ class TargetWatch(StreamJob):
         )
         new_runs = append_dated(runs, batch.where(F.isnotnull("target")), "start_epoch", step)
         new_readings = append_dated(readings, firsts, "epoch", step)
-        all_readings = read_dates(readings, new_runs, "start_epoch", window_end())
-        all_runs = read_dates(runs, new_readings, "epoch", F.col("epoch") - WINDOW_SECONDS)
+        all_readings = readings.read_dates(new_runs, "start_epoch", window_end())
+        all_runs = runs.read_dates(new_readings, "epoch", F.col("epoch") - WINDOW_SECONDS)
         pairs = join_first_hour(new_runs, all_readings)
         pairs = pairs.union(join_first_hour(all_runs, new_readings))
         hits = pairs.where(in_window(F.col("offset"), is_edge())).where("value >= target")

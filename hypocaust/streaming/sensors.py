@@ -15,7 +15,7 @@ from hypocaust.sources.decode import valid_readings
 from hypocaust.sources.schemas import SENSOR_VALUES
 from hypocaust.sources.tables import TableSpec
 from hypocaust.streaming.job import StreamJob
-from hypocaust.streaming.state import append_unseen, drop_copies, read_dates, strand_table
+from hypocaust.streaming.state import append_unseen, drop_copies, strand_table
 
 # Live views leave out a reading that was uploaded more than this many seconds after it was taken.
 MAX_DELAY = 2 * HOUR
@@ -68,7 +68,7 @@ class BoilerUsage(StreamJob):
         bears_on = blocks_reached(epoch, epoch + MINUTE, HOUR).alias("hour_epoch")
         is_own = floor_to(epoch, HOUR) == F.col("hour_epoch")
         touched = new.select("*", bears_on).groupBy(hour).agg(F.bool_or(is_own).alias("reported"))
-        stored = read_dates(table, new, epoch - HOUR, epoch + MINUTE).select("*", bears_on)
+        stored = table.read_dates(new, epoch - HOUR, epoch + MINUTE).select("*", bears_on)
         usage = (
             boiler.activity(stored.join(touched, hour, "left_semi"), ["hour_epoch"])
             .where(is_own)

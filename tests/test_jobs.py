@@ -27,6 +27,7 @@ from tests.support import (
     NOW,
     TEMPERATURE,
     assert_rows,
+    by_sql,
     catalog_row,
     frame,
     instant,
@@ -54,7 +55,7 @@ JOBS = {
     ),
     "compact": (upkeep.compact_catalog, [SCENARIO_CATALOG, upkeep.CATALOG_ARCHIVE]),
     "merge": (
-        lambda w: upkeep.merge_run_changes(w, w.read(CELL_CHANGES)),
+        lambda w: upkeep.merge_changes(w, SCENARIO_RUNS, w.read(CELL_CHANGES)),
         [SCENARIO_RUNS, quarantine_of(CELL_CHANGES)],
     ),
     "weather": (
@@ -117,6 +118,12 @@ def test_a_rebuilt_queue_lists_exactly_the_open_runs(awkward):
     assert rows(scoring.rebuild_queue(warehouse).select("action").distinct()) == [("keep",)]
 
 
+def test_the_change_log_can_be_merged_into_the_queue(awkward):
+    warehouse = awkward.trial()
+    upkeep.merge_changes(warehouse, RUN_QUEUE, warehouse.read(CELL_CHANGES))
+    assert_rows(warehouse.read(RUN_QUEUE), by_sql(awkward.folder, "queue_state_stream"))
+
+
 def test_compaction_loses_no_cell(awkward):
     warehouse = awkward.trial()
     upkeep.compact_catalog(warehouse)
@@ -160,6 +167,14 @@ def test_late_readings_join_their_own_date_and_leave_other_files_alone(make_ware
     assert f"EqualTo(hub,{HUB})" in plan_text(first_day)
 
 
+def test_scoring_takes_loaded_readings_from_the_typed_table_and_the_rest_raw(awkward):
+    warehouse = awkward.trial()
+    loading.load_increment(warehouse, date(2024, 2, 29))
+    not_loaded = awkward.read(SENSOR_VALUES).where(f"unix_seconds(written_at) >= {NOW - NOW % DAY}")
+    warehouse.table(SENSOR_VALUES).replace(not_loaded)
+    assert_rows(scoring.score_and_store(warehouse, "all"), by_sql(awkward.folder, "run_score"))
+
+
 def test_runs_with_malformed_keys_are_set_aside(make_warehouse):
     warehouse = make_warehouse(scenario_runs=[run(1, settemp="x"), ("junk", *run(2)[1:])])
     assert rows(loading.load_runs(warehouse).select("start_epoch", "stage")) == [(1, "open")]
