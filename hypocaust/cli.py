@@ -11,6 +11,7 @@ import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +56,9 @@ def score(warehouse: Warehouse, arguments: Namespace) -> None:
         keys = warehouse.spark.createDataFrame([(key,) for key in arguments.key], "rowkey STRING")
     elif arguments.keys_from:
         keys = warehouse.spark.read.schema("rowkey STRING").parquet(arguments.keys_from)
-    _deliver(scoring.score_and_store(warehouse, str(arguments.now), keys), arguments)
+    # Other keys at the same time are another job, not a repeat of this one.
+    request = crc32(repr((arguments.key, arguments.keys_from)).encode())
+    _deliver(scoring.score_and_store(warehouse, f"{arguments.now}-{request}", keys), arguments)
 
 
 def hourly(warehouse: Warehouse, arguments: Namespace) -> None:

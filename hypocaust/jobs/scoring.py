@@ -37,7 +37,7 @@ def poll_queue(warehouse: Warehouse, now: int) -> DataFrame:
     """Mark the entries that are due at `now` as running, and return those claimed by this call."""
     queue = warehouse.table(RUN_QUEUE)
     repeated = queue.has(_claim_step(now))
-    queue.upsert(claim_due(warehouse.queue(), now), _claim_step(now))
+    queue.upsert(lambda: claim_due(warehouse.queue(), now), _claim_step(now))
     claimed = claimed_at(warehouse, now)
     return claimed.limit(0) if repeated else claimed
 
@@ -109,7 +109,7 @@ def recover_claims(warehouse: Warehouse, now: int, timeout: int = CLAIM_TIMEOUT)
     store_scores(warehouse, done.where("action = 'scored'"), step)
     queue = warehouse.table(RUN_QUEUE)
     changes = done.where("action != 'wait'").select("rowkey", F.col("cd_after").alias("cd"))
-    queue.upsert(queue.read().drop("cd").join(changes, "rowkey"), step, deleted=F.isnull("cd"))
+    queue.upsert(lambda: queue.read().drop("cd").join(changes, "rowkey"), step, F.isnull("cd"))
     return done
 
 
@@ -125,7 +125,7 @@ def store_scores(warehouse: Warehouse, scores: DataFrame, step: str) -> None:
     """Write each `score` into its run, leaving the run's other cells as they are."""
     runs = warehouse.table(SCENARIO_RUNS)
     cells = scores.select("rowkey", F.col("score").cast("string"))
-    runs.upsert(runs.read().drop("score").join(cells, "rowkey"), step)
+    runs.upsert(lambda: runs.read().drop("score").join(cells, "rowkey"), step)
 
 
 def _claim_step(now: int) -> str:

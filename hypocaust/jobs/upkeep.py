@@ -42,9 +42,9 @@ def compact_catalog(warehouse: Warehouse) -> DataFrame:
     """
     catalog = warehouse.table(SCENARIO_CATALOG)
     actions = materialise(retention(warehouse.catalog(), warehouse.runs()))
-    rows, leaving = catalog.read(), actions.where("action = 'archive'")
-    warehouse.table(CATALOG_ARCHIVE).upsert(rows.join(leaving, "rowkey", "left_semi"))
-    catalog.replace(rows.join(leaving, "rowkey", "left_anti"))
+    leaving = actions.where("action = 'archive'")
+    warehouse.table(CATALOG_ARCHIVE).upsert(catalog.read().join(leaving, "rowkey", "left_semi"))
+    catalog.replace(lambda: catalog.read().join(leaving, "rowkey", "left_anti"))
     return actions
 
 

@@ -30,7 +30,8 @@ _LOG = logging.getLogger(__name__)
 _STEP = re.compile(r"[A-Za-z0-9_-]+")
 _COMMIT = re.compile(rf"commit=(\d+)\.(append|change|snapshot)\.({_STEP.pattern})")
 
-# Rows to write. Pass a function if making them is costly: a finished step does not call it.
+# Rows to write. A function is not called if its step is done. Also pass one if the rows are made
+# from the table itself: the write then fails if another has come in between, instead of undoing it.
 Rows = DataFrame | Callable[[], DataFrame]
 
 
@@ -182,7 +183,7 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Fold the changes into a snapshot, sorted by key so that key ranges can be skipped."""
-        self.replace(self.read().orderBy(*self.spec.key))
+        self.replace(lambda: self.read().orderBy(*self.spec.key))
 
     def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The newest snapshot, if there is one, and the changes made after it."""

@@ -53,8 +53,8 @@ class Warehouse:
 
     def holds(self, spec: TableSpec) -> bool:
         """Whether the table has been exported or written to, here or in the parent."""
-        names = files.children(self.spark, self.folder)
-        here = spec.name in self._exports or spec.name in names or f"{spec.name}.parquet" in names
+        paths = (f"{self.folder}/{spec.name}{ending}" for ending in (".parquet", ""))
+        here = spec.name in self._exports or any(files.exists(self.spark, path) for path in paths)
         return here or (self._parent is not None and self._parent.holds(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:

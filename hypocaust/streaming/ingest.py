@@ -98,7 +98,7 @@ class QueueMirror(StreamJob):
 
     def apply(self, batch: DataFrame, step: str) -> None:
         queue = self.warehouse.table(RUN_QUEUE)
-        queue.upsert(written_rows(queue.read(), batch, QUEUE_CELLS), step, F.col("deleted"))
+        queue.upsert(lambda: written_rows(queue.read(), batch, QUEUE_CELLS), step, F.col("deleted"))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(RUN_QUEUE).read()

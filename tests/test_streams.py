@@ -86,6 +86,13 @@ def test_a_stream_survives_stops(make_warehouse, with_stops, kind, sql, any_orde
         assert_rows(typed, by_sql(job.warehouse.folder, "readings_load"))
 
 
+@pytest.mark.parametrize("kind", streaming.STREAM_JOBS)
+def test_an_empty_batch_changes_nothing(make_warehouse, kind):
+    job = kind(make_warehouse())
+    deliver(job, *([] for _ in kind.sources))
+    assert job.result().isEmpty()
+
+
 def test_seasonal_centres_match_a_week_by_week_calculation(make_warehouse, with_stops):
     job = streaming.SeasonalCentres(make_warehouse(**TABLES))
     feed(job, with_stops, any_order=False)
