@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from hypocaust.functions.clock import WINDOW_SECONDS
 from hypocaust.functions.keys import MAX_SEQ
 
+# Runs that agree in these columns have the same window.
+WINDOW = ["hub", "start_epoch"]
+
 # Runs meet readings by hub and quarter of an hour; a window touches five quarters.
 QUARTER_SECONDS = 900
 

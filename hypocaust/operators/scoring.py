@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hypocaust.functions.cells import BOILER, TEMPERATURE, target_temperature
 from hypocaust.functions.clock import HOUR, MINUTE, arrival_poll, next_poll, window_end
-from hypocaust.operators.joins import attach, join_first_hour, near_runs
+from hypocaust.operators.joins import WINDOW, attach, join_first_hour, near_runs
 from hypocaust.operators.strands import pack, seconds_before, seconds_in_window
 from hypocaust.operators.tallies import tally
 
@@ -100,7 +100,7 @@ def score_strands(
     """
     runs = runs.withColumn("target", target_temperature())
     # Runs that ask the same question share the answer.
-    question = ["hub", "start_epoch", "target", *by, *([until] if until else [])]
+    question = [*WINDOW, "target", *by, *([until] if until else [])]
     tallies = join_first_hour(runs.select(question).distinct(), tally(strands, by), by, MINUTE)
     if until:
         tallies = tallies.withColumn("seconds", F.expr(f"seconds & {seconds_before(until)}"))

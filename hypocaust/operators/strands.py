@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.clock import MINUTE, WINDOW_SECONDS
-from hypocaust.operators.joins import is_edge, join_first_hour
+from hypocaust.operators.joins import WINDOW, is_edge, join_first_hour
 
 STRAND_SCHEMA = (
     "hub STRING, sensor STRING, epoch BIGINT, seq BIGINT, value INT, edge BOOLEAN, seconds BIGINT"
@@ -65,6 +65,16 @@ def in_windows(runs: DataFrame, strands: DataFrame) -> DataFrame:
     )
 
 
+def count_per_window(runs: DataFrame, strands: DataFrame, *by: str) -> DataFrame:
+    """The number of `readings` in each distinct window of `runs` that has any, per `by`."""
+    alike = strands.groupBy("hub", "epoch", "edge", "seconds", *by).count()
+    return (
+        in_windows(runs.select(WINDOW).distinct(), alike)
+        .groupBy(*WINDOW, *by)
+        .agg(F.expr("sum(count * bit_count(seconds)) AS readings"))
+    )
+
+
 def reading_count(seconds: Column | str = "seconds") -> Column:
     """Aggregate: the number of readings in a group's strands."""
     return F.sum(F.bit_count(seconds))

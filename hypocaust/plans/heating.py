@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from hypocaust.functions.arithmetic import quotient, wide_sum
 from hypocaust.functions.cells import BOILER, BOILER_ON, TEMPERATURE
 from hypocaust.functions.clock import MINUTE, WINDOW_SECONDS
-from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour, near_runs
+from hypocaust.operators.joins import WINDOW, attach, in_window, is_edge, join_first_hour, near_runs
 from hypocaust.operators.ranking import exact_median
-from hypocaust.operators.strands import in_windows, pack, reading_count
+from hypocaust.operators.strands import count_per_window, in_windows, pack, reading_count
 from hypocaust.session import materialise
 from hypocaust.sources.warehouse import Warehouse
 
-# Runs that share these have the same readings.
-_WINDOW = ["hub", "start_epoch"]
-
 
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how completely the sensors covered each open run's hour, to spot doubtful scores.
@@ -22,7 +19,7 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     `extra_on_readings` are on readings beyond one per second, which inflate the burn time.
     """
     warehouse = Warehouse(spark, data_dir)
-    runs = materialise(warehouse.open_runs().select("rowkey", *_WINDOW))
+    runs = materialise(warehouse.open_runs().select("rowkey", *WINDOW))
     strands = pack(near_runs(warehouse.readings(TEMPERATURE, BOILER), runs))
     sensors = {"temp": TEMPERATURE, "boiler": BOILER}
     on = F.expr(f"if(sensor = '{BOILER}' AND value = {BOILER_ON}, seconds, 0)").alias("burning")
@@ -38,11 +35,11 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {f"{name}_seconds": reading_count(name) for name in sensors}
     gaps = {f"longest_{name}_gap": _longest_gap(name) for name in sensors}
     covered = (
-        in_windows(runs.select(_WINDOW).distinct(), merged)
-        .groupBy(*_WINDOW, "offset")
+        in_windows(runs.select(WINDOW).distinct(), merged)
+        .groupBy(*WINDOW, "offset")
         .agg(*seconds_heard, F.expr(extra).alias("extra"))
         .withColumns(gaps)
-        .groupBy(_WINDOW)
+        .groupBy(WINDOW)
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             F.sum("extra").alias("extra_on_readings"),
@@ -50,7 +47,7 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        attach(runs, covered, _WINDOW, "left")
+        attach(runs, covered, WINDOW, "left")
         .select("rowkey", *counts, "extra_on_readings", *gaps)
         .fillna(WINDOW_SECONDS, list(gaps))
         .fillna(0)
@@ -60,9 +57,9 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def heatup_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and median rise in inside temperature, minute by minute, per scenario."""
     warehouse = Warehouse(spark, data_dir)
-    runs = materialise(warehouse.open_runs().select(*_WINDOW, "scenario_id").dropna())
+    runs = materialise(warehouse.open_runs().select(*WINDOW, "scenario_id").dropna())
     minute = (quotient("offset", MINUTE) + 1).cast("int").alias("minute")
-    by_minute = Window.partitionBy(_WINDOW).orderBy("minute")
+    by_minute = Window.partitionBy(WINDOW).orderBy("minute")
     # A minute's last level holds until the next minute that has a reading.
     held_until = F.lead("minute", 1, WINDOW_SECONDS // MINUTE + 1).over(by_minute) - 1
     rises = (
@@ -70,11 +67,11 @@ def heatup_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("rise", F.col("last") - F.first("first").over(by_minute))
         .withColumn("held_until", held_until)
         .where("minute <= held_until")
-        .select(*_WINDOW, "rise", F.explode(F.sequence("minute", "held_until")).alias("run_minute"))
+        .select(*WINDOW, "rise", F.explode(F.sequence("minute", "held_until")).alias("run_minute"))
     )
     point = ["scenario_id", "run_minute"]
     histogram = materialise(
-        rises.join(runs.groupBy(*_WINDOW, "scenario_id").count(), _WINDOW)
+        rises.join(runs.groupBy(*WINDOW, "scenario_id").count(), WINDOW)
         .groupBy(*point, "rise")
         .agg(F.sum("count").alias("runs"))
     )
@@ -92,21 +89,17 @@ def hub_heat_model(spark: SparkSession, data_dir: str, *, min_runs: int = 3) ->
     null for a hub with too few runs, or whose runs cannot tell the two effects apart.
     """
     warehouse = Warehouse(spark, data_dir)
-    runs = materialise(warehouse.open_runs().select(*_WINDOW, "outtempdif").dropna())
+    runs = materialise(warehouse.open_runs().select(*WINDOW, "outtempdif").dropna())
     rises = (
         _first_and_last(_window_temperatures(warehouse, runs))
         .where("span > 0")
-        .select(*_WINDOW, (F.col("last") - F.col("first")).alias("y"))
+        .select(*WINDOW, (F.col("last") - F.col("first")).alias("y"))
     )
     burning = warehouse.readings(BOILER).where(F.col("value") == BOILER_ON)
-    burns = (
-        in_windows(runs.select(_WINDOW).distinct(), pack(near_runs(burning, runs)))
-        .groupBy(_WINDOW)
-        .agg(reading_count().alias("x"))
-    )
-    samples = attach(attach(runs, rises, _WINDOW), burns, _WINDOW, "left")
+    burns = count_per_window(runs, pack(near_runs(burning, runs)))
+    samples = attach(attach(runs, rises, WINDOW), burns, WINDOW, "left")
     samples = materialise(
-        samples.selectExpr("hub", "ifnull(x, 0) AS x", "y", "bigint(outtempdif) AS z")
+        samples.selectExpr("hub", "ifnull(readings, 0) AS x", "y", "bigint(outtempdif) AS z")
     )
 
     products = (
@@ -139,14 +132,14 @@ def _window_temperatures(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
         .groupBy("hub", "epoch", is_edge().alias("edge"))
         .agg(F.min_by(value, "seq").alias("first"), F.max_by(value, "seq").alias("last"))
     )
-    pairs = join_first_hour(runs.select(_WINDOW).distinct(), seconds)
+    pairs = join_first_hour(runs.select(WINDOW).distinct(), seconds)
     return pairs.where(in_window(F.col("offset"), F.col("edge")))
 
 
 def _first_and_last(seconds: DataFrame, *by: Column) -> DataFrame:
     """Per window and `by`: the `first` and `last` temperature, and the `span` between them."""
     order = F.col("offset") * 2 + F.col("edge").cast("int")
-    return seconds.groupBy(*_WINDOW, *by).agg(
+    return seconds.groupBy(*WINDOW, *by).agg(
         F.min_by("first", order).alias("first"),
         F.max_by("last", order).alias("last"),
         (F.max("offset") - F.min("offset")).alias("span"),
@@ -159,9 +152,9 @@ def _longest_gap(mask: str) -> Column:
     inner = F.rtrim(digits, F.lit("0"))
     last = F.col("offset") + F.length(digits) - 1
     first = last - F.length(inner) + 1
-    minutes = Window.partitionBy(_WINDOW).orderBy("offset")
+    minutes = Window.partitionBy(WINDOW).orderBy("offset")
     earlier = F.max(last).over(minutes.rowsBetween(Window.unboundedPreceding, -1))
-    is_final = last == F.max(last).over(Window.partitionBy(_WINDOW))
+    is_final = last == F.max(last).over(Window.partitionBy(WINDOW))
     return F.greatest(
         first - F.zeroifnull(earlier),
         # Of strings of zeros, the greatest is the longest.

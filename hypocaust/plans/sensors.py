@@ -7,7 +7,7 @@ from hypocaust.functions.cells import BOILER, TEMPERATURE
 from hypocaust.functions.clock import DAY, HOUR, IDLE_INTERVAL, floor_to, utc_date
 from hypocaust.functions.keys import READING_KEY, key_order, reading_key
 from hypocaust.operators import boiler
-from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour
+from hypocaust.operators.joins import WINDOW, attach, in_window, is_edge, join_first_hour
 from hypocaust.operators.ranking import with_position
 from hypocaust.operators.scoring import SCORED_SENSORS
 from hypocaust.operators.spikes import SPIKE_JUMP, find_spikes
@@ -132,7 +132,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str, *, jump: int = SPIKE_
     warehouse = Warehouse(spark, data_dir)
     spikes = find_spikes(warehouse.readings(TEMPERATURE), jump)
     moment = ["hub", "epoch", "edge"]
-    windows = warehouse.open_runs().groupBy("hub", "start_epoch").count()
+    windows = warehouse.open_runs().groupBy(WINDOW).count()
     hits = (
         join_first_hour(windows, spikes.select(moment).distinct())
         .where(in_window(F.col("offset"), F.col("edge")))
