@@ -37,12 +37,16 @@ Rows = DataFrame | Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and DDL schema, the columns that identify a row, and its folder layout."""
+    """A table's name and DDL schema, the columns that identify a row, and its layout.
+
+    `partition_by` makes subfolders. `sort_by` orders each file, so that Parquet can skip parts.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -100,6 +104,8 @@ class Table:
             return step
         staged = f"{self.folder}/_staged-{uuid.uuid4().hex}"
         rows = rows if isinstance(rows, DataFrame) else rows()
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self.spec.sort_by)
         writer = rows.select(*self.spec.columns, *extra).write
         writer.partitionBy(*self.spec.partition_by).parquet(staged)
         if self.commits() != commits:
@@ -118,11 +124,12 @@ class AppendTable(Table):
         return self._scan(self.commits()).select(self.spec.columns)
 
     def read_dates(self, rows: DataFrame, *epochs: Column | str) -> DataFrame:
-        """Of a table partitioned by date, the dates on which the `epochs` of `rows` fall."""
-        (column,) = self.spec.partition_by
+        """Of a table laid out by date, the dates on which the `epochs` of `rows` fall."""
+        (column,) = self.spec.partition_by or self.spec.sort_by
         # The calendar bounds this list, whatever the number of rows.
         dates = rows.select(F.explode(F.array(*map(utc_date, epochs)))).distinct().collect()
-        return self.read().where(F.col(column).isin([date for (date,) in dates]))
+        listed = ", ".join(f"DATE '{date}'" for (date,) in dates)
+        return self.read().where(f"{column} IN ({listed})" if dates else "false")
 
     def append(self, rows: Rows, step: str | None = None) -> DataFrame:
         """Add `rows` unless `step` is done already, and return that step's rows as read back."""

@@ -51,14 +51,16 @@ def accumulate(
 
 
 def dated_table(name: str, schema: str) -> TableSpec:
-    """A table with a folder per date, for `append_dated` and `read_dates`."""
-    return TableSpec(name, f"{schema}, {_DATE} DATE", partition_by=(_DATE,))
+    """A table for `append_dated`, of which `AppendTable.read_dates` reads only the dates asked.
+
+    It is sorted rather than partitioned, since late rows would give every batch many tiny folders.
+    """
+    return TableSpec(name, f"{schema}, {_DATE} DATE", sort_by=(_DATE,))
 
 
 def append_dated(table: AppendTable, rows: DataFrame, epoch: str, step: str) -> DataFrame:
-    """Append the hubs' `rows` under the date of their `epoch`, and return them as read back."""
-    dated = rows.withColumn(_DATE, utc_date(epoch))
-    return table.append(dated.repartitionByRange(epoch, "hub"), step)
+    """Append `rows` under the date of their `epoch`, and return them as read back."""
+    return table.append(rows.withColumn(_DATE, utc_date(epoch)), step)
 
 
 def strand_table(name: str) -> TableSpec:

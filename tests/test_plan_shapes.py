@@ -8,7 +8,8 @@ from hypocaust.operators import centres
 from hypocaust.operators.joins import attach
 from hypocaust.operators.kmeans import fit_hubs
 from hypocaust.operators.scoring import SCORED_SENSORS, score_runs
-from tests.support import plan_text, rows, settings
+from hypocaust.streaming.state import append_dated, dated_table
+from tests.support import frame, plan_text, rows, settings
 
 
 def test_scoring_reads_two_columns_of_the_readings_once_and_stays_in_the_jvm(awkward):
@@ -44,3 +45,11 @@ def test_models_are_broadcast_only_while_they_are_small(awkward, monkeypatch):
     assert "BroadcastHashJoin" in plan_text(broadcast)
     assert "Broadcast" not in plan_text(shuffled)
     assert rows(shuffled) == rows(broadcast)
+
+
+def test_the_dates_that_a_batch_needs_reach_the_parquet_scan(spark, make_warehouse):
+    table = make_warehouse().log(dated_table("moments", "epoch BIGINT"))
+    stored = append_dated(table, frame(spark, "epoch BIGINT", zip([5, 9, 86_400])), "epoch", "all")
+    same_date = table.read_dates(stored.where("epoch = 5"), "epoch")
+    assert "EqualTo(epoch_date,1970-01-01)" in plan_text(same_date)
+    assert rows(same_date) == [(5,), (9,)]
