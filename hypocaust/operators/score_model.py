@@ -65,7 +65,7 @@ class ScoreModel:
         """Learn from scored runs with control values. Without any, the model predicts null."""
         clipped = [*CONDITIONS, "score"]
         examples = materialise(examples.select("hub", "scenario_id", *clipped, *CONTROLS))
-        quantiles = examples.approxQuantile(clipped, list(_TRUSTED), 0.0001)
+        quantiles = examples.agg(*map(_trusted_range, clipped)).first()
         if not quantiles[0]:
             return cls()
         bounds = dict(zip(clipped, map(tuple, quantiles), strict=True))
@@ -141,6 +141,17 @@ def propose_controls(assigned: DataFrame, model: ScoreModel) -> DataFrame:
     )
 
 
+def _trusted_range(name: str) -> Column:
+    """Aggregate: the `_TRUSTED` quantiles of a column, to seven binary digits.
+
+    So few values are left that they can all be counted. A sketch would do too, but its answer, and
+    with it every prediction, would depend on the partitioning.
+    """
+    value = F.col(name).cast("double")
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(value) + 1)) - 6)
+    return F.percentile(F.rint(value / unit) * unit, list(_TRUSTED))
+
+
 def _fit_curve(labelled: DataFrame) -> Column:
     """Fit the regression, and return it as an expression, so that predicting needs no vectors."""
     products = (

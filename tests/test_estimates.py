@@ -9,6 +9,7 @@ from statistics import fmean, median
 import pytest
 
 from hypocaust.operators.effects import adjusted_means
+from hypocaust.operators.score_model import ScoreModel, with_controls
 from hypocaust.plans import prediction, sensors, trends, winners
 from hypocaust.plans.defaults import HOLDOUT_EPOCH
 from hypocaust.sources.schemas import CONTROLS
@@ -120,6 +121,13 @@ def test_predictions_beat_the_median(spark, sample):
     assert error <= 0.8 * fmean(abs(row["score"] - usual) for row in found)
 
 
+def test_predictions_do_not_depend_on_the_partitioning(sample):
+    runs = with_controls(sample.scored_runs(), sample.catalog())
+    models = ScoreModel.fit(runs), ScoreModel.fit(runs.repartition(7, "score"))
+    assert models[0].bounds == models[1].bounds
+    assert_rows(*(model.predict(runs).select("rowkey", "predicted") for model in models))
+
+
 def test_later_scores_do_not_leak_into_predictions(spark, make_warehouse):
     def predicted(earlier: list[tuple], later_score: int) -> float | None:
         runs = [*earlier, run(HOLDOUT_EPOCH, score=later_score, conditions=(3, 1))]
