@@ -85,16 +85,22 @@ def test_loading(house):
     assert rows(house.log(READINGS).read().select("value")) == [(2_050,)]
 
 
-def test_landed_files_can_be_streamed_or_named_as_a_table(house, tmp_path):
-    landed = tmp_path / SENSOR_VALUES.name
-    write_rows(landed / "0.parquet", SENSOR_VALUES, [reading(TEMPERATURE, START + 7, 2_050)])
+def test_an_export_can_be_taken_from_elsewhere(house, tmp_path):
+    write_rows(tmp_path / "0.parquet", SENSOR_VALUES, [reading(TEMPERATURE, START + 7, 2_050)])
+    call("score", house, "--key", KEY, "--table", f"{SENSOR_VALUES.name}={tmp_path}")
+    assert rows(house.scored_runs().select("score")) == [(7,)]
+
+
+def test_a_stream_goes_on_from_its_backfill_and_feeds_the_scoring(house, tmp_path):
+    landed = tmp_path / SENSOR_VALUES.name / "0.parquet"
+    write_rows(landed, SENSOR_VALUES, [reading(TEMPERATURE, START + 90, 2_050)])
     call("backfill", house, "readings_ingest", "--batches", 1)
     call("stream", house, "readings_ingest", "--landing", tmp_path)
-    assert rows(house.log(READINGS).read().select("epoch")) == [(START + 7,), (START + 60,)]
+    assert rows(house.log(READINGS).read().select("epoch")) == [(START + 60,), (START + 90,)]
     with pytest.raises(FileExistsError):
         call("backfill", house, "readings_ingest")
-    call("score", house, "--key", KEY, "--table", f"{SENSOR_VALUES.name}={landed}")
-    assert rows(house.scored_runs().select("score")) == [(7,)]
+    call("hourly", house, "--now", NOW)
+    assert rows(house.scored_runs().select("score")) == [(90,)]
 
 
 def test_a_report_takes_options_and_changes_nothing(house, capsys):
