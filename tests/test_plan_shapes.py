@@ -1,6 +1,7 @@
 """Properties of the query plans that the jobs' speed on large, lopsided data rests on."""
 
 import re
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -52,4 +53,4 @@ def test_the_dates_that_a_batch_needs_reach_the_parquet_scan(spark, make_warehou
     stored = append_dated(table, frame(spark, "epoch BIGINT", zip([5, 9, 86_400])), "epoch", "all")
     same_date = table.read_dates(stored.where("epoch = 5"), "epoch")
     assert "EqualTo(epoch_date,1970-01-01)" in plan_text(same_date)
-    assert rows(same_date) == [(5,), (9,)]
+    assert rows(same_date) == [(5, date(1970, 1, 1)), (9, date(1970, 1, 1))]
