@@ -83,7 +83,7 @@ def catalog_refresh_candidates(
 
 def catalog_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each hub's newest version as text cells, in the form that the store takes."""
-    return export_catalog(Warehouse(spark, data_dir), scratch_folder(spark, "cells"))
+    return export_catalog(Warehouse(spark, data_dir), f"{scratch_folder(spark, 'export')}/cells")
 
 
 def catalog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

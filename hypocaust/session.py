@@ -1,11 +1,12 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hypocaust.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these; they only make the jobs faster or tidier.
@@ -57,11 +58,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder inside the shared one. It is removed when the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor does not lose them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but as a Parquet table, whose true size Spark then knows.
+
+    A loop of joins needs this: a checkpoint inherits its plan's estimated size, and that number
+    grows until multiplying it takes longer than the job.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,7 @@
 """The few folder operations that tables need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name in `parent`, and have it removed when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Make a fully written folder visible at `path` in one step. Nothing is ever replaced."""
     system, source = _locate(spark, staged)
