@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.llm.frames import parts_for
-from hypocaust.session import materialise
+from hypocaust.session import as_table
 
 # The links get fewer with every contraction, and so do the tasks that they are spread over.
 LINKS_PER_TASK = 100_000
@@ -19,7 +19,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     too. Only DataFrame operations are used. Minima are pre-aggregated, and all joins are between
     stored tables, which lets Spark split the partitions of a node with very many links.
     """
-    links = materialise(links.select("a", "b").where("a != b"))
+    links = as_table(links.select("a", "b").where("a != b"))
     steps = []
     while count := links.count():
         tasks = parts_for(count, LINKS_PER_TASK)
@@ -29,12 +29,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
             links = links.join(steps[-1][0].toDF(end, "group"), end)
             links = links.withColumn(end, F.col("group")).drop("group")
         links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialise(links.distinct().coalesce(tasks))
+        links = as_table(links.distinct().coalesce(tasks))
     groups = steps.pop()[0] if steps else links.toDF("node", "group")
     for earlier, tasks in reversed(steps):
         onward = earlier.join(groups.toDF("group", "later"), "group", "left")
         groups = onward.select("node", F.coalesce("later", "group").alias("group"))
-        groups = materialise(groups.coalesce(tasks))
+        groups = as_table(groups.coalesce(tasks))
     return groups
 
 
@@ -45,14 +45,14 @@ def _contraction(links: DataFrame, seed: int, tasks: int) -> DataFrame:
     first = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
     moves = offers.groupBy("node").agg(F.min_by("offer", order("offer")).alias("group"))
-    return materialise(moves.coalesce(tasks))
+    return as_table(moves.coalesce(tasks))
 
 
 def smallest_reachable(values: DataFrame, links: DataFrame) -> DataFrame:
     """For every linked `node`, the `smallest` of the `values` (node, value) in its group."""
     groups = connected_groups(links)
     smallest = values.join(groups, "node").groupBy("group").agg(F.min("value").alias("smallest"))
-    return groups.join(materialise(smallest), "group").select("node", "smallest")
+    return groups.join(as_table(smallest), "group").select("node", "smallest")
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
