@@ -16,8 +16,8 @@ from hypocaust.session import materialise
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# An edit distance costs the length of the line times the distance allowed, so small ones go first.
-_EDIT_BANDS = (12, 96, 768, 6144)
+# Two ways to cut a line into parts: by words, and into sections.
+_PARTS = ("[^ ]+ ?| ", ".{1,512}")
 
 
 @dataclass(frozen=True)
@@ -212,9 +212,34 @@ def _similar_pairs(
         .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b", "edits")
     )
     pairs = pairs.distinct().join(forms.toDF("a", "one"), "a").join(forms.toDF("b", "other"), "b")
-    narrow = " ".join(
-        f"WHEN edits > {2 * band} AND levenshtein(one, other, {band}) >= 0 THEN true"
-        for band in _EDIT_BANDS
+    return _within_edits(pairs).select("a", "b")
+
+
+def _within_edits(pairs: DataFrame) -> DataFrame:
+    """The `pairs` whose texts `one` and `other` are at most `edits` apart.
+
+    An edit distance takes quadratic time. So the common start and end, which do not change it, are
+    cut off first. The distances of corresponding parts then add up to an upper bound in linear
+    time, and only pairs that this leaves open are compared as a whole.
+    """
+    for shared_end, other_end in (("left", "right"), ("right", "left")):
+        shared = F.expr(f"""
+            aggregate(
+                transform(sequence(CAST(log2(length(one) + 1) AS INT), 0), k -> shiftleft(1, k)),
+                0,
+                (n, step) ->
+                    IF({shared_end}(one, n + step) = {shared_end}(other, n + step), n + step, n))
+        """)
+        rests = [f"{other_end}({text}, length({text}) - n) AS {text}" for text in ("one", "other")]
+        pairs = select_once(pairs, "*", shared.alias("n"))
+        pairs = select_once(pairs, "a", "b", "edits", *map(F.expr, rests))
+    by_parts = " ".join(
+        f"""WHEN edits >= aggregate(
+            zip_with(
+                regexp_extract_all(one, '{part}', 0),
+                regexp_extract_all(other, '{part}', 0),
+                (x, y) -> IF(x = y, 0, levenshtein(coalesce(x, ''), coalesce(y, '')))),
+            0, (total, distance) -> total + distance) THEN true"""
+        for part in _PARTS
     )
-    similar = f"CASE {narrow} ELSE levenshtein(one, other, edits) >= 0 END"
-    return pairs.where(similar).select("a", "b")
+    return pairs.where(f"CASE {by_parts} ELSE levenshtein(one, other, edits) >= 0 END")
