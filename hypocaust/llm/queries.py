@@ -1,19 +1,32 @@
 """The operators with their production settings, each over a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypocaust.llm.frames import tokenizer_path
+from hypocaust.llm import chat
+from hypocaust.llm.embedding_dedup import group_embeddings
+from hypocaust.llm.frames import select_once, tokenizer_path
+from hypocaust.llm.language import fit_languages, identify_language
 from hypocaust.llm.lines import dedup_lines
+from hypocaust.llm.neighbours import nearest_neighbours
 from hypocaust.llm.packing import pack, token_pieces
+from hypocaust.llm.segmentation import decode_pieces, sample_pieces
 from hypocaust.llm.simhash import near_duplicate_groups
 from hypocaust.llm.substrings import dedup_substrings
+from hypocaust.llm.token_counts import count_tokens
 
+CONTEXT_TOKENS = 2048
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+MIN_COSINE = 0.98
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 WINDOW_WORDS = 20
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+SAMPLING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -22,11 +35,76 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format `conversations`, and digest the turns and the learned text as read back from that."""
+    examples = chat.join_turns(chat.format_turns(conversations))
+    turns = chat.read_turns(F.col("text")).alias("turns")
+    read = select_once(examples, "*", turns, chat.loss_text(F.col("segments")).alias("learned"))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "valid",
+        "first_bad_turn",
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it overflows the context."""
+    docs = count_tokens(read_table(spark, folder, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+    return docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned without the quarter that is `held_out`."""
+    docs = read_table(spark, folder, "documents")
+    automata = fit_languages(docs.where(~_is_held_out()))
+    predicted = identify_language(docs.select("doc_id", "text"), automata)
+    return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest embeddings, by inner product, of those whose id is a multiple of QUERY_EVERY."""
+    vectors = read_table(spark, folder, "embeddings")
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, asking, NEIGHBOURS)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's near duplicates within its label, and whether it is the one to keep."""
+    return group_embeddings(read_table(spark, folder, "embeddings"), MIN_COSINE)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line of the corpus equals or resembles."""
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding it gives the text back."""
+    model = tokenizer_path(SAMPLING_TOKENIZER)
+    docs = decode_pieces(sample_pieces(read_table(spark, folder, "documents"), model), model)
+    return docs.select(
+        "doc_id",
+        "ids",
+        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_pieces"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the first document of its near duplicates."""
     docs = read_table(spark, folder, "documents")
@@ -35,8 +113,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences, with its checksum."""
-    docs = read_table(spark, folder, "documents")
+    """All documents, packed into training sequences."""
+    return place_pieces(read_table(spark, folder, "documents"))
+
+
+def place_pieces(docs: DataFrame) -> DataFrame:
+    """The place of every piece of `docs` in the training sequences, with the checksum of its ids."""
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
