@@ -4,15 +4,17 @@ Spark ML fits one model at a time, cannot start from given centres in Python, an
 differently when the input is partitioned differently. The catalogue needs all three, so the fit
 is done here:
 
-1. Equal points are counted, and each group's distinct points are salted into shards of about
-   `task_points`. No task ever holds much more than that, however large a group is.
-2. A group that is a single shard, like nearly every hub, is fitted where that shard lies.
-3. Larger groups are fitted together, in passes. Each shard adds up the points that lie well inside
-   a cluster and passes on only those near a border. That is enough to do exact iterations until
-   the centres have drifted too far, so a pass usually covers many iterations. The centres are
-   checkpointed after each pass.
-
-The result is that of plain Lloyd iterations over all points.
+1. Equal points are counted, and each group's distinct points are salted into shards of at most
+   about `task_points`. The fleet as a whole always has at least one shard per core.
+2. A free start is chosen on draws that are hashed from the points themselves, so it is the same
+   however they are sharded.
+3. A hub that is a single shard, like nearly every hub, is fitted where that shard lies.
+4. All other groups are fitted together, in passes. Each shard adds up the points that lie well
+   inside a cluster and passes on only those near a border. That is enough to do exact iterations
+   until the centres have drifted too far, so a pass usually covers many iterations. The centres
+   are stored after each pass.
+
+The result is that of plain Lloyd iterations over all points, whatever `task_points` is.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,7 +32,7 @@ from hypocaust.functions.arithmetic import quotient
 from hypocaust.operators import lloyd
 from hypocaust.operators.centres import MAX_CENTRES, Centre, for_lookup
 from hypocaust.operators.joins import attach
-from hypocaust.session import materialise
+from hypocaust.session import as_table, materialise
 from hypocaust.sources.decode import CONDITIONS
 
 CLUSTERS = 10
@@ -43,6 +45,11 @@ TOLERANCE = 0.25
 # The helpers travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(lloyd)
 
+_SHARDS_PER_MERGE = 50
+
+# A shard passes on at most one in so many of its points.
+_BORDER_SHARE = 3
+
 _PROGRESS = "centres ARRAY<DOUBLE>, iterations INT"
 _FOLDED = "points ARRAY<DOUBLE>, sums ARRAY<DOUBLE>, slack ARRAY<DOUBLE>"
 
@@ -107,11 +114,12 @@ class KMeans:
         # Fitting costs far more per byte than Spark assumes, so the task count is set by hand.
         cores = runs.sparkSession.sparkContext.defaultParallelism
         loads = (total or 0) * len(trials) // self.task_points + 1
-        tasks = min(ceil(loads / cores) * cores, max(groups * len(trials), loads))
+        least_shards = 1 if self.by else max(cores, 2)
+        tasks = min(ceil(loads / cores) * cores, max(groups * len(trials) * least_shards, loads))
 
-        def begin(outlines: DataFrame) -> DataFrame:
+        def begin(groups: DataFrame) -> DataFrame:
             each_trial = F.inline(F.array(*(F.struct(F.lit(k), F.lit(seed)) for k, seed in trials)))
-            fits = outlines.select("*", each_trial.alias("k", "seed"))
+            fits = groups.select("*", each_trial.alias("k", "seed"))
             if len(trials) > 1:
                 fits = fits.repartition(tasks)
             return fits.withColumns({"centres": start, "iterations": F.lit(self.max_iterations)})
@@ -119,40 +127,44 @@ class KMeans:
         def fit_whole(whole: DataFrame) -> DataFrame:
             return self._advance(begin(_pack(whole, keys, tasks)), tolerance)
 
-        if (largest or 0) <= self.task_points:
+        if not groups or (self.by and largest <= self.task_points):
             return fit_whole(points)
-        shard_count = F.ceil(F.col("count") / self.task_points).alias("shards")
+        needed = F.ceil(F.col("count") / self.task_points)
+        shard_count = F.greatest(needed, F.lit(least_shards)).alias("shards")
         large = sizes.select(*keys, shard_count).where("shards > 1")
         salted = attach(points, large, keys).withColumn("shard", F.pmod(F.hash("point"), "shards"))
         shards = materialise(_pack(salted, [*keys, "shards", "shard"], tasks))
-        outlines = self._outline(shards, least=8 * max(k for k, _ in trials))
-        in_passes = self._fit_in_passes(shards, begin(outlines).drop("points"), tolerance)
+        leaders = self._leaders(shards, max(ceil(largest / self.task_points), least_shards))
+        in_passes = self._fit_in_passes(shards, begin(leaders).drop("points"), tolerance)
         if groups == 1:
             return in_passes
         return fit_whole(attach(points, large, keys, "left_anti")).unionByName(in_passes)
 
-    def _outline(self, shards: DataFrame, least: int) -> DataFrame:
-        """Per large group, about `task_points` merged `points` on which to choose a start."""
+    def _leaders(self, shards: DataFrame, most_shards: int) -> DataFrame:
+        """Per sharded group, `points` that include all its draws, merged in a tree of tasks."""
 
-        def merge(points, limit):
-            return (lloyd.outline(points.reshape(-1, 3), limit),)
+        def leading(points):
+            return (lloyd.leading(points.reshape(-1, 3)),)
 
-        limit = F.greatest(quotient(F.lit(self.task_points), "shards"), F.lit(least))
-        merged = _per_row(merge, "points ARRAY<DOUBLE>")("points", limit)["points"]
-        return (
-            shards.withColumn("points", merged)
-            .groupBy(*self._keys)
-            .agg(_concatenated("points").alias("points"))
-        )
+        while most_shards > 1:
+            most_shards = ceil(most_shards / _SHARDS_PER_MERGE)
+            shards = (
+                shards.withColumn("leading", _per_row(leading, "points ARRAY<DOUBLE>")("points"))
+                .groupBy(*self._keys, quotient("shard", _SHARDS_PER_MERGE).alias("shard"))
+                .agg(_concatenated("leading.points").alias("points"))
+            )
+        return shards.drop("shard")
 
     def _fit_in_passes(self, shards: DataFrame, fits: DataFrame, tolerance: float) -> DataFrame:
         """Advance the `fits` of the large groups, pass by pass, until all are finished."""
 
         def fold(points, centres, keep):
-            return lloyd.fold(points.reshape(-1, 3), centres.reshape(-1, 2), keep)
+            points = points.reshape(-1, 3)
+            keep = min(keep, ceil(len(points) / _BORDER_SHARE))
+            return lloyd.fold(points, centres.reshape(-1, 2), keep)
 
         keep = quotient(F.lit(self.task_points), "shards")
-        fits = materialise(fits)
+        fits = as_table(fits)
         while True:
             unfinished = fits.where("iterations > 0")
             (coordinates,) = unfinished.agg(F.sum(F.size("centres"))).first()
@@ -169,7 +181,7 @@ class KMeans:
                 )
             )
             advanced = self._advance(borders, tolerance, "sums", "slack")
-            fits = materialise(fits.where("iterations = 0").unionByName(advanced).hint("rebalance"))
+            fits = as_table(fits.where("iterations = 0").unionByName(advanced))
 
     def _advance(self, fits: DataFrame, tolerance: float, *folded: str) -> DataFrame:
         """Iterate each row's `centres` on its `points` for as long as that is exact."""

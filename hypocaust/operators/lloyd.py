@@ -7,8 +7,12 @@ result depends neither on the order of the points nor on how they were shared ou
 
 import numpy as np
 
-# Starts are tried out on at most this many merged points.
-OUTLINE_POINTS = 2_000
+# The number of draws from all points on which starts are tried out.
+DRAWS = 2_000
+
+# A point this many hundredths from zero is drawn twice as readily as its weight alone would have
+# it, so that far outliers, which need clusters of their own, are all but sure to be drawn.
+_FAR = 5_000.0
 
 # A share of each distance, far above its rounding error, that is not counted as slack.
 _SAFETY = 1e-9
@@ -76,25 +80,42 @@ def iterate(
     return centres, 0
 
 
-def outline(points: np.ndarray, limit: int) -> np.ndarray:
-    """Merge points on ever coarser grids until at most `limit` remain. Outliers stay apart."""
-    corner, width = points[:, :2].min(axis=0) - 1, 1.0
-    while len(points) > limit:
-        width *= 2
-        column, row = ((points[:, :2] - corner) // width).T
-        cells, labels = np.unique(column + 1j * row, return_inverse=True)
-        sums = cluster_sums(points, labels, len(cells))
-        points = np.column_stack([sums[:, :2] / sums[:, 2:], sums[:, 2]])
-    return points
+def leading(points: np.ndarray) -> np.ndarray:
+    """The DRAWS + 1 points of highest priority, highest first.
+
+    A priority depends on its point alone, so the leaders among the leaders of any parts are the
+    leaders of the whole.
+    """
+    order = np.lexsort((points[:, 1], points[:, 0], -_sizes(points) / _hashed(points)))
+    return points[order[: DRAWS + 1]]
+
+
+def _sizes(points: np.ndarray) -> np.ndarray:
+    x, y, weight = points.T
+    return weight * (1 + (x * x + y * y) / _FAR**2)
+
+
+def _hashed(points: np.ndarray) -> np.ndarray:
+    """A number in (0, 1] for each place, by the SplitMix64 mixer."""
+    x, y = points[:, :2].astype(np.int64).view(np.uint64).T
+    mixed = ((x << 32) + y + 1) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return ((mixed >> 11) + 1) * 2.0**-53
+
+
+def _drawn(points: np.ndarray) -> np.ndarray:
+    """A priority sample (Duffield, Lund and Thorup, 2007), weighted to stand for all `points`."""
+    drawn, runner_up = np.split(leading(points), [DRAWS])
+    bar = (_sizes(runner_up) / _hashed(runner_up)).sum()
+    return np.column_stack((drawn[:, :2], drawn[:, 2] * np.maximum(1, bar / _sizes(drawn))))
 
 
 def choose_start(
     points: np.ndarray, clusters: int, seed: int, attempts: int, iterations: int
 ) -> np.ndarray:
-    """The best of several k-means++ fits on an outline of `points`, ordered by x, then y."""
-    if len(points) <= clusters:
-        return np.unique(points[:, :2], axis=0)
-    points = outline(points, max(OUTLINE_POINTS, 8 * clusters))
+    """The best of several k-means++ fits on the draws from `points`, ordered by x, then y."""
+    points = _drawn(points)
     random = np.random.default_rng(seed)
 
     def badness(centres: np.ndarray) -> tuple[int, float]:

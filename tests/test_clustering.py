@@ -91,6 +91,13 @@ def test_a_sharded_fit_from_a_free_start_converges_and_fits_well(fleet):
     assert checked_error(clustered, 10) <= 1.25 * from_presets
 
 
+@pytest.mark.parametrize(("by", "sizes"), [((), (300, 3_000, 100_000)), (("hub",), (400, 100_000))])
+def test_the_size_of_a_task_changes_no_centre(sample, by, sizes):
+    runs = sample.scored_runs()
+    first, *others = (rows(centre_table(KMeans(by, 6, size).fit(runs))) for size in sizes)
+    assert all(other == first for other in others)
+
+
 def test_hub_clusters_converge_and_fit_well(spark, fleet):
     runs = scored_runs(fleet)
     clustered = clustering.hub_clusters(spark, fleet.folder).toArrow().to_pandas()
