@@ -1,5 +1,6 @@
 """The few folder operations that tables need, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below `folder`, and relative to it, that match the glob `pattern`."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{literal}/{pattern}")
+    paths = (status.getPath().toString() for status in system.globStatus(location))
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -31,7 +33,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name in `parent`, and have it removed when the application ends."""
+    """Create a folder with a new name in `parent`, to be removed when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -47,3 +49,6 @@ def publish(spark: SparkSession, staged: str, path: str) -> None:
         raise FileExistsError(path)
     if not system.rename(source, target):
         raise OSError(f"could not rename {staged} to {path}")
+    # A rename onto a folder that has appeared meanwhile succeeds, but ends up inside that folder.
+    if exists(spark, f"{path}/{source.getName()}"):
+        raise FileExistsError(path)

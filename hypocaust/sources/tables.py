@@ -1,10 +1,9 @@
 """Parquet tables that jobs can stop and restart on.
 
-Every write goes to a hidden folder and is then renamed to `commit=<number>.<kind>.<step>`, so
-readers see all of it or none. A write may be given a step name, and a step is committed at most
-once: a job that is started again skips what it had finished. Nothing is overwritten or deleted.
-
-A table takes one writer at a time, and needs a file system that renames folders atomically.
+Every write goes to a hidden folder and is then renamed to `commit=<number>`, so readers see all of
+it or none, and of two jobs that race for a number only one commits. A write may be given a step
+name, and a step is committed at most once: a job that is started again skips what it had finished.
+Nothing is overwritten or deleted. A table needs a file system that renames folders atomically.
 """
 
 import logging
@@ -28,7 +27,7 @@ CHANGES_PER_SNAPSHOT = 48
 _LOG = logging.getLogger(__name__)
 
 _STEP = re.compile(r"[A-Za-z0-9_-]+")
-_COMMIT = re.compile(rf"commit=(\d+)\.(append|change|snapshot)\.({_STEP.pattern})")
+_LABEL = re.compile(rf"(commit=(\d+))/_label\.(\w+)\.({_STEP.pattern})\.(-?\d+|none)")
 
 # Rows to write. A function is not called if its step is done. Also pass one if the rows are made
 # from the table itself: the write then fails if another has come in between, instead of undoing it.
@@ -55,12 +54,17 @@ class TableSpec:
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write, and how far its job had come with it, if that keeps a `mark`."""
 
     number: int
     kind: str
     step: str
     path: str
+    mark: int | None
+
+
+def _number_or_none(text: str) -> int | None:
+    return None if text == "none" else int(text)
 
 
 class Table:
@@ -73,12 +77,11 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        names = map(_COMMIT.fullmatch, files.children(self.spark, self.folder))
-        return sorted(
-            Commit(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}")
-            for name in names
-            if name
-        )
+        labels = map(_LABEL.fullmatch, files.matching(self.spark, self.folder, "commit=*/_label.*"))
+        return [
+            Commit(int(number), kind, step, f"{self.folder}/{name}", _number_or_none(mark))
+            for name, number, kind, step, mark in (label.groups() for label in labels)
+        ]
 
     def has(self, step: str) -> bool:
         """Whether `step` has been committed."""
@@ -89,39 +92,65 @@ class Table:
         commits = [commit for commit in self.commits() if commit.step == step]
         return self._scan(commits).where("_deleted IS NOT TRUE").select(self.spec.columns)
 
+    def replace(
+        self, rows: Rows, step: str | None = None, after: Sequence[Commit] | None = None
+    ) -> None:
+        """Make `rows` the whole table; with `after`, only if those are still all its commits."""
+        self._commit("snapshot", rows, step, after=after)
+
+    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
+        """The newest snapshot, if there is one, and the writes made after it."""
+        commits = self.commits()
+        snapshot = [commit for commit in commits if commit.kind == "snapshot"][-1:]
+        since = snapshot[0].number if snapshot else 0
+        return snapshot, [commit for commit in commits if commit.number > since]
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.schema}, _deleted BOOLEAN, commit STRING")
         if not commits:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.folder).parquet(*(c.path for c in commits))
 
-    def _commit(self, kind: str, rows: Rows, step: str | None, *extra: Column) -> str:
+    def _commit(
+        self,
+        kind: str,
+        rows: Rows,
+        step: str | None,
+        *extra: Column,
+        mark: int | None = None,
+        after: Sequence[Commit] | None = None,
+    ) -> str:
         step = step or uuid.uuid4().hex
         if not _STEP.fullmatch(step):
             raise ValueError(f"a step name has only letters, digits, '_' and '-': {step!r}")
-        commits = self.commits()
+        commits = self.commits() if after is None else after
         if any(commit.step == step for commit in commits):
             return step
-        staged = f"{self.folder}/_staged-{uuid.uuid4().hex}"
+        staged = f"{self.folder}/_staged-{uuid.uuid4().hex}.{step}"
         rows = rows if isinstance(rows, DataFrame) else rows()
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.sort_by)
         writer = rows.select(*self.spec.columns, *extra).write
         writer.partitionBy(*self.spec.partition_by).parquet(staged)
-        if self.commits() != commits:
-            raise RuntimeError(f"another job wrote to {self.folder} meanwhile; run {step} again")
+        label = f"_label.{kind}.{step}.{'none' if mark is None else mark}"
+        files.make_folder(self.spark, f"{staged}/{label}")
         number = commits[-1].number + 1 if commits else 1
-        files.publish(self.spark, staged, f"{self.folder}/commit={number:09d}.{kind}.{step}")
+        try:
+            files.publish(self.spark, staged, f"{self.folder}/commit={number:09d}")
+        except FileExistsError as taken:
+            message = f"another job wrote to {self.folder} meanwhile; run {step} again"
+            raise RuntimeError(message) from taken
         _LOG.info("committed step %s to %s", step, self.folder)
         return step
 
 
 class AppendTable(Table):
-    """A table that only grows."""
+    """A table to which rows are added, and which can be replaced as a whole."""
 
     def read(self) -> DataFrame:
         """All rows. Filters on the partition columns skip whole folders."""
-        return self._scan(self.commits()).select(self.spec.columns)
+        snapshot, appends = self._live_commits()
+        return self._scan(snapshot + appends).select(self.spec.columns)
 
     def read_dates(self, rows: DataFrame, *epochs: Column | str) -> DataFrame:
         """Of a table laid out by date, the dates on which the `epochs` of `rows` fall."""
@@ -131,9 +160,14 @@ class AppendTable(Table):
         listed = ", ".join(f"DATE '{date}'" for (date,) in dates)
         return self.read().where(f"{column} IN ({listed})" if dates else "false")
 
-    def append(self, rows: Rows, step: str | None = None) -> DataFrame:
+    def append(self, rows: Rows, step: str | None = None, mark: int | None = None) -> DataFrame:
         """Add `rows` unless `step` is done already, and return that step's rows as read back."""
-        return self.written_by(self._commit("append", rows, step))
+        return self.written_by(self._commit("append", rows, step, mark=mark))
+
+    def mark(self) -> int | None:
+        """The highest mark so far. It is committed with the rows, so the two cannot disagree."""
+        marks = (commit.mark for commit in self.commits())
+        return max((mark for mark in marks if mark is not None), default=None)
 
 
 class KeyedTable(Table):
@@ -173,8 +207,8 @@ class KeyedTable(Table):
 
     def upsert(self, rows: Rows, step: str | None = None, deleted: Column | None = None) -> None:
         """Put `rows`, one per key, in place of the stored ones; remove those that are `deleted`."""
-        mark = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        self._commit("change", rows, step, mark.alias("_deleted"))
+        gone = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        self._commit("change", rows, step, gone.alias("_deleted"))
         _, changes = self._live_commits()
         if len(changes) >= CHANGES_PER_SNAPSHOT:
             self.compact()
@@ -184,17 +218,6 @@ class KeyedTable(Table):
         blank = self._scan([]).unionByName(keys.select(*self.spec.key), allowMissingColumns=True)
         self.upsert(blank, step, deleted=F.lit(True))
 
-    def replace(self, rows: Rows, step: str | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._commit("snapshot", rows, step)
-
     def compact(self) -> None:
         """Fold the changes into a snapshot, sorted by key so that key ranges can be skipped."""
         self.replace(lambda: self.read().orderBy(*self.spec.key))
-
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The newest snapshot, if there is one, and the changes made after it."""
-        commits = self.commits()
-        snapshot = [commit for commit in commits if commit.kind == "snapshot"][-1:]
-        since = snapshot[0].number if snapshot else 0
-        return snapshot, [commit for commit in commits if commit.number > since]

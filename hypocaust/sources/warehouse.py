@@ -34,14 +34,24 @@ class Warehouse:
         """A stand-in for this warehouse on which a job can run in full without changing it."""
         return type(self)(self.spark, scratch_folder(self.spark, "trial"), parent=self)
 
+    def export_of(self, spec: TableSpec) -> str | None:
+        """The path of the table's export, if that holds exactly its current rows."""
+        if self.table(spec).commits():
+            return None
+        return self._own_export(spec) or (self._parent and self._parent.export_of(spec))
+
+    def _own_export(self, spec: TableSpec) -> str | None:
+        path = f"{self.folder}/{spec.name}.parquet"
+        return self._exports.get(spec.name) or (path if files.exists(self.spark, path) else None)
+
     def table(self, spec: TableSpec) -> KeyedTable:
         """The table whose rows jobs replace and delete by key."""
-        export = self._exports.get(spec.name, f"{self.folder}/{spec.name}.parquet")
+        export = self._own_export(spec)
 
         def read_export() -> DataFrame:
             return self.spark.read.schema(spec.schema).parquet(export)
 
-        if spec.name in self._exports or files.exists(self.spark, export):
+        if export:
             base = read_export
         else:
             base = self._parent.table(spec).read if self._parent else None
@@ -51,6 +61,11 @@ class Warehouse:
         """The table to which jobs only add rows."""
         return AppendTable(self.spark, spec, f"{self.folder}/{spec.name}")
 
+    def nearest_log(self, spec: TableSpec) -> AppendTable:
+        """For reading only: this warehouse's log or, while that is unwritten, the parent's."""
+        own = self.log(spec)
+        return own if self._parent is None or own.commits() else self._parent.nearest_log(spec)
+
     def holds(self, spec: TableSpec) -> bool:
         """Whether the table has been exported or written to, here or in the parent."""
         paths = (f"{self.folder}/{spec.name}{ending}" for ending in (".parquet", ""))

@@ -106,9 +106,9 @@ def with_stops():
     publish, stops = files.publish, {}
 
     def stop_or_publish(spark, staged: str, path: str) -> None:
-        folder, table, commit = path.rsplit("/", 2)
+        folder, table, _ = path.rsplit("/", 2)
         # A step without a name gets a random one on every start, and that has no dash in it.
-        write = table, commit.split(".")[-1].rpartition("-")[0]
+        write = table, staged.split(".")[-1].rpartition("-")[0]
         if folder in stops and write not in stops[folder]:
             stops[folder].add(write)
             raise InterruptedError("stopped on purpose")

@@ -1,11 +1,14 @@
 """Committed tables and the warehouse around them."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hypocaust import Warehouse
-from hypocaust.sources import tables
+from hypocaust.sources import files, tables
 from hypocaust.sources.schemas import HUBS
 from hypocaust.sources.tables import TableSpec
 from tests.support import frame, rows
@@ -56,6 +59,22 @@ def test_a_writer_that_was_overtaken_commits_nothing(make_warehouse, hubs):
     assert rows(log.read()) == [("quick", 1)]
 
 
+def test_of_racing_writers_exactly_one_commits(make_warehouse, hubs, monkeypatch):
+    log, names = make_warehouse().log(NOTES), "abcd"
+    all_staged, publish = Barrier(len(names)), files.publish
+
+    def publish_together(*arguments) -> None:
+        all_staged.wait(timeout=120)
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "publish", publish_together)
+    with ThreadPoolExecutor(len(names)) as pool:
+        writes = {name: pool.submit(log.append, hubs((name, 1)), name) for name in names}
+    (winner,) = (name for name, write in writes.items() if write.exception() is None)
+    assert [commit.step for commit in log.commits()] == [winner]
+    assert rows(log.read()) == [(winner, 1)]
+
+
 def test_many_changes_are_folded_into_a_snapshot(make_warehouse, hubs, monkeypatch):
     monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
     table = make_warehouse(hubs=[("a", 0), ("b", 0)]).table(HUBS)
