@@ -1,7 +1,8 @@
 """The penalty score of a run, from the readings of its first hour. Lower is better.
 
 All runs are scored in one plan: readings far from any run are dropped at the scan, the rest are
-packed and tallied per hub and minute, and each run adds up the tallies of its 61 minutes.
+packed and tallied per hub and minute. A run takes its whole minutes from their totals, and looks at
+single seconds only in the minutes in which its window starts and ends.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.cells import BOILER, TEMPERATURE, target_temperature
-from hypocaust.functions.clock import HOUR, MINUTE, arrival_poll, next_poll, window_end
-from hypocaust.operators.joins import WINDOW, attach, join_first_hour, near_runs
+from hypocaust.functions.clock import (
+    HOUR,
+    MINUTE,
+    WINDOW_SECONDS,
+    arrival_poll,
+    floor_to,
+    next_poll,
+    window_end,
+)
+from hypocaust.operators.joins import QUARTER_SECONDS, WINDOW, attach, near_runs
 from hypocaust.operators.strands import pack, seconds_before, seconds_in_window
-from hypocaust.operators.tallies import tally
+from hypocaust.operators.tallies import tally, with_minute_totals
 
 SCORED_SENSORS = (TEMPERATURE, BOILER)
 
@@ -28,12 +37,12 @@ RUN_SETTINGS = ("rowkey", "hub", "start_epoch", "settemp")
 _MEASURES = {
     "peak": "max(level)",
     "at_target": "sum(if(level >= target, present, 0))",
-    "first_reach": "min(if(level >= target, offset + bit, NULL))",
-    "last_reach": "max(if(level >= target, offset + bit, NULL))",
-    "last_below": "max(if(level < target, offset + bit, NULL))",
+    "first_reach": "min(if(level >= target, offset + first_bit, NULL))",
+    "last_reach": "max(if(level >= target, offset + last_bit, NULL))",
+    "last_below": "max(if(level < target, offset + last_bit, NULL))",
     "on_seconds": "sum(if(level IS NULL, present, 0))",
-    "switches": "sum(present * idle)",
-    "overflows": "sum(present * overflow)",
+    "switches": "sum(if(is_whole, switches, present * idle))",
+    "overflows": "sum(if(is_whole, overflows, present * overflow))",
 }
 _COUNTS = ("at_target", "on_seconds", "switches", "overflows")
 
@@ -101,9 +110,7 @@ def score_strands(
     runs = runs.withColumn("target", target_temperature())
     # Runs that ask the same question share the answer.
     question = [*WINDOW, "target", *by, *([until] if until else [])]
-    tallies = join_first_hour(runs.select(question).distinct(), tally(strands, by), by, MINUTE)
-    if until:
-        tallies = tallies.withColumn("seconds", F.expr(f"seconds & {seconds_before(until)}"))
+    tallies = tallies_of_windows(runs.select(question).distinct(), strands, by, until)
     outcome = (
         F.when(F.isnull("target"), "no_target")
         .when(F.isnull("peak"), "no_data")
@@ -122,6 +129,40 @@ def score_strands(
     )
 
 
+def tallies_of_windows(
+    windows: DataFrame, strands: DataFrame, by: Sequence[str] = (), until: str | None = None
+) -> DataFrame:
+    """Pair each window with the totals of its whole minutes and the tallies of its broken ones.
+
+    One equi-join does both: totals meet windows by quarter of an hour, and tallies by minute.
+    """
+    start, offset = F.col("start_epoch"), F.col("offset")
+    # Idle readings and edge readings each count a second late, so two seconds belong to the start.
+    is_inside = offset.between(2, WINDOW_SECONDS - MINUTE)
+    borders = [start, start + 1, window_end()]
+    if until:
+        is_inside &= F.col("epoch") + MINUTE <= F.col(until)
+        borders.append(F.col(until))
+    quarters = (start + after for after in range(0, WINDOW_SECONDS + 1, QUARTER_SECONDS))
+    slots = F.array(
+        *(F.struct(F.lit(True), floor_to(epoch, QUARTER_SECONDS)) for epoch in quarters),
+        *(F.struct(F.lit(False), floor_to(epoch, MINUTE)) for epoch in borders),
+    )
+    is_whole = F.isnull("seconds")
+    slot = F.when(is_whole, floor_to("epoch", QUARTER_SECONDS)).otherwise(F.col("epoch"))
+    asking = windows.select("*", F.inline(F.array_distinct(slots)).alias("is_whole", "slot"))
+    pairs = (
+        with_minute_totals(tally(strands, by), by)
+        .withColumns({"is_whole": is_whole, "slot": slot})
+        .join(asking, ["hub", *by, "is_whole", "slot"])
+        .withColumn("offset", F.col("epoch") - start)
+        .where(F.col("is_whole") == is_inside)
+    )
+    if until:
+        pairs = pairs.withColumn("seconds", F.expr(f"seconds & {seconds_before(until)}"))
+    return pairs
+
+
 def pack_by_arrival(readings: DataFrame) -> DataFrame:
     """Strands that also tell their `arrival_poll`, the first poll that could see them."""
     return pack(readings.withColumn("arrival_poll", arrival_poll()), "arrival_poll")
@@ -153,6 +194,7 @@ def _measure(tallies: DataFrame, question: Sequence[str]) -> DataFrame:
     delays = {"present": 0, "idle": 1, "overflow": 1}
     return (
         tallies.withColumns({count: inside(count, delay) for count, delay in delays.items()})
+        .withColumn("present", F.expr("if(is_whole, readings, present)"))
         .where("present > 0")
         .groupBy(*question)
         .agg(*(F.expr(f"{measure} AS {name}") for name, measure in _MEASURES.items()))

@@ -45,12 +45,18 @@ def without_copies(readings: DataFrame, *extra: str) -> DataFrame:
     return unpack(pack(readings, *extra))
 
 
+def merged(strands: DataFrame) -> DataFrame:
+    """Strands that were packed apart as if packed together, so that copies among them vanish."""
+    identity = strands.drop("seconds").columns
+    return strands.groupBy(identity).agg(F.bit_or("seconds").alias("seconds"))
+
+
 def less(strands: DataFrame, known: DataFrame) -> DataFrame:
     """What is left of `strands` without the readings that the strands `known` hold."""
     identity = strands.drop("seconds").columns
-    merged = known.groupBy(identity).agg(F.bit_or("seconds").alias("_known"))
+    known = merged(known.select(strands.columns)).withColumnRenamed("seconds", "_known")
     return (
-        strands.join(merged, identity, "left")
+        strands.join(known, identity, "left")
         .selectExpr(*identity, "seconds & ~ifnull(_known, 0) AS seconds")
         .where("seconds != 0")
     )

@@ -4,7 +4,8 @@ from random import Random
 
 import pytest
 
-from hypocaust.operators.scoring import Penalties, score_runs
+from hypocaust.operators.scoring import Penalties, score_runs, tallies_of_windows
+from hypocaust.operators.strands import pack
 from tests.support import BOILER, TEMPERATURE, assert_rows, reading, records, run
 
 pytestmark = pytest.mark.side_by_side
@@ -97,3 +98,14 @@ def test_measures_match_brute_force_around_the_ends_of_windows(make_warehouse):
         "start_epoch", "on_seconds", "switches", "overflows", "at_target", "time_to_target"
     )
     assert_rows(result, map(measures, starts))
+
+
+def test_overlapping_runs_meet_a_dense_minute_through_its_totals(make_warehouse):
+    levels, starts = range(2_040, 2_060), range(100, 400)
+    burst = [reading(TEMPERATURE, 1_800 + at, level, level) for at in range(60) for level in levels]
+    warehouse = make_warehouse(scenario_runs=list(map(run, starts)), sensor_values=burst)
+    runs, readings = warehouse.runs(), warehouse.readings()
+    expected = [(start, 600, 9 * 150 + 1_859 - start) for start in starts]
+    assert_rows(score_runs(runs, readings).select("start_epoch", "at_target", "score"), expected)
+    pairs = tallies_of_windows(runs.select("hub", "start_epoch"), pack(readings))
+    assert pairs.count() == len(starts) * len(burst) // 60
