@@ -6,9 +6,10 @@ and the total burn time, with terms for how the burning is spread over the hour
 hub. It needs a few passes over the runs, however many there are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 from operator import add
 from typing import Self
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from hypocaust.functions.cells import number
 from hypocaust.operators.joins import attach
 from hypocaust.operators.ranking import least_per_group
+from hypocaust.operators.winners import lowest_mean
 from hypocaust.session import materialise
 from hypocaust.sources.decode import CONDITIONS
 from hypocaust.sources.schemas import CONTROLS
@@ -33,8 +35,6 @@ _RIDGE = 0.001
 _TRUSTED = (0.002, 0.998)
 # A hub's level is shrunk as if the hub also had this many perfectly ordinary runs.
 _PRIOR_RUNS = 10
-# The changes to a single control value that a proposal may make, in minutes.
-_STEPS = (-2, -1, 1, 2)
 
 # The columns that `_with_inputs` adds.
 _MAIN_INPUTS = (*(f"_{name}" for name in CONDITIONS), "_burn")
@@ -59,6 +59,7 @@ class ScoreModel:
     bounds: dict[str, tuple[float, float]] | None = None
     usual_controls: DataFrame | None = None
     hub_levels: DataFrame | None = None
+    weights: dict[str, float] | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
@@ -78,10 +79,10 @@ class ScoreModel:
             "_label", _scaled("score", *bounds["score"])
         )
         labelled = materialise(labelled.select("hub", "_label", *_MAIN_INPUTS, *_SPREAD_INPUTS))
-        curve = _fit_curve(labelled)
+        curve, weights = _fit_curve(labelled)
         level = F.sum(F.col("_label") - curve) / (F.count("*") + _PRIOR_RUNS)
         levels = labelled.groupBy("hub").agg(level.alias("_level"))
-        return cls(curve, bounds, usual, materialise(levels))
+        return cls(curve, bounds, usual, materialise(levels), weights)
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the expected score as `name`. It is finite even if control values are missing."""
@@ -94,19 +95,35 @@ class ScoreModel:
             *rows.columns, (low + share * (high - low)).alias(name)
         )
 
+    def best_spreads(self, allowed: Sequence[Sequence[int]]) -> list[tuple[int, ...]]:
+        """For each total of burner minutes, its best spread over the slots' `allowed` values.
+
+        Apart from the total, each slot adds a term of its own that no condition changes. So these
+        few settings hold the best of all for every house and weather.
+        """
+        best = {0: (0.0, ())}
+        for name, values in zip(_SLOT_INPUTS, allowed, strict=True):
+            extended = {}
+            for (total, (cost, spread)), minutes in product(best.items(), values):
+                share = minutes / SLOT_MINUTES
+                cost += self.weights[name] * share + self.weights[f"{name} * {name}"] * share**2
+                option = cost + self.weights["_starts"] * (0 < share < 1), (*spread, minutes)
+                extended[total + minutes] = min(option, extended.get(total + minutes, option))
+            best = extended
+        return [spread for _, spread in best.values()]
+
 
 def propose_controls(assigned: DataFrame, model: ScoreModel) -> DataFrame:
-    """Per hub and cluster, the most promising control values that it has not tried there.
+    """Per hub and cluster, the control values that the model rates best, if they beat all tried.
 
     `assigned` are scored runs with clusters and control values. Everything tried is rated by the
     model at the group's usual conditions, which is fairer than a mean of one or two runs. The
-    search changes one value of the best of these, so it stays where the model has seen data.
+    search is exhaustive but stays where the model has seen data: on values that some hub has used
+    in that slot, and within the totals used in that cluster.
     """
-    group = ["hub", "cluster_id"]
+    group, total = ["hub", "cluster_id"], reduce(add, map(F.col, CONTROLS))
     known = assigned.dropna(subset=CONTROLS)
-    usual = known.groupBy(*group).agg(
-        *(F.percentile_approx(name, 0.5).alias(name) for name in CONDITIONS)
-    )
+    usual = known.groupBy(*group).agg(*(F.median(_coarse(n)).alias(n) for n in CONDITIONS))
     tried = known.groupBy(*group, *CONTROLS).agg(F.min("scenario_id").alias("scenario_id"))
     tried = materialise(tried)
     best_tried = least_per_group(
@@ -115,45 +132,53 @@ def propose_controls(assigned: DataFrame, model: ScoreModel) -> DataFrame:
         ["best_tried_score", *CONTROLS],
         settings_tried=F.count("*"),
     )
-    moves = F.array(*(F.struct(F.lit(name), F.lit(step)) for name in CONTROLS for step in _STEPS))
-    moved = {
-        name: F.col(name) + F.when(F.col("changed") == name, F.col("change")).otherwise(0)
-        for name in CONTROLS
-    }
-    untried = (
-        materialise(best_tried)
-        .select("*", F.inline(moves).alias("changed", "change"))
-        .withColumns(moved)
-        .where((F.least(*CONTROLS) >= 0) & (F.greatest(*CONTROLS) <= SLOT_MINUTES))
-        .join(tried, [*group, *CONTROLS], "left_anti")
+    extremes = F.min(total).alias("least"), F.max(total).alias("most")
+    totals = tried.groupBy("cluster_id").agg(*extremes)
+    spreads = model.best_spreads(tried.agg(*map(F.collect_set, CONTROLS)).first())
+    candidates = (
+        attach(materialise(best_tried), totals, ["cluster_id"])
+        .withColumn("spread", F.explode(F.lit(list(map(list, spreads))).cast("array<array<int>>")))
+        .withColumns({name: F.col("spread")[slot] for slot, name in enumerate(CONTROLS)})
+        .where(total.between(F.col("least"), F.col("most")))
     )
-    rated = model.predict(untried, "expected_score")
-    return least_per_group(rated, group, ["expected_score", *CONTROLS]).select(
-        *group,
-        *CONTROLS,
-        F.col("scenario_id").alias("based_on"),
-        "changed",
-        "change",
-        "settings_tried",
-        "best_tried_score",
-        "expected_score",
-        (F.col("expected_score") < F.col("best_tried_score")).alias("recommended"),
+    rated = model.predict(candidates, "expected_score")
+    expected = F.col("expected_score")
+    is_better = expected < F.col("best_tried_score")
+    observed = lowest_mean(assigned, group, "scenario_id").drop("scenario_id")
+    return (
+        least_per_group(rated, group, ["expected_score", *CONTROLS])
+        .join(observed, group)
+        .select(
+            *group,
+            *(F.when(is_better, F.col(n)).alias(n) for n in (*CONTROLS, "expected_score")),
+            "settings_tried",
+            F.col("scenario_id").alias("best_tried"),
+            "best_tried_score",
+            F.col("mean_score").alias("best_observed_mean"),
+            F.col("runs").alias("best_observed_runs"),
+            (is_better & (expected < F.col("mean_score"))).alias("recommended"),
+        )
     )
 
 
 def _trusted_range(name: str) -> Column:
-    """Aggregate: the `_TRUSTED` quantiles of a column, to seven binary digits.
+    """Aggregate: the `_TRUSTED` quantiles of a column."""
+    return F.percentile(_coarse(name), list(_TRUSTED))
+
+
+def _coarse(name: str) -> Column:
+    """A column to seven binary digits.
 
-    So few values are left that they can all be counted. A sketch would do too, but its answer, and
-    with it every prediction, would depend on the partitioning.
+    So few values are left that a quantile can count them all. A sketch would do too, but its
+    answer, and with it every prediction, would depend on the partitioning.
     """
     value = F.col(name).cast("double")
     unit = F.pow(2.0, F.floor(F.log2(F.abs(value) + 1)) - 6)
-    return F.percentile(F.rint(value / unit) * unit, list(_TRUSTED))
+    return F.rint(value / unit) * unit
 
 
-def _fit_curve(labelled: DataFrame) -> Column:
-    """Fit the regression, and return it as an expression, so that predicting needs no vectors."""
+def _fit_curve(labelled: DataFrame) -> tuple[Column, dict[str, float]]:
+    """The regression as an expression, so that predicting needs no vectors, and its weights."""
     products = (
         " * ".join(factors)
         for degree in range(1, _DEGREE + 1)
@@ -163,8 +188,9 @@ def _fit_curve(labelled: DataFrame) -> Column:
     features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
     regression = LinearRegression(labelCol="_label", regParam=_RIDGE, solver="normal")
     model = regression.fit(labelled.select("_label", features))
-    weights = zip(model.coefficients.toArray().tolist(), terms, strict=True)
-    return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in weights)) + model.intercept
+    weights = dict(zip(terms, model.coefficients.toArray().tolist(), strict=True))
+    curve = F.expr(" + ".join(f"{weight!r}D * {term}" for term, weight in weights.items()))
+    return curve + model.intercept, weights
 
 
 def _with_inputs(

@@ -26,9 +26,9 @@ def score_prediction(
 def scenario_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose, per hub and temperature group, new control values that should beat all tried there.
 
-    The proposal (`run0` to `run5`) changes one value (`changed`, by `change` minutes) of the best
-    scenario so far (`based_on`). It is `recommended` if its `expected_score` is below
-    `best_tried_score`; otherwise no small change is expected to help.
+    The proposal (`run0` to `run5`) and its `expected_score` are null unless that beats
+    `best_tried_score`, the model's rating of the best values so far. It is `recommended` if it also
+    beats `best_observed_mean`, the lowest mean that a scenario got there, in `best_observed_runs`.
     """
     warehouse = Warehouse(spark, data_dir)
     runs = with_controls(runs_in_preset_groups(warehouse), warehouse.catalog())

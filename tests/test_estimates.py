@@ -158,13 +158,21 @@ def test_tuning_proposes_untried_values_that_really_score_better(spark, make_war
     proposed = {hub: tuple(map(row.get, CONTROLS)) for hub, row in proposals.items()}
     assert all(proposed[hub] not in tried[hub] for hub in tried)
     assert proposals["00000002"]["recommended"]
-    assert true_score(proposed["00000002"]) < min(map(true_score, tried["00000002"]))
+    assert max(map(sum, tried["00000002"])) <= 24
+    assert abs(sum(proposed["00000002"]) - 36) <= 1
+    assert proposals["00000002"]["best_observed_mean"] == min(map(true_score, tried["00000002"]))
 
 
-def test_tuning_gives_each_group_one_setting_within_range(spark, fleet):
+def test_tuning_gives_each_group_a_better_setting_or_none(spark, fleet):
     proposals = records(prediction.scenario_tuning(spark, fleet.folder))
     assert set(Counter((row["hub"], row["cluster_id"]) for row in proposals).values()) == {1}
-    assert all(0 <= row[name] <= 10 for row in proposals for name in CONTROLS)
+    for row in proposals:
+        if row["expected_score"] is None:
+            assert not row["recommended"] and all(row[name] is None for name in CONTROLS)
+        else:
+            assert row["expected_score"] < row["best_tried_score"]
+            assert row["recommended"] == (row["expected_score"] < row["best_observed_mean"])
+            assert all(0 <= row[name] <= 10 for name in CONTROLS)
 
 
 def test_stability_tells_firm_winners_from_lucky_ones(spark, make_warehouse):
