@@ -21,10 +21,10 @@ from hypocaust.operators.queue import CLAIM_TIMEOUT
 from hypocaust.plans import all_plans
 from hypocaust.session import build_session
 from hypocaust.sources import schemas
-from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA
+from hypocaust.sources.cells import CELL_FORMATS
 from hypocaust.sources.landing import stream_landed, weather_files
 from hypocaust.sources.warehouse import Warehouse
-from hypocaust.streaming import STREAM_JOBS
+from hypocaust.streaming import STREAM_JOBS, OutsideTemperatures
 from hypocaust.streaming.replay import BATCHES, replay
 
 _LOG = logging.getLogger(__name__)
@@ -66,6 +66,11 @@ def hourly(warehouse: Warehouse, arguments: Namespace) -> None:
     _summarise(scoring.run_hourly_cycle(warehouse, arguments.now), "outcome")
 
 
+def export_cycle(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Run an hourly cycle unless it is done, and export its writes for the key-value store."""
+    _summarise(scoring.export_cycle(warehouse, arguments.now, arguments.writes), "store", "op")
+
+
 def recover(warehouse: Warehouse, arguments: Namespace) -> None:
     """Finish or release the queue entries that a stopped cycle left running."""
     _summarise(scoring.recover_claims(warehouse, arguments.now, arguments.timeout), "action")
@@ -94,6 +99,12 @@ def daily(warehouse: Warehouse, arguments: Namespace) -> None:
     _summarise(version, "is_winner")
 
 
+def roll_back(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Publish an earlier version again for the hubs whose scores got worse under the newest."""
+    newest = learning.roll_back(warehouse, arguments.now)
+    _summarise(newest.selectExpr("source_key IS NOT NULL AS rolled_back"), "rolled_back")
+
+
 def save_model(warehouse: Warehouse, arguments: Namespace) -> None:
     """Learn the fleet's groups and each hub's winners into a new model folder."""
     runs = warehouse.scored_runs()
@@ -114,12 +125,24 @@ def weather(warehouse: Warehouse, arguments: Namespace) -> None:
     _summarise(loading.ingest_weather(warehouse, documents), "origin")
 
 
+def follow_weather(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Stream the weather answers that land in a folder into the outside temperatures."""
+    answers = weather_files(warehouse.spark, arguments.answers, streaming=True)
+    OutsideTemperatures(warehouse).start(answers, every=arguments.every).awaitTermination()
+
+
 def load_readings(warehouse: Warehouse, arguments: Namespace) -> None:
-    """Add new uploads to the typed readings table."""
-    if arguments.through:
-        loading.load_increment(warehouse, arguments.through)
-    else:
+    """Add the uploads since the last load to the typed readings table."""
+    if arguments.all:
         loading.load_readings(warehouse)
+    else:
+        loading.load_increment(warehouse, arguments.through)
+
+
+def archive_readings(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Archive the old readings that no open or queued run needs."""
+    counts = upkeep.archive_readings(warehouse, arguments.now, arguments.keep_seconds)
+    counts.groupBy().sum().show()
 
 
 def load_runs(warehouse: Warehouse, arguments: Namespace) -> None:
@@ -151,8 +174,8 @@ def export_catalog(warehouse: Warehouse, arguments: Namespace) -> None:
 
 def import_cells(warehouse: Warehouse, arguments: Namespace) -> None:
     """Put a dump of the key-value store's cells into the catalogue or the queue."""
-    cells = warehouse.spark.read.schema(CELL_SCHEMA).format(arguments.format).load(arguments.cells)
-    upkeep.import_cells(warehouse, _TABLES[arguments.into], cells)
+    reader = warehouse.spark.read.schema(schemas.CATALOG_CELLS.schema).format(arguments.format)
+    upkeep.import_cells(warehouse, _TABLES[arguments.into], reader.load(arguments.cells))
 
 
 def stream(warehouse: Warehouse, arguments: Namespace) -> None:
@@ -206,7 +229,7 @@ def _parser() -> ArgumentParser:
 
     for run in (rebuild_queue, load_runs, validate, merge_changes, compact_catalog):
         command(run, tables)
-    for run in (hourly, daily):
+    for run in (hourly, daily, roll_back):
         command(run, tables, timed)
     command(poll, tables, timed, output)
     keys = command(score, tables, timed, output).add_mutually_exclusive_group()
@@ -219,11 +242,18 @@ def _parser() -> ArgumentParser:
     command(save_model, tables, fitted).add_argument("--model", required=True)
     command(apply_model, tables, output).add_argument("--model", required=True)
     command(weather, tables).add_argument("--answers", help="JSON files in location_id=<place>/")
-    command(load_readings, tables).add_argument(
-        "--through", type=date.fromisoformat, help="go on from the last load up to this past date"
+    options = command(follow_weather, tables)
+    options.add_argument("--answers", required=True, help="JSON files in location_id=<place>/")
+    options.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
+    extent = command(load_readings, tables).add_mutually_exclusive_group()
+    extent.add_argument("--through", type=date.fromisoformat, help="stop after this upload date")
+    extent.add_argument("--all", action="store_true", help="look through the whole export again")
+    command(archive_readings, tables, timed).add_argument(
+        "--keep-seconds", type=int, default=upkeep.RETENTION, help="how far back all readings stay"
     )
+    command(export_cycle, tables, timed).add_argument("--writes", required=True, help="a folder")
     command(export_catalog, tables, cells)
-    stores = (schemas.SCENARIO_CATALOG.name, schemas.RUN_QUEUE.name)
+    stores = [store.name for store in upkeep.IMPORTABLE]
     command(import_cells, tables, cells).add_argument("--into", choices=stores, required=True)
 
     options = command(stream, tables)

@@ -45,6 +45,12 @@ def next_poll(epoch: Column | str) -> Column:
     return floor_to(epoch, HOUR, POLL_PHASE) + HOUR
 
 
+def last_poll_before(micros: int) -> int:
+    """The last queue poll strictly before an instant that is given in microseconds."""
+    second = (micros - 1) // MICROS
+    return second - (second - POLL_PHASE) % HOUR
+
+
 def next_refresh(epoch: Column | str) -> Column:
     """The first catalogue refresh strictly after `epoch`."""
     return floor_to(epoch, DAY, REFRESH_PHASE) + DAY

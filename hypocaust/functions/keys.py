@@ -90,6 +90,11 @@ RUN_KEY = KeyLayout(
 OBSERVATION_KEY = KeyLayout(rev=REVERSED_TIME)
 
 
+def of_hub(hub: str) -> Column:
+    """Whether `rowkey` starts with this hub, as a key range that reaches the Parquet scan."""
+    return F.col("rowkey").startswith(f"{hub}_")
+
+
 def reading_key() -> Column:
     """The key of a decoded reading. Building it again is cheaper than shuffling it along."""
     return READING_KEY.build(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypocaust.jobs.scoring import run_hourly_cycle
-from hypocaust.operators.catalog import as_stored, next_version
+from hypocaust.operators.catalog import as_stored, next_version, rolled_back
 from hypocaust.operators.centres import CENTRE_ARRAY, Centre, assign, assign_by, collect_centres
 from hypocaust.operators.joins import attach
 from hypocaust.operators.kmeans import (
@@ -35,6 +35,11 @@ PUBLICATIONS = TableSpec(
     "source_key STRING, grp STRING, score BIGINT, outtempdif BIGINT, tempdif BIGINT, "
     + ", ".join(f"{control} STRING" for control in CONTROLS),
 )
+ROLLBACKS = TableSpec(
+    "rollbacks",
+    "hub STRING, scenario_id STRING, rowkey STRING, source_key STRING, newest_mean BIGINT, "
+    f"earlier_mean BIGINT, {SCENARIO_CATALOG.schema.removeprefix('rowkey STRING, ')}",
+)
 HUB_CENTRES = TableSpec("hub_centres", f"hub STRING, fitted_epoch BIGINT, centres {CENTRE_ARRAY}")
 
 # The two tables of a model folder.
@@ -59,11 +64,12 @@ def refresh_per_hub(
     warehouse: Warehouse, now: int, clusters: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Publish the version of `now` from groups learned on each hub's own runs; return its rows."""
-    return _publish(
-        warehouse,
-        now,
-        lambda runs: assign_by(runs, fit_hubs(runs, clusters, max_iterations), ["hub"]),
-    )
+
+    def group(runs: DataFrame) -> DataFrame:
+        runs = materialise(runs)
+        return assign_by(runs, fit_hubs(runs, clusters, max_iterations), ["hub"])
+
+    return _publish(warehouse, now, group)
 
 
 def refresh_for_fleet(
@@ -72,6 +78,7 @@ def refresh_for_fleet(
     """Publish the version of `now` from one set of groups learned on all runs; return its rows."""
 
     def group(runs: DataFrame) -> DataFrame:
+        runs = materialise(runs)
         model = fit_fleet(runs, [clusters], max_iterations)
         return assign(runs, collect_centres(centre_table(model)))
 
@@ -99,6 +106,19 @@ def run_daily_cycle(warehouse: Warehouse, now: int) -> tuple[DataFrame, DataFram
     return outcomes, _publish(warehouse, now, lambda runs: assign_by(runs, models, ["hub"]))
 
 
+def roll_back(warehouse: Warehouse, now: int) -> DataFrame:
+    """Publish an earlier version again, as that of `now`, for the hubs that the newest made worse.
+
+    Returns every scenario's newest row afterwards, with the two mean scores that decided.
+    """
+    step = f"rollback-{now}"
+    newest = warehouse.log(ROLLBACKS).append(
+        lambda: rolled_back(warehouse.read(SCENARIO_CATALOG), warehouse.scored_runs(), now), step
+    )
+    warehouse.table(SCENARIO_CATALOG).upsert(newest.where(F.isnotnull("source_key")), step)
+    return newest
+
+
 def save_model(
     runs: DataFrame, folder: str, clusters: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS
 ) -> None:
@@ -135,7 +155,8 @@ def _publish(warehouse: Warehouse, now: int, group: Callable[[DataFrame], DataFr
     """Publish the winners of the groups into which `group` puts the scored runs."""
 
     def work_out() -> DataFrame:
-        winners = materialise(hub_winners(group(warehouse.scored_runs())))
+        runs = warehouse.scored_runs().select("hub", "scenariokey", *CONDITIONS, "score")
+        winners = materialise(hub_winners(group(runs)))
         return next_version(warehouse.catalog(), winners, now)
 
     step = f"version-{now}"

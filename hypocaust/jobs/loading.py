@@ -1,13 +1,14 @@
 """Load the raw exports into typed tables, and set aside what cannot be decoded."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.clock import utc_date, window_end
-from hypocaust.functions.keys import SERIAL, reading_key
+from hypocaust.functions.clock import IDLE_INTERVAL, utc_date, window_end
+from hypocaust.functions.keys import READING_KEY, SERIAL, of_hub, reading_key
 from hypocaust.operators import validation, weather
 from hypocaust.operators.strands import less, pack, unpack
 from hypocaust.operators.validation import faults
@@ -23,6 +24,7 @@ READINGS = TableSpec(
     "seq STRING, value INT, sender STRING, written_at TIMESTAMP",
     partition_by=("reading_date",),
 )
+ARCHIVED_READINGS = replace(READINGS, name="archived_readings")
 RUNS = TableSpec(
     "runs",
     "rowkey STRING, hub STRING, start_epoch BIGINT, scenariokey STRING, version_epoch BIGINT, "
@@ -35,7 +37,6 @@ REJECTED_CELLS = TableSpec(
     key=("store", "rowkey", "field"),
 )
 
-_INCREMENT = "through-"
 _UPLOAD = ("sender", "written_at")
 
 
@@ -53,80 +54,110 @@ def set_aside(
     quarantine.upsert(rows.subtract(quarantine.read()), step)
 
 
-def load_readings(
-    warehouse: Warehouse, uploads: DataFrame | None = None, step: str | None = None
-) -> DataFrame:
-    """Add the valid readings among `uploads` that the typed table lacks, and return them.
+def load_readings(warehouse: Warehouse) -> DataFrame:
+    """Add all valid readings of the export that have not been loaded yet, and return them.
 
-    `uploads` defaults to the whole export. The table has a folder per date, and files sorted by
-    hub, sensor and time, so that one hub's time range is read without the rest.
+    The typed table has a folder per date, and files sorted by hub, sensor and time, so that one
+    hub's time range is read without the rest. Its mark is the newest `written_at` up to which the
+    export is loaded; uploads of that very instant may still be to come.
     """
-    uploads = warehouse.read(SENSOR_VALUES) if uploads is None else uploads
-    table = warehouse.log(READINGS)
-
-    def new_rows() -> DataFrame:
-        strands = pack(decode.valid_readings(uploads), *_UPLOAD)
-        if table.commits():
-            stored = _as_decoded(written_alongside(table.read(), uploads))
-            strands = less(strands, pack(stored, *_UPLOAD))
-        return _laid_out(strands)
-
-    set_aside(warehouse, SENSOR_VALUES, faults(uploads, validation.READING_RULES), step)
-    return table.append(new_rows, step)
+    uploads = warehouse.read(SENSOR_VALUES)
+    return _load(warehouse, uploads, mark=_upload_times(uploads)[1])
 
 
-def written_alongside(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The `stored` rows of which `uploads` can hold copies: a copy has the same `written_at`.
+def load_increment(warehouse: Warehouse, through: date | None = None) -> None:
+    """Load the uploads from the mark on, all of them or those up to the date `through`.
 
-    The bounds reach the Parquet scan, so fresh uploads are compared with next to nothing.
+    That date need not be over, since the mark moves only as far as uploads were really loaded. Late
+    readings become new files under their own, earlier dates; no existing file is touched.
     """
-    micros = F.unix_micros("written_at")
-    bounds = uploads.agg(F.min(micros), F.max(micros)).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
-    return stored.where(F.col("written_at").between(first, last))
+    uploads = _uploads_from(warehouse, warehouse.log(READINGS).mark())
+    if through is not None:
+        uploads = uploads.where(F.col("written_at") < _end_of(through))
+    _, newest = _upload_times(uploads)
+    if newest is not None:
+        _load(warehouse, uploads, mark=newest)
 
 
-def loaded_through(warehouse: Warehouse) -> date | None:
-    """The last upload date that `load_increment` has finished, if any.
+def load_landed(warehouse: Warehouse, uploads: DataFrame, step: str) -> DataFrame:
+    """Load `uploads` that need not be in the export, or in order, and return the new readings.
 
-    It is part of the name of the commit that holds the rows, so the two cannot disagree.
+    The mark follows them, unless it would pass readings of the export that are not loaded.
     """
-    steps = (commit.step for commit in warehouse.log(READINGS).commits())
-    dates = (step.removeprefix(_INCREMENT) for step in steps if step.startswith(_INCREMENT))
-    return max(map(date.fromisoformat, dates), default=None)
+    mark = warehouse.log(READINGS).mark()
+    oldest, newest = _upload_times(uploads)
+    passed = _uploads_from(warehouse, mark).where(F.col("written_at") < _instant(newest))
+    beyond_mark = _uploads_from(warehouse, None if mark is None else mark + 1)
+    # The first test is cheap, and bounds the second to the times of the uploads.
+    follows = beyond_mark.where(F.col("written_at") < _instant(oldest)).isEmpty() and (
+        _not_loaded(warehouse, materialise(passed.join(uploads, "rowkey", "left_anti"))).isEmpty()
+    )
+    return _load(warehouse, uploads, step, newest if follows else None)
 
 
-def load_increment(warehouse: Warehouse, through: date) -> None:
-    """Load the uploads stored after the last increment and up to the end of the date `through`.
+def written_alongside(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The `stored` rows of which `uploads` can hold copies: a copy has the same `written_at`.
 
-    Late readings become new files under their own, earlier dates; no existing file is touched.
+    The bounds reach the Parquet scan, so fresh uploads are compared with next to nothing.
     """
-    done = loaded_through(warehouse)
-    if done is not None and through <= done:
-        return
-    uploads = _uploads_after(warehouse, done).where(F.col("written_at") < _end_of(through))
-    load_readings(warehouse, uploads, f"{_INCREMENT}{through.isoformat()}")
+    return stored.where(F.col("written_at").between(*map(_instant, _upload_times(uploads))))
 
 
-def read_readings(warehouse: Warehouse, hub: str, first_epoch: int, last_epoch: int) -> DataFrame:
-    """One hub's typed readings in a time range, ends included. Other dates are not opened."""
+def readings_between(
+    warehouse: Warehouse, first_epoch: int, last_epoch: int, *sensors: str, hub: str | None = None
+) -> DataFrame:
+    """Valid readings in a time range, ends included, with copies; of some sensors or one `hub`.
+
+    Of the typed table only the range's dates are opened, and of the export only what is not loaded.
+    """
+    table = warehouse.nearest_log(READINGS)
+    fresh = _uploads_from(warehouse, table.mark())
+    fresh = fresh.where(READING_KEY.during(first_epoch, last_epoch))
     dates = (utc_date(F.lit(epoch)) for epoch in (first_epoch, last_epoch))
-    days = warehouse.log(READINGS).read().where(F.col("reading_date").between(*dates))
-    return days.where((F.col("hub") == hub) & F.col("epoch").between(first_epoch, last_epoch))
+    loaded = table.read().where(F.col("reading_date").between(*dates))
+    loaded = loaded.where(F.col("epoch").between(first_epoch, last_epoch))
+    if hub is not None:
+        fresh, loaded = fresh.where(of_hub(hub)), loaded.where(F.col("hub") == hub)
+    return _as_decoded(loaded, *sensors).unionByName(decode.valid_readings(fresh, sensors))
 
 
 def readings_around(warehouse: Warehouse, runs: DataFrame, *sensors: str) -> DataFrame:
     """Valid readings of `sensors`, with copies, among them all those in the windows of `runs`.
 
     What has been loaded is read from the typed table, and only for the dates of those windows. So
-    with regular increments the hourly work does not grow with the length of the history.
+    with regular loads the hourly work does not grow with the length of the history.
     """
-    table = warehouse.log(READINGS)
-    fresh = decode.valid_readings(_uploads_after(warehouse, loaded_through(warehouse)), sensors)
+    table = warehouse.nearest_log(READINGS)
+    fresh = decode.valid_readings(_uploads_from(warehouse, table.mark()), sensors)
     if not table.commits():
         return fresh
-    loaded = table.read_dates(runs, "start_epoch", window_end())
-    return _as_decoded(loaded.where(F.col("sensor").isin(*sensors))).unionByName(fresh)
+    # The margin keeps the neighbours of a window's first and last reading.
+    ends = F.col("start_epoch") - IDLE_INTERVAL, window_end() + IDLE_INTERVAL
+    return _as_decoded(table.read_dates(runs, *ends), *sensors).unionByName(fresh)
+
+
+def as_strands(typed: DataFrame) -> DataFrame:
+    """Rows of a typed readings table as strands that lose nothing; the reverse of `laid_out`."""
+    return pack(_as_decoded(typed), *_UPLOAD)
+
+
+def laid_out(strands: DataFrame) -> DataFrame:
+    """Sort for writing, so that a file holds few hubs of one date. A busy hub gets many files."""
+    order = ["reading_date", "hub", "sensor", "epoch"]
+    return (
+        strands.withColumn("reading_date", utc_date("epoch"))
+        .repartitionByRange(*order)
+        .transform(unpack)
+        .drop("edge")
+        .sortWithinPartitions(order)
+        .withColumns(
+            {
+                "rowkey": reading_key(),
+                "ts": F.timestamp_seconds("epoch"),
+                "seq": SERIAL.write(F.col("seq")),
+            }
+        )
+    )
 
 
 def load_runs(warehouse: Warehouse) -> DataFrame:
@@ -172,41 +203,49 @@ def ingest_weather(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     set_aside(warehouse, OUTSIDE_TEMP, broken)
 
     key = list(OUTSIDE_TEMP.key)
-    puts = fetched.withColumns(
-        {"rowkey": weather.observation_key(), "curt": F.col("curt").cast("string")}
-    )
+    puts = weather.as_stored(fetched)
     table.upsert(puts.join(broken.select(key), key, "full"), deleted=F.isnull("curt"))
     return weather.merge_observations(decode.valid_observations(stored), fetched)
 
 
-def _uploads_after(warehouse: Warehouse, day: date | None) -> DataFrame:
+def _load(
+    warehouse: Warehouse, uploads: DataFrame, step: str | None = None, mark: int | None = None
+) -> DataFrame:
+    set_aside(warehouse, SENSOR_VALUES, faults(uploads, validation.READING_RULES), step)
+    table = warehouse.log(READINGS)
+    return table.append(lambda: laid_out(_not_loaded(warehouse, uploads)), step, mark)
+
+
+def _not_loaded(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    """The strands of the valid readings among `uploads` that are neither loaded nor archived."""
+    strands = pack(decode.valid_readings(uploads), *_UPLOAD)
+    if not warehouse.log(READINGS).commits():
+        return strands
+    known = warehouse.log(READINGS).read().union(warehouse.log(ARCHIVED_READINGS).read())
+    return less(strands, as_strands(written_alongside(known, uploads)))
+
+
+def _upload_times(uploads: DataFrame) -> tuple[int | None, int | None]:
+    """The oldest and the newest `written_at`, in microseconds."""
+    micros = F.unix_micros("written_at")
+    return tuple(uploads.agg(F.min(micros), F.max(micros)).first())
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def _uploads_from(warehouse: Warehouse, micros: int | None) -> DataFrame:
     uploads = warehouse.read(SENSOR_VALUES)
-    return uploads if day is None else uploads.where(F.col("written_at") >= _end_of(day))
+    return uploads if micros is None else uploads.where(F.col("written_at") >= _instant(micros))
 
 
-def _as_decoded(typed: DataFrame) -> DataFrame:
-    """Rows of the typed readings table in the form that `decode.valid_readings` gives."""
+def _as_decoded(typed: DataFrame, *sensors: str) -> DataFrame:
+    """Typed readings, of some sensors or all, in the form that `decode.valid_readings` gives."""
+    if sensors:
+        typed = typed.where(F.col("sensor").isin(*sensors))
     return typed.drop("ts", "reading_date").withColumn("seq", F.col("seq").cast("bigint"))
 
 
 def _end_of(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(), UTC)
-
-
-def _laid_out(strands: DataFrame) -> DataFrame:
-    """Sort for writing, so that a file holds few hubs of one date. A busy hub gets many files."""
-    order = ["reading_date", "hub", "sensor", "epoch"]
-    return (
-        strands.withColumn("reading_date", utc_date("epoch"))
-        .repartitionByRange(*order)
-        .transform(unpack)
-        .drop("edge")
-        .sortWithinPartitions(order)
-        .withColumns(
-            {
-                "rowkey": reading_key(),
-                "ts": F.timestamp_seconds("epoch"),
-                "seq": SERIAL.write(F.col("seq")),
-            }
-        )
-    )

@@ -8,7 +8,7 @@ is missing. An entry therefore never leaves the queue before its score is stored
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.cells import WAITING
+from hypocaust.functions.cells import RUNNING, WAITING
 from hypocaust.jobs.loading import readings_around
 from hypocaust.operators.queue import CLAIM_TIMEOUT, claim_due, reconcile, triage_claims
 from hypocaust.operators.scoring import (
@@ -19,8 +19,9 @@ from hypocaust.operators.scoring import (
     score_runs,
 )
 from hypocaust.session import materialise
+from hypocaust.sources.cells import delete, put
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS
-from hypocaust.sources.tables import TableSpec
+from hypocaust.sources.tables import AppendTable, TableSpec
 from hypocaust.sources.warehouse import Warehouse
 
 RUN_SCORES = TableSpec(
@@ -31,6 +32,11 @@ RUN_SCORES = TableSpec(
 RECOVERIES = TableSpec(
     "recoveries", "rowkey STRING, claim_age BIGINT, action STRING, score BIGINT, cd_after STRING"
 )
+STORE_WRITES = TableSpec(
+    "store_writes",
+    "rowkey STRING, write_order INT, store STRING, op STRING, family STRING, qualifier STRING, "
+    "cell STRING",
+)
 
 
 def poll_queue(warehouse: Warehouse, now: int) -> DataFrame:
@@ -88,6 +94,25 @@ def run_hourly_cycle(
     return score_and_store(warehouse, f"cycle-{now}", claimed_at(warehouse, now), penalties)
 
 
+def export_cycle(warehouse: Warehouse, now: int, folder: str) -> DataFrame:
+    """Run the cycle of `now` unless it is done, and export what it wrote for the key-value store.
+
+    Each cycle becomes one numbered subfolder of `folder`, whole or not at all. Its files, and the
+    rows in them, are in the order in which to apply them: claims, scores, deletes. Returns the rows
+    as read back.
+    """
+    claim = [put(RUN_QUEUE, "cd", F.lit(RUNNING)), put(RUN_QUEUE, "vepoch", F.lit(now))]
+    finish = [put(SCENARIO_RUNS, "score", F.col("score")), delete(RUN_QUEUE)]
+    writes = (
+        run_hourly_cycle(warehouse, now)
+        .select("rowkey", "outcome", F.posexplode(F.array(*claim, *finish)).alias("place", "write"))
+        .where(f"place < {len(claim)} OR outcome = 'scored'")
+        .selectExpr("rowkey", "place + 1 AS write_order", "write.*")
+    )
+    export = AppendTable(warehouse.spark, STORE_WRITES, folder)
+    return export.append(writes.orderBy("write_order", "rowkey"), f"cycle-{now}")
+
+
 def recover_claims(warehouse: Warehouse, now: int, timeout: int = CLAIM_TIMEOUT) -> DataFrame:
     """Finish or release the entries that a stopped cycle left running; return what was done.
 

@@ -1,19 +1,39 @@
-"""Keep the stores in shape: merge the change log, thin the catalogue out, exchange cells."""
+"""Keep the stores in shape: merge the change log, archive what is not needed, exchange cells."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.jobs.loading import set_aside
+from hypocaust.functions.clock import DAY, utc_date
+from hypocaust.jobs.loading import (
+    ARCHIVED_READINGS,
+    READINGS,
+    as_strands,
+    laid_out,
+    load_increment,
+    set_aside,
+)
 from hypocaust.operators.catalog import as_stored, retention, with_hub_newest
 from hypocaust.operators.changes import is_applicable, last_writes, written_rows
+from hypocaust.operators.coverage import by_retention
+from hypocaust.operators.joins import WINDOW
+from hypocaust.operators.strands import less, reading_count
+from hypocaust.operators.validation import CATALOG_RULES, QUEUE_RULES
 from hypocaust.session import materialise
-from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA, as_cells, rows_from_cells
-from hypocaust.sources.schemas import CELL_CHANGES, LOGGED_CELLS, SCENARIO_CATALOG
+from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA, as_cells, cell_fault, rows_from_cells
+from hypocaust.sources.schemas import CATALOG_CELLS, CELL_CHANGES, LOGGED_CELLS, SCENARIO_CATALOG
 from hypocaust.sources.tables import TableSpec
 from hypocaust.sources.warehouse import Warehouse
 
 CATALOG_ARCHIVE = TableSpec("catalog_archive", SCENARIO_CATALOG.schema, SCENARIO_CATALOG.key)
 
+# Readings of the last so many seconds are kept whether or not a run needs them.
+RETENTION = 2 * DAY
+
+# The tables that a dump of cells can be imported into, with the form of their keys.
+IMPORTABLE = {rules.table: rules.key for rules in (CATALOG_RULES, QUEUE_RULES)}
+
 
 def merge_changes(warehouse: Warehouse, store: TableSpec, changes: DataFrame) -> DataFrame:
     """Apply the puts and deletes among `changes` to the runs or the queue; return the touched rows.
@@ -48,6 +68,33 @@ def compact_catalog(warehouse: Warehouse) -> DataFrame:
     return actions
 
 
+def archive_readings(warehouse: Warehouse, now: int, keep_seconds: int = RETENTION) -> DataFrame:
+    """Move the old readings that no open or queued run needs from the typed table to the archive.
+
+    New uploads are loaded first. The archive is written before the table and takes only what it
+    lacks, so a stop in between loses and doubles nothing. Returns per hub and date how many
+    readings were `recent`, `needed` and `archived`.
+    """
+    load_increment(warehouse)
+    table, archive = map(warehouse.log, (READINGS, ARCHIVED_READINGS))
+    commits, classes = table.commits(), ("recent", "needed", "archived")
+    windows = warehouse.open_runs().select(WINDOW).union(warehouse.queue().select(WINDOW))
+    judged = materialise(by_retention(as_strands(table.read()), windows, now - keep_seconds))
+
+    def strands(mask: str) -> DataFrame:
+        return judged.withColumn("seconds", F.expr(mask)).where("seconds != 0").drop(*classes)
+
+    def leaving() -> DataFrame:
+        old = strands("archived")
+        return laid_out(less(old, as_strands(archive.read_dates(old, "epoch"))))
+
+    if not strands("archived").isEmpty():
+        archive.append(leaving)
+        table.replace(laid_out(strands("recent | needed")), after=commits)
+    days = judged.groupBy("hub", utc_date("epoch").alias("reading_date"))
+    return days.agg(*(reading_count(name).alias(name) for name in classes))
+
+
 def export_catalog(warehouse: Warehouse, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write each hub's newest version to a new `folder` as cells, and return them as read back.
 
@@ -61,10 +108,22 @@ def export_catalog(warehouse: Warehouse, folder: str, file_format: str = "parque
     return warehouse.spark.read.schema(CELL_SCHEMA).format(file_format).load(folder)
 
 
-def import_cells(warehouse: Warehouse, store: TableSpec, cells: DataFrame) -> None:
-    """Put the rows that `cells` (`rowkey`, `qualifier`, `cell`) spell out into a store's table.
+def import_cells(warehouse: Warehouse, store: TableSpec, cells: DataFrame) -> DataFrame:
+    """Put the rows that a dump of the key-value store spells out into a table, and return them.
 
-    This is the way in for a dump of the key-value store, which has one line per cell. A row is
-    replaced as a whole, and a qualifier that the table has no column for is ignored.
+    The dump has a line for every write of a cell, and the latest `cell_time` decides; one
+    without times should have each cell once. A row is replaced as a whole, and removed if all its
+    cells were deleted. Lines that are no cells of `store` are set aside.
     """
-    warehouse.table(store).upsert(rows_from_cells(cells, store))
+    if "cell_time" not in cells.columns:
+        cells = cells.withColumn("cell_time", F.lit(None).cast("timestamp"))
+    cells = cells.withColumn("reason", cell_fault(store, IMPORTABLE[store]))
+    set_aside(warehouse, dump_of(store), cells.where(F.isnotnull("reason")))
+    rows = materialise(rows_from_cells(cells.where(F.isnull("reason")), store))
+    warehouse.table(store).upsert(rows, deleted=F.col("deleted"))
+    return rows.where("NOT deleted").drop("deleted")
+
+
+def dump_of(store: TableSpec) -> TableSpec:
+    """The layout of a dump of `store`, which also names its quarantine."""
+    return replace(CATALOG_CELLS, name=f"{store.name}_dump")

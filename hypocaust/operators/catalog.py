@@ -1,13 +1,14 @@
-"""Versions of the scenario catalogue: make the next one, apply one, export the newest."""
+"""Versions of the scenario catalogue: make the next, go back to one, apply one, export one."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.keys import catalog_key
+from hypocaust.functions.keys import CATALOG_KEY, catalog_key
 from hypocaust.operators.joins import attach
 from hypocaust.operators.nearest import nearest_option
 from hypocaust.operators.ranking import least_per_group
 from hypocaust.operators.timeline import join_as_of
+from hypocaust.operators.winners import score_totals
 from hypocaust.session import materialise
 from hypocaust.sources.decode import CONDITIONS
 from hypocaust.sources.schemas import CONTROLS, SCENARIO_CATALOG
@@ -70,6 +71,48 @@ def next_version(catalog: DataFrame, winners: DataFrame, now: int) -> DataFrame:
     )
 
 
+def version_trend(versions: DataFrame, scored_runs: DataFrame) -> DataFrame:
+    """Per hub: the mean score under its newest version, and under the last earlier one with runs.
+
+    `back_to` is the time of that earlier version if the hub did better under it, and else null.
+    """
+    own = scored_runs.where(CATALOG_KEY.text("hub", "scenariokey") == F.col("hub"))
+    versions = versions.select(*VERSION).distinct()
+    rated = versions.join(score_totals(own, VERSION), [*VERSION], "left")
+    is_earlier = ~F.col("in_newest") & F.isnotnull("mean_score")
+    earlier = F.when(is_earlier, F.col("version_epoch"))
+    return (
+        with_hub_newest(versions, rated)
+        .groupBy("hub")
+        .agg(
+            F.max_by("mean_score", "version_epoch").alias("newest_mean"),
+            F.max_by("mean_score", earlier).alias("earlier_mean"),
+            F.max(earlier).alias("back_to"),
+        )
+        .withColumn("back_to", F.expr("if(newest_mean > earlier_mean, back_to, NULL)"))
+    )
+
+
+def rolled_back(raw_catalog: DataFrame, scored_runs: DataFrame, now: int) -> DataFrame:
+    """Each scenario's newest row once the hubs that got worse have gone back, cells verbatim.
+
+    A row published again has the key and `iepoch` of `now`, and its old key as `source_key`.
+    """
+    versions = raw_catalog.where(CATALOG_KEY.matches() & (CATALOG_KEY.epoch() < now)).select(
+        *(CATALOG_KEY.text(piece).alias(piece) for piece in SCENARIO),
+        CATALOG_KEY.epoch().alias("version_epoch"),
+        "*",
+    )
+    goes_back = (F.col("version_epoch") <= F.col("back_to")).eqNullSafe(True)
+    judged = attach(versions, version_trend(versions, scored_runs), ["hub"])
+    renewed = {"rowkey": catalog_key(now), "iepoch": F.lit(str(now))}
+    return (
+        least_per_group(judged, SCENARIO, [~goes_back, -F.col("version_epoch")])
+        .withColumn("source_key", F.when(goes_back, F.col("rowkey")))
+        .withColumns({n: F.when(goes_back, new).otherwise(F.col(n)) for n, new in renewed.items()})
+    )
+
+
 def with_recommendation(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add to `runs` with known conditions the scenario that the catalogue of the time recommended.
 

@@ -36,6 +36,19 @@ def last_writes(changes: DataFrame, store: str, cells: Sequence[str]) -> DataFra
     )
 
 
+def last_writes_schema(cells: Sequence[str]) -> str:
+    """The columns of `last_writes`."""
+    stamp = "STRUCT<changed_at TIMESTAMP, change_id BIGINT>"
+    puts = ", ".join(f"put_{cell} STRUCT<stamp {stamp}, cell STRING>" for cell in cells)
+    return f"rowkey STRING, last_delete {stamp}, last_put {stamp}, {puts}"
+
+
+def combine_writes(writes: DataFrame) -> DataFrame:
+    """The `last_writes` of a whole log from those of its parts."""
+    latest = (F.max(name).alias(name) for name in writes.drop("rowkey").columns)
+    return writes.groupBy("rowkey").agg(*latest)
+
+
 def written_rows(snapshot: DataFrame, writes: DataFrame, cells: Sequence[str]) -> DataFrame:
     """The rows that `writes` (see `last_writes`) touch, as they are afterwards.
 

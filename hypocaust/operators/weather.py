@@ -40,8 +40,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def usable(parsed: DataFrame) -> DataFrame:
     """What the usable ones among the parsed documents say, and which fetch brought it."""
+    file_name = F.col("file_name") if "file_name" in parsed.columns else F.lit("")
     return parsed.where(F.isnull("reason")).select(
-        "location_id", "epoch", "curt", "fetched_at", "fetch_id"
+        "location_id", "epoch", "curt", "fetched_at", file_name.alias("file_name"), "fetch_id"
     )
 
 
@@ -49,7 +50,7 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     """Per place and observation time, the latest fetch: the service revises its figures."""
     return (
         fetches.groupBy("location_id", "epoch")
-        .agg(F.max(F.struct("fetched_at", "fetch_id", "curt")).alias("_latest"))
+        .agg(F.max(F.struct("fetched_at", "file_name", "fetch_id", "curt")).alias("_latest"))
         .select("location_id", "epoch", "_latest.*")
     )
 
@@ -71,6 +72,12 @@ def merge_observations(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
+def as_stored(observations: DataFrame) -> DataFrame:
+    """Observations in the store's form, in which the key and the temperature are text."""
+    key, cell = observation_key().alias("rowkey"), F.col("curt").cast("string")
+    return observations.select("location_id", key, cell)
+
+
 def observation_key() -> Column:
     """The key under which the observation of the row's `epoch` is stored."""
     return OBSERVATION_KEY.build(rev=MAX_EPOCH - F.col("epoch"))

@@ -1,4 +1,4 @@
-"""The instants that plans assume unless they are given others. No plan reads the clock."""
+"""What plans assume unless they are told otherwise. No plan reads the clock."""
 
 from datetime import UTC, datetime
 
@@ -16,5 +16,9 @@ NEXT_DAY_EPOCH = _epoch(2024, 3, 2, 11, 6)
 # The end of the day of readings that a range scan shows.
 SCAN_END_EPOCH = _epoch(2024, 3, 1, 10, 0)
 
+# The hub whose readings are inspected, and from when on.
+INSPECTED_HUB = "18af3c89"
+INSPECTED_FROM_EPOCH = _epoch(2024, 2, 1)
+
 # Runs from here on are held out when winners and models are tested.
 HOLDOUT_EPOCH = _epoch(2024, 2, 1)

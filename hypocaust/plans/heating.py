@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypocaust.functions.arithmetic import quotient, wide_sum
-from hypocaust.functions.cells import BOILER, BOILER_ON, TEMPERATURE
+from hypocaust.functions.cells import BOILER, BOILER_ON, TEMPERATURE, number
 from hypocaust.functions.clock import MINUTE, WINDOW_SECONDS
+from hypocaust.jobs.loading import readings_around
+from hypocaust.operators.coverage import burning_per_slot, with_coverage
 from hypocaust.operators.joins import WINDOW, attach, in_window, is_edge, join_first_hour, near_runs
 from hypocaust.operators.ranking import exact_median
-from hypocaust.operators.strands import count_per_window, in_windows, pack, reading_count
+from hypocaust.operators.strands import count_per_window, pack
 from hypocaust.session import materialise
+from hypocaust.sources.schemas import CONTROLS
 from hypocaust.sources.warehouse import Warehouse
 
 
@@ -20,37 +23,27 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     runs = materialise(warehouse.open_runs().select("rowkey", *WINDOW))
-    strands = pack(near_runs(warehouse.readings(TEMPERATURE, BOILER), runs))
-    sensors = {"temp": TEMPERATURE, "boiler": BOILER}
-    on = F.expr(f"if(sensor = '{BOILER}' AND value = {BOILER_ON}, seconds, 0)").alias("burning")
-    # Only on readings are counted. Of the others it is enough to know in which seconds they were.
-    merged = strands.groupBy("hub", "sensor", "epoch", "edge", on).agg(
-        F.bit_or("seconds").alias("seconds"), F.count("*").alias("strands")
-    )
-    seconds_heard = (
-        F.bit_or(F.when(F.col("sensor") == sensor, F.col("seconds"))).alias(name)
-        for name, sensor in sensors.items()
-    )
-    extra = "sum(strands * bit_count(burning & seconds)) - bit_count(bit_or(burning & seconds))"
-    counts = {f"{name}_seconds": reading_count(name) for name in sensors}
-    gaps = {f"longest_{name}_gap": _longest_gap(name) for name in sensors}
-    covered = (
-        in_windows(runs.select(WINDOW).distinct(), merged)
-        .groupBy(*WINDOW, "offset")
-        .agg(*seconds_heard, F.expr(extra).alias("extra"))
-        .withColumns(gaps)
-        .groupBy(WINDOW)
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.sum("extra").alias("extra_on_readings"),
-            *(F.max(name).alias(name) for name in gaps),
-        )
-    )
+    strands = pack(near_runs(readings_around(warehouse, runs, TEMPERATURE, BOILER), runs))
+    return with_coverage(runs, strands).drop(*WINDOW)
+
+
+def scenario_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, per open run and ten minutes, whether the boiler burned as its scenario prescribed.
+
+    A run's score is credited to its scenario, which is only fair if the hub followed it.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    planned = F.array(*(number(name).cast("bigint") * MINUTE for name in CONTROLS))
+    plans = warehouse.catalog().select(F.col("rowkey").alias("scenariokey"), planned.alias("plan"))
+    runs = attach(warehouse.open_runs(), plans, ["scenariokey"])
+    runs = materialise(runs.select("rowkey", *WINDOW, "plan"))
+    strands = pack(near_runs(readings_around(warehouse, runs, BOILER), runs))
+    slots = runs.select("rowkey", *WINDOW, F.posexplode("plan").alias("slot", "planned_seconds"))
     return (
-        attach(runs, covered, WINDOW, "left")
-        .select("rowkey", *counts, "extra_on_readings", *gaps)
-        .fillna(WINDOW_SECONDS, list(gaps))
-        .fillna(0)
+        attach(slots, burning_per_slot(runs, strands), [*WINDOW, "slot"], "left")
+        .withColumn("deviation", F.col("burnt_seconds") - F.col("planned_seconds"))
+        .fillna(0, ["reported_seconds", "burnt_seconds"])
+        .drop(*WINDOW)
     )
 
 
@@ -95,7 +88,7 @@ def hub_heat_model(spark: SparkSession, data_dir: str, *, min_runs: int = 3) ->
         .where("span > 0")
         .select(*WINDOW, (F.col("last") - F.col("first")).alias("y"))
     )
-    burning = warehouse.readings(BOILER).where(F.col("value") == BOILER_ON)
+    burning = readings_around(warehouse, runs, BOILER).where(F.col("value") == BOILER_ON)
     burns = count_per_window(runs, pack(near_runs(burning, runs)))
     samples = attach(attach(runs, rises, WINDOW), burns, WINDOW, "left")
     samples = materialise(
@@ -128,7 +121,7 @@ def _window_temperatures(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     """The `first` and `last` temperature of each second in the windows of `runs`."""
     value = F.col("value").cast("bigint")
     seconds = (
-        near_runs(warehouse.readings(TEMPERATURE), runs)
+        near_runs(readings_around(warehouse, runs, TEMPERATURE), runs)
         .groupBy("hub", "epoch", is_edge().alias("edge"))
         .agg(F.min_by(value, "seq").alias("first"), F.max_by(value, "seq").alias("last"))
     )
@@ -146,23 +139,6 @@ def _first_and_last(seconds: DataFrame, *by: Column) -> DataFrame:
     )
 
 
-def _longest_gap(mask: str) -> Column:
-    """Per minute of a window with seconds in `mask`, the widest gap next to one of them."""
-    digits = F.bin(mask)
-    inner = F.rtrim(digits, F.lit("0"))
-    last = F.col("offset") + F.length(digits) - 1
-    first = last - F.length(inner) + 1
-    minutes = Window.partitionBy(WINDOW).orderBy("offset")
-    earlier = F.max(last).over(minutes.rowsBetween(Window.unboundedPreceding, -1))
-    is_final = last == F.max(last).over(Window.partitionBy(WINDOW))
-    return F.greatest(
-        first - F.zeroifnull(earlier),
-        # Of strings of zeros, the greatest is the longest.
-        F.length(F.array_max(F.split(inner, "1"))) + 1,
-        F.when(is_final, WINDOW_SECONDS - last),
-    )
-
-
 def _cross(a: str, b: str, c: str, d: str) -> Column:
     """a * b - c * d of whole numbers: exact if it fits 38 digits, so that a zero is a true zero."""
     exact = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d)).cast("double")

@@ -13,9 +13,10 @@ from hypocaust.jobs.loading import (
     load_runs,
     validate_stores,
 )
-from hypocaust.jobs.upkeep import merge_changes
+from hypocaust.jobs.upkeep import RETENTION, archive_readings, merge_changes
 from hypocaust.operators.joins import attach
 from hypocaust.operators.strands import pack, reading_count
+from hypocaust.plans.defaults import SNAPSHOT_EPOCH
 from hypocaust.sources.schemas import CELL_CHANGES, HUBS, RUN_CELLS, SCENARIO_RUNS, SENSOR_VALUES
 from hypocaust.sources.warehouse import Warehouse
 
@@ -48,6 +49,13 @@ def readings_incremental_load(
     )
 
 
+def readings_retention(
+    spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_EPOCH, keep_seconds: int = RETENTION
+) -> DataFrame:
+    """Archive the old readings that no run needs, and count per hub and date what went where."""
+    return archive_readings(Warehouse(spark, data_dir).trial(), now, keep_seconds)
+
+
 def runs_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the runs into a typed table, marking which are open and which can be learned from."""
     return load_runs(Warehouse(spark, data_dir).trial())

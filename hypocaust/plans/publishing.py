@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hypocaust.functions.keys import catalog_key
 from hypocaust.jobs import learning
-from hypocaust.jobs.upkeep import compact_catalog, export_catalog
+from hypocaust.jobs.upkeep import compact_catalog, export_catalog, import_cells
 from hypocaust.operators.catalog import candidates, precedence
 from hypocaust.operators.joins import attach
 from hypocaust.operators.kmeans import CLUSTERS, MAX_ITERATIONS
@@ -13,7 +13,7 @@ from hypocaust.operators.ranking import with_position
 from hypocaust.plans.defaults import SNAPSHOT_EPOCH
 from hypocaust.plans.winners import best_per_cluster
 from hypocaust.session import materialise, scratch_folder
-from hypocaust.sources.schemas import CONTROLS, PRESET_CENTRES
+from hypocaust.sources.schemas import CATALOG_CELLS, CONTROLS, PRESET_CENTRES, SCENARIO_CATALOG
 from hypocaust.sources.warehouse import Warehouse
 
 
@@ -81,6 +81,17 @@ def catalog_refresh_candidates(
     return ranked.select("new_key", "precedence", *details)
 
 
+def catalog_rollback(spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_EPOCH) -> DataFrame:
+    """Publish an earlier version again for the hubs whose scores got worse under the newest."""
+    return learning.roll_back(Warehouse(spark, data_dir).trial(), now)
+
+
+def catalog_cell_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the store's cell-by-cell dump back into rows, and put them into the catalogue."""
+    warehouse = Warehouse(spark, data_dir).trial()
+    return import_cells(warehouse, SCENARIO_CATALOG, warehouse.read(CATALOG_CELLS))
+
+
 def catalog_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each hub's newest version as text cells, in the form that the store takes."""
     return export_catalog(Warehouse(spark, data_dir), f"{scratch_folder(spark, 'export')}/cells")

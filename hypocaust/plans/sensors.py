@@ -3,36 +3,84 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hypocaust.functions.cells import BOILER, TEMPERATURE
-from hypocaust.functions.clock import DAY, HOUR, IDLE_INTERVAL, floor_to, utc_date
-from hypocaust.functions.keys import READING_KEY, key_order, reading_key
+from hypocaust.functions.cells import BOILER, TEMPERATURE, target_temperature
+from hypocaust.functions.clock import DAY, HOUR, IDLE_INTERVAL, WINDOW_SECONDS, floor_to, utc_date
+from hypocaust.functions.keys import RUN_KEY, key_order, of_hub, reading_key
+from hypocaust.jobs.loading import readings_between
 from hypocaust.operators import boiler
 from hypocaust.operators.joins import WINDOW, attach, in_window, is_edge, join_first_hour
-from hypocaust.operators.ranking import with_position
+from hypocaust.operators.ranking import least_per_group, with_position
 from hypocaust.operators.scoring import SCORED_SENSORS
 from hypocaust.operators.spikes import SPIKE_JUMP, find_spikes
 from hypocaust.operators.strands import pack, unpack, without_copies
-from hypocaust.operators.timeline import blocks_reached, with_neighbours, with_running
-from hypocaust.plans.defaults import SCAN_END_EPOCH, SNAPSHOT_EPOCH
+from hypocaust.operators.timeline import blocks_reached, join_as_of, with_neighbours, with_running
+from hypocaust.plans.defaults import (
+    INSPECTED_FROM_EPOCH,
+    INSPECTED_HUB,
+    SCAN_END_EPOCH,
+    SNAPSHOT_EPOCH,
+)
 from hypocaust.session import materialise
-from hypocaust.sources.decode import valid_readings
-from hypocaust.sources.schemas import SENSOR_VALUES
+from hypocaust.sources.decode import valid_runs
+from hypocaust.sources.schemas import SCENARIO_RUNS
 from hypocaust.sources.warehouse import Warehouse
 
 
 def sensor_range_scan(
-    spark: SparkSession, data_dir: str, *, end: int = SCAN_END_EPOCH, seconds: int = DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    end: int = SCAN_END_EPOCH,
+    seconds: int = DAY,
+    hub: str | None = None,
 ) -> DataFrame:
     """Read the `seconds` before `end` of every temperature and boiler series, in key order."""
-    uploads = Warehouse(spark, data_dir).read(SENSOR_VALUES)
-    readings = valid_readings(uploads.where(READING_KEY.during(end - seconds, end)), SCORED_SENSORS)
-    in_range = readings.where(in_window(F.col("epoch") - (end - seconds), is_edge(), seconds))
+    in_range = _key_range(Warehouse(spark, data_dir), end - seconds, end, hub, *SCORED_SENSORS)
     series = ["hub", "sensor"]
-    numbered = with_position(without_copies(in_range), series, [key_order()], "scan_position")
+    numbered = with_position(in_range, series, [key_order()], "scan_position")
     rowkey = reading_key().alias("rowkey")
     return numbered.select(rowkey, *series, "epoch", "value", "scan_position")
 
 
+def hub_range_read(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hub: str = INSPECTED_HUB,
+    begin: int = INSPECTED_FROM_EPOCH,
+    end: int = SCAN_END_EPOCH,
+) -> DataFrame:
+    """Read one hub's readings of a time range, each with the run that was in control, if any.
+
+    That is the run which started last, of those whose window holds the reading.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    nearby = of_hub(hub) & RUN_KEY.during(begin - WINDOW_SECONDS, end)
+    runs = valid_runs(warehouse.read(SCENARIO_RUNS).where(nearby))
+    runs = runs.select(*WINDOW, "rowkey", target_temperature().alias("target"))
+    # For the windows, an edge reading belongs to the second before its own.
+    tick = F.col("epoch") - is_edge().cast("int")
+    readings = materialise(_key_range(warehouse, begin, end, hub).withColumn("tick", tick))
+    starts = least_per_group(runs, WINDOW, ["rowkey"])
+    run = F.when(F.col("tick") - F.col("latest.start_epoch") < WINDOW_SECONDS, F.col("latest"))
+    return join_as_of(readings, starts, ["hub"], "tick", "start_epoch").select(
+        reading_key().alias("rowkey"),
+        "sensor",
+        "epoch",
+        "value",
+        run["rowkey"].alias("run_key"),
+        run["target"].alias("target"),
+    )
+
+
+def _key_range(
+    warehouse: Warehouse, begin: int, end: int, hub: str | None, *sensors: str
+) -> DataFrame:
+    """Each reading once that a scan of the store from `begin` to `end` would give."""
+    readings = readings_between(warehouse, begin, end, *sensors, hub=hub)
+    return without_copies(readings.where(in_window(F.col("epoch") - begin, is_edge(), end - begin)))
+
+
 def latest_readings(spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_EPOCH) -> DataFrame:
     """Show each sensor's current value, its age, and how many readings the sensor has sent."""
     newest = (F.min_by(name, key_order()).alias(name) for name in ("epoch", "seq", "value"))

@@ -22,6 +22,11 @@ def weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(streaming.WeatherIngest(Warehouse(spark, data_dir).trial()))
 
 
+def outside_temp_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw weather answers into the outside temperatures that the other jobs read."""
+    return replay(streaming.OutsideTemperatures(Warehouse(spark, data_dir).trial()))
+
+
 def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stream of uploads exactly once, and account for every row per sender and day."""
     return replay(streaming.ReadingsIngest(Warehouse(spark, data_dir).trial()))

@@ -1,9 +1,9 @@
 """The form in which the key-value store takes and gives its data: one line per cell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from hypocaust.functions.keys import KeyLayout
 from hypocaust.sources.tables import TableSpec
 
 CELL_SCHEMA = "rowkey STRING, family STRING, qualifier STRING, cell STRING"
@@ -26,12 +26,54 @@ def as_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def put(store: TableSpec, name: str, value: Column) -> Column:
+    """The write that sets one cell of a row of `store`."""
+    return _write(store, "put", COLUMN_FAMILY, QUALIFIERS.get(name, name), value)
+
+
+def delete(store: TableSpec) -> Column:
+    """The write that removes a row of `store`."""
+    return _write(store, "delete", None, None, None)
+
+
+def _write(store: TableSpec, *parts: Column | str | None) -> Column:
+    fields = zip(("store", "op", "family", "qualifier", "cell"), (store.name, *parts), strict=True)
+    return F.struct(*(F.lit(part).cast("string").alias(name) for name, part in fields))
+
+
+def cell_fault(store: TableSpec, key: KeyLayout) -> Column:
+    """Why a line of a dump is no cell of `store`; null if it is one."""
+    tests = {
+        "bad_key": key.matches(),
+        "unknown_family": F.col("family") == COLUMN_FAMILY,
+        "unknown_qualifier": F.col("qualifier").isin(*_qualifiers(store).values()),
+    }
+    return F.coalesce(*(F.when(~test.eqNullSafe(True), fault) for fault, test in tests.items()))
+
+
 def rows_from_cells(cells: DataFrame, store: TableSpec) -> DataFrame:
-    """The rows of `store` that `cells` spell out. `cells` has the store's key columns."""
-    columns = []
-    for field in StructType.fromDDL(store.schema):
-        if field.name not in store.key:
-            is_its = F.col("qualifier") == QUALIFIERS.get(field.name, field.name)
-            content = F.max(F.when(is_its, F.col("cell")))
-            columns.append(content.cast(field.dataType).alias(field.name))
-    return cells.groupBy(*store.key).agg(*columns)
+    """The rows of `store` that the latest write of each of the `cells` spells out.
+
+    `updated_at` is the time of the newest cell that is left, and `deleted` says that none is.
+    """
+    qualifiers, write = _qualifiers(store), F.struct("cell_time", "cell")
+    latest = (
+        F.max(F.when(F.col("qualifier") == qualifier, write)).alias(name)
+        for name, qualifier in qualifiers.items()
+    )
+    texts = {name: F.col(f"{name}.cell") for name in qualifiers}
+    times = (F.when(text.isNotNull(), F.col(f"{name}.cell_time")) for name, text in texts.items())
+    return (
+        cells.groupBy("rowkey")
+        .agg(*latest)
+        .select(
+            "rowkey",
+            *(text.alias(name) for name, text in texts.items()),
+            F.greatest(*times).alias("updated_at"),
+            F.coalesce(*texts.values()).isNull().alias("deleted"),
+        )
+    )
+
+
+def _qualifiers(store: TableSpec) -> dict[str, str]:
+    return {name: QUALIFIERS.get(name, name) for name in store.columns if name != "rowkey"}

@@ -26,7 +26,8 @@ def stream_landed(
 def weather_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Answers of the weather service saved one per file under `location_id=<place>/`.
 
-    Gives the columns of the weather documents table. A file's time is the time of the fetch.
+    Gives the columns of the weather documents table. A file's time is the time of the fetch, and
+    its `file_name` decides between equal times.
     """
     reader = spark.readStream.options(**_EVERY_FILE) if streaming else spark.read
     answers = reader.schema("value STRING, location_id BIGINT").text(folder, wholetext=True)
@@ -35,4 +36,5 @@ def weather_files(spark: SparkSession, folder: str, streaming: bool = False) ->
         "location_id",
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
+        "_metadata.file_name",
     )

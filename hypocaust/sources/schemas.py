@@ -23,6 +23,11 @@ SCENARIO_CATALOG = TableSpec(
     + ", ".join(f"{control} STRING" for control in CONTROLS),
     key=("rowkey",),
 )
+CATALOG_CELLS = TableSpec(
+    "catalog_cells",
+    "rowkey STRING, family STRING, qualifier STRING, cell STRING, cell_time TIMESTAMP",
+    key=("rowkey", "family", "qualifier", "cell_time"),
+)
 CELL_CHANGES = TableSpec(
     "cell_changes",
     "change_id BIGINT, store STRING, rowkey STRING, op STRING, qualifier STRING, cell STRING, "
@@ -47,6 +52,7 @@ RAW_TABLES = (
     SCENARIO_RUNS,
     RUN_QUEUE,
     SCENARIO_CATALOG,
+    CATALOG_CELLS,
     CELL_CHANGES,
     WEATHER_DOCS,
     OUTSIDE_TEMP,

@@ -1,6 +1,11 @@
 """Structured Streaming jobs that keep tables of a warehouse current."""
 
-from hypocaust.streaming.ingest import QueueMirror, ReadingsIngest, WeatherIngest
+from hypocaust.streaming.ingest import (
+    OutsideTemperatures,
+    QueueMirror,
+    ReadingsIngest,
+    WeatherIngest,
+)
 from hypocaust.streaming.job import StreamJob
 from hypocaust.streaming.learning import BestScenarios, SeasonalCentres
 from hypocaust.streaming.scoring import PollScoring, TargetWatch
@@ -14,6 +19,7 @@ from hypocaust.streaming.sensors import (
 STREAM_JOBS: tuple[type[StreamJob], ...] = (
     ReadingsIngest,
     WeatherIngest,
+    OutsideTemperatures,
     QueueMirror,
     PollScoring,
     TargetWatch,

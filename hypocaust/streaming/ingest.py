@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.functions.clock import utc_date
-from hypocaust.jobs.loading import load_readings, quarantine_of, set_aside
+from hypocaust.jobs.loading import load_landed, quarantine_of, set_aside
 from hypocaust.operators import weather
-from hypocaust.operators.changes import last_writes, written_rows
+from hypocaust.operators.changes import (
+    combine_writes,
+    last_writes,
+    last_writes_schema,
+    written_rows,
+)
+from hypocaust.operators.validation import OBSERVATION_RULES, faults
+from hypocaust.session import materialise
+from hypocaust.sources.decode import valid_observations
 from hypocaust.sources.schemas import (
     CELL_CHANGES,
+    OUTSIDE_TEMP,
     QUEUE_CELLS,
     RUN_QUEUE,
     SENSOR_VALUES,
@@ -25,9 +34,14 @@ UPLOAD_LEDGER = TableSpec(
 )
 FETCHED_TEMPERATURES = TableSpec(
     "fetched_temperatures",
-    "location_id BIGINT, epoch BIGINT, curt INT, fetched_at TIMESTAMP, fetch_id BIGINT",
+    "location_id BIGINT, epoch BIGINT, curt INT, fetched_at TIMESTAMP, file_name STRING, "
+    "fetch_id BIGINT",
     key=("location_id", "epoch"),
 )
+APPLIED_FETCHES = TableSpec(
+    "applied_fetches", f"{FETCHED_TEMPERATURES.schema}, stored_curt INT", FETCHED_TEMPERATURES.key
+)
+QUEUE_WRITES = TableSpec("queue_writes", last_writes_schema(QUEUE_CELLS), key=("rowkey",))
 
 
 class ReadingsIngest(StreamJob):
@@ -37,7 +51,7 @@ class ReadingsIngest(StreamJob):
     sources = (SENSOR_VALUES,)
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        accepted = load_readings(self.warehouse, batch, step)
+        accepted = load_landed(self.warehouse, batch, step)
         rejected = self.warehouse.table(quarantine_of(SENSOR_VALUES)).written_by(step)
         complaint = F.when(F.col("reason") == "bad_key", "bad_keys").otherwise("bad_values")
         day = ["sender", utc_date(F.unix_seconds("written_at")).alias("arrival_date")]
@@ -83,22 +97,70 @@ class WeatherIngest(StreamJob):
         return fetched.select("location_id", key, "curt", "fetch_id")
 
 
+class OutsideTemperatures(StreamJob):
+    """Upserts raw weather answers into the outside temperatures that all other jobs read.
+
+    That table has no cell for where a value came from. A second one therefore remembers the fetch
+    behind each, so that an older fetch cannot replace it, and the value stored before any fetch.
+    """
+
+    name = "outside_temperatures"
+    sources = (WEATHER_DOCS,)
+
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        return weather.parse_documents(documents)
+
+    def apply(self, batch: DataFrame, step: str) -> None:
+        self._set_broken_rows_aside()
+        set_aside(self.warehouse, WEATHER_DOCS, batch.where(F.isnotnull("reason")), step)
+        applied = self.warehouse.table(APPLIED_FETCHES)
+        applied.upsert(lambda: self._winners(materialise(weather.usable(batch))), step)
+        self.warehouse.table(OUTSIDE_TEMP).upsert(weather.as_stored(applied.written_by(step)), step)
+
+    def result(self) -> DataFrame:
+        applied = self.warehouse.table(APPLIED_FETCHES).read().drop("curt")
+        stored = valid_observations(self.warehouse.table(OUTSIDE_TEMP).read())
+        return stored.join(applied, list(APPLIED_FETCHES.key), "left").select(
+            "location_id",
+            weather.observation_key().alias("rowkey"),
+            "epoch",
+            "curt",
+            "fetch_id",
+            F.nvl2("fetch_id", "stored_curt", "curt").alias("stored_curt"),
+        )
+
+    def _set_broken_rows_aside(self) -> None:
+        table, step = self.warehouse.table(OUTSIDE_TEMP), f"{self.name}-first-sweep"
+        if not table.has(step):
+            broken = materialise(faults(table.read(), OBSERVATION_RULES))
+            set_aside(self.warehouse, OUTSIDE_TEMP, broken, step)
+            table.delete(broken, step)
+
+    def _winners(self, fetches: DataFrame) -> DataFrame:
+        """The latest fetch so far of each observation among `fetches`, and its `stored_curt`."""
+        key, rowkey = list(APPLIED_FETCHES.key), weather.observation_key()
+        known = self.warehouse.table(APPLIED_FETCHES).read().join(fetches, key, "left_semi")
+        in_range = F.col("rowkey").between(*fetches.agg(F.min(rowkey), F.max(rowkey)).first())
+        stored = valid_observations(self.warehouse.table(OUTSIDE_TEMP).read().where(in_range))
+        before = known.select(*key, "stored_curt").union(stored.join(known, key, "left_anti"))
+        winners = weather.latest_fetches(known.drop("stored_curt").unionByName(fetches))
+        return winners.join(before, key, "left")
+
+
 class QueueMirror(StreamJob):
     """Applies the store's puts and deletes to the queue table.
 
-    The state keeps each key's last delete, so an old put that lands late cannot revive the row.
+    A table keeps each key's last delete, so an old put that lands late cannot revive the row.
     """
 
     name = "queue_mirror"
     sources = (CELL_CHANGES,)
-    stateful = True
-
-    def prepare(self, changes: DataFrame) -> DataFrame:
-        return last_writes(changes, RUN_QUEUE.name, QUEUE_CELLS)
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        queue = self.warehouse.table(RUN_QUEUE)
-        queue.upsert(lambda: written_rows(queue.read(), batch, QUEUE_CELLS), step, F.col("deleted"))
+        history, queue = map(self.warehouse.table, (QUEUE_WRITES, RUN_QUEUE))
+        accumulate(history, last_writes(batch, RUN_QUEUE.name, QUEUE_CELLS), combine_writes, step)
+        last = history.written_by(step)
+        queue.upsert(lambda: written_rows(queue.read(), last, QUEUE_CELLS), step, F.col("deleted"))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(RUN_QUEUE).read()

@@ -22,6 +22,8 @@ class StreamJob(ABC):
     name: ClassVar[str]
     # The raw tables whose rows `start` takes, in order.
     sources: ClassVar[tuple[TableSpec, ...]]
+    # Whether the newest `written_at` seen is the job's clock, so that rows must come in that order.
+    needs_order: ClassVar[bool] = False
     # Whether `prepare` aggregates in Spark's state store. A batch then has the rows that changed.
     stateful: ClassVar[bool] = False
 

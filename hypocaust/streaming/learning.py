@@ -13,7 +13,6 @@ from hypocaust.jobs.learning import preset_centres
 from hypocaust.operators.centres import Centre, assign
 from hypocaust.operators.ranking import least_per_group
 from hypocaust.operators.winners import score_totals
-from hypocaust.session import materialise
 from hypocaust.sources.decode import CONDITIONS, scored_runs, valid_runs
 from hypocaust.sources.schemas import SCENARIO_RUNS
 from hypocaust.sources.tables import TableSpec
@@ -30,10 +29,15 @@ SCENARIO_MEANS = TableSpec(
 BEST_SCENARIOS = TableSpec(
     "best_scenarios", f"{SCENARIO_MEANS.schema}, all_runs BIGINT", key=("hub", "cluster_id")
 )
+WEEKLY_POINTS = TableSpec(
+    "weekly_points",
+    "week_start DATE, outtempdif INT, tempdif INT, count BIGINT",
+    sort_by=("week_start",),
+)
 WEEKLY_CENTRES = TableSpec(
     "weekly_centres",
     "week_start DATE, cluster_id BIGINT, runs BIGINT, outtempdif DOUBLE, tempdif DOUBLE, "
-    "weight DOUBLE, sum_out DOUBLE, sum_in DOUBLE",
+    "weight DOUBLE",
     key=("week_start", "cluster_id"),
 )
 
@@ -67,7 +71,7 @@ class BestScenarios(StreamJob):
 
 @dataclass(frozen=True)
 class WeeklyCentre:
-    """A centre after one week, with the count and the summed conditions of that week's runs."""
+    """A centre after one week, with the number of that week's runs."""
 
     week_start: date | None
     cluster_id: int
@@ -75,8 +79,6 @@ class WeeklyCentre:
     outtempdif: float
     tempdif: float
     weight: float = 0.0
-    sum_out: float = 0.0
-    sum_in: float = 0.0
 
     def followed_by(self, week_start: date, runs: int, sum_out: float, sum_in: float) -> Self:
         """This centre after a further week."""
@@ -84,15 +86,14 @@ class WeeklyCentre:
         x, y = self.outtempdif, self.tempdif
         if runs:
             x, y = (past * x + sum_out) / (past + runs), (past * y + sum_in) / (past + runs)
-        return type(self)(week_start, self.cluster_id, runs, x, y, past + runs, sum_out, sum_in)
+        return type(self)(week_start, self.cluster_id, runs, x, y, past + runs)
 
 
 class SeasonalCentres(StreamJob):
     """Lets the preset temperature groups follow the season, in one k-means step per week.
 
-    A week's runs are all assigned to the centres of the week before. Its sums are stored with the
-    centres, so the next batch can carry an unfinished week on. Runs should come in order of
-    `written_at`; one whose week is already closed counts in the current week.
+    A week's runs are all assigned to the centres of the week before. The counted points are kept,
+    and a batch works the weeks out again from its earliest one on, so runs may come in any order.
     """
 
     name = "seasonal_centres"
@@ -103,47 +104,39 @@ class SeasonalCentres(StreamJob):
         return scored_runs(valid_runs(raw_runs)).select(week, *CONDITIONS)
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        self.warehouse.table(WEEKLY_CENTRES).upsert(lambda: self._update(batch), step)
+        new = self.warehouse.log(WEEKLY_POINTS).append(batch.groupBy(batch.columns).count(), step)
+        (earliest,) = new.agg(F.min("week_start")).first()
+        if earliest is not None:
+            self.warehouse.table(WEEKLY_CENTRES).upsert(lambda: self._weeks_from(earliest), step)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(WEEKLY_CENTRES).read().drop("sum_out", "sum_in")
+        return self.warehouse.table(WEEKLY_CENTRES).read()
 
-    def _update(self, batch: DataFrame) -> DataFrame:
-        previous, current = self._last_two_weeks()
-        week = F.greatest("week_start", F.lit(current[0].week_start)).alias("week_start")
-        points = materialise(batch.groupBy(week, *CONDITIONS).count())
-        updated = []
+    def _weeks_from(self, earliest: date) -> DataFrame:
+        points = self.warehouse.log(WEEKLY_POINTS).read().where(F.col("week_start") >= earliest)
+        centres, updated = self._centres_before(earliest), []
         for (week_start,) in sorted(points.select("week_start").distinct().collect()):
-            if week_start != current[0].week_start:
-                previous = current
-                current = [centre.followed_by(week_start, 0, 0.0, 0.0) for centre in previous]
-            current = _absorb(points.where(F.col("week_start") == week_start), previous, current)
-            updated += current
+            centres = _after_week(points, week_start, centres)
+            updated += centres
         columns = {name: [getattr(c, name) for c in updated] for name in WEEKLY_CENTRES.columns}
         rows = self.warehouse.spark.createDataFrame(pa.table(columns), WEEKLY_CENTRES.schema)
         return rows.hint("rebalance")
 
-    def _last_two_weeks(self) -> tuple[list[WeeklyCentre], list[WeeklyCentre]]:
-        """The centres of the two latest weeks; the presets stand in for those not there yet."""
+    def _centres_before(self, week_start: date) -> list[WeeklyCentre]:
+        """The centres of the last earlier week, or the presets if there is none."""
         presets = [WeeklyCentre(None, id_, 0, x, y) for id_, x, y in preset_centres(self.warehouse)]
-        count = len(presets)
-        stored = self.warehouse.table(WEEKLY_CENTRES).read()
-        newest_first = stored.orderBy(F.desc("week_start"), "cluster_id").take(2 * count)
-        centres = [WeeklyCentre(*row) for row in newest_first]
-        return centres[count:] or presets, centres[:count] or presets
+        earlier = self.result().where(F.col("week_start") < week_start)
+        newest = earlier.orderBy(F.desc("week_start"), "cluster_id").take(len(presets))
+        return [WeeklyCentre(*row) for row in newest] or presets
 
 
-def _absorb(
-    points: DataFrame, previous: list[WeeklyCentre], current: list[WeeklyCentre]
+def _after_week(
+    points: DataFrame, week_start: date, before: list[WeeklyCentre]
 ) -> list[WeeklyCentre]:
-    """The `current` week's centres once these counted `points` of the week are added."""
-    centres = [Centre(c.cluster_id, c.outtempdif, c.tempdif) for c in previous]
+    """The centres once those of the counted `points` that belong to this week have moved them."""
+    centres = [Centre(c.cluster_id, c.outtempdif, c.tempdif) for c in before]
     weighted = (F.sum(F.col(name).cast("double") * F.col("count")) for name in CONDITIONS)
-    totals = assign(points, centres).groupBy("cluster_id").agg(F.sum("count"), *weighted)
+    assigned = assign(points.where(F.col("week_start") == week_start), centres)
+    totals = assigned.groupBy("cluster_id").agg(F.sum("count"), *weighted)
     added = {cluster_id: sums for cluster_id, *sums in totals.collect()}
-    moved = []
-    for before, so_far in zip(previous, current, strict=True):
-        runs, sum_out, sum_in = added.get(before.cluster_id, (0, 0.0, 0.0))
-        week = (so_far.runs + runs, so_far.sum_out + sum_out, so_far.sum_in + sum_in)
-        moved.append(before.followed_by(so_far.week_start, *week))
-    return moved
+    return [c.followed_by(week_start, *added.get(c.cluster_id, (0, 0.0, 0.0))) for c in before]

@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypocaust.session import scratch_folder
@@ -21,20 +21,41 @@ ARRIVAL = {
 
 BATCHES = 3
 
+# However large the history, a batch has no more files, or rows, than about this.
+MAX_BATCH_FILES = 1_000
+MAX_BATCH_ROWS = 2_000_000_000
+
 _MIN_ROWS_PER_FILE = 50_000
 
 
 def replay(job: StreamJob, batches: int = BATCHES) -> DataFrame:
-    """Feed `job` all rows of its source tables in order of arrival, and return its result.
+    """Feed `job` all rows of its source tables, in at least `batches`, and return its result.
 
-    The rows land unchanged, in `batches` deliveries of about equal size, while the job is running.
+    Exports of enough files are streamed where they lie, if the job takes any order. Otherwise the
+    rows are copied unchanged into deliveries by time of arrival, which land while the job runs.
     """
     spark = job.warehouse.spark
     if files.exists(spark, job.checkpoint):
         raise FileExistsError(f"{job.name} has run here before, and would see rows a second time")
+    exports = [] if job.needs_order else [job.warehouse.export_of(spec) for spec in job.sources]
+    counts = [len(files.matching(spark, path, "*.parquet")) if path else 0 for path in exports]
+    if min(counts, default=0) >= batches:
+        streams = (
+            stream_landed(spark, spec, path, "parquet", min(count // batches, MAX_BATCH_FILES))
+            for spec, path, count in zip(job.sources, exports, counts, strict=True)
+        )
+        job.start(*streams).awaitTermination()
+    else:
+        _deliver_in_order(job, batches)
+    return job.result()
+
+
+def _deliver_in_order(job: StreamJob, least: int) -> None:
+    spark, batches = job.warehouse.spark, least
     folder = scratch_folder(spark, "replay")
     for spec in job.sources:
-        _cut(job.warehouse.read(spec), ARRIVAL[spec], batches, f"{folder}/waiting/{spec.name}")
+        waiting = f"{folder}/waiting/{spec.name}"
+        batches = max(batches, _cut(job.warehouse.read(spec), ARRIVAL[spec], least, waiting))
         files.make_folder(spark, f"{folder}/landed/{spec.name}")
 
     def land(delivery: int) -> None:
@@ -53,15 +74,25 @@ def replay(job: StreamJob, batches: int = BATCHES) -> DataFrame:
         query.processAllAvailable()
     finally:
         query.stop()
-    return job.result()
 
 
-def _cut(rows: DataFrame, arrival: str, deliveries: int, folder: str) -> None:
-    """Write `rows` to one subfolder per delivery, in enough files to be read in parallel."""
-    micros = F.unix_micros(arrival)
+def _cut(rows: DataFrame, arrival: str, least: int, folder: str) -> int:
+    """Write `rows` to one subfolder per delivery, in files to read in parallel; say how many."""
+    micros, count = F.unix_micros(arrival), rows.count()
+    deliveries = max(least, ceil(count / MAX_BATCH_ROWS))
     shares = [(delivery + 1) / deliveries for delivery in range(deliveries)]
-    count, ends = rows.agg(F.count("*"), F.percentile_approx(micros, shares, 100)).first()
-    delivery = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    (ends,) = rows.agg(F.percentile_approx(micros, shares, 30 * deliveries)).first()
+    delivery = _ends_passed(micros, (ends or [])[:-1])
     per_file = ceil(count / deliveries / rows.sparkSession.sparkContext.defaultParallelism)
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
     writer.option("maxRecordsPerFile", max(per_file, _MIN_ROWS_PER_FILE)).parquet(folder)
+    return deliveries
+
+
+def _ends_passed(micros: Column, ends: list[int], before: int = 0) -> Column:
+    """How many of the sorted `ends` lie below `micros`, by bisection."""
+    if not ends:
+        return F.lit(before)
+    half = len(ends) // 2
+    later = _ends_passed(micros, ends[half + 1 :], before + half + 1)
+    return F.when(micros > ends[half], later).otherwise(_ends_passed(micros, ends[:half], before))

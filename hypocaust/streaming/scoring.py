@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.functions.cells import TEMPERATURE, is_waiting, target_temperature
-from hypocaust.functions.clock import MICROS, WINDOW_SECONDS, arrived_by, next_poll, window_end
+from hypocaust.functions.cells import TEMPERATURE, target_temperature
+from hypocaust.functions.clock import (
+    WINDOW_SECONDS,
+    arrived_by,
+    last_poll_before,
+    next_poll,
+    window_end,
+)
 from hypocaust.functions.keys import reading_key, time_order
 from hypocaust.jobs.scoring import store_scores
-from hypocaust.operators.joins import in_window, is_edge, join_first_hour, near_runs
+from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour, near_runs
+from hypocaust.operators.queue import is_due
 from hypocaust.operators.scoring import (
     RUN_SETTINGS,
     SCORED_SENSORS,
     pack_by_arrival,
     score_as_polled,
 )
-from hypocaust.operators.strands import STRAND_SCHEMA
+from hypocaust.operators.strands import STRAND_SCHEMA, merged
 from hypocaust.session import materialise
 from hypocaust.sources import decode
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS, SENSOR_VALUES
@@ -37,8 +44,8 @@ WATCHED_TEMPERATURES = dated_table(
 )
 TARGETS_REACHED = TableSpec(
     "targets_reached",
-    "rowkey STRING, hub STRING, start_epoch BIGINT, epoch BIGINT, seq BIGINT, value INT",
-    key=("rowkey",),
+    "hub STRING, start_epoch BIGINT, target BIGINT, epoch BIGINT, seq BIGINT, value INT",
+    key=("hub", "start_epoch", "target"),
 )
 
 
@@ -46,42 +53,48 @@ class PollScoring(StreamJob):
     """Scores each waiting run once, on what had arrived by the first poll after its hour.
 
     The clock is the newest `written_at` seen, so uploads must come in that order. Once it has
-    passed a poll, every reading in time for that poll is there, however the batches were cut.
+    passed a poll, every reading in time for that poll is there, however the batches were cut. The
+    scoring's writes are named after that poll, so a batch that passes no new one only stores its
+    readings.
     """
 
     name = "poll_scoring"
     sources = (SENSOR_VALUES,)
+    needs_order = True
 
     def apply(self, batch: DataFrame, step: str) -> None:
+        (clock,) = batch.agg(F.max(F.unix_micros("written_at"))).first()
+        if clock is None:
+            return
         last_chance = next_poll(F.col("epoch") + WINDOW_SECONDS)
         in_time = decode.valid_readings(batch, SCORED_SENSORS).where(arrived_by(last_chance))
         append_dated(self.warehouse.log(POLL_READINGS), pack_by_arrival(in_time), "epoch", step)
-        results = self.warehouse.log(POLL_SCORES).append(lambda: self._score_due(batch), step)
+        poll = last_poll_before(clock)
+        step = f"poll-{poll}"
+        results = self.warehouse.log(POLL_SCORES).append(lambda: self._score_due(poll), step)
         scores = results.where("outcome = 'scored'")
-        store_scores(self.warehouse, scores, step)
-        self.warehouse.table(RUN_QUEUE).delete(scores, step)
+        if not scores.isEmpty():
+            store_scores(self.warehouse, scores, step)
+            self.warehouse.table(RUN_QUEUE).delete(scores, step)
 
     def result(self) -> DataFrame:
         return self.warehouse.log(POLL_SCORES).read()
 
-    def _score_due(self, batch: DataFrame) -> DataFrame:
-        (clock,) = batch.agg(F.max(F.unix_micros("written_at"))).first()
-        due = materialise(
-            self.warehouse.open_runs()
-            .select(*RUN_SETTINGS)
-            .where(next_poll(window_end()) * MICROS < F.lit(clock))
-            .join(self.warehouse.queue().where(is_waiting()), "rowkey", "left_semi")
-            .join(self.result(), "rowkey", "left_anti")
-        )
-        strands = self.warehouse.log(POLL_READINGS).read_dates(due, "start_epoch", window_end())
-        return score_as_polled(due, near_runs(strands, due))
+    def _score_due(self, poll: int) -> DataFrame:
+        waiting = self.warehouse.queue().where(is_due(poll)).select("rowkey")
+        unseen = waiting.join(self.result(), "rowkey", "left_anti")
+        due = materialise(unseen.join(self.warehouse.open_runs(), "rowkey").select(*RUN_SETTINGS))
+        stored = self.warehouse.log(POLL_READINGS).read_dates(due, "start_epoch", window_end())
+        # A reading and its copy may have come in different batches.
+        return score_as_polled(due, merged(near_runs(stored, due)))
 
 
 class TargetWatch(StreamJob):
     """Finds each open run's first reading at or above its target, whichever of the two lands first.
 
     Both sides are kept in dated tables instead of a join's state, since either may be any time
-    late. A batch joins its new runs with all readings, and its new readings with all runs.
+    late. A batch joins its new runs with all readings, and its new readings with all runs. Runs
+    with the same start and target share one answer.
     """
 
     name = "target_watch"
@@ -107,14 +120,16 @@ class TargetWatch(StreamJob):
         new_readings = append_dated(readings, firsts, "epoch", step)
         all_readings = readings.read_dates(new_runs, "start_epoch", window_end())
         all_runs = runs.read_dates(new_readings, "epoch", F.col("epoch") - WINDOW_SECONDS)
-        pairs = join_first_hour(new_runs, all_readings)
-        pairs = pairs.union(join_first_hour(all_runs, new_readings))
+        new, known = (some.select(*TARGETS_REACHED.key).distinct() for some in (new_runs, all_runs))
+        pairs = join_first_hour(new, all_readings).union(join_first_hour(known, new_readings))
         hits = pairs.where(in_window(F.col("offset"), is_edge())).where("value >= target")
         table = self.warehouse.table(TARGETS_REACHED)
         accumulate(table, materialise(_earliest(hits)), _earliest, step)
 
     def result(self) -> DataFrame:
-        reached = self.warehouse.table(TARGETS_REACHED).read()
+        answers = self.warehouse.table(TARGETS_REACHED).read()
+        runs = self.warehouse.log(WATCHED_RUNS).read().distinct()
+        reached = attach(runs, answers, TARGETS_REACHED.key)
         return reached.withColumn("sensor", F.lit(TEMPERATURE)).select(
             "rowkey",
             reading_key().alias("reading_key"),
@@ -124,6 +139,6 @@ class TargetWatch(StreamJob):
 
 
 def _earliest(hits: DataFrame) -> DataFrame:
-    return hits.groupBy("rowkey", "hub", "start_epoch").agg(
+    return hits.groupBy(*TARGETS_REACHED.key).agg(
         *(F.min_by(name, time_order()).alias(name) for name in ("epoch", "seq", "value"))
     )

@@ -1,4 +1,4 @@
-"""Streams that watch the hubs. They expect uploads in order of `written_at`."""
+"""Streams that watch the hubs."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,14 +8,14 @@ from hypocaust.functions.cells import BOILER, BOILER_ON, TEMPERATURE
 from hypocaust.functions.clock import HOUR, MICROS, MINUTE, arrived_by, floor_to
 from hypocaust.operators import boiler
 from hypocaust.operators.joins import attach
-from hypocaust.operators.strands import unpack
+from hypocaust.operators.strands import reading_count, unpack
 from hypocaust.operators.timeline import blocks_reached, with_neighbours
 from hypocaust.session import materialise
 from hypocaust.sources.decode import valid_readings
 from hypocaust.sources.schemas import SENSOR_VALUES
 from hypocaust.sources.tables import TableSpec
 from hypocaust.streaming.job import StreamJob
-from hypocaust.streaming.state import append_unseen, drop_copies, strand_table
+from hypocaust.streaming.state import append_unseen, strand_table
 
 # Live views leave out a reading that was uploaded more than this many seconds after it was taken.
 MAX_DELAY = 2 * HOUR
@@ -28,6 +28,7 @@ MAX_SILENCE = HOUR
 
 BOILER_STRANDS = strand_table("boiler_strands")
 BURNING_STRANDS = strand_table("burning_strands")
+TEMPERATURE_STRANDS = strand_table("temperature_strands")
 BOILER_HOURS = TableSpec(
     "boiler_hours",
     "hub STRING, hour_epoch BIGINT, on_seconds BIGINT, switches BIGINT, overflows BIGINT",
@@ -90,17 +91,15 @@ class TemperatureSpans(StreamJob):
 
     name = "temperature_spans"
     sources = (SENSOR_VALUES,)
-    stateful = True
-
-    def prepare(self, uploads: DataFrame) -> DataFrame:
-        return drop_copies(_on_time(uploads, TEMPERATURE)).select("hub", "epoch", "value")
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        quarters = batch.groupBy("hub", floor_to("epoch", SPAN_STEP).alias("epoch")).agg(
-            F.count("*").alias("readings"),
+        table = self.warehouse.log(TEMPERATURE_STRANDS)
+        new = append_unseen(table, batch, _on_time(batch, TEMPERATURE), step)
+        quarters = new.groupBy("hub", floor_to("epoch", SPAN_STEP).alias("epoch")).agg(
+            reading_count().alias("readings"),
             F.min("value").alias("low"),
             F.max("value").alias("peak"),
-            F.sum("value").alias("total"),
+            F.sum(F.col("value").cast("bigint") * F.bit_count("seconds")).alias("total"),
         )
         self.warehouse.log(TEMPERATURE_QUARTERS).append(quarters, step)
 
@@ -163,6 +162,7 @@ class SilenceAlerts(StreamJob):
 
     name = "silence_alerts"
     sources = (SENSOR_VALUES,)
+    needs_order = True
 
     def prepare(self, uploads: DataFrame) -> DataFrame:
         return uploads.select("sender", F.col("written_at").alias("last_seen"))

@@ -1,46 +1,22 @@
 """Ways in which streaming jobs remember the past.
 
 Hubs upload up to days late, and their clocks can be ahead or in 1970, so a watermark on a reading's
-own time would lose rows. Spark's state store therefore only holds what is bounded by arrival time
-or by the number of keys. Whatever a late reading may still change is kept in tables.
+own time would lose rows, and files can land out of order, so one on `written_at` would too.
+Whatever a late row may still change is therefore kept in tables.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hypocaust.functions.clock import utc_date
 from hypocaust.jobs.loading import written_alongside
 from hypocaust.operators.strands import STRAND_SCHEMA, less, pack
 from hypocaust.sources.tables import AppendTable, KeyedTable, TableSpec
 
-# How far out of `written_at` order uploads may land. Spark discards rows that are further behind.
-LANDING_DISORDER = "1 hour"
-
 _DATE = "epoch_date"
 
 
-def drop_copies(readings: DataFrame) -> DataFrame:
-    """Each reading of a stream once, for a query in update mode.
-
-    Copies share `written_at`, so the watermark soon lets their keys be forgotten. This is an
-    aggregate because a stream's `dropDuplicates` would send all copies of a reading to one task.
-    """
-    reading = ["hub", "sensor", "epoch", "seq", "value"]
-    # A watermark starts at the first instant of 1970, and takes that instant for late already.
-    landed = F.greatest("written_at", F.timestamp_seconds(F.lit(1)))
-    # In a stream the current time is that of the batch, and stays so when the batch is repeated.
-    return (
-        readings.select(*reading, landed.alias("written_at"), F.current_timestamp().alias("_batch"))
-        .withWatermark("written_at", LANDING_DISORDER)
-        .groupBy(*reading, "written_at")
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def accumulate(
     table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: str
 ) -> None:

@@ -8,9 +8,10 @@ are common.
 import json
 from random import Random
 
+from hypocaust.plans.defaults import INSPECTED_HUB
 from tests.support import BOILER, NOW, TEMPERATURE, instant, reading, rev, scenario_key
 
-HUBS = ["0000abcd"] * 3 + ["ffffffff", "12345678", "00000000"]
+HUBS = ["0000abcd"] * 3 + ["ffffffff", INSPECTED_HUB, "00000000"]
 MIDNIGHT = NOW // 86_400 * 86_400
 POLL = MIDNIGHT + 300
 SPLIT = 1_706_745_600
@@ -61,6 +62,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "cell_changes": fleet.changes(keys),
         "weather_docs": fleet.documents(),
         "outside_temp": fleet.observations(),
+        "catalog_cells": fleet.cells(),
         "hubs": [("0000abcd", 1), ("ffffffff", None), ("00000000", 2), ("idle", 1), ("far", 3)],
         "preset_centres": [
             (7, 100.0, 0.0),
@@ -208,6 +210,16 @@ class _Fleet(Random):
         keys = {(self.one(1, 1, 2, 9), self.key(rev(self.observed()))) for _ in range(120)}
         return [(*key, self.cell(-300, 0, 750, 2_500)) for key in sorted(keys)]
 
+    def cells(self) -> list[tuple]:
+        qualifiers = ["group", "score", "iepoch", "tempdif", "run0", "run5", "grp", "Score", "run6"]
+        writes = {}
+        for _ in range(400):
+            key = self.key(scenario_key(self.one(0, 0, self.randrange(60)), NOW + 5))
+            written = instant(NOW + self.randrange(3), self.one(0, 1_000))
+            place = key, self.one("fd", "fd", "fd", "FD", "fd "), self.choice(qualifiers), written
+            writes[place] = self.one(None, "", self.cell(1, 2, 3), self.cell(4))
+        return self.with_copies([(*place, cell, at) for (*place, at), cell in writes.items()])
+
 
 def _unique(rows) -> list[tuple]:
     return list({row[0]: row for row in rows}.values())

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from hypocaust.cli import main
-from hypocaust.jobs.loading import READINGS, REJECTED_CELLS, RUNS
+from hypocaust.jobs.loading import ARCHIVED_READINGS, READINGS, REJECTED_CELLS, RUNS
 from hypocaust.sources.schemas import OUTSIDE_TEMP, RUN_QUEUE, SCENARIO_CATALOG, SENSOR_VALUES
 from tests.support import (
     NOW,
@@ -85,6 +85,22 @@ def test_loading(house):
     assert rows(house.log(READINGS).read().select("value")) == [(2_050,)]
 
 
+def test_handing_back_and_tidying_up(spark, house, tmp_path):
+    call("export-cycle", house, "--now", NOW, "--writes", tmp_path)
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+    call("roll-back", house, "--now", NOW)
+    assert house.catalog().count() == 2
+    call("archive-readings", house, "--now", NOW, "--keep-seconds", 60)
+    assert house.log(ARCHIVED_READINGS).read().count() == 1
+
+
+def test_weather_answers_are_followed_into_the_stored_table(house, tmp_path):
+    (tmp_path / "location_id=7").mkdir()
+    (tmp_path / "location_id=7" / "a.json").write_text('{"main": {"temp": 280.65}, "dt": 60}')
+    call("follow-weather", house, "--answers", tmp_path)
+    assert rows(house.read(OUTSIDE_TEMP)) == [(7, rev(60), "750")]
+
+
 def test_an_export_can_be_taken_from_elsewhere(house, tmp_path):
     write_rows(tmp_path / "0.parquet", SENSOR_VALUES, [reading(TEMPERATURE, START + 7, 2_050)])
     call("score", house, "--key", KEY, "--table", f"{SENSOR_VALUES.name}={tmp_path}")

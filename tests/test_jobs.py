@@ -1,6 +1,7 @@
 """What the batch jobs write, and that stopping or repeating one changes nothing."""
 
 import json
+import os
 import re
 from datetime import date
 from functools import partial
@@ -14,6 +15,7 @@ from hypocaust.jobs.loading import READINGS, quarantine_of
 from hypocaust.sources.cells import CELL_FORMATS
 from hypocaust.sources.landing import weather_files
 from hypocaust.sources.schemas import (
+    CATALOG_CELLS,
     CELL_CHANGES,
     OUTSIDE_TEMP,
     RUN_QUEUE,
@@ -22,6 +24,8 @@ from hypocaust.sources.schemas import (
     SENSOR_VALUES,
     WEATHER_DOCS,
 )
+from hypocaust.streaming import ReadingsIngest
+from hypocaust.streaming.replay import replay
 from tests.support import (
     HUB,
     NOW,
@@ -53,6 +57,10 @@ JOBS = {
         lambda w: learning.run_daily_cycle(w, NOW),
         [SCENARIO_RUNS, RUN_QUEUE, SCENARIO_CATALOG],
     ),
+    "import": (
+        lambda w: upkeep.import_cells(w, SCENARIO_CATALOG, w.read(CATALOG_CELLS)),
+        [SCENARIO_CATALOG, quarantine_of(upkeep.dump_of(SCENARIO_CATALOG))],
+    ),
     "compact": (upkeep.compact_catalog, [SCENARIO_CATALOG, upkeep.CATALOG_ARCHIVE]),
     "merge": (
         lambda w: upkeep.merge_changes(w, SCENARIO_RUNS, w.read(CELL_CHANGES)),
@@ -135,7 +143,7 @@ def test_every_upload_is_loaded_or_set_aside_once(awkward, with_stops):
     warehouse = awkward.trial()
     for day in (date(2024, 2, 29), date(2024, 2, 29), date(2024, 1, 1), date(2024, 3, 1)):
         with_stops(warehouse, partial(loading.load_increment, through=day))
-    assert loading.loaded_through(warehouse) == date(2024, 3, 1)
+    assert warehouse.log(READINGS).mark() == NOW * 10**6 + 1
     assert loading.load_readings(warehouse).isEmpty()
     kept = warehouse.log(READINGS).read().select("rowkey")
     set_aside = warehouse.read(quarantine_of(SENSOR_VALUES)).select("rowkey")
@@ -161,8 +169,8 @@ def test_late_readings_join_their_own_date_and_leave_other_files_alone(make_ware
     assert before.items() < files().items()
     assert [path.parent.name for path in files().keys() - before] == ["reading_date=1970-01-01"]
 
-    first_day = loading.read_readings(warehouse, HUB, 0, 20)
-    assert rows(first_day.select("value")) == [(1,), (3,)]
+    first_day = loading.readings_between(warehouse, 0, 20, hub=HUB)
+    assert rows(first_day.select("value").distinct()) == [(1,), (3,)]
     assert re.search(r"PartitionFilters: .*reading_date.* <= 1970-01-01", plan_text(first_day))
     assert f"EqualTo(hub,{HUB})" in plan_text(first_day)
 
@@ -175,6 +183,92 @@ def test_scoring_takes_loaded_readings_from_the_typed_table_and_the_rest_raw(awk
     assert_rows(scoring.score_and_store(warehouse, "all"), by_sql(awkward.folder, "run_score"))
 
 
+def test_an_upload_later_on_a_loaded_day_is_scored_and_loaded_once(spark, make_warehouse):
+    early, later = reading(TEMPERATURE, START - 50, 1), reading(TEMPERATURE, START + 60, 2_050)
+    same_instant = reading(TEMPERATURE, START - 51, 2, written=early[-1])
+    warehouse = make_warehouse(sensor_values=[early], scenario_runs=[run(START)])
+    loading.load_increment(warehouse, date(2024, 3, 1))
+    warehouse.table(SENSOR_VALUES).upsert(frame(spark, SENSOR_VALUES.schema, [same_instant, later]))
+    assert rows(scoring.score_and_store(warehouse.trial(), "all").select("score")) == [(60,)]
+    for _ in range(2):
+        loading.load_increment(warehouse, date(2024, 3, 2))
+        assert rows(warehouse.log(READINGS).read().select("value")) == [(1,), (2,), (2_050,)]
+
+
+LOADS = {
+    "plain": loading.load_readings,
+    "incremental": loading.load_increment,
+    "streamed": lambda warehouse: replay(ReadingsIngest(warehouse), batches=2),
+}
+
+
+@pytest.mark.parametrize("load", LOADS.values(), ids=LOADS)
+def test_after_any_load_a_trial_reads_only_its_dates_and_the_tail(make_warehouse, load):
+    uploads = [reading(TEMPERATURE, day * DAY + 5_000, day) for day in range(4)]
+    warehouse = make_warehouse(sensor_values=uploads, scenario_runs=[run(DAY + 4_000)])
+    load(warehouse)
+    trial = warehouse.trial()
+    for readings in (
+        loading.readings_around(trial, trial.open_runs(), TEMPERATURE),
+        loading.readings_between(trial, DAY, DAY + 9_000),
+    ):
+        assert rows(readings.select("value").where("value < 3")) == [(1,)]
+        assert re.search(r"PartitionFilters: .*reading_date.*1970-01-02", plan_text(readings))
+        assert "GreaterThanOrEqual(written_at,1970-01-04" in plan_text(readings)
+
+
+def test_landed_uploads_do_not_move_the_mark_past_an_unloaded_export(spark, make_warehouse):
+    warehouse = make_warehouse(sensor_values=[reading(TEMPERATURE, 20, 2)])
+    for step, epochs in (("around", (10, 30)), ("after", (40,))):
+        landed = [reading(TEMPERATURE, epoch, epoch // 10) for epoch in epochs]
+        loading.load_landed(warehouse, frame(spark, SENSOR_VALUES.schema, landed), step)
+    values = loading.readings_between(warehouse, 0, 99).select("value")
+    assert rows(values) == [(1,), (2,), (3,), (4,)]
+
+
+def test_archiving_loses_no_reading_and_changes_no_score(awkward, with_stops):
+    warehouse = awkward.trial()
+    job = partial(upkeep.archive_readings, now=NOW + 3 * DAY)
+    assert with_stops(warehouse, job) >= 2
+    assert job(warehouse).where("archived > 0").isEmpty()
+    kept, archived = (warehouse.log(spec).read() for spec in (READINGS, loading.ARCHIVED_READINGS))
+    assert not archived.isEmpty()
+    both = kept.union(archived).drop("sender", "written_at")
+    assert_rows(both, by_sql(awkward.folder, "readings_load"))
+    assert_rows(scoring.score_and_store(warehouse, "all"), by_sql(awkward.folder, "run_score"))
+
+
+def test_a_stop_after_the_archive_was_written_doubles_nothing(make_warehouse):
+    warehouse = make_warehouse(sensor_values=[reading(TEMPERATURE, 5, 1)])
+    archive = warehouse.log(loading.ARCHIVED_READINGS)
+    archive.append(loading.load_readings(warehouse))
+    upkeep.archive_readings(warehouse, NOW)
+    assert (archive.read().count(), warehouse.log(READINGS).read().count()) == (1, 0)
+
+
+def test_a_hub_that_got_worse_goes_back_once(make_warehouse, with_stops):
+    old, new, added = scenario_key(1, 100), scenario_key(1, 200), scenario_key(2, 200)
+    catalog = [catalog_row(old, "+1", None), catalog_row(new, "2"), catalog_row(added, "3")]
+    runs = [run(1, score=10, scenario=old), run(2, score=11, scenario=added)]
+    warehouse = make_warehouse(scenario_catalog=catalog, scenario_runs=runs)
+    with_stops(warehouse, partial(learning.roll_back, now=NOW))
+    newest = learning.roll_back(warehouse, NOW).select("rowkey", "source_key", "newest_mean")
+    assert_rows(newest, [(scenario_key(1, NOW), old, 11), (added, None, 11)])
+    again = (scenario_key(1, NOW), *catalog[0][1:5], str(NOW), *catalog[0][6:])
+    assert_rows(warehouse.read(SCENARIO_CATALOG), [*catalog, again])
+
+
+def test_a_cycle_is_exported_once_and_in_the_order_of_its_writes(awkward, with_stops, new_folder):
+    warehouse, folder = awkward.trial(), new_folder()
+    job = partial(scoring.export_cycle, now=NOW, folder=str(folder))
+    with_stops(warehouse, job)
+    assert_rows(job(warehouse), by_sql(awkward.folder, "scoring_cell_export"))
+    (export,) = folder.iterdir()
+    parts = (pq.ParquetFile(path).read() for path in sorted(export.glob("*.parquet")))
+    order = [number for part in parts for number in part["write_order"].to_pylist()]
+    assert order == sorted(order) and set(order) == {1, 2, 3, 4}
+
+
 def test_runs_with_malformed_keys_are_set_aside(make_warehouse):
     warehouse = make_warehouse(scenario_runs=[run(1, settemp="x"), ("junk", *run(2)[1:])])
     assert rows(loading.load_runs(warehouse).select("start_epoch", "stage")) == [(1, "open")]
@@ -211,3 +305,15 @@ def test_weather_answers_can_land_as_plain_files(spark, make_warehouse, new_fold
     assert_rows(warehouse.read(OUTSIDE_TEMP), [(7, rev(60), "750"), (7, rev(0), "+2")])
     reasons = warehouse.read(quarantine_of(WEATHER_DOCS)).select("reason")
     assert rows(reasons) == [("no_temperature",)]
+
+
+def test_of_answers_with_equal_file_times_the_last_name_wins(spark, make_warehouse, new_folder):
+    place = new_folder() / "location_id=7"
+    place.mkdir()
+    for number in range(8):
+        answer = place / f"{number}.json"
+        answer.write_text(json.dumps({"main": {"temp": 273.15 + number}, "dt": 60}))
+        os.utime(answer, (NOW, NOW))
+    warehouse = make_warehouse()
+    loading.ingest_weather(warehouse, weather_files(spark, str(place.parent)))
+    assert rows(warehouse.read(OUTSIDE_TEMP)) == [(7, rev(60), "700")]

@@ -10,8 +10,8 @@ import pytest
 from hypocaust import Warehouse, streaming
 from hypocaust.jobs.loading import READINGS
 from hypocaust.sources.landing import stream_landed
-from hypocaust.sources.schemas import RUN_QUEUE
-from hypocaust.streaming.replay import ARRIVAL
+from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS, SENSOR_VALUES
+from hypocaust.streaming.replay import ARRIVAL, replay
 from tests.awkward import awkward_tables
 from tests.support import (
     BOILER,
@@ -34,13 +34,14 @@ TABLES = awkward_tables(seed=2)
 JOBS = [
     (streaming.ReadingsIngest, "readings_stream_ingest", True),
     (streaming.WeatherIngest, "weather_stream", True),
+    (streaming.OutsideTemperatures, "outside_temp_stream", True),
     (streaming.QueueMirror, "queue_state_stream", True),
     (streaming.BestScenarios, "best_scenario_stream", True),
     (streaming.TargetWatch, "target_reached_stream", True),
     (streaming.BoilerUsage, "boiler_usage_stream", True),
     (streaming.HeatingSessions, "heating_session_stream", True),
     (streaming.PollScoring, "score_stream", False),
-    (streaming.TemperatureSpans, "temperature_window_stream", False),
+    (streaming.TemperatureSpans, "temperature_window_stream", True),
     (streaming.SilenceAlerts, "hub_silence_stream", False),
 ]
 
@@ -95,7 +96,7 @@ def test_an_empty_batch_changes_nothing(make_warehouse, kind):
 
 def test_seasonal_centres_match_a_week_by_week_calculation(make_warehouse, with_stops):
     job = streaming.SeasonalCentres(make_warehouse(**TABLES))
-    feed(job, with_stops, any_order=False)
+    feed(job, with_stops, any_order=True)
     written = {row[0]: row[-1] for row in TABLES["scenario_runs"]}
     weeks = {}
     for row in by_sql(job.warehouse.folder, "scored_runs").to_pylist():
@@ -161,3 +162,48 @@ def test_a_copy_in_a_later_batch_is_not_counted(make_warehouse):
     deliver(job, [reading(TEMPERATURE, 9_000, 10)] * 2)
     deliver(job, [reading(TEMPERATURE, 9_000, 10), reading(TEMPERATURE, 9_000, 30, seq=2)])
     assert rows(job.result().drop("span_start")) == [(HUB, 2, 10, 30, 20.0)] * 4
+
+
+def test_a_file_that_lands_a_day_out_of_order_loses_no_temperature(make_warehouse):
+    job = streaming.TemperatureSpans(make_warehouse())
+    deliver(job, [reading(TEMPERATURE, 99_000, 20)])
+    deliver(job, [reading(TEMPERATURE, 9_000, 10)])
+    assert rows(job.result().select("peak")) == [(10,)] * 4 + [(20,)] * 4
+
+
+@pytest.mark.parametrize(
+    ("kind", "sql"), [(kind, sql) for kind, sql, _ in JOBS if SENSOR_VALUES in kind.sources]
+)
+def test_a_batch_border_between_two_copies_changes_nothing(make_warehouse, kind, sql):
+    first = [reading(TEMPERATURE, 60, 2_050, written=instant(100))]
+    first += [reading(BOILER, 99, 0, written=instant(100)), reading(BOILER, 100, 1)]
+    second = [*first, reading(BOILER, 4_000, 0)]
+    waiting = {"scenario_runs": [run(0)], "run_queue": [(run(0)[0], "tbc", None)]}
+    job = kind(make_warehouse(sensor_values=first + second, **waiting))
+    for runs, uploads in (([run(0)], first), ([], second)):
+        deliver(job, *(uploads if spec is SENSOR_VALUES else runs for spec in job.sources))
+    assert_rows(job.result(), by_sql(job.warehouse.folder, sql))
+    if kind is streaming.PollScoring:
+        assert rows(job.result().select("on_seconds", "switches", "score")) == [(1, 1, 662)]
+
+
+def test_a_batch_without_a_new_poll_neither_reads_nor_writes_the_runs(make_warehouse):
+    warehouse = make_warehouse(scenario_runs=[run(0)], run_queue=[(run(0)[0], "tbc", None)])
+    job = streaming.PollScoring(warehouse)
+    deliver(job, [reading(TEMPERATURE, 60, 2_050), reading(TEMPERATURE, 4_000, 1)])
+    tables = [warehouse.table(spec) for spec in (SCENARIO_RUNS, RUN_QUEUE)]
+    before = [table.commits() for table in tables]
+    # The exports are damaged on purpose, so that reading them would fail.
+    for table in tables:
+        Path(f"{table.folder}.parquet").write_text("no Parquet file")
+    deliver(job, [reading(TEMPERATURE, 7_500, 1)])
+    assert [table.commits() for table in tables] == before and all(before)
+
+
+def test_an_export_of_several_files_is_streamed_where_it_lies(spark, new_folder):
+    export = new_folder() / f"{SENSOR_VALUES.name}.parquet"
+    for second in range(2):
+        write_rows(export / f"{second}.parquet", SENSOR_VALUES, [reading(BOILER, second, second)])
+    job = streaming.BoilerUsage(Warehouse(spark, export.parent))
+    assert rows(replay(job, batches=2)) == [(HUB, 0, 1, 1, 0)]
+    assert str(export) in Path(job.checkpoint, "sources", "0", "1").read_text()
