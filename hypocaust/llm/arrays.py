@@ -64,9 +64,10 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows with about `size` bytes of text together. No text is ever cut."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive texts, or lists, with about `size` bytes or items together. None is ever cut."""
+    length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    offsets = offsets_of(length(values).fill_null(0).to_numpy())
     return (rows for _, rows in runs(offsets[:-1] // size))
 
 

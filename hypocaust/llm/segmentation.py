@@ -22,6 +22,9 @@ from hypocaust.llm.frames import share
 
 SPACE_MARK = "▁"
 
+# Words are worked on side by side, so a longer run without a space gets a piece border this often.
+LONGEST_WORD = 4_096
+
 _NONE = -1
 
 
@@ -89,11 +92,11 @@ def sample_pieces(
 ) -> DataFrame:
     """`docs` with `ids`, a segmentation drawn with a weight of its probability to the power alpha.
 
-    The draw depends only on the text, the row's key and `seed`, not on partitions or retries. A null
-    key is a key like any other, and repeated rows get the same ids. Texts are not normalised, and
-    characters without a piece are spelt in bytes, so `decode_pieces` restores any text, of any
-    length. A null text gives null and an empty one no ids. An input column `ids` is replaced, others
-    pass through; an empty table stays empty.
+    The draw depends only on the text, the row's key and `seed`, not on partitions or retries. A
+    null key is a key like any other, and repeated rows get the same ids. Texts are not normalised,
+    and characters without a piece are spelt in bytes, so `decode_pieces` restores any text, of any
+    length. A null text gives null and an empty one no ids. An input column `ids` is replaced,
+    others pass through; an empty table stays empty.
     """
     vocabulary = share(docs.sparkSession, Vocabulary.load(model_file))
 
@@ -117,7 +120,9 @@ def decode_pieces(
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_decode(vocabulary.value, ids) for ids in batches)
+        for lists in batches:
+            for some in arrays.slices(lists):
+                yield _decode(vocabulary.value, lists[some])
 
     return rows.withColumn(output_col, texts(ids_col))
 
@@ -128,10 +133,7 @@ def sample_texts(
     """The sampled ids of some texts in one task."""
     is_empty = pc.equal(texts.fill_null(""), "")
     data, offsets = arrays.utf8(pc.if_else(is_empty, None, arrays.framed(texts, vocabulary.prefix)))
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = (data[1:] == arrays.SPACE) & (data[:-1] != arrays.SPACE)
-    is_border[offsets] = True
-    borders = np.flatnonzero(is_border)
+    borders = _word_borders(data, offsets)
     words = arrays.cut(data, borders).dictionary_encode()
     lattice = _Lattice(vocabulary, words.dictionary, alpha * vocabulary.log_probabilities)
     # Each draw is a hash of its text's seed and its byte's place in that text.
@@ -143,6 +145,21 @@ def sample_texts(
     return pa.ListArray.from_arrays(first, chosen[ends], mask=texts.is_null())
 
 
+def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = (data[1:] == arrays.SPACE) & (data[:-1] != arrays.SPACE)
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    counts = (np.diff(borders) - 1) // LONGEST_WORD
+    numbers = arrays.ranges(np.ones_like(counts), counts)
+    cuts = np.repeat(borders[:-1], counts) + numbers * LONGEST_WORD
+    # Back to the start of the character, which has at most three further bytes.
+    for _ in range(3):
+        cuts -= (data[cuts] & 0xC0) == 0x80
+    is_border[cuts] = True
+    return np.flatnonzero(is_border)
+
+
 class _Lattice:
     """The lattices of distinct words, filtered forward.
 

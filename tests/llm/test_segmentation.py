@@ -61,9 +61,10 @@ def test_the_library_decodes_any_sample(texts):
 
 
 def test_only_characters_without_a_piece_are_spelt_in_bytes():
-    (path,) = sample_texts(vocabulary(), pa.array(["é漢\U0010fffd"]), np.arange(1), 0).to_pylist()
-    in_bytes = [piece for piece in path if library().is_byte(piece)]
-    assert in_bytes == [piece for piece in library().encode("é漢\U0010fffd") if library().is_byte(piece)]
+    text = "é漢\U0010fffd" * 2_000
+    (path,) = sample_texts(vocabulary(), pa.array([text]), np.arange(1), 0).to_pylist()
+    is_byte = library().is_byte
+    assert list(filter(is_byte, path)) == list(filter(is_byte, library().encode(text)))
 
 
 @pytest.mark.side_by_side
@@ -81,7 +82,8 @@ def test_the_key_and_the_seed_decide_and_nothing_else(spark):
     docs = spark.createDataFrame(rows, DOCUMENTS)
 
     def sampled(table, seed: int) -> set:
-        return {(r.doc_id, tuple(r.ids)) for r in sample_pieces(table, model(), seed=seed).collect()}
+        found = sample_pieces(table, model(), seed=seed).collect()
+        return {(row.doc_id, tuple(row.ids)) for row in found}
 
     together = sampled(docs.coalesce(1), 0)
     assert len(together) == len({ids for _, ids in together}) == 4
@@ -90,7 +92,7 @@ def test_the_key_and_the_seed_decide_and_nothing_else(spark):
 
 @pytest.mark.side_by_side
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
-    texts = [*ODD_TEXTS, prose(2, 400_000)]
+    texts = [*ODD_TEXTS, prose(2, 400_000), "a" * 10**6, "x" + "漢é🙂" * 50_000]
     rows = [(None, text, 1, 2) for text in texts]
     docs = spark.createDataFrame(rows, f"{DOCUMENTS}, ids int, decoded int").coalesce(2)
     back = decode_pieces(sample_pieces(docs, model()), model()).collect()
