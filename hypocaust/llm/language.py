@@ -18,7 +18,10 @@ from hypocaust.llm import arrays
 from hypocaust.llm.frames import select_once, share, with_fields
 
 UNDETERMINED = "und"
+
+# The automata are broadcast, so their number and their size together are checked.
 MAX_LANGUAGES = 256
+MAX_MODEL_BYTES = 1 << 29
 
 # Texts are parsed in stretches of this length, all side by side. A stretch starts a new phrase.
 STRETCH_BYTES = 256
@@ -109,9 +112,9 @@ def fit_languages(
     them, a turn from each row, fill `reference_bytes`. Repeated passages count once. Rows with a
     null language or without a letter teach nothing, so the result may be empty.
     """
-    rows = labelled.select(
-        F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"), F.col(text_col).alias("text")
-    ).where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    draw = F.xxhash64(id_col, text_col)
+    rows = labelled.select(lang_col, draw, text_col).toDF("lang", "draw", "text")
+    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     sizes = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
@@ -134,7 +137,12 @@ def fit_languages(
     )
     in_order = F.sort_array(F.collect_list(F.struct("before", "passage")))["passage"]
     references = chosen.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
-    return {lang: Automaton.of(_folded(pa.array([text]))[0]) for lang, text in sorted(references)}
+    automata = {}
+    for lang, text in sorted(references):
+        automata[lang] = Automaton.of(_folded(pa.array([text]))[0])
+        if sum(automaton.moves.nbytes for automaton in automata.values()) > MAX_MODEL_BYTES:
+            raise ValueError(f"{len(references)} languages need a smaller reference_bytes")
+    return automata
 
 
 def identify_language(

@@ -59,7 +59,8 @@ def test_odd_rows_whole_texts_and_clashing_columns(spark):
 @pytest.mark.side_by_side
 def test_a_tie_goes_to_the_first_language(spark):
     docs = spark.createDataFrame([(1, "same words", "b"), (2, "same words", "a")], LABELLED)
-    assert {row[3:] for row in identify_language(docs, fit_languages(docs)).collect()} == {("a", 0.5)}
+    found = identify_language(docs, fit_languages(docs)).collect()
+    assert {row[3:] for row in found} == {("a", 0.5)}
 
 
 @pytest.mark.side_by_side
