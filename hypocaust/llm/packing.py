@@ -6,6 +6,7 @@ is therefore one plan for all data, and no sequence is wasted at the border of a
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,9 @@ from pyspark.sql.types import StructType
 from hypocaust.llm import arrays
 from hypocaust.llm.bins import Pattern, plan_bins
 from hypocaust.llm.encoder import Encoder
-from hypocaust.llm.frames import broadcast_if_small, parts_for, share, unpack_row, whole_row
+from hypocaust.llm.frames import broadcast_if_small, share, unpack_row, whole_row
 from hypocaust.session import materialise
 
-# Pieces of one length are numbered in groups of about this many.
-GROUP_ROWS = 1_000
-
 _SLOTS = (
     "length long, "
     "slots array<struct<first: long, end: long, sequence: long, each: long, offset: long>>"
@@ -82,7 +80,6 @@ def pack(
     capacity: int,
     key: Sequence[str] = ("doc_id", "piece"),
     length_col: str = "length",
-    group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Give every piece a `sequence_id` and an `offset`, in as few sequences as the plan finds.
 
@@ -99,7 +96,7 @@ def pack(
     slots = _slots(plan_bins(histogram, capacity))
     plan = rows.sparkSession.createDataFrame(list(slots.items()), _SLOTS)
     plan = broadcast_if_small(plan, 5 * sum(map(len, slots.values())))
-    groups = parts_for(max(histogram.values(), default=0), group_rows)
+    groups = isqrt(max(histogram.values(), default=0)) + 1
     placed = _ranked_by_length(rows, groups).join(plan, "length", "left")
     placed = placed.withColumn("slot", F.expr("get(filter(slots, s -> rank < s.end), 0)"))
     return unpack_row(
@@ -126,7 +123,7 @@ def _slots(patterns: list[Pattern]) -> dict[int, list[tuple[int, ...]]]:
 
 
 def _ranked_by_length(rows: DataFrame, groups: int) -> DataFrame:
-    """Number the rows of each length from zero, without bringing a frequent length to one task."""
+    """Number the rows of each length from zero; a task sees one group, or one row per group."""
     rows = rows.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
     running = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
     sizes = rows.groupBy("length", "group").count()

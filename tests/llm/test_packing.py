@@ -94,7 +94,7 @@ def test_the_plan_of_a_trillion_pieces_is_small():
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(encoder, "MAX_REMEMBERED_WORDS", 50)
     remembering, draw = encoder.Encoder(tokenizer_path(name)), random.Random(1)
-    parts = [*" \n\t\x1c \u0085 　  éàa1!", "'s", "<|endoftext|>", "the"]
+    parts = [*" \n\t\x1c\u00a0\u0085\u2003\u3000\u1680\u205féàa1!", "'s", "<|endoftext|>", "the"]
     for _ in range(4):
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(500)] + ODD_TEXTS
         ids, offsets = remembering.encode(pa.array(texts))
@@ -116,7 +116,7 @@ def test_odd_rows_come_back_out_of_the_sequences(spark):
     rows = [*enumerate(ODD_TEXTS), (99, prose(1, 30_000)), (None, "no id"), (4, "one"), (4, "two")]
     docs = spark.createDataFrame([(*row, 0, 0) for row in rows], f"{DOCUMENTS}, id int, piece int")
     pieces = token_pieces(docs, tokenizer_path(queries.PACKING_TOKENIZER), 32, end_id=2)
-    packed = pack(pieces, 32, group_rows=50)
+    packed = pack(pieces, 32)
     placed, joined = packed.collect(), {row[0]: row.ids for row in sequences(packed).collect()}
     count_gapless_sequences(placed, 32)
     read_back = [
