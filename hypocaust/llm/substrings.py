@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hypocaust.llm import arrays
@@ -84,8 +85,11 @@ def dedup_substrings(
     )
     repeats = suspects.groupBy("shard").applyInArrow(_later_windows, _REPEATS)
     fields = StructType.fromDDL(_RESULT).fields
+    schema = StructType([dealt.schema["row"], *fields])
+    # Times arrive in the session's zone and must go back in UTC.
+    as_expected = to_arrow_schema(schema)
     result = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda block, later: job.rewrite(block, later), StructType([dealt.schema["row"], *fields])
+        lambda block, later: job.rewrite(block, later).cast(as_expected), schema
     )
     outputs = {field.name: F.col(field.name) for field in fields[1:]}
     return unpack_row(result, {text_col: F.col("text"), **outputs})

@@ -75,6 +75,12 @@ def test_odd_ids_and_clashing_columns(spark):
     }
 
 
+def test_columns_of_any_type_pass_through(spark):
+    extras = "timestamp_seconds(5) AS at", "map('k', array(1.5)) AS tags", "X'00FF' AS raw"
+    docs = documents(spark, ["a b", None]).selectExpr("*", *extras)
+    assert sorted(dedup_substrings(docs).select(docs.columns).collect()) == sorted(docs.collect())
+
+
 def test_an_empty_table_and_one_of_nulls(spark):
     assert dedup_substrings(documents(spark, [])).collect() == []
     assert dedup_substrings(documents(spark, [None])).collect() == [(0, None, 0, 0, [])]
