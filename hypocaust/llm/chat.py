@@ -233,7 +233,8 @@ def read_turns(text: Column, template: Template = INSTRUCT) -> Column:
             is_its = turn.startswith(form.opener)
             role = F.when(is_its, template.escape(F.lit(name))).otherwise(role)
             said = F.when(is_its, between(turn, form.opener, form.closer)).otherwise(said)
-        return F.struct(template.unescape(role).alias("role"), template.unescape(said).alias("text"))
+        role, said = map(template.unescape, (role, said))
+        return F.struct(role.alias("role"), said.alias("text"))
 
     pieces = F.split(text, f"(?={'|'.join(map(re.escape, template.openers()))})")
     return F.transform(F.filter(pieces, lambda piece, at: at > 0), parse)

@@ -74,8 +74,8 @@ def pairs_within(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of a left and a right point at most `reach` apart, give or take SLACK.
 
-    Both trees, which must have equally many levels, are descended together. A pair of nodes is given
-    up, with all pairs below it, if its centres are farther apart than `reach` and both radii.
+    Both trees, which must have equally many levels, are descended together. A pair of nodes is
+    given up, with all pairs below it, if its centres are farther apart than `reach` and both radii.
     """
     alive = np.ones((1, 1), bool)
     for ours, theirs in zip(left.levels, right.levels, strict=True):

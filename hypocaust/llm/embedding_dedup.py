@@ -39,10 +39,10 @@ def group_embeddings(
     Returns per distinct row its integer id, the number of other rows that it links to (`n_links`),
     the smallest id that links reach (`component_id`), and whether that is its own (`kept`).
 
-    A row links with nothing if its id or label is null, or if its vector is null, zero or has a null
-    or non-finite component. Vectors of different lengths do not link. A repeated row counts once,
-    and different rows under one id tie their groups together. Other columns are ignored, and an
-    empty table gives an empty table. `block_rows` does not change the result.
+    A row links with nothing if its id or label is null, or if its vector is null, zero or has a
+    null or non-finite component. Vectors of different lengths do not link. A repeated row counts
+    once, and different rows under one id tie their groups together. Other columns are ignored, and
+    an empty table gives an empty table. `block_rows` does not change the result.
     """
     if not -1 <= min_cosine < 1:
         raise ValueError("min_cosine must be at least -1 and below 1")
@@ -153,8 +153,9 @@ def _tiles(points: DataFrame, reach: float, block_rows: int) -> DataFrame:
 
 
 def _search(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Each linked point's weight of partners in the tile, and one `root` that it is connected to."""
-    vectors, weights, ids = _scaled(tile["vector"]), tile["weight"].to_numpy(), tile["id"].to_numpy()
+    """Each linked point's weight of partners in the tile, and a `root` that it connects to."""
+    vectors = _scaled(tile["vector"])
+    weights, ids = tile["weight"].to_numpy(), tile["id"].to_numpy()
     everyone = np.arange(len(ids))
     norms = np.sqrt(inner_products(vectors, vectors, everyone, everyone))
     left, right = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])

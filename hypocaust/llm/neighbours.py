@@ -98,7 +98,7 @@ def _build(vectors: DataFrame, count: int, search: Search) -> tuple[MultiIndex,
 def _trial_depth(
     index: MultiIndex, entries: DataFrame, sizes: np.ndarray, trial: pa.Table, k: int, recall: float
 ) -> int:
-    """How many entries the `trial` queries must visit to meet that share of their true neighbours."""
+    """How many entries the `trial` queries must visit to meet that share of their neighbours."""
     shared = share(entries.sparkSession, trial)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +201,8 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int, rough_scores) -> Itera
     """The `k` best entries of each query. Matrix products shortlist them, and exact sums decide."""
     if not entries.num_rows:
         return
-    held, ids, cells = as_matrix(entries["vector"]), *map(np.asarray, (entries["id"], entries["cell"]))
+    held = as_matrix(entries["vector"])
+    ids, cells = entries["id"].to_numpy(), entries["cell"].to_numpy()
     places = min(k + len(ids) - len(np.unique(ids)), len(ids))
     for at in range(0, queries.num_rows, _QUERIES_AT_ONCE):
         some = queries[at : at + _QUERIES_AT_ONCE]

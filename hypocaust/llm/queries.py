@@ -118,7 +118,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_pieces(docs: DataFrame) -> DataFrame:
-    """The place of every piece of `docs` in the training sequences, with the checksum of its ids."""
+    """The place of every piece of `docs` in the training sequences, with a checksum of its ids."""
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

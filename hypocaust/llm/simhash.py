@@ -56,7 +56,7 @@ class Ring:
         """Sets of bits, of which a pair that keeps the chain's first budgets agrees on one."""
         keys = [([], [])]
         for bits, budget in self.chain(start)[: self.indexed]:
-            # With at most `budget` differences among the open bits, one of budget + 1 parts has none.
+            # If at most `budget` of the open bits differ, one of budget + 1 parts is equal.
             keys = [
                 (equal + part.tolist(), [bit for bit in open_bits + bits if bit not in part])
                 for equal, open_bits in keys

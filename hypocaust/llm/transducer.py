@@ -36,6 +36,7 @@ _GAP, _LETTER, _DIGIT, _MARK, _QUOTE = " LNMQ"
 
 _CODE_POINT_BITS = 21
 _SLOT_BITS = 21
+_SCATTER = 0x2545F4914F6CDD1D
 
 
 def _byte_alphabet() -> list[str]:
@@ -93,7 +94,7 @@ class Transducer:
         counts = np.zeros(len(states), np.int64)
         for symbols in np.ascontiguousarray(inputs.T):
             keys = (states << _CODE_POINT_BITS) | symbols
-            slots = ((keys * 0x2545F4914F6CDD1D).view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)
+            slots = ((keys * _SCATTER).view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)
             found, moves = self._slots.take(slots, axis=0).T
             if len(missing := np.flatnonzero(found != keys)):
                 moves[missing] = [self._move(key) for key in keys[missing].tolist()]

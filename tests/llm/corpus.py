@@ -16,10 +16,10 @@ ODD_TEXTS = [
     "one",
     "  Leading and   trailing\t blanks \n",
     "It's they're I'LL we've 'r 'l '' !'s don't'd 1'm",
-    "Ünïcödé ΟΔΟΣ İstanbul ß ǅ é Å 漢字かな 🙂🙂 \U0010ffff",
-    "no break   wide　 \u0085 next  line\x1c \x1f sep​ ",
+    "Ünïcödé ΟΔΟΣ İstanbul ß ǅ e\u0301 \u212b 漢字かな 🙂🙂 \U0010ffff",
+    "no\u00a0break \u2003 wide\u3000 \u0085 next\u2028 line\x1c \x1f sep\u200b ",
     "x <|endoftext|> y  <|endoftext|><|startoftext|>z <|ENDOFTEXT|> <s></s><unk>",
-    "\x00nul\x00 ▁marker▁ � 12345 ½ ²",
+    "\x00nul\x00 ▁marker▁ \ufffd 12345 ½ ²",
     "a" * 3000,
     "ab" * 900 + "c",
     "-" * 700 + " " * 300 + "=" * 50,
@@ -31,8 +31,8 @@ def sample_folder(scale: str = "sf0.01") -> str:
 
 
 def made_up_words(seed: int, count: int) -> list[str]:
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(2, 9))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghiklmnoprstu"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(count)]
 
 
 def prose(seed: int, count: int) -> str:

@@ -34,7 +34,8 @@ def test_hostile_texts_and_all_orders_of_roles(spark, block_turns):
         roles = usual[draw.randrange(2) : length]
         if conv_id % 2:
             roles[draw.randrange(len(roles))] = draw.choice(["user", "system", "tool[SAYS]", ""])
-        talks[conv_id] = [(role, "".join(draw.choices(parts, k=draw.randrange(6)))) for role in roles]
+        texts = ["".join(draw.choices(parts, k=draw.randrange(6))) for _ in roles]
+        talks[conv_id] = list(zip(roles, texts))
     rows = [(key, at - 3, *turn) for key, turns in talks.items() for at, turn in enumerate(turns)]
     draw.shuffle(rows)
     turns = chat.format_turns(spark.createDataFrame(rows, TURNS), block_turns=block_turns)
@@ -61,7 +62,7 @@ def digests(turns: list[tuple[str, str]]) -> tuple:
 
 @pytest.mark.side_by_side
 def test_the_sample_with_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [tuple(row) for row in queries.read_table(spark, sample_folder(), "conversations").collect()]
+    rows = queries.read_table(spark, sample_folder(), "conversations").collect()
     rows += [(-1, at, "assistant", text) for at, text in enumerate([*ODD_TEXTS, prose(1, 200_000)])]
     rows += [(None, None, "user", "z"), (None, 0, None, "b"), *[(None, 0, "user", "a")] * 2]
     talks = {}

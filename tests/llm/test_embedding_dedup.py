@@ -62,7 +62,8 @@ def test_odd_rows_and_clashing_columns(spark):
     linked = [(1, [1.0, 1.0], 0), (1, [1.0, 1.0], 0), (2, [1e300, 1e300], 0), (3, [1e-300] * 2, 0)]
     bad = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     alone = [(key, vector, 0) for key, vector in enumerate([*bad, [1.0, 1.0, 0.0]], 10)]
-    alone += [(4, [1.0, 1.0], None), (5, [1.0, 1.0], None), (6, [1.0, 1.0], 1), (None, [1.0] * 2, 0)]
+    alone += [(4, [1.0, 1.0], None), (5, [1.0, 1.0], None)]
+    alone += [(6, [1.0, 1.0], 1), (None, [1.0, 1.0], 0)]
     rows = [(*row, 0, 0) for row in linked + alone]
     found = group_embeddings(spark.createDataFrame(rows, f"{VECTORS}, id int, kept int")).collect()
     expected = [(key, 2, 1, key == 1) for key in (1, 2, 3)]

@@ -68,7 +68,8 @@ def test_no_link_is_lost_however_buckets_are_cut(spark, ring, block_rows):
 
 def test_odd_ids_and_clashing_columns(spark):
     one, other, third = (prose(seed, 30) for seed in range(3))
-    rows = [(2, one, 9, 9), (2, one, 9, 9), (3, one, 3, 3), (None, other, 1, None), (4, third, 0, 0)]
+    rows = [(2, one, 9, 9), (2, one, 9, 9), (3, one, 3, 3)]
+    rows += [(None, other, 1, None), (4, third, 0, 0)]
     docs = spark.createDataFrame(rows, f"{DOCUMENTS}, component_id int, row int")
     groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     assert sorted(groups, key=str) == [(2, 2), (2, 2), (3, 2), (4, 4), (None, None)]

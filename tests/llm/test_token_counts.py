@@ -35,7 +35,7 @@ def by_library(texts) -> list[int]:
 @pytest.mark.parametrize("chunk_symbols", [1, 8, 127])
 def test_chunks_may_end_anywhere(chunk_symbols):
     draw = random.Random(chunk_symbols)
-    parts = [*"'''srevlmtdA!1 \ńİß漢", "<|endoftext|>", "ing", "tion", "</w>"]
+    parts = [*"'''srevlmtdA!1 \n\u0301İß漢", "<|endoftext|>", "ing", "tion", "</w>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(800)] + ODD_TEXTS
     assert count_texts(compiled(), texts, chunk_symbols).tolist() == by_library(texts)
 
@@ -49,7 +49,8 @@ def test_any_unicode(texts):
 def test_endless_words_across_scans_and_forgotten_states(monkeypatch):
     monkeypatch.setattr(transducer, "MAX_TRANSITIONS", 100)
     monkeypatch.setattr(token_counts, "CHUNKS_PER_SCAN", 300)
-    texts = ["b" + "a" * 100_001, "x" + "ha" * 30_000, "!" * 50_003, prose(1, 9000).replace(" ", "")]
+    texts = ["b" + "a" * 100_001, "x" + "ha" * 30_000, "!" * 50_003]
+    texts.append(prose(1, 9000).replace(" ", ""))
     assert count_texts(compiled(), texts).tolist() == by_library(texts)
 
 
