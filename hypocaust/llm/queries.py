@@ -112,15 +112,16 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, packed into training sequences."""
-    return place_pieces(read_table(spark, folder, "documents"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The token pieces of `docs`, each with the checksum of its ids."""
+    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def place_pieces(docs: DataFrame) -> DataFrame:
-    """The place of every piece of `docs` in the training sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences, without the ids."""
+    pieces = checksummed_pieces(read_table(spark, folder, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
