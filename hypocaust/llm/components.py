@@ -14,10 +14,11 @@ LINKS_PER_TASK = 100_000
 def connected_groups(links: DataFrame) -> DataFrame:
     """For every `node` in the `links` (a, b), one node that stands for its whole `group`.
 
-    Randomised contraction: every node moves to the first of itself and its neighbours in a freshly
-    hashed order, until no link is left. That takes a logarithmic number of steps, for long chains
-    too. Only DataFrame operations are used. Minima are pre-aggregated, and all joins are between
-    stored tables, which lets Spark split the partitions of a node with very many links.
+    Randomised contraction: every node moves to the first of its neighbours in a freshly hashed
+    order, until no link is left. That takes a logarithmic number of steps, for long chains too. In
+    every second step a node counts as its own neighbour: these fold up cliques, the others stars.
+    Only DataFrame operations are used. Minima are pre-aggregated, and all joins are between stored
+    tables, which lets Spark split the partitions of a node with very many links.
     """
     links = as_table(links.select("a", "b").where("a != b"))
     steps = []
@@ -38,13 +39,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return groups
 
 
-def _contraction(links: DataFrame, seed: int, tasks: int) -> DataFrame:
-    def order(node: str):
-        return F.xxhash64(F.lit(seed), node)
-
-    first = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    moves = offers.groupBy("node").agg(F.min_by("offer", order("offer")).alias("group"))
+def _contraction(links: DataFrame, step: int, tasks: int) -> DataFrame:
+    ends = ["ab", "ba", "aa", "bb"] if step % 2 else ["ab", "ba"]
+    offers = ", ".join(f"struct({node} AS node, {offer} AS offer)" for node, offer in ends)
+    first = F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("group")
+    moves = links.selectExpr(f"inline(array({offers}))").groupBy("node").agg(first)
     return as_table(moves.coalesce(tasks))
 
 

@@ -16,8 +16,15 @@ from hypocaust.session import materialise
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# Two ways to cut a line into parts: by words, and into sections.
-_PARTS = ("[^ ]+ ?| ", ".{1,512}")
+# What identifies an occurrence of a line, in the order in which the first one is kept.
+_PLACE = ["id", "version", "number"]
+
+# One sum counts eight bits of the words' hashes, a byte for each, and so takes this many words.
+_WORDS_PER_TALLY = 126
+_LOW_BITS = 0x0101010101010101
+
+# So many words are added up in one row before the rows of a line are.
+_WORDS_PER_BALLOT = 7
 
 
 @dataclass(frozen=True)
@@ -71,21 +78,7 @@ def dedup_lines(
     """
     document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
     docs = docs.select(whole_row(), document.alias("document"), F.col(text_col).alias("text"))
-    occurrences = materialise(_fingerprinted_lines(docs))
-    lines = materialise(
-        occurrences.groupBy("digest", "fingerprint", "length").agg(
-            F.min("place").alias("node"), F.count("*").alias("copies")
-        )
-    )
-    repeats = occurrences.join(lines.where("copies > 1"), ["digest", "fingerprint", "length"])
-    suspects = materialise(_with_close_fingerprint(lines, match))
-    links = _links(suspects, materialise(_normal_forms(docs, suspects)), match)
-    variants = smallest_reachable(suspects.select("node", F.col("node").alias("value")), links)
-    dropped = materialise(
-        repeats.where("place != node")
-        .select("place.*")
-        .union(variants.where("node != smallest").select("node.*"))
-    )
+    dropped = materialise(_surplus_places(docs, match))
     docs = docs.join(_by_document(dropped), "document", "left")
     docs = docs.withColumn("lines", F.when(F.isnotnull("numbers"), F.split("text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
@@ -99,38 +92,75 @@ def dedup_lines(
     )
 
 
+def _surplus_places(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """The places of all occurrences but the first of each group."""
+    occurrences = materialise(_fingerprinted_lines(docs))
+    crowded = materialise(_crowded_fingerprints(occurrences, match))
+    crowded = broadcast_if_small(crowded, crowded.count())
+    occurrences = materialise(occurrences.join(crowded, "fingerprint"))
+    lines = occurrences.groupBy("node", "fingerprint", "is_suspect")
+    lines = materialise(lines.agg(F.min("place").alias("first"), F.count("*").alias("copies")))
+    repeats = occurrences.join(lines.where("copies > 1"), ["node", "fingerprint"])
+    suspects = lines.where("is_suspect")
+    forms = materialise(_normal_forms(docs, suspects.select("first.*")))
+    lengths = forms.select("node", F.length("form").alias("length"))
+    suspects = materialise(suspects.join(lengths, "node"))
+    firsts = suspects.select("node", F.col("first").alias("value"))
+    variants = firsts.join(smallest_reachable(firsts, _links(suspects, forms, match)), "node")
+    variants = variants.where("value != smallest").select("value.*")
+    return repeats.where("place != first").select("place.*").union(variants)
+
+
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0).alias("words")
 
 
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """The `place`, `digest`, `length` and SimHash `fingerprint` of every line that has a word."""
-    lines = select_once(docs, "document.*", "text").select(
-        "id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    place = ["id", "version", "number"]
-    lines = select_once(lines, *place, _words(F.col("line")).alias("words"))
-    lines = select_once(
-        lines,
-        *place,
-        F.xxhash64("words").alias("digest"),
-        F.length(F.concat_ws(" ", "words")).alias("length"),
-        F.array_distinct("words").alias("words"),
+    """Each line with a word: its `place`, its SimHash, and its normal form's hash as `node`."""
+    # Repeated rows must vote apart, and any number that tells them apart will do.
+    docs = select_once(docs, "document.*", "text")
+    docs = docs.withColumn("copy", F.monotonically_increasing_id())
+    lines = docs.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = select_once(lines, *_PLACE, "copy", _words(F.col("line")))
+    node, distinct = F.xxhash64("words").alias("node"), F.array_distinct("words").alias("words")
+    lines = _simhashes(select_once(lines, *_PLACE, "copy", node, distinct))
+    return lines.select(F.struct(*_PLACE).alias("place"), "node", "fingerprint")
+
+
+def _simhashes(rows: DataFrame) -> DataFrame:
+    """Distinct `rows`, with the bitwise majority of their `words`' hashes as `fingerprint`."""
+    key = rows.drop("words").columns
+    hashes = {
+        f"hash{n}": F.expr(f"if(at + {n} < size, xxhash64(get(words, at + {n})), 0)")
+        for n in range(_WORDS_PER_BALLOT)
+    }
+    sums = (
+        F.sum(F.expr(" + ".join(f"(shiftright({name}, {bit}) & {_LOW_BITS})" for name in hashes)))
+        for bit in range(8)
     )
-    line = [*place, "digest", "length"]
-    hashes = lines.select(*line, F.explode("words").alias("word"))
-    hashes = hashes.select(*line, F.xxhash64("word").alias("hash"))
-    # One sum counts two bits of the hashes, in its lower and in its upper half.
-    votes = [f"sum(shiftright(hash, {bit}) & {2**32 + 1}) AS votes{bit}" for bit in range(32)]
-    tallies = hashes.groupBy(line).agg(F.count("*").alias("voters"), *map(F.expr, votes))
-    majorities = " | ".join(
-        f"shiftleft(IF(2 * (votes{bit} & {2**32 - 1}) > voters, 1L, 0L)"
-        f" | IF(2 * shiftright(votes{bit}, 32) > voters, {2**32}, 0L), {bit})"
-        for bit in range(32)
+    is_all = F.count("*") * _WORDS_PER_BALLOT >= F.col("size")
+    tallies = (
+        rows.withColumn("size", F.size("words"))
+        .where("size > 0")
+        .selectExpr("*", f"explode(sequence(0, size - 1, {_WORDS_PER_BALLOT})) AS at")
+        .withColumns(hashes)
+        .groupBy(*key, "size", F.expr(f"at div {_WORDS_PER_TALLY}"))
+        .agg(F.array(*sums).alias("votes"), is_all.alias("is_all"))
     )
-    return tallies.select(
-        F.struct(*place).alias("place"), "digest", "length", F.expr(majorities).alias("fingerprint")
+    # Taking a count from half the size borrows its byte's top bit exactly if it is a majority.
+    tops = _LOW_BITS >> 1
+    in_one_tally = " | ".join(
+        f"shiftleft(shiftright(({tops} + size div 2 * {_LOW_BITS} - votes[{bit}]) ^ {tops}, 7)"
+        f" & {_LOW_BITS}, {bit})"
+        for bit in range(8)
     )
+    count = "aggregate(parts, 0L, (n, votes) -> n + (shiftright(votes[bit & 7], bit & 56) & 255))"
+    in_several = f"""aggregate(sequence(0, 63), 0L,
+        (bits, bit) -> IF(2 * {count} > size, bits | shiftleft(1L, bit), bits))"""
+    short = tallies.where("is_all").selectExpr(*key, f"{in_one_tally} AS fingerprint")
+    long = tallies.where("NOT is_all").groupBy(*key, "size")
+    long = long.agg(F.collect_list("votes").alias("parts")).selectExpr(*key, in_several)
+    return short.union(long)
 
 
 def _per_mask(lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -141,31 +171,36 @@ def _bucket(side: str) -> Column:
     return F.expr(f"xxhash64({side}.mask, {side}.fingerprint & {side}.mask)")
 
 
-def _with_close_fingerprint(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines that share a bucket with a close fingerprint. No pair is produced for that."""
-    fingerprints = materialise(lines.groupBy("fingerprint").count())
+def _crowded_fingerprints(occurrences: DataFrame, match: LineMatch) -> DataFrame:
+    """The fingerprints that repeat or have a close one in a bucket. No pair is produced for that.
+
+    `is_suspect` marks those whose lines must be compared with different lines.
+    """
+    is_mixed = (F.min("node") != F.max("node")).alias("is_suspect")
+    fingerprints = occurrences.groupBy("fingerprint").agg(F.count("*").alias("count"), is_mixed)
+    fingerprints = materialise(fingerprints)
     keyed = _per_mask(fingerprints.select("fingerprint"), match)
     close = F.expr(f"bit_count(a.fingerprint ^ b.fingerprint) BETWEEN 1 AND {match.max_distance}")
     near = keyed.alias("a").join(keyed.alias("b"), (_bucket("a") == _bucket("b")) & close, "semi")
-    shared = fingerprints.where("count > 1").select("fingerprint")
-    return lines.join(near.select("fingerprint").union(shared), "fingerprint", "semi")
+    repeated = fingerprints.where("count > 1").drop("count")
+    both = repeated.union(near.select("fingerprint", F.lit(True)))
+    return both.groupBy("fingerprint").agg(F.bool_or("is_suspect").alias("is_suspect"))
 
 
 def _by_document(places: DataFrame) -> DataFrame:
     """The line `numbers` of the stored `places` per `document`."""
     documents = places.groupBy(F.struct("id", "version").alias("document"))
-    numbers = documents.agg(F.collect_list("number").alias("numbers"))
+    numbers = documents.agg(F.collect_set("number").alias("numbers"))
     return broadcast_if_small(numbers, places.count())
 
 
-def _normal_forms(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The normal `form` of each `node` of `lines`, read from its document."""
-    wanted = docs.select("document", "text").join(_by_document(lines.select("node.*")), "document")
-    wanted = select_once(wanted, "document.*", "numbers", F.split("text", "\n").alias("lines"))
-    return wanted.withColumn("number", F.explode("numbers")).select(
-        F.struct("id", "version", "number").alias("node"),
-        F.concat_ws(" ", _words(F.expr("lines[number]"))).alias("form"),
-    )
+def _normal_forms(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The `node` and the normal `form` of the lines at `places`, read from their documents."""
+    wanted = docs.select("document", "text").join(_by_document(places), "document")
+    wanted = select_once(wanted, "numbers", F.split("text", "\n").alias("lines"))
+    lines = wanted.withColumn("number", F.explode("numbers"))
+    lines = select_once(lines, _words(F.expr("lines[number]")))
+    return lines.select(F.xxhash64("words").alias("node"), F.concat_ws(" ", "words").alias("form"))
 
 
 def _links(lines: DataFrame, forms: DataFrame, match: LineMatch) -> DataFrame:
@@ -218,28 +253,30 @@ def _similar_pairs(
 def _within_edits(pairs: DataFrame) -> DataFrame:
     """The `pairs` whose texts `one` and `other` are at most `edits` apart.
 
-    An edit distance takes quadratic time. So the common start and end, which do not change it, are
-    cut off first. The distances of corresponding parts then add up to an upper bound in linear
-    time, and only pairs that this leaves open are compared as a whole.
+    An edit distance takes quadratic time, so two upper bounds come first, and only the pairs that
+    they leave open need it. One compares the words place by place. The other walks along them,
+    skips ahead to where two in a row agree again, and charges the longer stretch passed over.
     """
-    for shared_end, other_end in (("left", "right"), ("right", "left")):
-        shared = F.expr(f"""
-            aggregate(
-                transform(sequence(CAST(log2(length(one) + 1) AS INT), 0), k -> shiftleft(1, k)),
-                0,
-                (n, step) ->
-                    IF({shared_end}(one, n + step) = {shared_end}(other, n + step), n + step, n))
-        """)
-        rests = [f"{other_end}({text}, length({text}) - n) AS {text}" for text in ("one", "other")]
-        pairs = select_once(pairs, "*", shared.alias("n"))
-        pairs = select_once(pairs, "a", "b", "edits", *map(F.expr, rests))
-    by_parts = " ".join(
-        f"""WHEN edits >= aggregate(
-            zip_with(
-                regexp_extract_all(one, '{part}', 0),
-                regexp_extract_all(other, '{part}', 0),
-                (x, y) -> IF(x = y, 0, levenshtein(coalesce(x, ''), coalesce(y, '')))),
-            0, (total, distance) -> total + distance) THEN true"""
-        for part in _PARTS
-    )
-    return pairs.where(f"CASE {by_parts} ELSE levenshtein(one, other, edits) >= 0 END")
+
+    def state(at: str, unmatched: str, cost: str) -> str:
+        return f"named_struct('at', {at}, 'unmatched', {unmatched}, 'cost', {cost})"
+
+    def cost_skipping(words: str) -> str:
+        skipped = f"length(concat_ws(' ', slice(theirs, s.at + 1, {words}), ''))"
+        return f"s.cost + greatest(s.unmatched, {skipped})"
+
+    ahead = "int(array_position(slice(theirs, s.at + 1, edits), ours[i]))"
+    by_walk = f"""aggregate(sequence(0, size(ours) - 1), {state("0", "0", "0")}, (s, i) -> CASE
+        WHEN ours[i] = get(theirs, s.at) THEN {state("s.at + 1", "0", "s.cost + s.unmatched")}
+        WHEN {ahead} > 0 AND get(ours, i + 1) <=> get(theirs, s.at + {ahead})
+            THEN {state(f"s.at + {ahead}", "0", cost_skipping(f"{ahead} - 1"))}
+        ELSE {state("s.at", "s.unmatched + length(ours[i]) + 1", "s.cost")}
+        END, s -> {cost_skipping("size(theirs)")})"""
+    by_place = """aggregate(
+        array_remove(zip_with(ours, theirs, (x, y) -> IF(x = y, 0, levenshtein(x, y))), 0),
+        0, (total, distance) -> total + distance)"""
+    words = F.split("one", " ").alias("ours"), F.split("other", " ").alias("theirs")
+    return select_once(pairs, "*", *words).where(f"""CASE
+        WHEN size(ours) = size(theirs) AND {by_place} <= edits THEN true
+        WHEN {by_walk} <= edits THEN true
+        ELSE levenshtein(one, other, edits) >= 0 END""")

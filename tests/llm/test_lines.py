@@ -9,7 +9,7 @@ import regex
 import xxhash
 
 from hypocaust.llm import frames
-from hypocaust.llm.lines import WORD, LineMatch, dedup_lines
+from hypocaust.llm.lines import WORD, LineMatch, _fingerprinted_lines, dedup_lines
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, made_up_words, prose, smallest_linked
 
 
@@ -57,13 +57,14 @@ def by_all_pairs(texts: list, match: LineMatch) -> list:
 
 
 def drifting_lines(seed: int) -> list[str]:
-    """Families of lines, each made from an earlier member by changing one word."""
+    """Families of lines, each made from an earlier member by one small edit."""
     draw, lines = random.Random(seed), []
     for family in range(6):
-        members = [made_up_words(family, 12 + 16 * family)]
+        members = [made_up_words(family, 12 + 10 * family**2)]
         for new_word in made_up_words(100 + family, 30):
             members.append(list(draw.choice(members)))
-            members[-1][draw.randrange(len(members[-1]))] = new_word
+            at = draw.randrange(len(members[-1]))
+            members[-1][at : at + draw.choice([0, 1, 1])] = [new_word] * draw.choice([0, 1, 1, 2])
         members.append(members[0][::-1])
         lines += map(" ".join, members)
     draw.shuffle(lines)
@@ -84,11 +85,22 @@ def test_groups_are_those_of_all_pairs(spark):
     assert texts_of(dedup_lines(documents(spark, texts))) == expected
 
 
+@pytest.mark.side_by_side
+def test_fingerprints_of_lines_of_any_length_and_of_repeated_rows(spark):
+    lines = [" ".join(f"w{n}" for n in range(size)) for size in (1, 2, 3, 126, 127, 128, 254, 999)]
+    document = "struct(doc_id AS id, 0 AS version) AS document"
+    docs = documents(spark, lines).selectExpr(document, "text")
+    found = _fingerprinted_lines(docs.union(docs).union(docs)).select("place.id", "fingerprint")
+    found = sorted((doc, bits % 2**64) for doc, bits in found.collect())
+    assert found == sorted([*enumerate(map(fingerprint, lines))] * 3)
+
+
 @pytest.mark.side_by_side
 def test_a_very_long_line_and_a_text_of_very_many_lines(spark):
     line = prose(1, 40_000)
     texts = [line, f"{line} more\nand another line", "again\n" * 20_000 + "end"]
-    assert texts_of(dedup_lines(documents(spark, texts))) == [line, "and another line", "again\nend"]
+    expected = [line, "and another line", "again\nend"]
+    assert texts_of(dedup_lines(documents(spark, texts))) == expected
 
 
 def test_odd_ids_and_clashing_columns_without_any_broadcast(spark, monkeypatch):
