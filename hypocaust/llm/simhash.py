@@ -137,14 +137,16 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, whose id is the smallest of a group of near duplicates.
+    """Exactly one row, unchanged, of each of the `near_duplicate_groups`.
 
-    Rows that share an id, the null id included, stay or go together.
+    It is the one with the smallest id. A null id comes last, different texts under one id are
+    ordered by their hash, and of a repeated row one copy stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
-    firsts = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select("component_id")
-    is_first = F.col("row")[id_col].eqNullSafe(F.col("component_id"))
-    return unpack_row(docs.select(whole_row()).join(firsts, is_first, "semi"), {})
+    key = F.struct(F.isnull(id_col), F.col(id_col).alias("id"), F.xxhash64(text_col)).alias("id")
+    fingerprints = docs.select(key, simhash(text_col, shingle_words).alias("fingerprint"))
+    firsts = group_fingerprints(fingerprints, Ring(max_distance)).where("id = component_id")
+    distinct = docs.select(key, whole_row()).dropDuplicates(["id"])
+    return unpack_row(distinct.join(firsts, "id", "semi"), {})
 
 
 def group_fingerprints(rows: DataFrame, ring: Ring, block_rows: int = BLOCK_ROWS) -> DataFrame:

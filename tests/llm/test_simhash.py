@@ -75,7 +75,7 @@ def test_odd_ids_and_clashing_columns(spark):
     assert sorted(groups, key=str) == [(2, 2), (2, 2), (3, 2), (4, 4), (None, None)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.collect(), key=str) == [rows[0], rows[1], rows[4], rows[3]]
+    assert sorted(kept.collect(), key=str) == [rows[0], rows[4], rows[3]]
 
 
 def test_an_empty_table(spark):
