@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, which a
-suffix automaton finds in one pass. Naming a phrase costs the logarithm of the reference's length,
+A text is cut greedily into the longest phrases that occur in a language's exemplar text, which a
+suffix automaton finds in one pass. Naming a phrase costs the logarithm of the exemplar's length,
 so the phrases estimate the cross entropy, and the language that needs the fewest bits wins.
 """
 
@@ -18,6 +18,7 @@ from hypocaust.llm import arrays
 from hypocaust.llm.frames import select_once, share, with_fields
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 # The automata are broadcast, so their number and their size together are checked.
 MAX_LANGUAGES = 256
@@ -26,14 +27,13 @@ MAX_MODEL_BYTES = 1 << 29
 # Texts are parsed in stretches of this length, all side by side. A stretch starts a new phrase.
 STRETCH_BYTES = 256
 
-_LETTER = r"\p{L}"
 _PASSAGE = r"(?s).{1,60}\S{0,20}"
 _PADDING = 0xFF
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """The suffix automaton of a reference text, completed so that a miss starts the next phrase.
+    """The suffix automaton of an exemplar text, completed so that a miss starts the next phrase.
 
     The first `width` states mean that a phrase has just begun. A state is held as the place of its
     row in `moves`.
@@ -45,9 +45,9 @@ class Automaton:
     phrase_bits: float
 
     @classmethod
-    def of(cls, reference: np.ndarray) -> "Automaton":
-        """Build the automaton of the bytes `reference`."""
-        alphabet, symbols = np.unique(reference, return_inverse=True)
+    def of(cls, exemplar: np.ndarray) -> "Automaton":
+        """Build the automaton of the bytes `exemplar`."""
+        alphabet, symbols = np.unique(exemplar, return_inverse=True)
         unseen, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
         columns = np.full(256, unseen, np.uint8)
         columns[alphabet], columns[_PADDING] = np.arange(len(alphabet)), padding
@@ -58,7 +58,7 @@ class Automaton:
                 moves[state, symbol] = width + target
         moves[:unseen] = moves[moves[width, :unseen]]
         moves[:, padding] = width
-        bits = np.log2(max(len(reference), 1)) + np.log2(STRETCH_BYTES)
+        bits = np.log2(max(len(exemplar), 1)) + np.log2(STRETCH_BYTES)
         return cls(columns, (moves * width).ravel(), width, float(bits))
 
     def phrases(self, steps: np.ndarray) -> np.ndarray:
@@ -100,7 +100,7 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 def fit_languages(
     labelled: DataFrame,
-    reference_bytes: int = 48_000,
+    exemplar_bytes: int = 48_000,
     sample_rows: int = 1_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -108,13 +108,13 @@ def fit_languages(
 ) -> dict[str, Automaton]:
     """An automaton for each language, from a bounded sample of the `labelled` rows.
 
-    About `sample_rows` rows per language are drawn by the hash of their id. Passages from all over
-    them, a turn from each row, fill `reference_bytes`. Repeated passages count once. Rows with a
+    About `sample_rows` rows per language are drawn by their hash. Passages from all over
+    them, a turn from each row, fill `exemplar_bytes`. Repeated passages count once. Rows with a
     null language or without a letter teach nothing, so the result may be empty.
     """
     draw = F.xxhash64(id_col, text_col)
     rows = labelled.select(lang_col, draw, text_col).toDF("lang", "draw", "text")
-    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
     sizes = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
@@ -133,15 +133,15 @@ def fit_languages(
         .groupBy("lang", "passage")
         .agg(F.min("turn").alias("turn"), F.octet_length("passage").alias("bytes"))
         .withColumn("before", F.sum("bytes").over(in_turn) - F.col("bytes"))
-        .where(F.col("before") < reference_bytes)
+        .where(F.col("before") < exemplar_bytes)
     )
     in_order = F.sort_array(F.collect_list(F.struct("before", "passage")))["passage"]
-    references = chosen.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
+    exemplars = chosen.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
     automata = {}
-    for lang, text in sorted(references):
+    for lang, text in sorted(exemplars):
         automata[lang] = Automaton.of(_folded(pa.array([text]))[0])
         if sum(automaton.moves.nbytes for automaton in automata.values()) > MAX_MODEL_BYTES:
-            raise ValueError(f"{len(references)} languages need a smaller reference_bytes")
+            raise ValueError(f"{len(exemplars)} languages need a smaller exemplar_bytes")
     return automata
 
 
@@ -180,7 +180,7 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _predict(texts: pa.Array, automata: dict[str, Automaton]) -> pa.StructArray:
     winners, scores = np.full(len(texts), len(automata)), np.zeros(len(texts))
-    readable = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
+    readable = np.asarray(pc.match_substring_regex(texts, LETTER).fill_null(False))
     if automata and readable.any():
         stretches, first = arrays.padded_rows(
             *_folded(texts.filter(readable)), STRETCH_BYTES, _PADDING

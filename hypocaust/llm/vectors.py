@@ -31,7 +31,7 @@ def inner_products(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.nda
 
 
 def sample_vectors(rows: DataFrame, count: int, size: int) -> pa.Table:
-    """At most `size` of the `count` rows (id, vector), drawn by hash, on the driver."""
+    """Collect at most `size` of the `count` rows (id, vector), drawn by hash."""
     draw = F.xxhash64("id", "vector")
     likely = rows.where(F.pmod(draw, F.lit(max(count, 1))) < 2 * size + 20)
     return likely.orderBy(draw).select("id", "vector").limit(size).toArrow()

@@ -25,12 +25,12 @@ LESSONS = [
 
 @settings(deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_phrases_are_the_longest_matches(reference, text):
+def test_phrases_are_the_longest_matches(exemplar, text):
     phrases, rest = 0, text
     while rest:
-        longest = max(end for end in range(len(rest) + 1) if rest[:end] in reference)
+        longest = max(end for end in range(len(rest) + 1) if rest[:end] in exemplar)
         phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    automaton = Automaton.of(np.frombuffer(reference.encode(), np.uint8))
+    automaton = Automaton.of(np.frombuffer(exemplar.encode(), np.uint8))
     assert automaton.phrases(np.frombuffer(text.encode(), np.uint8)[:, None]) == [phrases]
 
 

@@ -1,6 +1,7 @@
 """Line deduplication, against a comparison of all pairs of lines."""
 
 import random
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -13,10 +14,11 @@ from hypocaust.llm.lines import WORD, LineMatch, _fingerprinted_lines, dedup_lin
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, made_up_words, prose, smallest_linked
 
 
+@cache
 def edit_distance(one: str, other: str) -> int:
-    steps, letters = np.arange(len(other) + 1), np.array(list(other))
+    steps, letters = np.arange(len(other) + 1), np.array(list(map(ord, other)))
     row = steps
-    for letter in one:
+    for letter in map(ord, one):
         best = np.minimum(row[1:] + 1, row[:-1] + (letters != letter))
         row = np.minimum.accumulate(np.append(row[0] + 1, best) - steps) + steps
     return row[-1]
