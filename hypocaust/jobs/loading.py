@@ -108,13 +108,15 @@ def readings_between(
 ) -> DataFrame:
     """Valid readings in a time range, ends included, with copies; of some sensors or one `hub`.
 
-    Of the typed table only the range's dates are opened, and of the export only what is not loaded.
+    Of the typed table and its archive only the range's dates are opened, and of the export only
+    what is not loaded.
     """
     table = warehouse.nearest_log(READINGS)
     fresh = _uploads_from(warehouse, table.mark())
     fresh = fresh.where(READING_KEY.during(first_epoch, last_epoch))
     dates = (utc_date(F.lit(epoch)) for epoch in (first_epoch, last_epoch))
-    loaded = table.read().where(F.col("reading_date").between(*dates))
+    loaded = table.read().union(warehouse.nearest_log(ARCHIVED_READINGS).read())
+    loaded = loaded.where(F.col("reading_date").between(*dates))
     loaded = loaded.where(F.col("epoch").between(first_epoch, last_epoch))
     if hub is not None:
         fresh, loaded = fresh.where(of_hub(hub)), loaded.where(F.col("hub") == hub)

@@ -244,6 +244,8 @@ def test_a_stop_after_the_archive_was_written_doubles_nothing(make_warehouse):
     archive.append(loading.load_readings(warehouse))
     upkeep.archive_readings(warehouse, NOW)
     assert (archive.read().count(), warehouse.log(READINGS).read().count()) == (1, 0)
+    warehouse.table(SENSOR_VALUES).replace(warehouse.read(SENSOR_VALUES).limit(0))
+    assert rows(loading.readings_between(warehouse, 0, 9).select("value")) == [(1,)]
 
 
 def test_a_hub_that_got_worse_goes_back_once(make_warehouse, with_stops):
