@@ -51,6 +51,7 @@ def _can_compile(definition: dict) -> bool:
     options = ("single_word", "lstrip", "rstrip", "normalized")
     return (
         model["type"] == "BPE"
+        and model["vocab"].keys() >= set(_byte_alphabet())
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and (definition["normalizer"] or {}).get("normalizers") == NORMALIZERS
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
