@@ -62,7 +62,7 @@ def load_readings(warehouse: Warehouse) -> DataFrame:
     export is loaded; uploads of that very instant may still be to come.
     """
     uploads = warehouse.read(SENSOR_VALUES)
-    return _load(warehouse, uploads, mark=_upload_times(uploads)[1])
+    return _load(warehouse, uploads, mark=upload_times(uploads)[1])
 
 
 def load_increment(warehouse: Warehouse, through: date | None = None) -> None:
@@ -74,7 +74,7 @@ def load_increment(warehouse: Warehouse, through: date | None = None) -> None:
     uploads = _uploads_from(warehouse, warehouse.log(READINGS).mark())
     if through is not None:
         uploads = uploads.where(F.col("written_at") < _end_of(through))
-    _, newest = _upload_times(uploads)
+    _, newest = upload_times(uploads)
     if newest is not None:
         _load(warehouse, uploads, mark=newest)
 
@@ -85,7 +85,7 @@ def load_landed(warehouse: Warehouse, uploads: DataFrame, step: str) -> DataFram
     The mark follows them, unless it would pass readings of the export that are not loaded.
     """
     mark = warehouse.log(READINGS).mark()
-    oldest, newest = _upload_times(uploads)
+    oldest, newest = upload_times(uploads)
     passed = _uploads_from(warehouse, mark).where(F.col("written_at") < _instant(newest))
     beyond_mark = _uploads_from(warehouse, None if mark is None else mark + 1)
     # The first test is cheap, and bounds the second to the times of the uploads.
@@ -95,12 +95,18 @@ def load_landed(warehouse: Warehouse, uploads: DataFrame, step: str) -> DataFram
     return _load(warehouse, uploads, step, newest if follows else None)
 
 
+def upload_times(uploads: DataFrame) -> tuple[int | None, int | None]:
+    """The oldest and the newest `written_at`, in microseconds."""
+    micros = F.unix_micros("written_at")
+    return tuple(uploads.agg(F.min(micros), F.max(micros)).first())
+
+
 def written_alongside(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     """The `stored` rows of which `uploads` can hold copies: a copy has the same `written_at`.
 
     The bounds reach the Parquet scan, so fresh uploads are compared with next to nothing.
     """
-    return stored.where(F.col("written_at").between(*map(_instant, _upload_times(uploads))))
+    return stored.where(F.col("written_at").between(*map(_instant, upload_times(uploads))))
 
 
 def readings_between(
@@ -227,12 +233,6 @@ def _not_loaded(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     return less(strands, as_strands(written_alongside(known, uploads)))
 
 
-def _upload_times(uploads: DataFrame) -> tuple[int | None, int | None]:
-    """The oldest and the newest `written_at`, in microseconds."""
-    micros = F.unix_micros("written_at")
-    return tuple(uploads.agg(F.min(micros), F.max(micros)).first())
-
-
 def _instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 

@@ -20,7 +20,6 @@ from hypocaust.functions.clock import (
     MINUTE,
     WINDOW_SECONDS,
     arrival_poll,
-    floor_to,
     next_poll,
     window_end,
 )
@@ -136,27 +135,23 @@ def tallies_of_windows(
 
     One equi-join does both: totals meet windows by quarter of an hour, and tallies by minute.
     """
-    start, offset = F.col("start_epoch"), F.col("offset")
     # Idle readings and edge readings each count a second late, so two seconds belong to the start.
-    is_inside = offset.between(2, WINDOW_SECONDS - MINUTE)
-    borders = [start, start + 1, window_end()]
+    is_inside = f"offset BETWEEN 2 AND {WINDOW_SECONDS - MINUTE}"
+    borders = [f"start_epoch + {after}" for after in (0, 1, WINDOW_SECONDS)]
     if until:
-        is_inside &= F.col("epoch") + MINUTE <= F.col(until)
-        borders.append(F.col(until))
-    quarters = (start + after for after in range(0, WINDOW_SECONDS + 1, QUARTER_SECONDS))
-    slots = F.array(
-        *(F.struct(F.lit(True), floor_to(epoch, QUARTER_SECONDS)) for epoch in quarters),
-        *(F.struct(F.lit(False), floor_to(epoch, MINUTE)) for epoch in borders),
-    )
-    is_whole = F.isnull("seconds")
-    slot = F.when(is_whole, floor_to("epoch", QUARTER_SECONDS)).otherwise(F.col("epoch"))
-    asking = windows.select("*", F.inline(F.array_distinct(slots)).alias("is_whole", "slot"))
+        is_inside += f" AND epoch + {MINUTE} <= {until}"
+        borders.append(until)
+    quarters = range(WINDOW_SECONDS // QUARTER_SECONDS + 1)
+    slots = [f"(true, start_epoch div {QUARTER_SECONDS} + {quarter})" for quarter in quarters]
+    slots += [f"(false, ({epoch}) div {MINUTE})" for epoch in borders]
+    each_slot = f"inline(array_distinct(array({', '.join(slots)}))) AS (is_whole, slot)"
+    own_slot = f"epoch div if(seconds IS NULL, {QUARTER_SECONDS}, {MINUTE}) AS slot"
     pairs = (
         with_minute_totals(tally(strands, by), by)
-        .withColumns({"is_whole": is_whole, "slot": slot})
-        .join(asking, ["hub", *by, "is_whole", "slot"])
-        .withColumn("offset", F.col("epoch") - start)
-        .where(F.col("is_whole") == is_inside)
+        .selectExpr("*", "seconds IS NULL AS is_whole", own_slot)
+        .join(windows.selectExpr("*", each_slot), ["hub", *by, "is_whole", "slot"])
+        .selectExpr("*", "epoch - start_epoch AS offset")
+        .where(f"if({is_inside}, is_whole, NOT is_whole)")
     )
     if until:
         pairs = pairs.withColumn("seconds", F.expr(f"seconds & {seconds_before(until)}"))

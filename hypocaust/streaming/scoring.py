@@ -12,6 +12,7 @@ from hypocaust.functions.clock import (
     window_end,
 )
 from hypocaust.functions.keys import reading_key, time_order
+from hypocaust.jobs.loading import upload_times
 from hypocaust.jobs.scoring import store_scores
 from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour, near_runs
 from hypocaust.operators.queue import is_due
@@ -21,7 +22,7 @@ from hypocaust.operators.scoring import (
     pack_by_arrival,
     score_as_polled,
 )
-from hypocaust.operators.strands import STRAND_SCHEMA, merged
+from hypocaust.operators.strands import STRAND_SCHEMA, less
 from hypocaust.session import materialise
 from hypocaust.sources import decode
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS, SENSOR_VALUES
@@ -63,12 +64,10 @@ class PollScoring(StreamJob):
     needs_order = True
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        (clock,) = batch.agg(F.max(F.unix_micros("written_at"))).first()
+        oldest, clock = upload_times(batch)
         if clock is None:
             return
-        last_chance = next_poll(F.col("epoch") + WINDOW_SECONDS)
-        in_time = decode.valid_readings(batch, SCORED_SENSORS).where(arrived_by(last_chance))
-        append_dated(self.warehouse.log(POLL_READINGS), pack_by_arrival(in_time), "epoch", step)
+        self._keep_readings(batch, oldest, clock, step)
         poll = last_poll_before(clock)
         step = f"poll-{poll}"
         results = self.warehouse.log(POLL_SCORES).append(lambda: self._score_due(poll), step)
@@ -80,13 +79,23 @@ class PollScoring(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.log(POLL_SCORES).read()
 
+    def _keep_readings(self, batch: DataFrame, oldest: int, clock: int, step: str) -> None:
+        table = self.warehouse.log(POLL_READINGS)
+        last_chance = next_poll(F.col("epoch") + WINDOW_SECONDS)
+        in_time = decode.valid_readings(batch, SCORED_SENSORS).where(arrived_by(last_chance))
+        strands, seen_until = pack_by_arrival(in_time), table.mark()
+        # A copy shares `written_at`, so only a batch that overlaps the earlier ones can hold any.
+        if seen_until is not None and oldest <= seen_until:
+            as_recent = F.col("arrival_poll") > last_poll_before(oldest)
+            strands = less(strands, table.read().where(as_recent))
+        append_dated(table, strands, "epoch", step, mark=clock)
+
     def _score_due(self, poll: int) -> DataFrame:
         waiting = self.warehouse.queue().where(is_due(poll)).select("rowkey")
         unseen = waiting.join(self.result(), "rowkey", "left_anti")
         due = materialise(unseen.join(self.warehouse.open_runs(), "rowkey").select(*RUN_SETTINGS))
         stored = self.warehouse.log(POLL_READINGS).read_dates(due, "start_epoch", window_end())
-        # A reading and its copy may have come in different batches.
-        return score_as_polled(due, merged(near_runs(stored, due)))
+        return score_as_polled(due, near_runs(stored, due))
 
 
 class TargetWatch(StreamJob):

@@ -34,9 +34,11 @@ def dated_table(name: str, schema: str) -> TableSpec:
     return TableSpec(name, f"{schema}, {_DATE} DATE", sort_by=(_DATE,))
 
 
-def append_dated(table: AppendTable, rows: DataFrame, epoch: str, step: str) -> DataFrame:
+def append_dated(
+    table: AppendTable, rows: DataFrame, epoch: str, step: str, mark: int | None = None
+) -> DataFrame:
     """Append `rows` under the date of their `epoch`, and return them as read back."""
-    return table.append(rows.withColumn(_DATE, utc_date(epoch)), step)
+    return table.append(rows.withColumn(_DATE, utc_date(epoch)), step, mark)
 
 
 def strand_table(name: str) -> TableSpec:
