@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypocaust.llm import arrays
-from hypocaust.llm.frames import share
+from hypocaust.llm.frames import parts_for, share
 from hypocaust.llm.multi_index import MultiIndex
 from hypocaust.llm.vectors import as_matrix, inner_products, is_usable, sample_vectors
 from hypocaust.session import materialise
@@ -127,15 +127,19 @@ def _search(
 ) -> DataFrame:
     """Each query's best scores in every shard that holds some of its `depth` nearest entries."""
     shared = share(entries.sparkSession, (index, sizes))
+    shard_rows = parts_for(sizes.sum(), parts_for(sizes.sum(), search.shard_rows))
 
     @F.arrow_udf("long")
     def shard_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
         _, sizes = shared.value
         places = arrays.offsets_of(sizes)[cells] + hashes.to_numpy() % sizes[cells]
-        return pa.array(places // search.shard_rows)
+        return pa.array(places // shard_rows)
 
-    probes = queries.mapInArrow(
-        lambda batches: _probes(batches, *shared.value, depth, search.shard_rows),
+    # Walking the cells costs far more per byte than Spark assumes, so all cores get a part.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, parts_for(queries.count(), search.block_queries))
+    probes = queries.repartition(tasks).mapInArrow(
+        lambda batches: _probes(batches, *shared.value, depth, shard_rows),
         f"id long, vector {queries.dtypes[1][1]}, shard long, cells array<int>",
     )
     probes = materialise(probes)
