@@ -2,7 +2,8 @@
 
 import os
 import pickle
-from collections.abc import Mapping
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,19 +48,21 @@ def parts_for(size: int, part_size: int) -> int:
     return max(1, -(-size // part_size))
 
 
-class _ByValue:
-    """Unpickles as the wrapped object, whose class travels along."""
+class _OnArrival:
+    """Unpickles as the result of a call."""
 
-    def __init__(self, value: object):
-        self.pickled = cloudpickle.dumps(value)
+    def __init__(self, function: Callable, argument: object):
+        self.call = function, (argument,)
 
     def __reduce__(self):
-        return pickle.loads, (self.pickled,)
+        return self.call
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
-    """Send a model of bounded size to the Python workers, which keep it from task to task."""
-    return spark.sparkContext.broadcast(_ByValue(model))
+    """Send a model of bounded size, and its class, to the Python workers, which keep it."""
+    packed = zlib.compress(cloudpickle.dumps(model), level=1)
+    unpacked = _OnArrival(pickle.loads, _OnArrival(zlib.decompress, packed))
+    return spark.sparkContext.broadcast(unpacked)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
