@@ -68,7 +68,10 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive texts, or lists, with about `size` bytes or items together. None is ever cut."""
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     offsets = offsets_of(length(values).fill_null(0).to_numpy())
-    return (rows for _, rows in runs(offsets[:-1] // size))
+    for _, rows in runs(offsets[:-1] // size):
+        yield rows
+    # Arrow would keep what it has freed, and a worker goes on to tasks that need it for NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def padded_rows(
