@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hypocaust.llm import frames
 from hypocaust.llm.components import connected_groups, smallest_reachable
 from hypocaust.llm.frames import broadcast_if_small, select_once, unpack_row, whole_row
 from hypocaust.session import materialise
@@ -26,6 +27,8 @@ _LOW_BITS = 0x0101010101010101
 # So many words are added up in one row before the rows of a line are.
 _WORDS_PER_BALLOT = 7
 
+_BITMAP_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -196,13 +199,28 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 def _normal_forms(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The `node` and the normal `form` of the lines at `places`, read from their documents."""
-    wanted = docs.select("document", "text").join(_by_document(places), "document")
+    docs = docs.select("document", "text")
+    if places.count() > frames.MAX_BROADCAST_VALUES:
+        docs = _likely_wanted(docs, places)
+    wanted = docs.join(_by_document(places), "document")
     wanted = select_once(wanted, "numbers", F.split("text", "\n").alias("lines"))
     lines = wanted.withColumn("number", F.explode("numbers"))
     lines = select_once(lines, _words(F.expr("lines[number]")))
     return lines.select(F.xxhash64("words").alias("node"), F.concat_ws(" ", "words").alias("form"))
 
 
+def _likely_wanted(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Drop most documents without any of `places` before the shuffle, by a bitmap of fixed size."""
+
+    def word(version: str) -> Column:
+        return F.expr(f"shiftright({version}, 6) & {_BITMAP_WORDS - 1}")
+
+    marks = F.expr("bit_or(shiftleft(1L, int(version & 63))) AS marks")
+    bitmap = F.broadcast(places.groupBy(word("version").alias("word")).agg(marks))
+    is_marked = F.expr("bit_get(marks, int(document.version & 63)) = 1")
+    return docs.join(bitmap, (F.col("word") == word("document.version")) & is_marked, "semi")
+
+
 def _links(lines: DataFrame, forms: DataFrame, match: LineMatch) -> DataFrame:
     """Links that connect `lines` exactly as all linked pairs would.
 

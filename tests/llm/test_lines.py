@@ -105,7 +105,7 @@ def test_a_very_long_line_and_a_text_of_very_many_lines(spark):
     assert texts_of(dedup_lines(documents(spark, texts))) == expected
 
 
-def test_odd_ids_and_clashing_columns_without_any_broadcast(spark, monkeypatch):
+def test_odd_ids_and_clashing_columns_beyond_the_broadcast_limit(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", -1)
     rows = [
         (None, "Hello, World", 1, 2, 3),
@@ -113,6 +113,8 @@ def test_odd_ids_and_clashing_columns_without_any_broadcast(spark, monkeypatch):
         (5, "hello world!\n---\nown line\n---", 4, None, 6),
         (6, "OWN LINE", 7, 8, 9),
         (7, None, None, None, None),
+        (8, "a line that comes again with one word said twice", 0, 0, 0),
+        (9, "a line that comes again with one one word said twice", 0, 0, 0),
     ]
     docs = spark.createDataFrame(rows, f"{DOCUMENTS}, row int, `a.b` int, n_lines_removed int")
     result = dedup_lines(docs)
@@ -123,6 +125,8 @@ def test_odd_ids_and_clashing_columns_without_any_broadcast(spark, monkeypatch):
         (5, "---\nown line\n---", 4, None, 1),
         (6, "", 7, 8, 1),
         (7, None, None, None, 0),
+        rows[-2],
+        (9, "", 0, 0, 1),
     }
 
 
