@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # The most values, of a few bytes each, that the small side of a join may hold to be broadcast.
 MAX_BROADCAST_VALUES = 1_000_000
 
+MAX_BATCH_BYTES = 1 << 22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_row() -> Column:
     """All input columns in one struct `row`, where no working column can clash with them."""
@@ -43,6 +46,16 @@ def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
     return F.broadcast(rows) if values <= MAX_BROADCAST_VALUES else rows
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to MAX_BATCH_BYTES, unless it has a limit of its own.
+
+    Spark's usual 10,000 rows are tens of megabytes of text, which a task holds several times over
+    outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, MAX_BATCH_BYTES)
+
+
 def parts_for(size: int, part_size: int) -> int:
     """How many parts of `part_size` hold `size`; one at least."""
     return max(1, -(-size // part_size))

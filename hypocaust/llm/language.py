@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypocaust.llm import arrays
-from hypocaust.llm.frames import select_once, share, with_fields
+from hypocaust.llm.frames import select_once, share, use_small_batches, with_fields
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -155,6 +155,7 @@ def identify_language(
     text if there are no automata. Only the text is read, so repeated rows get the same result. The
     two columns replace any of their names, others pass through; an empty table stays empty.
     """
+    use_small_batches(docs.sparkSession)
     model = share(docs.sparkSession, dict(sorted(automata.items())))
 
     @F.arrow_udf("lang_pred string, score double")

@@ -17,13 +17,10 @@ from pyspark.sql.types import StructType
 from hypocaust.llm import arrays
 from hypocaust.llm.bins import Pattern, plan_bins
 from hypocaust.llm.encoder import Encoder
-from hypocaust.llm.frames import broadcast_if_small, share, unpack_row, whole_row
+from hypocaust.llm.frames import broadcast_if_small, share, unpack_row, use_small_batches, whole_row
 from hypocaust.session import materialise
 
-_SLOTS = (
-    "length long, "
-    "slots array<struct<first: long, end: long, sequence: long, each: long, offset: long>>"
-)
+_SLOT = pa.struct(dict.fromkeys(("first", "end", "sequence", "each", "offset"), pa.int64()))
 
 
 def token_pieces(
@@ -43,6 +40,7 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
+    use_small_batches(docs.sparkSession)
     encoder = share(docs.sparkSession, Encoder(tokenizer_file))
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +92,8 @@ def pack(
     counts = rows.where(F.col("length").between(1, capacity)).groupBy("length").count()
     histogram = dict(counts.collect())
     slots = _slots(plan_bins(histogram, capacity))
-    plan = rows.sparkSession.createDataFrame(list(slots.items()), _SLOTS)
+    columns = pa.array(list(slots), pa.int64()), pa.array(list(slots.values()), pa.list_(_SLOT))
+    plan = rows.sparkSession.createDataFrame(pa.table(columns, ["length", "slots"]))
     plan = broadcast_if_small(plan, 5 * sum(map(len, slots.values())))
     groups = isqrt(max(histogram.values(), default=0)) + 1
     placed = _ranked_by_length(rows, groups).join(plan, "length", "left")

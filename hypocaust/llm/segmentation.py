@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hypocaust.llm import arrays
-from hypocaust.llm.frames import share
+from hypocaust.llm.frames import share, use_small_batches
 
 SPACE_MARK = "▁"
 
@@ -98,6 +98,7 @@ def sample_pieces(
     length. A null text gives null and an empty one no ids. An input column `ids` is replaced,
     others pass through; an empty table stays empty.
     """
+    use_small_batches(docs.sparkSession)
     vocabulary = share(docs.sparkSession, Vocabulary.load(model_file))
 
     @F.arrow_udf("array<int>")
@@ -116,6 +117,7 @@ def decode_pieces(
 
     A null list gives null. Control pieces, null ids and ids outside the vocabulary spell nothing.
     """
+    use_small_batches(rows.sparkSession)
     vocabulary = share(rows.sparkSession, Vocabulary.load(model_file))
 
     @F.arrow_udf("string")

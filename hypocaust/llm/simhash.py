@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hypocaust.llm import arrays
 from hypocaust.llm.components import smallest_reachable, unite
-from hypocaust.llm.frames import unpack_row, whole_row
+from hypocaust.llm.frames import unpack_row, use_small_batches, whole_row
 from hypocaust.session import materialise
 
 HASH_SEED = 42
@@ -151,6 +151,7 @@ def drop_near_duplicates(
 
 def group_fingerprints(rows: DataFrame, ring: Ring, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`rows` (id, fingerprint) with their `component_id`. Equal fingerprints are searched once."""
+    use_small_batches(rows.sparkSession)
     rows = materialise(rows)
     nodes = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("id").alias("value"))
     nodes = materialise(nodes)

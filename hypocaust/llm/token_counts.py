@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import normalizers
 
 from hypocaust.llm import arrays
-from hypocaust.llm.frames import share
+from hypocaust.llm.frames import share, use_small_batches
 from hypocaust.llm.transducer import SPECIAL, START, Transducer
 
 # A prime, so that the chunks of a periodic text start in every phase of its period.
@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     have none, and texts of any length count whole. Every row is counted on its own, repeated ones
     too. An input column `n_tokens` is replaced, others pass through; an empty table stays empty.
     """
+    use_small_batches(docs.sparkSession)
     transducer = share(docs.sparkSession, Transducer(tokenizer_file))
 
     @F.arrow_udf("long")
