@@ -19,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     # Readings compress to a few bytes each, so the usual splits hold far too many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Every micro-batch and iteration runs the same generated code; keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
