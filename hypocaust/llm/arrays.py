@@ -70,8 +70,14 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     offsets = offsets_of(length(values).fill_null(0).to_numpy())
     for _, rows in runs(offsets[:-1] // size):
         yield rows
-    # Arrow would keep what it has freed, and a worker goes on to tasks that need it for NumPy.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system; a worker lives on from one operator to the next."""
     pa.default_memory_pool().release_unused()
+    # The system pool is the C library's heap, in which NumPy's arrays were.
+    pa.system_memory_pool().release_unused()
 
 
 def padded_rows(

@@ -57,6 +57,7 @@ class Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
+        arrays.release_memory()
         ids, offsets = self._ask(arrays.as_text(new).to_pylist(), _WORDS_PER_CALL)
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, arrays.cut(ids, offsets * ids.itemsize)])

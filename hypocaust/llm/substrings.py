@@ -43,7 +43,7 @@ _RESULT = "text string, n_words long, n_removed long, removed_spans array<array<
 class Layout:
     """How much text a block holds and a shard covers, and a shard's width. No result changes."""
 
-    block_bytes: int = 1 << 22
+    block_bytes: int = 1 << 21
     shard_bytes: int = 1 << 23
     width_bits: int = 23
 
@@ -206,6 +206,7 @@ class _Job:
 
     def _windows(self, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
         """All windows, and their addresses: the shard in the upper half, the key in the lower."""
+        arrays.release_memory()
         counts = np.maximum(np.diff(words.first) - self.window_words + 1, 0)
         windows = arrays.ranges(words.first[:-1], counts)
         phrases = words.phrases(windows, self.window_words)
