@@ -1,8 +1,8 @@
 """Conversations as training text with a loss mask. No Python runs in tasks.
 
 A `Template` declares the markers of each role and the finite-state machine that roles must follow.
-`format_turns` gives a row per turn and never holds a whole conversation; `join_turns` makes one
-training example of each conversation, and `read_turns` takes such a text apart again.
+`format_turns` and `validate_order` never hold a whole conversation. `format_conversations` makes
+one training example of each, and `read_turns` takes such a text apart again.
 """
 
 import re
@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.llm.frames import select_once
-
 # The machine reads a conversation in blocks of so many turn numbers, all blocks at the same time.
 BLOCK_TURNS = 256
 
@@ -101,9 +99,9 @@ class Template:
         return following.otherwise(REJECTED)
 
     def segments(self, role: Column, text: Column) -> Column:
-        """One turn as an array of (text, loss), from its role and its escaped text."""
+        """One turn as an array of (text, loss), with the `text` escaped."""
         before, between, after = map(F.lit, self.other)
-        named = F.concat(before, self.escape(role), between)
+        named, text = F.concat(before, self.escape(role), between), self.escape(text)
         segments = F.array(_segment(named), _segment(text), _segment(after))
         for name, form in self.roles.items():
             own = F.array(
@@ -137,90 +135,84 @@ def _segment(text: Column, loss: bool = False) -> Column:
     return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
 
 
-def format_turns(
+def format_turns(conversations: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """Every row of (role, text) with its `segments`, which replace a column of that name."""
+    return conversations.withColumn("segments", template.segments(_cell("role"), _cell("text")))
+
+
+def validate_order(
     conversations: DataFrame, template: Template = INSTRUCT, block_turns: int = BLOCK_TURNS
 ) -> DataFrame:
-    """Per row of (conv_id, turn, role, text): its `position`, `role`, `segments` and `state`.
-
-    `state` is the machine's state after the turn; it is REJECTED from the first turn out of order
-    on. Such turns are formatted all the same. Each block of turns yields a map from state to state,
-    and only these maps are brought together, so a huge conversation is spread over tasks.
+    """Per conv_id: whether the machine accepts it (`valid`), and where its `first_bad_turn` is.
 
-    A null role or text is empty, and texts of any length stay whole. Null turn numbers come last.
-    Equal ones are ordered by role and text, and a repeated row is a turn each time. Rows with a
-    null conv_id form one conversation. Other columns are ignored; an empty table stays empty.
+    Each block of turns yields a map from every state to the state after it and the number of turns
+    accepted. Only these maps are brought together, so a huge conversation is spread over tasks.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    cells = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    rows = conversations.select(F.struct("conv_id").alias("key"), turn.alias("turn"), *cells)
-    rows = rows.withColumn("block", F.expr(f"turn div {block_turns}"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    blocks = rows.groupBy("key", "block").agg(in_order.alias("turns"))
-    blocks = blocks.join(_block_entries(blocks, template), ["key", "block"])
-    states = _scan(F.col("turns.role"), F.col("entry"), template.step)
-    blocks = select_once(blocks, "key", "before", "turns", states.alias("states"))
-    turns = blocks.select("*", F.posexplode("turns").alias("at", "row"))
-    turns = select_once(
-        turns,
-        "key.conv_id",
-        F.expr("before + at").alias("position"),
-        "row.role",
-        template.escape(F.col("row.text")).alias("text"),
-        F.expr("states[at + 1]").alias("state"),
-    )
-    segments = template.segments(F.col("role"), F.col("text")).alias("segments")
-    return turns.select("conv_id", "position", "role", segments, "state")
 
+    def progress(state: Column, accepted: Column) -> Column:
+        return F.struct(state.alias("state"), accepted.cast("long").alias("accepted"))
 
-def _scan(items: Column, first: Column, step) -> Column:
-    """`first`, and what `step` makes of it with one of the `items` after the other."""
-    start = F.array_compact(F.array(first))
-    return F.aggregate(
-        items, start, lambda done, item: F.array_append(done, step(F.element_at(done, -1), item))
-    )
+    def after_role(so_far: Column, role: Column) -> Column:
+        state = template.step(so_far["state"], role)
+        return progress(state, so_far["accepted"] + (state != REJECTED).cast("int"))
 
+    def after_block(so_far: Column, exits: Column) -> Column:
+        block = F.map_from_arrays(states, exits)[so_far["state"]]
+        return progress(block["state"], so_far["accepted"] + block["accepted"])
 
-def _block_entries(blocks: DataFrame, template: Template) -> DataFrame:
-    """For each block, the state at its `entry` and the number of turns `before` it."""
     states = F.lit(template.states())
-    exits = F.transform(states, lambda state: F.aggregate("turns.role", state, template.step))
-    summary = F.struct(
-        "block", F.size("turns").alias("size"), F.map_from_arrays(states, exits).alias("exits")
-    )
-
-    def after(entry: Column, block: Column) -> Column:
-        state = F.element_at(block["exits"], entry["entry"])
-        return F.struct(state.alias("entry"), (entry["before"] + block["size"]).alias("before"))
-
-    def by_number(one: Column, other: Column) -> Column:
-        return F.when(one["block"] < other["block"], -1).otherwise(1)
-
-    first = F.struct(F.lit(template.start).alias("entry"), F.lit(0).cast("long").alias("before"))
-    summaries = F.array_sort(F.collect_list(summary), by_number).alias("blocks")
-    entries = F.slice(_scan(F.col("blocks"), first, after), 1, F.size("blocks"))
+    exits = F.transform(states, lambda s: F.aggregate("roles", progress(s, F.lit(0)), after_role))
+    start = progress(F.lit(template.start), F.lit(0))
     return (
-        blocks.groupBy("key")
-        .agg(summaries)
-        .select("key", "blocks", F.posexplode(entries).alias("at", "found"))
-        .select("key", F.expr("blocks[at].block").alias("block"), "found.*")
+        _turns(conversations)
+        .groupBy("conv_id", F.expr(f"turn div {block_turns} AS block"))
+        .agg(_in_order("turn", "role")["role"].alias("roles"))
+        .withColumn("exits", exits)
+        .groupBy("conv_id")
+        .agg(F.aggregate(_in_order("block", "exits")["exits"], start, after_block).alias("end"))
+        .select(
+            "conv_id",
+            F.col("end.state").isin(*template.accepting).alias("valid"),
+            F.when(F.col("end.state") == REJECTED, F.col("end.accepted")).alias("first_bad_turn"),
+        )
     )
 
 
-def join_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """One training example per conversation of `format_turns`, which must fit in a row.
+def format_conversations(
+    conversations: DataFrame, template: Template = INSTRUCT, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """One training example, which must fit in a row, per conv_id of (conv_id, turn, role, text).
 
-    Returns its `text`, its `segments` with their loss flags, whether the machine accepts it
-    (`valid`), and the position of its `first_bad_turn`, if it has one.
+    Returns its `text`, its `segments` with their loss flags, and the result of `validate_order`. A
+    conversation that is not valid is formatted all the same.
+
+    A null role or text is empty, and texts of any length stay whole. Null turn numbers come last.
+    Equal ones are ordered by role and text, and a repeated row is a turn each time. Rows with a
+    null conv_id form one conversation. Other columns are ignored; an empty table stays empty.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]
-    examples = turns.groupBy("conv_id").agg(
-        F.array_prepend(F.flatten(in_order), _segment(F.lit(template.begin))).alias("segments"),
-        F.max_by("state", "position").isin(*template.accepting).alias("valid"),
-        F.min(F.when(F.col("state") == REJECTED, F.col("position"))).alias("first_bad_turn"),
-    )
+    # Unlike a bare null, a struct that holds one is a key like any other.
+    key = F.struct("conv_id").alias("key")
+    turns = _turns(conversations).groupBy(key).agg(_in_order("turn", "role", "text").alias("turns"))
+    verdicts = validate_order(conversations, template, block_turns).select(key, "*")
+    segments = F.flatten(F.transform("turns", lambda turn: template.segments(turn.role, turn.text)))
+    segments = F.array_prepend(segments, _segment(F.lit(template.begin))).alias("segments")
+    examples = turns.join(verdicts, "key").select("conv_id", segments, "valid", "first_bad_turn")
     return examples.withColumn("text", F.concat_ws("", "segments.text"))
 
 
+def _cell(name: str) -> Column:
+    return F.coalesce(name, F.lit("")).alias(name)
+
+
+def _turns(conversations: DataFrame) -> DataFrame:
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
+    return conversations.select("conv_id", turn, _cell("role"), _cell("text"))
+
+
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))
+
+
 def read_turns(text: Column, template: Template = INSTRUCT) -> Column:
     """The array of (role, text) that a formatted `text` was made from."""
 

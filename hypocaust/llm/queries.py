@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format `conversations`, and digest the turns and the learned text as read back from that."""
-    examples = chat.join_turns(chat.format_turns(conversations))
+    examples = chat.format_conversations(conversations)
     turns = chat.read_turns(F.col("text")).alias("turns")
     read = select_once(examples, "*", turns, chat.loss_text(F.col("segments")).alias("learned"))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))

@@ -17,7 +17,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 @pytest.mark.side_by_side
 def test_a_worked_conversation(spark):
     rows = [(1, 2, "assistant", "Use </s>."), (1, 0, "system", "Be brief."), (1, 1, "user", "&#?")]
-    (example,) = chat.join_turns(chat.format_turns(spark.createDataFrame(rows, TURNS))).collect()
+    table = spark.createDataFrame(rows, TURNS)
+    (example,) = chat.format_conversations(table).collect()
+    by_turn = [part for row in sorted(chat.format_turns(table).collect()) for part in row.segments]
+    assert example.segments[1:] == by_turn
     assert example.text == "<s>[SYS]Be brief.[/SYS][INST]&#38;#?[/INST][REPLY]Use &#60;/s>.</s>"
     assert [segment.text for segment in example.segments if segment.loss] == ["Use &#60;/s>."]
     assert (example.valid, example.first_bad_turn) == (True, None)
@@ -38,8 +41,8 @@ def test_hostile_texts_and_all_orders_of_roles(spark, block_turns):
         talks[conv_id] = list(zip(roles, texts))
     rows = [(key, at - 3, *turn) for key, turns in talks.items() for at, turn in enumerate(turns)]
     draw.shuffle(rows)
-    turns = chat.format_turns(spark.createDataFrame(rows, TURNS), block_turns=block_turns)
-    examples = chat.join_turns(turns).withColumns(
+    table = spark.createDataFrame(rows, TURNS)
+    examples = chat.format_conversations(table, block_turns=block_turns).withColumns(
         {"turns": chat.read_turns(F.col("text")), "learned": chat.loss_text(F.col("segments"))}
     )
     examples = examples.collect()
