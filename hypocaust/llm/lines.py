@@ -1,67 +1,52 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
-Lines travel as fingerprints. Texts are read again only for the few lines whose fingerprint has a
-close neighbour, and to rewrite the documents.
+No similar pair is missed. A line that may take k edits is cut into k + 1 segments, and by the
+pigeonhole principle one of them stands unchanged, near its own place, in every similar line.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypocaust.llm import frames
 from hypocaust.llm.components import connected_groups, smallest_reachable
-from hypocaust.llm.frames import broadcast_if_small, select_once, unpack_row, whole_row
-from hypocaust.session import materialise
+from hypocaust.llm.frames import broadcast_if_small, parts_for, select_once, unpack_row, whole_row
+from hypocaust.session import as_table, materialise
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A task holds about so many segments in memory; more of them make more tasks.
+SEGMENTS_PER_TASK = 400_000
+
 # What identifies an occurrence of a line, in the order in which the first one is kept.
 _PLACE = ["id", "version", "number"]
 
-# One sum counts eight bits of the words' hashes, a byte for each, and so takes this many words.
-_WORDS_PER_TALLY = 126
-_LOW_BITS = 0x0101010101010101
+# Lines are searched in bands of length, each so many times as long as the one before.
+_BAND_RATIO = 1.12
 
-# So many words are added up in one row before the rows of a line are.
-_WORDS_PER_BALLOT = 7
+# Where a segment is found, so many of the following ones are compared before the whole lines are.
+_CONTEXT = 3
 
-_BITMAP_WORDS = 1 << 20
+_PAIRS_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two different normalised lines are linked.
 
-    The 64 bits of their SimHashes are cut into `blocks`. All but `sure_distance` of the blocks must
-    be equal, which by the pigeonhole principle they are whenever no more bits than that differ. At
-    most `max_distance` bits may differ in all. Lastly the edit similarity, one less the edit
-    distance over the longer length, must be `min_similarity` or more.
+    Their edit similarity, one less the edit distance over the longer length, must be
+    `min_similarity` or more.
     """
 
     min_similarity: float = 0.9
-    blocks: int = 5
-    sure_distance: int = 3
-    max_distance: int = 8
 
     def __post_init__(self):
-        if not 0 <= self.sure_distance < self.blocks <= 64:
-            raise ValueError("there must be more blocks than sure_distance, and at most 64")
-        if self.max_distance < self.sure_distance or not 0 < self.min_similarity <= 1:
-            raise ValueError("need sure_distance <= max_distance and 0 < min_similarity <= 1")
-
-    def masks(self) -> list[int]:
-        """The bits of every choice of blocks that may be the equal ones, as signed numbers."""
-        borders = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in zip(borders, borders[1:])]
-        masks = map(sum, combinations(blocks, self.blocks - self.sure_distance))
-        return [mask - (mask >> 63 << 64) for mask in masks]
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("need 0 < min_similarity <= 1")
 
-    def edits(self, length: Column, other_length: Column) -> Column:
-        """The greatest edit distance at which lines of these lengths are similar."""
-        share = 1 - self.min_similarity
-        return F.floor(F.greatest(length, other_length) * share + 1e-9).cast("int")
+    def edits(self, length: Column) -> Column:
+        """The greatest edit distance at which lines are similar, if the longer has `length`."""
+        return F.floor(length * (1 - self.min_similarity) + 1e-9).cast("int")
 
 
 def dedup_lines(
@@ -70,9 +55,9 @@ def dedup_lines(
     """Keep the first occurrence of each connected group of equal or linked lines.
 
     A line ends at a line feed. Its normal form is its lower-case runs of letters and digits, joined
-    by spaces, and its SimHash is taken over the distinct ones. First means smallest id, then
-    earliest line. Returns every row with its text rewritten and with `n_lines_removed`, which
-    replaces a column of that name; other columns pass through.
+    by spaces. First means smallest id, then earliest line. Returns every row with its text
+    rewritten and with `n_lines_removed`, which replaces a column of that name; other columns pass
+    through.
 
     Lines without a letter or digit always stay, so null and empty texts come back unchanged. Texts
     and lines of any length are used whole. A null id comes first, and different texts under one id
@@ -97,97 +82,29 @@ def dedup_lines(
 
 def _surplus_places(docs: DataFrame, match: LineMatch) -> DataFrame:
     """The places of all occurrences but the first of each group."""
-    occurrences = materialise(_fingerprinted_lines(docs))
-    crowded = materialise(_crowded_fingerprints(occurrences, match))
-    crowded = broadcast_if_small(crowded, crowded.count())
-    occurrences = materialise(occurrences.join(crowded, "fingerprint"))
-    lines = occurrences.groupBy("node", "fingerprint", "is_suspect")
-    lines = materialise(lines.agg(F.min("place").alias("first"), F.count("*").alias("copies")))
-    repeats = occurrences.join(lines.where("copies > 1"), ["node", "fingerprint"])
-    suspects = lines.where("is_suspect")
-    forms = materialise(_normal_forms(docs, suspects.select("first.*")))
-    lengths = forms.select("node", F.length("form").alias("length"))
-    suspects = materialise(suspects.join(lengths, "node"))
-    firsts = suspects.select("node", F.col("first").alias("value"))
-    variants = firsts.join(smallest_reachable(firsts, _links(suspects, forms, match)), "node")
+    occurrences = as_table(_normal_lines(docs))
+    counts = occurrences.groupBy("node").agg(F.min("place"), F.count("*"))
+    counts = as_table(counts.toDF("node", "first", "copies"))
+    repeated = counts.where("copies > 1")
+    repeated = broadcast_if_small(repeated, repeated.count())
+    repeats = occurrences.join(repeated, "node")
+    singles = occurrences.join(repeated, "node", "anti").withColumn("copies", F.lit(1))
+    lines = singles.drop("place").unionByName(repeats.drop("place", "first").distinct())
+    links = _links(lines.withColumn("edits", match.edits(F.col("length"))))
+    firsts = counts.select("node", F.col("first").alias("value"))
+    variants = firsts.join(smallest_reachable(firsts, links), "node")
     variants = variants.where("value != smallest").select("value.*")
     return repeats.where("place != first").select("place.*").union(variants)
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0).alias("words")
-
-
-def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """Each line with a word: its `place`, its SimHash, and its normal form's hash as `node`."""
-    # Repeated rows must vote apart, and any number that tells them apart will do.
+def _normal_lines(docs: DataFrame) -> DataFrame:
+    """Each line with a word: its `place`, its normal `form`, and that one's `length` and hash."""
     docs = select_once(docs, "document.*", "text")
-    docs = docs.withColumn("copy", F.monotonically_increasing_id())
     lines = docs.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = select_once(lines, *_PLACE, "copy", _words(F.col("line")))
-    node, distinct = F.xxhash64("words").alias("node"), F.array_distinct("words").alias("words")
-    lines = _simhashes(select_once(lines, *_PLACE, "copy", node, distinct))
-    return lines.select(F.struct(*_PLACE).alias("place"), "node", "fingerprint")
-
-
-def _simhashes(rows: DataFrame) -> DataFrame:
-    """Distinct `rows`, with the bitwise majority of their `words`' hashes as `fingerprint`."""
-    key = rows.drop("words").columns
-    hashes = {
-        f"hash{n}": F.expr(f"if(at + {n} < size, xxhash64(get(words, at + {n})), 0)")
-        for n in range(_WORDS_PER_BALLOT)
-    }
-    sums = (
-        F.sum(F.expr(" + ".join(f"(shiftright({name}, {bit}) & {_LOW_BITS})" for name in hashes)))
-        for bit in range(8)
-    )
-    is_all = F.count("*") * _WORDS_PER_BALLOT >= F.col("size")
-    tallies = (
-        rows.withColumn("size", F.size("words"))
-        .where("size > 0")
-        .selectExpr("*", f"explode(sequence(0, size - 1, {_WORDS_PER_BALLOT})) AS at")
-        .withColumns(hashes)
-        .groupBy(*key, "size", F.expr(f"at div {_WORDS_PER_TALLY}"))
-        .agg(F.array(*sums).alias("votes"), is_all.alias("is_all"))
-    )
-    # Taking a count from half the size borrows its byte's top bit exactly if it is a majority.
-    tops = _LOW_BITS >> 1
-    in_one_tally = " | ".join(
-        f"shiftleft(shiftright(({tops} + size div 2 * {_LOW_BITS} - votes[{bit}]) ^ {tops}, 7)"
-        f" & {_LOW_BITS}, {bit})"
-        for bit in range(8)
-    )
-    count = "aggregate(parts, 0L, (n, votes) -> n + (shiftright(votes[bit & 7], bit & 56) & 255))"
-    in_several = f"""aggregate(sequence(0, 63), 0L,
-        (bits, bit) -> IF(2 * {count} > size, bits | shiftleft(1L, bit), bits))"""
-    short = tallies.where("is_all").selectExpr(*key, f"{in_one_tally} AS fingerprint")
-    long = tallies.where("NOT is_all").groupBy(*key, "size")
-    long = long.agg(F.collect_list("votes").alias("parts")).selectExpr(*key, in_several)
-    return short.union(long)
-
-
-def _per_mask(lines: DataFrame, match: LineMatch) -> DataFrame:
-    return lines.withColumn("mask", F.explode(F.lit(match.masks()).cast("array<long>")))
-
-
-def _bucket(side: str) -> Column:
-    return F.expr(f"xxhash64({side}.mask, {side}.fingerprint & {side}.mask)")
-
-
-def _crowded_fingerprints(occurrences: DataFrame, match: LineMatch) -> DataFrame:
-    """The fingerprints that repeat or have a close one in a bucket. No pair is produced for that.
-
-    `is_suspect` marks those whose lines must be compared with different lines.
-    """
-    is_mixed = (F.min("node") != F.max("node")).alias("is_suspect")
-    fingerprints = occurrences.groupBy("fingerprint").agg(F.count("*").alias("count"), is_mixed)
-    fingerprints = materialise(fingerprints)
-    keyed = _per_mask(fingerprints.select("fingerprint"), match)
-    close = F.expr(f"bit_count(a.fingerprint ^ b.fingerprint) BETWEEN 1 AND {match.max_distance}")
-    near = keyed.alias("a").join(keyed.alias("b"), (_bucket("a") == _bucket("b")) & close, "semi")
-    repeated = fingerprints.where("count > 1").drop("count")
-    both = repeated.union(near.select("fingerprint", F.lit(True)))
-    return both.groupBy("fingerprint").agg(F.bool_or("is_suspect").alias("is_suspect"))
+    form = F.concat_ws(" ", F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0))
+    lines = select_once(lines, F.struct(*_PLACE).alias("place"), form.alias("form"))
+    lines = lines.where("form != ''")
+    return lines.withColumns({"length": F.length("form"), "node": F.xxhash64("form")})
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -197,75 +114,161 @@ def _by_document(places: DataFrame) -> DataFrame:
     return broadcast_if_small(numbers, places.count())
 
 
-def _normal_forms(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The `node` and the normal `form` of the lines at `places`, read from their documents."""
-    docs = docs.select("document", "text")
-    if places.count() > frames.MAX_BROADCAST_VALUES:
-        docs = _likely_wanted(docs, places)
-    wanted = docs.join(_by_document(places), "document")
-    wanted = select_once(wanted, "numbers", F.split("text", "\n").alias("lines"))
-    lines = wanted.withColumn("number", F.explode("numbers"))
-    lines = select_once(lines, _words(F.expr("lines[number]")))
-    return lines.select(F.xxhash64("words").alias("node"), F.concat_ws(" ", "words").alias("form"))
+def _links(lines: DataFrame) -> DataFrame:
+    """Links that connect the distinct `lines` exactly as all linked pairs would.
+
+    Families of variants are connected first, at linear cost, so that the full search need not
+    produce and verify the pairs within them.
+    """
+    families = connected_groups(_similar_pairs(_family_pairs(lines), lines))
+    grouped = lines.join(broadcast_if_small(families, families.count()), "node", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
+    return families.toDF("a", "b").union(_similar_pairs(_candidate_pairs(grouped), lines))
 
 
-def _likely_wanted(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Drop most documents without any of `places` before the shuffle, by a bitmap of fixed size."""
+def _band(length: str, phase: float = 0) -> Column:
+    return F.floor(F.log(_BAND_RATIO, F.expr(f"greatest({length}, 1)")) + phase)
 
-    def word(version: str) -> Column:
-        return F.expr(f"shiftright({version}, 6) & {_BITMAP_WORDS - 1}")
 
-    marks = F.expr("bit_or(shiftleft(1L, int(version & 63))) AS marks")
-    bitmap = F.broadcast(places.groupBy(word("version").alias("word")).agg(marks))
-    is_marked = F.expr("bit_get(marks, int(document.version & 63)) = 1")
-    return docs.join(bitmap, (F.col("word") == word("document.version")) & is_marked, "semi")
+def _family_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each line with the most frequent ones that begin or end as it does."""
+    head, tail = F.substring("form", 1, 24), F.substring("form", -24, 24)
+    keys = [head], [tail], [head, _band("length")], [tail, _band("length", 0.5)]
+    bucket = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("bucket")
+    members = lines.select("node", "copies", bucket)
+    # A single number keeps the aggregation in a hash table: copies first, then the node's low bits.
+    leader = F.expr("max_by(node, shiftleft(copies, 24) + (node & 16777215)) AS leader")
+    leaders = members.groupBy("bucket").agg(leader, F.count("*").alias("size")).where("size > 1")
+    leaders = as_table(leaders.drop("size"))
+    pairs = members.join(broadcast_if_small(leaders, leaders.count()), "bucket")
+    return pairs.where("node != leader").selectExpr("node AS a", "leader AS b")
 
 
-def _links(lines: DataFrame, forms: DataFrame, match: LineMatch) -> DataFrame:
-    """Links that connect `lines` exactly as all linked pairs would.
+def _candidate_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of `lines` of different groups, among which are all the similar ones.
 
-    Every line is first compared with the most frequent line of each of its buckets, which connects
-    a family of variants at linear cost. What is left to compare are the lines that this did not
-    connect to their bucket's leader, with the bucket's lines of other groups.
+    Number the longer line's segments from 0, and call the edits before segment i, less i, its
+    excess. Take the last segment with an excess of _CONTEXT or, failing that, with the highest. It
+    holds no edit, and for j up to _CONTEXT the next j hold j at most, if the line is read as a
+    ring. That bounds how far it has moved, and how much the texts that follow it can differ.
     """
-    members = _per_mask(lines, match).alias("line").withColumn("bucket", _bucket("line"))
-    leader = F.min(F.struct(-F.col("copies"), "node", "fingerprint", "length")).alias("leader")
-    leaders = members.groupBy("bucket").agg(leader, F.count("*").alias("size")).where("size > 1")
-    leaders = materialise(
-        leaders.select("bucket", "leader.node", "leader.fingerprint", "leader.length")
+    band = F.explode(F.sequence(_band("length - edits"), _band("length")))
+    longer = lines.where("edits > 0").withColumn("band", band)
+    shorter = lines.withColumn("band", _band("length"))
+    layout, tasks = _layout(longer)
+    segments = _segments(longer.join(layout, "band"), tasks).hint("shuffle_hash").alias("a")
+    grams = _grams(shorter.join(layout, "band"), tasks).alias("b")
+    after = f"substring(b.text, b.at - b.start + b.gram + 1, {_CONTEXT} * b.gram)"
+    half = "(b.gram div 2)"
+    may_be_similar = F.expr(f"""CASE
+        WHEN a.group = b.group OR a.length < b.length THEN false
+        WHEN abs(b.at - a.at) > a.segment + {_CONTEXT} THEN false
+        WHEN abs(b.at - a.at + a.length - b.length) > a.spare THEN false
+        WHEN a.length = b.length AND a.node < b.node THEN false
+        WHEN NOT startswith({after}, left(a.after, {half}))
+            AND NOT contains(left({after}, b.gram + 1), substring(a.after, {half} + 1, {half}))
+            THEN false
+        WHEN a.after = {after} THEN true
+        ELSE levenshtein(a.after, {after}, {2 * _CONTEXT}) >= 0 END""")
+    pairs = grams.join(segments, F.expr("a.task = b.task AND a.key = b.key") & may_be_similar)
+    return pairs.selectExpr("a.node AS a", "b.node AS b")
+
+
+def _layout(longer: DataFrame) -> tuple[DataFrame, int]:
+    """How the search of each band is spread over tasks, and the number of all tasks.
+
+    Segments are looked up by their first `gram` characters and by place, to within a `window`. A
+    task takes one `stretch` of places. Where that is too much still, `tiles` share its segments.
+    """
+    sizes = "max(length)", "max(edits) + 1", "min(length div (edits + 1))", "sum(edits + 1)"
+    # Bands grow geometrically, so there are fewer than 200, whatever the number of lines.
+    bands = longer.groupBy("band").agg(*map(F.expr, sizes)).collect()
+    rows, tasks = [], 0
+    for band, longest, window, gram, segments in sorted(bands, key=lambda row: -row[-1]):
+        needed = parts_for(segments, SEGMENTS_PER_TASK)
+        tiles = parts_for(needed, parts_for(longest, window))
+        stretches = parts_for(needed, tiles)
+        rows.append((band, gram, window, parts_for(longest + 1, stretches), tiles, tasks))
+        tasks += stretches * tiles
+    names = "band", "gram", "window", "stretch", "tiles", "first_task"
+    row = F.explode(F.lit([list(row) for row in rows]).cast("array<array<int>>")).alias("row")
+    layout = longer.sparkSession.range(1, numPartitions=1).select(row)
+    layout = layout.select(*(F.col("row")[at].alias(name) for at, name in enumerate(names)))
+    return F.broadcast(layout), max(tasks, 1)
+
+
+def _segments(lines: DataFrame, tasks: int) -> DataFrame:
+    """The segments of `lines`, in each task and under each key where they may be found again."""
+    lines = lines.selectExpr(
+        "*",
+        "pmod(node, tiles) AS tile",
+        "explode(sequence(0, (length - gram) div stretch)) AS part",
+    )
+    pieces = _pieces(lines, "edits div 2", "edits", tasks).selectExpr(
+        "*",
+        "(start * (edits + 1) + length - 1) div length AS low",
+        "least((stop * (edits + 1) - 1) div length, edits) AS high",
     )
-    families = connected_groups(_similar_pairs(members, leaders, "a.node != b.node", forms, match))
-
-    def with_group(rows: DataFrame) -> DataFrame:
-        return rows.join(families, "node", "left").withColumn("group", F.coalesce("group", "node"))
-
-    leaders = with_group(leaders).selectExpr("bucket", "node AS leader", "group AS leading_group")
-    members = _per_mask(with_group(lines), match).alias("line")
-    members = members.withColumn("bucket", _bucket("line")).join(leaders, "bucket")
-    followers = materialise(
-        members.where("node != leader").selectExpr(
-            "bucket", "node", "fingerprint", "length", "group", "group != leading_group AS stray"
-        )
+    segments = pieces.where("low <= high").selectExpr("*", "explode(sequence(low, high)) segment")
+    segments = segments.selectExpr(
+        "*", "segment * length div (edits + 1) AS at", "edits - segment AS spare"
+    )
+    windows = f"""sequence(greatest(at - segment - {_CONTEXT}, 0) div window,
+        (at + least(segment + {_CONTEXT}, spare)) div window)"""
+    return segments.withColumn("near", F.explode(F.expr(windows))).selectExpr(
+        *("task", "node", "group", "length", "segment", "spare", "at"),
+        "hash(near, substring(text, at - start + 1, gram)) AS key",
+        f"substring(text, at - start + gram + 1, {_CONTEXT} * gram) AS after",
     )
-    rest = _similar_pairs(followers.where("stray"), followers, "a.group != b.group", forms, match)
-    return families.toDF("a", "b").union(rest)
 
 
-def _similar_pairs(
-    left: DataFrame, right: DataFrame, wanted: str, forms: DataFrame, match: LineMatch
-) -> DataFrame:
-    """The linked pairs (a, b) of a left and a right line that share a bucket and are `wanted`."""
-    length, other_length = F.col("a.length"), F.col("b.length")
-    pairs = (
-        left.alias("a")
-        .join(right.alias("b"), "bucket")
-        .where(f"bit_count(a.fingerprint ^ b.fingerprint) <= {match.max_distance} AND {wanted}")
-        .withColumn("edits", match.edits(length, other_length))
-        .where(F.greatest(F.abs(length - other_length), F.lit(1)) <= F.col("edits"))
-        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b", "edits")
+def _grams(lines: DataFrame, tasks: int) -> DataFrame:
+    """Every place `at` which a segment may stand in `lines`, with the key it would have there."""
+    lines = lines.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile").where("length >= gram")
+    lines = lines.selectExpr("*", "explode(sequence(0, (length - gram) div stretch)) AS part")
+    pieces = _cut(_pieces(lines, "0", "0", tasks), 16)
+    grams = pieces.selectExpr("*", "explode(sequence(start, stop - 1)) AS at")
+    return grams.selectExpr("*", "hash(at div window, substring(text, at - start + 1, gram)) key")
+
+
+def _pieces(parts: DataFrame, before: str, beyond: str, tasks: int) -> DataFrame:
+    """Send the `text` of each part of a line, widened by `before` and `beyond`, to its task.
+
+    Texts travel, and only there become a row per segment or place, which would be far more bytes.
+    """
+    parts = parts.selectExpr(
+        "*",
+        f"greatest(part * stretch - {before}, 0) AS start",
+        f"least((part + 1) * stretch + {beyond}, length - gram + 1) AS stop",
+    )
+    ring = f"concat(form, repeat(left(form, {_CONTEXT} * gram), {_CONTEXT}))"
+    parts = parts.selectExpr(
+        *("node", "group", "length", "edits", "gram", "window", "start", "stop"),
+        "int(first_task + part * tiles + tile) AS task",
+        f"substring({ring}, start + 1, stop - start + {_CONTEXT + 1} * gram) AS text",
     )
-    pairs = pairs.distinct().join(forms.toDF("a", "one"), "a").join(forms.toDF("b", "other"), "b")
-    return _within_edits(pairs).select("a", "b")
+    return _cut(_cut(parts.repartitionById(tasks, "task"), 8192), 96)
+
+
+def _cut(pieces: DataFrame, size: int) -> DataFrame:
+    """`pieces` of `size` places at most, as a substring takes time by how far in it begins."""
+    pieces = pieces.withColumn("at", F.explode(F.expr(f"sequence(start, stop - 1, {size})")))
+    smaller = f"""inline(array(struct(at AS start, least(at + {size}, stop) AS stop,
+        substring(text, at - start + 1, {size} + {_CONTEXT + 1} * gram) AS text)))"""
+    return pieces.select(*pieces.drop("at", "start", "stop", "text").columns, F.expr(smaller))
+
+
+def _similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the `pairs` (a, b) of `lines` that are linked."""
+    pairs = as_table(pairs.distinct())
+    wanted = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
+    forms = lines.join(broadcast_if_small(wanted, wanted.count()), "node", "semi")
+    forms = as_table(forms.select("node", "form", "edits"))
+    pairs = pairs.repartition(parts_for(pairs.count(), _PAIRS_PER_TASK))
+    pairs = pairs.join(forms.toDF("a", "one", "edits"), "a")
+    pairs = pairs.join(forms.toDF("b", "other", "other_edits"), "b")
+    pairs = pairs.withColumn("edits", F.greatest("edits", "other_edits"))
+    return _within_edits(pairs.where("abs(length(one) - length(other)) <= edits")).select("a", "b")
 
 
 def _within_edits(pairs: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
-import xxhash
 
 from hypocaust.llm import frames
-from hypocaust.llm.lines import WORD, LineMatch, _fingerprinted_lines, dedup_lines
+from hypocaust.llm.lines import WORD, LineMatch, _normal_lines, dedup_lines
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, made_up_words, prose, smallest_linked
 
 
@@ -24,11 +23,6 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def fingerprint(form: str) -> int:
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form.split(" "))]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
 def by_all_pairs(texts: list, match: LineMatch) -> list:
     def form(line: str) -> str:
         return " ".join(regex.findall(WORD, line.lower()))
@@ -37,17 +31,12 @@ def by_all_pairs(texts: list, match: LineMatch) -> list:
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
             first.setdefault(form(line), (doc, number))
-    prints, masks = {line: fingerprint(line) for line in first if line}, match.masks()
 
     def linked(one: str, other: str) -> bool:
-        differences, longer = prints[one] ^ prints[other], max(len(one), len(other))
-        return (
-            differences.bit_count() <= match.max_distance
-            and any(differences & mask == 0 for mask in masks)
-            and 1 - edit_distance(one, other) / longer >= match.min_similarity - 1e-12
-        )
+        edits = max(len(one), len(other)) * (1 - match.min_similarity) + 1e-9
+        return abs(len(one) - len(other)) <= edits and edit_distance(one, other) <= edits
 
-    links = [(first[a], first[b]) for a, b in combinations(prints, 2) if linked(a, b)]
+    links = [(first[a], first[b]) for a, b in combinations(filter(None, first), 2) if linked(a, b)]
     kept = set(smallest_linked(first.values(), links).values())
     return [
         text
@@ -88,13 +77,12 @@ def test_groups_are_those_of_all_pairs(spark):
 
 
 @pytest.mark.side_by_side
-def test_fingerprints_of_lines_of_any_length_and_of_repeated_rows(spark):
+def test_normal_forms_of_lines_of_any_length_and_of_repeated_rows(spark):
     lines = [" ".join(f"w{n}" for n in range(size)) for size in (1, 2, 3, 126, 127, 128, 254, 999)]
     document = "struct(doc_id AS id, 0 AS version) AS document"
     docs = documents(spark, lines).selectExpr(document, "text")
-    found = _fingerprinted_lines(docs.union(docs).union(docs)).select("place.id", "fingerprint")
-    found = sorted((doc, bits % 2**64) for doc, bits in found.collect())
-    assert found == sorted([*enumerate(map(fingerprint, lines))] * 3)
+    found = _normal_lines(docs.union(docs).union(docs)).select("place.id", "form")
+    assert sorted(found.collect()) == sorted([*enumerate(lines)] * 3)
 
 
 @pytest.mark.side_by_side
@@ -135,8 +123,42 @@ def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
-def test_close_fingerprints_always_share_a_bucket():
-    match = LineMatch()
-    masks = match.masks()
-    for bits in combinations(range(0, 64, 2), match.sure_distance):
-        assert any(sum(1 << bit for bit in bits) & mask == 0 for mask in masks)
+@pytest.mark.side_by_side
+def test_a_changed_letter_in_a_short_line_or_in_every_other_word(spark):
+    # Made-up lines, misspelt for the test.
+    lines = [f"{prose(seed, 3)} newsletter" for seed in range(20)]
+    variants = [f"{line[:-1]}z" for line in lines]
+    words = made_up_words(99, 60)
+    lines.append(" ".join(words))
+    variants.append(" ".join(word + "z" * (at % 2) for at, word in enumerate(words)))
+    assert texts_of(dedup_lines(documents(spark, lines + variants))) == lines + [""] * len(lines)
+
+
+def pairs_at_the_limit(similarity: float) -> list[tuple[str, str]]:
+    """Made-up lines, each with a copy corrupted by about as many edits as `similarity` allows.
+
+    Every pair has letters of its own, so no third line can make up for a missed link.
+    """
+    draw, pairs = random.Random(3), []
+    for number, length in enumerate([*range(2, 130)] * 6 + [*range(130, 900, 7)]):
+        letters = [chr(0x4E00 + 12 * number + n) for n in range(12)] + [chr(0x20000 + number)]
+        line = draw.choices(letters, k=length)
+        edits = min(length - 1, int(length * (1 - similarity) + 1e-9) + (number % 5 == 0))
+        span = draw.choice([edits, min(length, 3 * edits), length, length])
+        start = draw.choice([0, length - span, draw.randint(0, length - span)])
+        evenly = [start + edit * span // edits for edit in range(edits)]
+        copy, kinds = list(line), draw.choice(["s", "d", "i", "di", "sdi"])
+        for at in draw.choice([evenly, draw.sample(range(start, start + span), edits)]):
+            new = draw.choice([letter for letter in letters if letter != line[at]])
+            copy[at] = {"s": new, "d": "", "i": line[at] + new}[draw.choice(kinds)]
+        pairs.append(("".join(line), "".join(copy)))
+    return pairs
+
+
+@pytest.mark.parametrize(("similarity", "per_task"), [(0.9, 400_000), (0.9, 90), (0.7, 900)])
+def test_edit_similarity_alone_decides_at_any_length(spark, monkeypatch, similarity, per_task):
+    monkeypatch.setattr("hypocaust.llm.lines.SEGMENTS_PER_TASK", per_task)
+    match, texts = LineMatch(similarity), list(map("\n".join, pairs_at_the_limit(similarity)))
+    expected = [by_all_pairs([text], match)[0] for text in texts]
+    assert 20 < sum("\n" in text for text in expected) < len(texts) / 4
+    assert texts_of(dedup_lines(documents(spark, texts), match)) == expected
