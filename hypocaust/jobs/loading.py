@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hypocaust.functions.clock import IDLE_INTERVAL, utc_date, window_end
 from hypocaust.functions.keys import READING_KEY, SERIAL, of_hub, reading_key
 from hypocaust.operators import validation, weather
-from hypocaust.operators.strands import less, pack, unpack
+from hypocaust.operators.joins import maybe_among
+from hypocaust.operators.strands import singly
 from hypocaust.operators.validation import faults
-from hypocaust.session import materialise
+from hypocaust.session import materialise, task_count
 from hypocaust.sources import decode
 from hypocaust.sources.schemas import OUTSIDE_TEMP, SCENARIO_RUNS, SENSOR_VALUES, WEATHER_DOCS
 from hypocaust.sources.tables import TableSpec
@@ -23,6 +24,8 @@ READINGS = TableSpec(
     "rowkey STRING, hub STRING, sensor STRING, epoch BIGINT, ts TIMESTAMP, reading_date DATE, "
     "seq STRING, value INT, sender STRING, written_at TIMESTAMP",
     partition_by=("reading_date",),
+    # Sorted keys, times and serial numbers differ little, and version 2 stores the differences.
+    options=(("compression", "zstd"), ("parquet.writer.version", "v2")),
 )
 ARCHIVED_READINGS = replace(READINGS, name="archived_readings")
 RUNS = TableSpec(
@@ -37,7 +40,11 @@ REJECTED_CELLS = TableSpec(
     key=("store", "rowkey", "field"),
 )
 
+# A task holds about so many readings in memory; more of them make more tasks.
+READINGS_PER_TASK = 1_000_000
+
 _UPLOAD = ("sender", "written_at")
+_READING = ("hub", "sensor", "epoch", "seq", "value", *_UPLOAD)
 
 
 def quarantine_of(raw: TableSpec) -> TableSpec:
@@ -89,8 +96,11 @@ def load_landed(warehouse: Warehouse, uploads: DataFrame, step: str) -> DataFram
     passed = _uploads_from(warehouse, mark).where(F.col("written_at") < _instant(newest))
     beyond_mark = _uploads_from(warehouse, None if mark is None else mark + 1)
     # The first test is cheap, and bounds the second to the times of the uploads.
-    follows = beyond_mark.where(F.col("written_at") < _instant(oldest)).isEmpty() and (
-        _not_loaded(warehouse, materialise(passed.join(uploads, "rowkey", "left_anti"))).isEmpty()
+    follows = beyond_mark.where(F.col("written_at") < _instant(oldest)).isEmpty() and _all_among(
+        decode.valid_readings(passed),
+        decode.valid_readings(uploads).unionByName(
+            as_decoded(written_alongside(_stored(warehouse), passed))
+        ),
     )
     return _load(warehouse, uploads, step, newest if follows else None)
 
@@ -126,7 +136,7 @@ def readings_between(
     loaded = loaded.where(F.col("epoch").between(first_epoch, last_epoch))
     if hub is not None:
         fresh, loaded = fresh.where(of_hub(hub)), loaded.where(F.col("hub") == hub)
-    return _as_decoded(loaded, *sensors).unionByName(decode.valid_readings(fresh, sensors))
+    return as_decoded(loaded, *sensors).unionByName(decode.valid_readings(fresh, sensors))
 
 
 def readings_around(warehouse: Warehouse, runs: DataFrame, *sensors: str) -> DataFrame:
@@ -141,22 +151,38 @@ def readings_around(warehouse: Warehouse, runs: DataFrame, *sensors: str) -> Dat
         return fresh
     # The margin keeps the neighbours of a window's first and last reading.
     ends = F.col("start_epoch") - IDLE_INTERVAL, window_end() + IDLE_INTERVAL
-    return _as_decoded(table.read_dates(runs, *ends), *sensors).unionByName(fresh)
+    return as_decoded(table.read_dates(runs, *ends), *sensors).unionByName(fresh)
+
+
+def as_decoded(typed: DataFrame, *sensors: str) -> DataFrame:
+    """Typed readings, of some sensors or all, in the form that `decode.valid_readings` gives."""
+    if sensors:
+        typed = typed.where(F.col("sensor").isin(*sensors))
+    return typed.drop("ts", "reading_date").withColumn("seq", F.col("seq").cast("bigint"))
 
 
 def as_strands(typed: DataFrame) -> DataFrame:
-    """Rows of a typed readings table as strands that lose nothing; the reverse of `laid_out`."""
-    return pack(_as_decoded(typed), *_UPLOAD)
+    """Rows of a typed readings table, which holds no copies, as strands that lose nothing."""
+    return singly(as_decoded(typed), *_UPLOAD)
 
 
-def laid_out(strands: DataFrame) -> DataFrame:
-    """Sort for writing, so that a file holds few hubs of one date. A busy hub gets many files."""
-    order = ["reading_date", "hub", "sensor", "epoch"]
+def laid_out(readings: DataFrame, count: int, stored: DataFrame | None = None) -> DataFrame:
+    """Each of about `count` valid `readings` once as a typed row, unless it is among `stored`.
+
+    They are sorted for writing, so that a file holds few hubs of one date; a busy hub gets many
+    files. The one shuffle that sorts them also brings copies and stored rows together.
+    """
+    order = ["reading_date", "hub", "sensor", "epoch", "seq"]
+    rows = readings.select(*_READING, F.lit(True).alias("is_new"))
+    if stored is not None:
+        rows = rows.union(as_decoded(stored).select(*_READING, F.lit(False)))
     return (
-        strands.withColumn("reading_date", utc_date("epoch"))
-        .repartitionByRange(*order)
-        .transform(unpack)
-        .drop("edge")
+        rows.withColumn("reading_date", utc_date("epoch"))
+        .repartitionByRange(task_count(rows.sparkSession, count, READINGS_PER_TASK), *order)
+        .groupBy("reading_date", *_READING)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
         .sortWithinPartitions(order)
         .withColumns(
             {
@@ -221,16 +247,51 @@ def _load(
 ) -> DataFrame:
     set_aside(warehouse, SENSOR_VALUES, faults(uploads, validation.READING_RULES), step)
     table = warehouse.log(READINGS)
-    return table.append(lambda: laid_out(_not_loaded(warehouse, uploads)), step, mark)
+    return table.append(lambda: _not_loaded(warehouse, uploads), step, mark)
 
 
 def _not_loaded(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
-    """The strands of the valid readings among `uploads` that are neither loaded nor archived."""
-    strands = pack(decode.valid_readings(uploads), *_UPLOAD)
-    if not warehouse.log(READINGS).commits():
-        return strands
-    known = warehouse.log(READINGS).read().union(warehouse.log(ARCHIVED_READINGS).read())
-    return less(strands, as_strands(written_alongside(known, uploads)))
+    """The valid readings among `uploads` that are neither loaded nor archived, laid out."""
+    stored = None
+    if warehouse.log(READINGS).commits():
+        stored = written_alongside(_stored(warehouse), uploads)
+        # Uploads that come out of order span times in which much is stored, but little of theirs.
+        stored = maybe_among(stored, _UPLOAD, uploads.select(*_UPLOAD))
+    count = uploads.count()
+    return laid_out(decode.valid_readings(_thinned(uploads, count)), count, stored)
+
+
+def _thinned(uploads: DataFrame, count: int) -> DataFrame:
+    """The `count` `uploads`, without copies of the keys that would fill a quarter of a task.
+
+    A sample names those keys, a few per task at most. Any other copies go in the shuffle.
+    """
+    if count <= READINGS_PER_TASK:
+        return uploads
+    drawn = uploads.select("rowkey").sample(100 / READINGS_PER_TASK, seed=0).dropna()
+    keys = [row.rowkey for row in drawn.groupBy("rowkey").count().where("count >= 25").collect()]
+    if not keys:
+        return uploads
+    is_frequent = F.col("rowkey").isin(keys).eqNullSafe(True)
+    return uploads.where(~is_frequent).union(uploads.where(is_frequent).distinct())
+
+
+def _stored(warehouse: Warehouse) -> DataFrame:
+    return warehouse.log(READINGS).read().union(warehouse.log(ARCHIVED_READINGS).read())
+
+
+def _all_among(readings: DataFrame, others: DataFrame) -> bool:
+    """Whether each of the valid `readings` has a copy among `others`.
+
+    A copy has the same key and `written_at`. Those times are few and narrow, so they go first, and
+    the keys are compared only if no time is missing.
+    """
+    both = readings.withColumn("is_other", F.lit(False))
+    both = both.unionByName(others.withColumn("is_other", F.lit(True)))
+    times = both.groupBy("written_at").agg(F.expr("NOT bool_or(is_other) AS missing"))
+    keys = singly(both, "is_other").groupBy("hub", "sensor", "epoch", "seq")
+    keys = keys.agg(F.expr("bit_or(seconds) != bit_or(if(is_other, seconds, 0)) AS missing"))
+    return times.where("missing").isEmpty() and keys.where("missing").isEmpty()
 
 
 def _instant(micros: int | None) -> Column:
@@ -242,12 +303,5 @@ def _uploads_from(warehouse: Warehouse, micros: int | None) -> DataFrame:
     return uploads if micros is None else uploads.where(F.col("written_at") >= _instant(micros))
 
 
-def _as_decoded(typed: DataFrame, *sensors: str) -> DataFrame:
-    """Typed readings, of some sensors or all, in the form that `decode.valid_readings` gives."""
-    if sensors:
-        typed = typed.where(F.col("sensor").isin(*sensors))
-    return typed.drop("ts", "reading_date").withColumn("seq", F.col("seq").cast("bigint"))
-
-
 def _end_of(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(), UTC)

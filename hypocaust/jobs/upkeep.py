@@ -18,7 +18,7 @@ from hypocaust.operators.catalog import as_stored, retention, with_hub_newest
 from hypocaust.operators.changes import is_applicable, last_writes, written_rows
 from hypocaust.operators.coverage import by_retention
 from hypocaust.operators.joins import WINDOW
-from hypocaust.operators.strands import less, reading_count
+from hypocaust.operators.strands import reading_count, unpack
 from hypocaust.operators.validation import CATALOG_RULES, QUEUE_RULES
 from hypocaust.session import materialise
 from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA, as_cells, cell_fault, rows_from_cells
@@ -86,11 +86,12 @@ def archive_readings(warehouse: Warehouse, now: int, keep_seconds: int = RETENTI
 
     def leaving() -> DataFrame:
         old = strands("archived")
-        return laid_out(less(old, as_strands(archive.read_dates(old, "epoch"))))
+        return laid_out(unpack(old), table.read().count(), archive.read_dates(old, "epoch"))
 
     if not strands("archived").isEmpty():
         archive.append(leaving)
-        table.replace(laid_out(strands("recent | needed")), after=commits)
+        staying = unpack(strands("recent | needed"))
+        table.replace(laid_out(staying, table.read().count()), after=commits)
     days = judged.groupBy("hub", utc_date("epoch").alias("reading_date"))
     return days.agg(*(reading_count(name).alias(name) for name in classes))
 

@@ -20,7 +20,7 @@ _EACH_QUARTER = (
     f"(start_epoch + {WINDOW_SECONDS}) div {QUARTER_SECONDS}))"
 )
 
-# The bitmap of `near_runs` has at most this many 64-bit words, about 100 MB as a broadcast table.
+# The bitmap of `maybe_among` has at most this many 64-bit words, about 100 MB as a broadcast table.
 FILTER_WORDS = 1 << 21
 
 
@@ -71,21 +71,30 @@ def join_first_hour(
 def near_runs(readings: DataFrame, runs: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
     """Drop, before any shuffle, most readings that are too far from all `runs` to be in a window.
 
-    The quarters that the windows touch are hashed into a bitmap of `words` words, so what is
-    broadcast does not grow with the runs. A reading that a window needs always passes; the fuller
-    the bitmap, the more others do too, and the window join then drops them.
+    A reading that a window needs always passes; the window join drops the others that do.
+    """
+    quarters = runs.selectExpr("hub", f"{_EACH_QUARTER} AS quarter")
+    return maybe_among(readings, ["hub", _QUARTER], quarters, words)
+
+
+def maybe_among(
+    rows: DataFrame, key: Sequence[str], keys: DataFrame, words: int = FILTER_WORDS
+) -> DataFrame:
+    """Drop, before any shuffle, most `rows` whose expressions `key` are no row of `keys`.
+
+    The `keys` are hashed into a bitmap of `words` words, so what is broadcast does not grow with
+    them. A row with such a key always passes; the fuller the bitmap, the more others do too.
     """
     places = 64 * words
     bitmap = (
-        runs.selectExpr("hub", f"{_EACH_QUARTER} AS quarter")
-        .selectExpr(f"pmod(xxhash64(hub, quarter), {places}) AS place")
+        keys.select(F.pmod(F.xxhash64(*keys.columns), F.lit(places)).alias("place"))
         .groupBy(F.expr("place >> 6 AS _word"))
         .agg(F.expr("bit_or(1L << int(place & 63)) AS _bits"))
     )
     is_marked = F.expr("_word = _place >> 6 AND bit_get(_bits, int(_place & 63)) = 1")
     # If the place could be null, Spark would work it out a second time just to test for that.
     return (
-        readings.selectExpr("*", f"ifnull(pmod(xxhash64(hub, {_QUARTER}), {places}), 0) AS _place")
+        rows.selectExpr("*", f"ifnull(pmod(xxhash64({', '.join(key)}), {places}), 0) AS _place")
         .join(F.broadcast(bitmap), is_marked, "left_semi")
         .drop("_place")
     )

@@ -24,11 +24,17 @@ def pack(readings: DataFrame, *extra: str) -> DataFrame:
 
     A copy sets a bit that is set already. `edge` says whether a strand holds an edge reading.
     """
+    strands = singly(readings, *extra)
+    identity = strands.drop("seconds").columns
+    return strands.groupBy(identity).agg(F.bit_or("seconds").alias("seconds"))
+
+
+def singly(readings: DataFrame, *extra: str) -> DataFrame:
+    """Like `pack`, but each reading and each copy gets a strand of its own, without a shuffle."""
     second = f"int(epoch % {MINUTE})"
     at_minute = (F.expr(f"{name} - {second} AS {name}") for name in ("epoch", "seq"))
-    return readings.groupBy(
-        "hub", "sensor", *at_minute, "value", is_edge().alias("edge"), *extra
-    ).agg(F.expr(f"bit_or(1L << {second}) AS seconds"))
+    edge, seconds = is_edge().alias("edge"), F.expr(f"1L << {second} AS seconds")
+    return readings.select("hub", "sensor", *at_minute, "value", edge, *extra, seconds)
 
 
 def unpack(strands: DataFrame) -> DataFrame:

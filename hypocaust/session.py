@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession, size: int, per_task: int) -> int:
+    """Enough tasks that none gets more than `per_task` of `size`, and more to fill idle cores.
+
+    Spark sizes tasks by compressed bytes, of which a reading has so few that they hold millions.
+    """
+    needed = size / per_task
+    return max(ceil(needed), min(ceil(16 * needed), spark.sparkContext.defaultParallelism), 2)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

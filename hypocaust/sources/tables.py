@@ -39,6 +39,7 @@ class TableSpec:
     """A table's name and DDL schema, the columns that identify a row, and its layout.
 
     `partition_by` makes subfolders. `sort_by` orders each file, so that Parquet can skip parts.
+    `options` go to the Parquet writer.
     """
 
     name: str
@@ -46,6 +47,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    options: tuple[tuple[str, str], ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -130,7 +132,7 @@ class Table:
         rows = rows if isinstance(rows, DataFrame) else rows()
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.sort_by)
-        writer = rows.select(*self.spec.columns, *extra).write
+        writer = rows.select(*self.spec.columns, *extra).write.options(**dict(self.spec.options))
         writer.partitionBy(*self.spec.partition_by).parquet(staged)
         label = f"_label.{kind}.{step}.{'none' if mark is None else mark}"
         files.make_folder(self.spark, f"{staged}/{label}")
