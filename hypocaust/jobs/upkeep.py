@@ -9,6 +9,7 @@ from hypocaust.functions.clock import DAY, utc_date
 from hypocaust.jobs.loading import (
     ARCHIVED_READINGS,
     READINGS,
+    as_decoded,
     as_strands,
     laid_out,
     load_increment,
@@ -20,7 +21,7 @@ from hypocaust.operators.coverage import by_retention
 from hypocaust.operators.joins import WINDOW
 from hypocaust.operators.strands import reading_count, unpack
 from hypocaust.operators.validation import CATALOG_RULES, QUEUE_RULES
-from hypocaust.session import materialise
+from hypocaust.session import as_table, materialise
 from hypocaust.sources.cells import CELL_FORMATS, CELL_SCHEMA, as_cells, cell_fault, rows_from_cells
 from hypocaust.sources.schemas import CATALOG_CELLS, CELL_CHANGES, LOGGED_CELLS, SCENARIO_CATALOG
 from hypocaust.sources.tables import TableSpec
@@ -77,22 +78,27 @@ def archive_readings(warehouse: Warehouse, now: int, keep_seconds: int = RETENTI
     """
     load_increment(warehouse)
     table, archive = map(warehouse.log, (READINGS, ARCHIVED_READINGS))
-    commits, classes = table.commits(), ("recent", "needed", "archived")
+    commits, typed, classes = table.commits(), table.read(), ("recent", "needed", "archived")
     windows = warehouse.open_runs().select(WINDOW).union(warehouse.queue().select(WINDOW))
-    judged = materialise(by_retention(as_strands(table.read()), windows, now - keep_seconds))
+    # Recent readings stay whatever the windows are, so only the old ones are joined with them.
+    is_old = F.col("epoch") < now - keep_seconds
+    recent, old = typed.where(~is_old), as_strands(typed.where(is_old))
+    judged = as_table(by_retention(old, windows, now - keep_seconds), compression="zstd")
 
-    def strands(mask: str) -> DataFrame:
-        return judged.withColumn("seconds", F.expr(mask)).where("seconds != 0").drop(*classes)
+    def readings(mask: str) -> DataFrame:
+        return unpack(judged.withColumn("seconds", F.col(mask)).where("seconds != 0"))
 
     def leaving() -> DataFrame:
-        old = strands("archived")
-        return laid_out(unpack(old), table.read().count(), archive.read_dates(old, "epoch"))
+        stored = archive.read_dates(readings("archived"), "epoch")
+        return laid_out(readings("archived"), count + stored.count(), stored)
 
-    if not strands("archived").isEmpty():
+    if count := readings("archived").count():
         archive.append(leaving)
-        staying = unpack(strands("recent | needed"))
-        table.replace(laid_out(staying, table.read().count()), after=commits)
-    days = judged.groupBy("hub", utc_date("epoch").alias("reading_date"))
+        staying = readings("needed").unionByName(as_decoded(recent), allowMissingColumns=True)
+        table.replace(laid_out(staying, typed.count() - count), after=commits)
+    unjudged = as_strands(recent).withColumnRenamed("seconds", "recent")
+    strands = judged.unionByName(unjudged, allowMissingColumns=True).fillna(0, classes)
+    days = strands.groupBy("hub", utc_date("epoch").alias("reading_date"))
     return days.agg(*(reading_count(name).alias(name) for name in classes))
 
 

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from hypocaust.jobs import loading
+from hypocaust.jobs import loading, upkeep
 from hypocaust.sources.schemas import SENSOR_VALUES
-from tests.support import NOW, TEMPERATURE, frame, instant, plan_text, reading, rows
+from tests.support import NOW, TEMPERATURE, frame, instant, plan_text, reading, rows, run
 
 
 def test_one_shuffle_sorts_new_readings_and_drops_the_known(spark, make_warehouse):
@@ -37,3 +37,21 @@ def test_very_many_copies_of_one_upload_go_before_the_shuffle(spark, monkeypatch
     distinct = [reading(TEMPERATURE, epoch, 1) for epoch in range(50)]
     uploads = frame(spark, SENSOR_VALUES.schema, distinct + distinct[:1] * 500)
     assert rows(loading._thinned(uploads, 550)) == rows(uploads.distinct())
+
+
+def test_only_old_readings_are_joined_with_the_windows(make_warehouse, monkeypatch):
+    joined, by_retention = [], upkeep.by_retention
+
+    def recording(strands, *others):
+        joined.extend(rows(strands.select("value")))
+        judged = by_retention(strands, *others)
+        assert "Broadcast" not in plan_text(judged)
+        return judged
+
+    monkeypatch.setattr(upkeep, "by_retention", recording)
+    readings = [reading(TEMPERATURE, epoch, n) for n, epoch in enumerate((5, 9_000, NOW))]
+    warehouse = make_warehouse(sensor_values=readings, scenario_runs=[run(8_000)])
+    counts = upkeep.archive_readings(warehouse, NOW).select("recent", "needed", "archived")
+    assert joined == [(0,), (1,)]
+    assert rows(counts) == [(0, 1, 1), (1, 0, 0)]
+    assert rows(warehouse.log(loading.READINGS).read().select("value")) == [(1,), (2,)]
