@@ -35,7 +35,8 @@ def scenario_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     planned = F.array(*(number(name).cast("bigint") * MINUTE for name in CONTROLS))
     plans = warehouse.catalog().select(F.col("rowkey").alias("scenariokey"), planned.alias("plan"))
-    runs = attach(warehouse.open_runs(), plans, ["scenariokey"])
+    # Spark takes an array for a single value, and so would broadcast millions of plans.
+    runs = attach(warehouse.open_runs(), plans.hint("merge"), ["scenariokey"])
     runs = materialise(runs.select("rowkey", *WINDOW, "plan"))
     strands = pack(near_runs(readings_around(warehouse, runs, BOILER), runs))
     slots = runs.select("rowkey", *WINDOW, F.posexplode("plan").alias("slot", "planned_seconds"))

@@ -23,3 +23,17 @@ def tally_tasks(spark, make_warehouse, plan: str, count: int) -> int:
 def test_more_runs_are_scored_in_more_tasks(spark, make_warehouse, monkeypatch, plan, tasks):
     monkeypatch.setattr("hypocaust.operators.scoring.RUNS_PER_TASK", 2)
     assert tally_tasks(spark, make_warehouse, plan, 600) == tasks
+
+
+def test_the_catalogue_is_not_broadcast_to_the_runs(spark, awkward, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(plan_text(rows))
+        return rows
+
+    monkeypatch.setattr("hypocaust.plans.heating.materialise", recording)
+    all_plans()["scenario_adherence"](spark, awkward.folder)
+    (plan,) = stored
+    assert "scenario_catalog.parquet" in plan
+    assert "Broadcast" not in plan
