@@ -15,13 +15,13 @@ from hypocaust.operators.timeline import blocks_reached
 SESSION_GAP = 900
 
 
-def activity(strands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def activity(strands: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """The `on_seconds`, `switches` and `overflows` of boiler strands, in rows that can be added up.
 
     A second with switches is one row, with that `epoch`. Other rows have that of their minute.
     """
     on = total("present")
-    return tally(strands, by).select(
+    return tally(strands, by, tasks).select(
         "hub",
         *by,
         (F.col("epoch") + F.greatest("bit", F.lit(0))).alias("epoch"),

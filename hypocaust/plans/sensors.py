@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hypocaust.functions.cells import BOILER, TEMPERATURE, target_temperature
 from hypocaust.functions.clock import DAY, HOUR, IDLE_INTERVAL, WINDOW_SECONDS, floor_to, utc_date
 from hypocaust.functions.keys import RUN_KEY, key_order, of_hub, reading_key
-from hypocaust.jobs.loading import readings_between
+from hypocaust.jobs.loading import READINGS_PER_TASK, readings_between
 from hypocaust.operators import boiler
 from hypocaust.operators.joins import WINDOW, attach, in_window, is_edge, join_first_hour
 from hypocaust.operators.ranking import least_per_group, with_position
@@ -20,9 +20,9 @@ from hypocaust.plans.defaults import (
     SCAN_END_EPOCH,
     SNAPSHOT_EPOCH,
 )
-from hypocaust.session import materialise
+from hypocaust.session import materialise, task_count
 from hypocaust.sources.decode import valid_runs
-from hypocaust.sources.schemas import SCENARIO_RUNS
+from hypocaust.sources.schemas import SCENARIO_RUNS, SENSOR_VALUES
 from hypocaust.sources.warehouse import Warehouse
 
 
@@ -102,8 +102,10 @@ def latest_readings(spark: SparkSession, data_dir: str, *, now: int = SNAPSHOT_E
 
 def boiler_switch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every second in which a boiler switched on, and whether straight out of overflow."""
-    strands = pack(Warehouse(spark, data_dir).readings(BOILER))
-    return boiler.activity(strands).where("switches > 0").drop("on_seconds")
+    warehouse = Warehouse(spark, data_dir)
+    tasks = task_count(spark, warehouse.read(SENSOR_VALUES).count(), READINGS_PER_TASK)
+    strands = pack(warehouse.readings(BOILER))
+    return boiler.activity(strands, tasks=tasks).where("switches > 0").drop("on_seconds")
 
 
 def boiler_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def test_more_runs_are_scored_in_more_tasks(spark, make_warehouse, monkeypatch,
     assert tally_tasks(spark, make_warehouse, plan, 600) == tasks
 
 
+def test_more_readings_are_searched_for_switches_in_more_tasks(spark, make_warehouse, monkeypatch):
+    monkeypatch.setattr("hypocaust.plans.sensors.READINGS_PER_TASK", 3)
+    assert tally_tasks(spark, make_warehouse, "boiler_switch_events", 600) == 400
+
+
 def test_the_catalogue_is_not_broadcast_to_the_runs(spark, awkward, monkeypatch):
     stored = []
 
