@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 
 from hypocaust.llm import edits
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, smallest_linked
 from tests.llm.test_lines import edit_distance
 
 SPANS = [9, 19, 29, 39]
@@ -55,3 +55,62 @@ def test_the_work_on_a_family_of_variants_grows_with_its_size_not_its_pairs(monk
     found = pa.Table.from_batches(edits.sharing_segments(iter([batch]))).to_pylist()
     assert {(pair["a"], pair["b"]) for pair in found} == {(size, node) for node in range(size)}
     assert sum(examined) < size * len(line)
+
+
+def links_of(lines: list[str]) -> list[tuple[int, int]]:
+    batch = pieces(lines, list(range(len(lines))))
+    batch = batch.append_column("is_at_home", pa.array([True] * len(lines)))
+    found = edits.linking_groups(iter([batch]))
+    return [(link["a"], link["b"]) for links in found for link in links.to_pylist()]
+
+
+def test_lines_that_share_a_passage_give_a_row_each_not_a_row_per_pair():
+    size = 300
+    lines = [prose(0, 60)[:150] + prose(seed, 60)[:149] for seed in range(1, size + 1)]
+    batch = pieces(lines, list(range(size)))
+    found = pa.Table.from_batches(edits.sharing_segments(iter([batch]))).to_pydict()
+    assert {*found["a"], *found["b"]} == set(range(size))
+    assert len(found["a"]) <= size
+    assert links_of(lines) == []
+
+
+def test_lines_that_are_all_similar_get_just_enough_links():
+    size, line = 300, prose(1, 200)[:495]
+    links = links_of([f"{line}{number:04d}" for number in range(size)])
+    assert len(links) == size - 1
+    assert set(smallest_linked(range(size), links).values()) == {0}
+
+
+def test_different_letters_that_end_in_the_same_byte_are_edits():
+    line = prose(1, 60)[:159]
+    assert links_of([line + "é" * 40, line + "ĩ" * 40]) == []
+    assert links_of([line + "é" * 40, line + "é" * 21 + "ĩ" * 19]) == [(1, 0)]
+
+
+def test_a_phrase_that_fills_many_lines_is_matched_once_for_each(monkeypatch):
+    size, examined, plausible = 20, [], edits._plausible
+
+    def counting(longer, shorter, matches):
+        examined.append(matches.shape[1])
+        return plausible(longer, shorter, matches)
+
+    monkeypatch.setattr(edits, "_plausible", counting)
+    lines = [prose(seed, 200)[:599] + " buy now" * 250 for seed in range(size)]
+    assert links_of([*lines, f"{lines[0]} buy now"]) == [(size, 0)]
+    assert sum(examined) < 200 * size**2
+
+
+def test_lines_of_repeated_words_are_linked_by_their_edit_distance():
+    # Made-up lines, corrupted for the test.
+    draw, outcomes = random.Random(7), set()
+    for _ in range(150):
+        words = ("".join(draw.choices("abcdef", k=draw.randint(1, 5))) for _ in range(4))
+        line = "".join(f"{word} " * draw.randint(20, 40) for word in words)
+        step, copy = draw.randint(7, 11), list(line)
+        for at in range(draw.randrange(step), len(line), step):
+            copy[at] = draw.choice(["", "z", f"{line[at]}z"])
+        copy = "".join(copy)
+        is_similar = edit_distance(line, copy) <= max(len(line), len(copy)) // 10
+        assert len(links_of([line, copy])) == is_similar
+        outcomes.add(is_similar)
+    assert outcomes == {False, True}
