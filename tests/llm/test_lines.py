@@ -162,3 +162,14 @@ def test_edit_similarity_alone_decides_at_any_length(spark, monkeypatch, similar
     expected = [by_all_pairs([text], match)[0] for text in texts]
     assert 20 < sum("\n" in text for text in expected) < len(texts) / 4
     assert texts_of(dedup_lines(documents(spark, texts), match)) == expected
+
+
+def test_a_large_search_runs_in_waves_and_frees_the_shuffle_of_each(spark, monkeypatch):
+    freed = []
+    monkeypatch.setattr("hypocaust.llm.lines.SEGMENTS_PER_TASK", 90)
+    monkeypatch.setattr("hypocaust.llm.lines.MIN_WAVE_CHARACTERS", 60_000)
+    monkeypatch.setattr("hypocaust.llm.lines.release_shuffles", freed.append)
+    texts = list(map("\n".join, pairs_at_the_limit(0.9)))[::3]
+    expected = [by_all_pairs([text], LineMatch())[0] for text in texts]
+    assert texts_of(dedup_lines(documents(spark, texts))) == expected
+    assert len(freed) > 2
