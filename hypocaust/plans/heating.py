@@ -10,6 +10,7 @@ from hypocaust.jobs.loading import readings_around
 from hypocaust.operators.coverage import burning_per_slot, with_coverage
 from hypocaust.operators.joins import WINDOW, attach, in_window, is_edge, join_first_hour, near_runs
 from hypocaust.operators.ranking import exact_median
+from hypocaust.operators.scoring import tasks_for
 from hypocaust.operators.strands import count_per_window, pack
 from hypocaust.session import materialise
 from hypocaust.sources.schemas import CONTROLS
@@ -23,7 +24,8 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     runs = materialise(warehouse.open_runs().select("rowkey", *WINDOW))
-    strands = pack(near_runs(readings_around(warehouse, runs, TEMPERATURE, BOILER), runs))
+    readings = near_runs(readings_around(warehouse, runs, TEMPERATURE, BOILER), runs)
+    strands = pack(readings, tasks=tasks_for(runs))
     return with_coverage(runs, strands).drop(*WINDOW)
 
 
@@ -38,7 +40,8 @@ def scenario_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     # Spark takes an array for a single value, and so would broadcast millions of plans.
     runs = attach(warehouse.open_runs(), plans.hint("merge"), ["scenariokey"])
     runs = materialise(runs.select("rowkey", *WINDOW, "plan"))
-    strands = pack(near_runs(readings_around(warehouse, runs, BOILER), runs))
+    readings = near_runs(readings_around(warehouse, runs, BOILER), runs)
+    strands = pack(readings, tasks=tasks_for(runs))
     slots = runs.select("rowkey", *WINDOW, F.posexplode("plan").alias("slot", "planned_seconds"))
     return (
         attach(slots, burning_per_slot(runs, strands), [*WINDOW, "slot"], "left")
@@ -90,7 +93,7 @@ def hub_heat_model(spark: SparkSession, data_dir: str, *, min_runs: int = 3) ->
         .select(*WINDOW, (F.col("last") - F.col("first")).alias("y"))
     )
     burning = readings_around(warehouse, runs, BOILER).where(F.col("value") == BOILER_ON)
-    burns = count_per_window(runs, pack(near_runs(burning, runs)))
+    burns = count_per_window(runs, pack(near_runs(burning, runs), tasks=tasks_for(runs)))
     samples = attach(attach(runs, rises, WINDOW), burns, WINDOW, "left")
     samples = materialise(
         samples.selectExpr("hub", "ifnull(readings, 0) AS x", "y", "bigint(outtempdif) AS z")

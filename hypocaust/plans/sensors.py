@@ -104,7 +104,7 @@ def boiler_switch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every second in which a boiler switched on, and whether straight out of overflow."""
     warehouse = Warehouse(spark, data_dir)
     tasks = task_count(spark, warehouse.read(SENSOR_VALUES).count(), READINGS_PER_TASK)
-    strands = pack(warehouse.readings(BOILER))
+    strands = pack(warehouse.readings(BOILER), tasks=tasks)
     return boiler.activity(strands, tasks=tasks).where("switches > 0").drop("on_seconds")
 
 

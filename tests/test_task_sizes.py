@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from hypocaust.functions.cells import WAITING
+from hypocaust.operators.scoring import score_runs
+from hypocaust.operators.strands import pack
 from hypocaust.plans import all_plans
+from hypocaust.plans.defaults import SNAPSHOT_EPOCH
 from tests.support import BOILER, NOW, TEMPERATURE, plan_text, reading, run
 
 
@@ -42,3 +47,36 @@ def test_the_catalogue_is_not_broadcast_to_the_runs(spark, awkward, monkeypatch)
     (plan,) = stored
     assert "scenario_catalog.parquet" in plan
     assert "Broadcast" not in plan
+
+
+@pytest.fixture(scope="module")
+def many_due_runs(make_warehouse):
+    starts = range(SNAPSHOT_EPOCH - 600 * 700, SNAPSHOT_EPOCH - 600 * 100, 600)
+    readings = [reading(sensor, start, 1) for start in starts for sensor in (BOILER, TEMPERATURE)]
+    runs = list(map(run, starts))
+    queue = [(row[0], WAITING, None) for row in runs]
+    return make_warehouse(scenario_runs=runs, sensor_values=readings, run_queue=queue)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        "run_score",
+    ],
+)
+def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatch, plan):
+    def stop_at_packing(*arguments, **options):
+        raise InterruptedError(f"{pack(*arguments, **options).rdd.getNumPartitions()} tasks pack")
+
+    monkeypatch.setattr("hypocaust.operators.scoring.RUNS_PER_TASK", 2)
+    for module in ("operators", "plans"):
+        monkeypatch.setattr(f"hypocaust.{module}.scoring.pack", stop_at_packing)
+    with pytest.raises((InterruptedError, StreamingQueryException), match=r"\b\d{3} tasks pack"):
+        all_plans()[plan](spark, many_due_runs.folder)
+
+
+def test_more_strands_are_counted_and_joined_in_more_tasks(many_due_runs, monkeypatch):
+    monkeypatch.setattr("hypocaust.operators.scoring.RUNS_PER_TASK", 2)
+    text = plan_text(score_runs(many_due_runs.open_runs(), many_due_runs.readings()))
+    last_keys = re.findall(r"(\w+)#\d+L?, 300\), REPARTITION", text)
+    assert sorted(last_keys) == ["edge", "epoch", "share", "slot", "slot"]
