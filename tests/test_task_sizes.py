@@ -62,6 +62,7 @@ def many_due_runs(make_warehouse):
     "plan",
     [
         "run_score",
+        "score_weight_sweep",
     ],
 )
 def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatch, plan):
