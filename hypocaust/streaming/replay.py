@@ -25,6 +25,11 @@ BATCHES = 3
 MAX_BATCH_FILES = 1_000
 MAX_BATCH_ROWS = 2_000_000_000
 
+# To write all deliveries in one pass, a task sorts all rows that it reads. Beyond so many rows each
+# delivery gets a pass of its own instead, unless that would take too many.
+MAX_SORTED_ROWS = 1_000_000
+_MAX_PASSES = 16
+
 _MIN_ROWS_PER_FILE = 50_000
 
 
@@ -84,8 +89,14 @@ def _cut(rows: DataFrame, arrival: str, least: int, folder: str) -> int:
     (ends,) = rows.agg(F.percentile_approx(micros, shares, 30 * deliveries)).first()
     delivery = _ends_passed(micros, (ends or [])[:-1])
     per_file = ceil(count / deliveries / rows.sparkSession.sparkContext.defaultParallelism)
-    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("maxRecordsPerFile", max(per_file, _MIN_ROWS_PER_FILE)).parquet(folder)
+    options = {"maxRecordsPerFile": max(per_file, _MIN_ROWS_PER_FILE)}
+    if count <= MAX_SORTED_ROWS or deliveries > _MAX_PASSES:
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.options(**options).parquet(folder)
+    else:
+        for (number,) in rows.select(delivery).distinct().collect():
+            writer = rows.where(delivery == number).write
+            writer.options(**options).parquet(f"{folder}/delivery={number}")
     return deliveries
 
 

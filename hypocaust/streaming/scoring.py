@@ -12,7 +12,7 @@ from hypocaust.functions.clock import (
     window_end,
 )
 from hypocaust.functions.keys import reading_key, time_order
-from hypocaust.jobs.loading import upload_times
+from hypocaust.jobs.loading import READINGS_PER_TASK, upload_times
 from hypocaust.jobs.scoring import store_scores
 from hypocaust.operators.joins import attach, in_window, is_edge, join_first_hour, near_runs
 from hypocaust.operators.queue import is_due
@@ -23,7 +23,7 @@ from hypocaust.operators.scoring import (
     score_as_polled,
 )
 from hypocaust.operators.strands import STRAND_SCHEMA, less
-from hypocaust.session import materialise
+from hypocaust.session import materialise, task_count
 from hypocaust.sources import decode
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_RUNS, SENSOR_VALUES
 from hypocaust.sources.tables import TableSpec
@@ -83,7 +83,8 @@ class PollScoring(StreamJob):
         table = self.warehouse.log(POLL_READINGS)
         last_chance = next_poll(F.col("epoch") + WINDOW_SECONDS)
         in_time = decode.valid_readings(batch, SCORED_SENSORS).where(arrived_by(last_chance))
-        strands, seen_until = pack_by_arrival(in_time), table.mark()
+        tasks = task_count(batch.sparkSession, batch.count(), READINGS_PER_TASK)
+        strands, seen_until = pack_by_arrival(in_time, tasks), table.mark()
         # A copy shares `written_at`, so only a batch that overlaps the earlier ones can hold any.
         if seen_until is not None and oldest <= seen_until:
             as_recent = F.col("arrival_poll") > last_poll_before(oldest)

@@ -10,6 +10,7 @@ from hypocaust.operators.scoring import score_runs
 from hypocaust.operators.strands import pack
 from hypocaust.plans import all_plans
 from hypocaust.plans.defaults import SNAPSHOT_EPOCH
+from hypocaust.streaming.replay import _cut
 from tests.support import BOILER, NOW, TEMPERATURE, plan_text, reading, run
 
 
@@ -63,6 +64,7 @@ def many_due_runs(make_warehouse):
     [
         "run_score",
         "score_weight_sweep",
+        "score_stream",
     ],
 )
 def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatch, plan):
@@ -70,6 +72,7 @@ def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatc
         raise InterruptedError(f"{pack(*arguments, **options).rdd.getNumPartitions()} tasks pack")
 
     monkeypatch.setattr("hypocaust.operators.scoring.RUNS_PER_TASK", 2)
+    monkeypatch.setattr("hypocaust.streaming.scoring.READINGS_PER_TASK", 2)
     for module in ("operators", "plans"):
         monkeypatch.setattr(f"hypocaust.{module}.scoring.pack", stop_at_packing)
     with pytest.raises((InterruptedError, StreamingQueryException), match=r"\b\d{3} tasks pack"):
@@ -81,3 +84,14 @@ def test_more_strands_are_counted_and_joined_in_more_tasks(many_due_runs, monkey
     text = plan_text(score_runs(many_due_runs.open_runs(), many_due_runs.readings()))
     last_keys = re.findall(r"(\w+)#\d+L?, 300\), REPARTITION", text)
     assert sorted(last_keys) == ["edge", "epoch", "share", "slot", "slot"]
+
+
+def test_a_long_history_is_cut_into_deliveries_without_a_sort(spark, tmp_path, monkeypatch):
+    rows = spark.range(900).selectExpr("id", "timestamp_seconds(nullif(id, 5)) AS written_at")
+    _cut(rows, "written_at", 3, f"{tmp_path}/sorted")
+    monkeypatch.setitem(_cut.__globals__, "MAX_SORTED_ROWS", 100)
+    monkeypatch.delattr(type(rows.write), "partitionBy")
+    _cut(rows, "written_at", 3, f"{tmp_path}/plain")
+    plain, in_one_pass = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("plain", "sorted"))
+    assert plain.count() == 900
+    assert sorted(plain.collect()) == sorted(in_one_pass.collect())
