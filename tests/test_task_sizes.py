@@ -65,6 +65,7 @@ def many_due_runs(make_warehouse):
         "run_score",
         "score_weight_sweep",
         "score_stream",
+        "score_breakdown",
     ],
 )
 def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatch, plan):
