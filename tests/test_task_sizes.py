@@ -68,6 +68,7 @@ def many_due_runs(make_warehouse):
         "score_breakdown",
         "daily_learning_cycle",
         "hourly_scoring_cycle",
+        "scoring_cell_export",
     ],
 )
 def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatch, plan):
