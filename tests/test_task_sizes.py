@@ -69,6 +69,7 @@ def many_due_runs(make_warehouse):
         "daily_learning_cycle",
         "hourly_scoring_cycle",
         "scoring_cell_export",
+        "late_reading_rescore",
     ],
 )
 def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatch, plan):
