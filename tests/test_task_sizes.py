@@ -70,6 +70,7 @@ def many_due_runs(make_warehouse):
         "hourly_scoring_cycle",
         "scoring_cell_export",
         "late_reading_rescore",
+        "interrupted_run_score",
     ],
 )
 def test_more_readings_are_packed_in_more_tasks(spark, many_due_runs, monkeypatch, plan):
