@@ -114,3 +114,19 @@ def test_lines_of_repeated_words_are_linked_by_their_edit_distance():
         assert len(links_of([line, copy])) == is_similar
         outcomes.add(is_similar)
     assert outcomes == {False, True}
+
+
+def test_segments_are_indexed_once_however_many_lines_are_searched_for_them(monkeypatch):
+    built, index = [], edits._Index
+
+    def counting(*arguments):
+        built.append(arguments)
+        return index(*arguments)
+
+    monkeypatch.setattr(edits, "_Index", counting)
+    lines = [prose(seed, 60)[:199] for seed in range(20)]
+    batch = pieces([*lines, lines[0][:-5]], list(range(21)))
+    others = batch.set_column(batch.schema.get_field_index("segments"), "segments", [0] * 21)
+    found = edits.sharing_segments(iter([batch[:1], *(others[at : at + 1] for at in range(1, 21))]))
+    assert pa.Table.from_batches(found).select(["a", "b"]).to_pylist() == [{"a": 0, "b": 20}]
+    assert len(built) == 2

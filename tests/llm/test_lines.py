@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from hypocaust.llm import frames
+from hypocaust.llm.edits import sharing_segments
 from hypocaust.llm.lines import WORD, LineMatch, _normal_lines, dedup_lines
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, made_up_words, prose, smallest_linked
 
@@ -173,3 +174,19 @@ def test_a_large_search_runs_in_waves_and_frees_the_shuffle_of_each(spark, monke
     expected = [by_all_pairs([text], LineMatch())[0] for text in texts]
     assert texts_of(dedup_lines(documents(spark, texts))) == expected
     assert len(freed) > 2
+
+
+def test_a_line_is_sent_only_to_the_tasks_that_hold_lines_of_like_length(spark, monkeypatch):
+    received = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        batches = list(batches)
+        received.add(sum(map(len, batches)))
+        return sharing_segments(iter(batches))
+
+    monkeypatch.setattr("hypocaust.llm.lines.SEGMENTS_PER_TASK", 2_000)
+    monkeypatch.setattr("hypocaust.llm.lines.sharing_segments", counting)
+    lines = [prose(length, 400)[:length] for length in range(300, 900)]
+    texts = [*lines, *(line[: len(line) * 92 // 100] for line in lines[::10])]
+    assert texts_of(dedup_lines(documents(spark, texts))) == lines + [""] * 60
+    assert len(texts) < received.value < 3.8 * len(texts)
