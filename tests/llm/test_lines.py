@@ -3,14 +3,18 @@
 import random
 from functools import cache
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 
 from hypocaust.llm import frames
 from hypocaust.llm.edits import sharing_segments
 from hypocaust.llm.lines import WORD, LineMatch, _normal_lines, dedup_lines
+from hypocaust.session import shared_folder
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, made_up_words, prose, smallest_linked
 
 
@@ -190,3 +194,12 @@ def test_a_line_is_sent_only_to_the_tasks_that_hold_lines_of_like_length(spark,
     texts = [*lines, *(line[: len(line) * 92 // 100] for line in lines[::10])]
     assert texts_of(dedup_lines(documents(spark, texts))) == lines + [""] * 60
     assert len(texts) < received.value < 3.8 * len(texts)
+
+
+def test_no_copy_of_the_lines_stays_on_disk(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    result = dedup_lines(documents(spark, [prose(1, 30), f"{prose(1, 30)} more"]))
+    left = [file for new in set(shared.iterdir()) - before for file in new.rglob("*.parquet")]
+    assert not any("form" in pq.read_schema(file).names for file in left)
+    assert texts_of(result) == [prose(1, 30), ""]
