@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hypocaust.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # No result depends on these; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -22,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes each, so the usual splits hold far too many rows.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    SPLIT_SETTING: "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Every micro-batch and iteration runs the same generated code; keep it compiled.
@@ -52,6 +53,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def use_small_splits(spark: SparkSession) -> None:
+    """Read files in splits of the recommended size, unless the session has a size of its own.
+
+    A task that shuffles to more than 200 others holds all its rows in memory, and the readings of
+    one of Spark's usual splits take gigabytes there.
+    """
+    if spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, RECOMMENDED_SETTINGS[SPLIT_SETTING])
+
+
 def task_count(spark: SparkSession, size: int, per_task: int) -> int:
     """Enough tasks that none gets more than `per_task` of `size`, and more to fill idle cores.
 

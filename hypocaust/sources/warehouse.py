@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hypocaust.session import scratch_folder
+from hypocaust.session import scratch_folder, use_small_splits
 from hypocaust.sources import decode, files
 from hypocaust.sources.schemas import RUN_QUEUE, SCENARIO_CATALOG, SCENARIO_RUNS, SENSOR_VALUES
 from hypocaust.sources.tables import AppendTable, KeyedTable, TableSpec
@@ -16,6 +16,7 @@ class Warehouse:
 
     Exports are never modified. `exports` gives other paths for some of them, by table name. A
     warehouse with a `parent` starts from the parent's keyed tables and keeps its writes to itself.
+    A session that has no split size of its own gets one that suits the readings.
     """
 
     def __init__(
@@ -25,6 +26,7 @@ class Warehouse:
         exports: Mapping[str, str] | None = None,
         parent: Self | None = None,
     ):
+        use_small_splits(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._exports = dict(exports or {})

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hypocaust import Warehouse
 from hypocaust.functions.cells import WAITING
 from hypocaust.operators.scoring import score_runs
 from hypocaust.operators.strands import pack
 from hypocaust.plans import all_plans
 from hypocaust.plans.defaults import SNAPSHOT_EPOCH
+from hypocaust.session import RECOMMENDED_SETTINGS
 from hypocaust.streaming.replay import _cut
 from tests.support import BOILER, NOW, TEMPERATURE, plan_text, reading, run
 
@@ -101,3 +103,28 @@ def test_a_long_history_is_cut_into_deliveries_without_a_sort(spark, tmp_path, m
     plain, in_one_pass = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("plain", "sorted"))
     assert plain.count() == 900
     assert sorted(plain.collect()) == sorted(in_one_pass.collect())
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        "score_breakdown",
+    ],
+)
+def test_readings_are_scanned_in_small_splits(spark, many_due_runs, monkeypatch, plan):
+    def stop_at_decoding(raw, *sensors):
+        raise InterruptedError(f"{raw.rdd.getNumPartitions()} tasks scan")
+
+    plain, split = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    plain.conf.unset(split)
+    monkeypatch.setitem(RECOMMENDED_SETTINGS, split, "100")
+    monkeypatch.setattr("hypocaust.sources.decode.valid_readings", stop_at_decoding)
+    with pytest.raises((InterruptedError, StreamingQueryException), match=r"\d{2,} tasks scan"):
+        all_plans()[plan](plain, many_due_runs.folder)
+
+
+def test_a_session_keeps_its_own_split_size(spark, many_due_runs):
+    own, split = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    own.conf.set(split, "64m")
+    Warehouse(own, many_due_runs.folder)
+    assert own.conf.get(split) == "64m"
