@@ -114,6 +114,7 @@ def test_a_long_history_is_cut_into_deliveries_without_a_sort(spark, tmp_path, m
         "late_reading_rescore",
         "interrupted_run_score",
         "daily_learning_cycle",
+        "score_stream",
     ],
 )
 def test_readings_are_scanned_in_small_splits(spark, many_due_runs, monkeypatch, plan):
