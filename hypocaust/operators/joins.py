@@ -68,13 +68,16 @@ def join_first_hour(
     )
 
 
-def near_runs(readings: DataFrame, runs: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+def near_runs(
+    readings: DataFrame, runs: DataFrame, words: int = FILTER_WORDS, by: Sequence[str] = ()
+) -> DataFrame:
     """Drop, before any shuffle, most readings that are too far from all `runs` to be in a window.
 
-    A reading that a window needs always passes; the window join drops the others that do.
+    A reading that a window needs always passes; the window join drops the others that do. A run
+    needs only readings that agree with it in the columns `by`, whose types must be the same.
     """
-    quarters = runs.selectExpr("hub", f"{_EACH_QUARTER} AS quarter")
-    return maybe_among(readings, ["hub", _QUARTER], quarters, words)
+    quarters = runs.selectExpr("hub", *by, f"{_EACH_QUARTER} AS quarter")
+    return maybe_among(readings, ["hub", *by, _QUARTER], quarters, words)
 
 
 def maybe_among(

@@ -188,12 +188,14 @@ def score_as_polled(
 
     `strands` come from `pack_by_arrival`.
     """
-    runs = runs.withColumn("poll_epoch", next_poll(window_end()))
+    runs = runs.withColumn("poll_epoch", next_poll(window_end()).cast("bigint"))
     # The windows that hold a reading end within an hour of it, so two polls at most can want it.
-    first_poll = next_poll("epoch")
+    first_poll = next_poll("epoch").cast("bigint")
     offered = strands.withColumn("poll_epoch", F.explode(F.array(first_poll, first_poll + HOUR)))
     in_time = offered.where("arrival_poll <= poll_epoch")
-    return score_strands(runs, in_time, penalties, by=["poll_epoch"])
+    # Mostly only one of them does, and tasks are sized for one tally of each run's strands.
+    wanted = near_runs(in_time, runs, by=["poll_epoch"])
+    return score_strands(runs, wanted, penalties, by=["poll_epoch"])
 
 
 def _measure(tallies: DataFrame, question: Sequence[str]) -> DataFrame:

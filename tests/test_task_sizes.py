@@ -7,13 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from hypocaust import Warehouse
 from hypocaust.functions.cells import WAITING
+from hypocaust.functions.clock import HOUR
 from hypocaust.operators.scoring import score_runs
 from hypocaust.operators.strands import pack
+from hypocaust.operators.tallies import tally
 from hypocaust.plans import all_plans
 from hypocaust.plans.defaults import SNAPSHOT_EPOCH
 from hypocaust.session import RECOMMENDED_SETTINGS
 from hypocaust.streaming.replay import _cut
-from tests.support import BOILER, NOW, TEMPERATURE, plan_text, reading, run
+from tests.support import BOILER, NOW, TEMPERATURE, instant, plan_text, reading, run
 
 
 def tally_tasks(spark, make_warehouse, plan: str, count: int) -> int:
@@ -134,3 +136,29 @@ def test_a_session_keeps_its_own_split_size(spark, many_due_runs):
     own.conf.set(split, "64m")
     Warehouse(own, many_due_runs.folder)
     assert own.conf.get(split) == "64m"
+
+
+@pytest.mark.parametrize("plan", ["score_stream"])
+def test_a_reading_is_tallied_only_for_polls_that_need_it(spark, make_warehouse, monkeypatch, plan):
+    tallied = []
+
+    def recording(strands, by, tasks):
+        if by:
+            tallied.extend(strands.select("value", *by).collect())
+        return tally(strands, by, tasks)
+
+    # The two runs overlap, and their hours end on either side of a poll.
+    runs, first, second = [run(NOW - 1200), run(NOW + 1200)], NOW + HOUR, NOW + 2 * HOUR
+    readings = [
+        reading(TEMPERATURE, NOW - 1100, 1),
+        reading(TEMPERATURE, NOW + 60, 2),
+        reading(TEMPERATURE, NOW + 1800, 3),
+        reading(TEMPERATURE, NOW + 4500, 4),
+        reading(TEMPERATURE, NOW + 1900, 5, written=instant(NOW + 9 * HOUR)),
+    ]
+    queue = [(row[0], WAITING, None) for row in runs]
+    warehouse = make_warehouse(scenario_runs=runs, sensor_values=readings, run_queue=queue)
+    monkeypatch.setattr("hypocaust.operators.scoring.tally", recording)
+    scores = all_plans()[plan](spark, warehouse.folder).collect()
+    assert sorted(row.poll_epoch for row in scores) == [first, second]
+    assert sorted(tallied) == [(1, first), (2, first), (3, first), (3, second), (4, second)]
