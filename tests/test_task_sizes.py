@@ -138,7 +138,7 @@ def test_a_session_keeps_its_own_split_size(spark, many_due_runs):
     assert own.conf.get(split) == "64m"
 
 
-@pytest.mark.parametrize("plan", ["score_stream"])
+@pytest.mark.parametrize("plan", ["score_stream", "late_reading_rescore"])
 def test_a_reading_is_tallied_only_for_polls_that_need_it(spark, make_warehouse, monkeypatch, plan):
     tallied = []
 
